@@ -29,5 +29,5 @@ def city_key(spelling: ColumnOrName) -> Column:
 
 
 def words(message: ColumnOrName) -> Column:
-    """The runs of letters in the lower-cased message, in order."""
-    return F.regexp_extract_all(F.lower(message), F.lit(r"\p{L}++"), 0)
+    """The runs of letters in the message, in order."""
+    return F.regexp_extract_all(message, F.lit(r"\p{L}++"), 0)

@@ -54,8 +54,8 @@ def review_texts(raw_reviews: DataFrame) -> DataFrame:
         "review_id",
         created_at.alias("created_at"),
         (score < 3).alias("is_negative"),
-        # Going through upper case makes letters such as ß agree with their capitals.
-        words(F.upper(F.lower(MESSAGE))).alias("terms"),
+        # Unlike lower case, upper case makes a letter such as ß agree with its capitals.
+        words(F.upper(MESSAGE)).alias("terms"),
     )
 
 

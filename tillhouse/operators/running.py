@@ -24,7 +24,7 @@ class Fold:
     Attributes:
         value: What is aggregated.
         aggregate: The aggregate, which must also work on its own results.
-        merge: Merges two results, either of which may be null.
+        merge: Merges the result carried over with the one from within the slice. Either may be null.
         whole_group: Cover all the group's rows instead of those before the current one.
     """
 
@@ -45,8 +45,8 @@ def sum_before(value: ColumnOrName) -> Fold:
 
 
 def group_sum(value: ColumnOrName) -> Fold:
-    """The sum over all the group's rows."""
-    return replace(sum_before(value), whole_group=True)
+    """The sum over all the group's rows. Where one is carried over, it is already complete."""
+    return Fold(value, F.sum, F.coalesce, whole_group=True)
 
 
 def max_before(value: ColumnOrName) -> Fold:

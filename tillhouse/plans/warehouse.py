@@ -46,33 +46,31 @@ def build_warehouse(
         file_names: Other file names for some of the raw tables.
         partition_facts_by: Columns that lay out the two facts, such as the purchase period.
     """
-    exports = read_exports(spark, input_dir, file_names)
-    shop = Marketplace(exports.get, rules)
-
-    def store(name: str, table: DataFrame) -> tuple[str, DataFrame]:
+    shop = Marketplace(read_exports(spark, input_dir, file_names).get, rules)
+    parts = {
+        "orders": shop.orders,
+        "dim_customers": shop.customers,
+        "dim_products": shop.products,
+        "dim_sellers": shop.sellers,
+    }
+    # Planning the facts now makes a missing column fail the run before anything is replaced.
+    _facts(shop, parts)
+
+    def store(name: str, table: DataFrame) -> DataFrame:
         if name not in CONTROL_COLUMNS:
-            return name, pin(table)
+            return pin(table)
         layout = partition_facts_by if name.startswith("fact_") else ()
-        return name, replace_table(table, files.join(output_dir, name), layout)
+        return replace_table(table, files.join(output_dir, name), layout)
 
-    def store_all(**tables: DataFrame) -> dict[str, DataFrame]:
-        return dict(side_by_side(spark, lambda item: store(*item), tables.items()))
+    def store_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        return dict(zip(tables, side_by_side(spark, lambda item: store(*item), tables.items())))
 
-    # The facts read what is stored here, so each export is parsed and deduplicated only once.
-    stored = store_all(
-        orders=shop.orders,
-        dim_customers=shop.customers,
-        dim_products=shop.products,
-        dim_sellers=shop.sellers,
-    )
-    orders, customers, products, sellers = stored.values()
-    facts = store_all(
-        fact_orders=order_fact(orders, customers, shop.payment_summary, shop.review_summary),
-        fact_order_items=line_fact(shop.lines, orders, products, sellers),
-    )
+    # The facts read the stored parts, so each export is parsed and deduplicated only once.
+    parts = store_all(parts)
+    facts = store_all(_facts(shop, parts))
     for fact in facts.values():
         preview(fact).show()
-    return control_totals(stored | facts)
+    return control_totals(parts | facts)
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,6 +81,15 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(_measure(name, tables[name]) for name in CONTROL_COLUMNS)
 
 
+def _facts(shop: Marketplace, parts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    orders, summaries = parts["orders"], (shop.payment_summary, shop.review_summary)
+    products, sellers = parts["dim_products"], parts["dim_sellers"]
+    return {
+        "fact_orders": order_fact(orders, parts["dim_customers"], *summaries),
+        "fact_order_items": line_fact(shop.lines, orders, products, sellers),
+    }
+
+
 def _measure(name: str, table: DataFrame) -> DataFrame:
     key, amount = CONTROL_COLUMNS[name]
     counted = [quoted(column) for column in table.columns if column != "review_comment_title"]

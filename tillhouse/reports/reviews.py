@@ -34,7 +34,7 @@ def term_lifts(raw_reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
     reviews = stage_reviews(require_keys(raw_reviews, [MESSAGE]).distinct())
     score = F.col("review_score")
     # Every review also counts for the empty term, which so yields the overall totals in one pass.
-    terms = F.array_append(F.array_distinct(words(MESSAGE)), "")
+    terms = F.array_append(F.array_distinct(words(F.lower(MESSAGE))), "")
     counted = pin(
         reviews.where(score.between(1, 5))
         .select(score, F.explode(terms).alias("term"))

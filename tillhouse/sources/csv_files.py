@@ -17,7 +17,8 @@ from tillhouse.sources import files
 # A file above this size is worth an extra pass to see whether several tasks can share it.
 LARGE_FILE_BYTES = 128 * 1024 * 1024
 
-_DIALECT = {"header": True, "escape": '"'}
+# Without the last option, the reader takes NUL for an escape character and drops it.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
