@@ -78,7 +78,10 @@ def test_city_key_ignores_case_accents_and_punctuation(evaluate):
 
 
 def test_words_are_runs_of_letters(evaluate):
-    assert evaluate(text.words, ["Não,2x BOM😀ok"]) == {"Não,2x BOM😀ok": ["não", "x", "bom", "ok"]}
+    message = "Não,2x BOM😀ok"
+    assert evaluate(text.words, [message]) == {message: ["Não", "x", "BOM", "ok"]}
+    lowered = evaluate(lambda name: text.words(F.lower(name)), [message])
+    assert lowered == {message: ["não", "x", "bom", "ok"]}
 
 
 @pytest.mark.parametrize(
