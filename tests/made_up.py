@@ -85,17 +85,19 @@ def odd_tables(seed):
 
     def ids(prefix, count):
         hot = [f"{prefix}0"] * (count // 3)
-        return [None, "", " ", f"{prefix.upper()}1", "é😀", *hot, *(f"{prefix}{n}" for n in range(count))]
+        plain = [f"{prefix}{n}" for n in range(count)]
+        return [None, "", " ", f"{prefix.upper()}1", "é😀", *hot, *plain]
 
     # The clocks skipped 02:30 on this day in the session's zone.
     start = datetime(2023, 3, 12, 2, 30)
-    offsets = [timedelta(days, seconds) for days in (-365, 0, 1, 30, 90, 120, 210) for seconds in (0, 1)]
+    offsets = [timedelta(days, s) for days in (-365, 0, 1, 30, 90, 120, 210) for s in (0, 1)]
     times = [str(start + offset) for offset in offsets] * 2 + [
         *(None, "", "2023-03-12 00:00:00", "2023-07-01 00:00:00", "2023-02-30 00:00:00"),
         *("2023-03-12", "2023-03-12T02:30:00", "2023-03-12 02:30:00\n", "0000-00-00 00:00:00"),
     ]
     amounts = ["10.00", "10.00", "58.90", "13.29", "12.5", "11"] * 3 + [
-        *(None, "", " ", "0", "-3.10", " 7.25\t", "1.2e2", ".5", "+9.", "0.125", "-0.375", "9999.99"),
+        *(None, "", " ", "0", "-3.10", " 7.25\t", "1.2e2", ".5", "+9."),
+        *("0.125", "-0.375", "9999.99"),
         *("12,50", "$ 3", "n/a", "NaN", "Infinity", "1e999", "1d", "0x10", "1_0", "١٢"),
     ]
     counts = [None, "", "\xa0", "1", "02", "+3", " 4\t", "-1", "3.0", "3x", "9" * 23]
@@ -104,7 +106,10 @@ def odd_tables(seed):
     prefixes = [None, 0, 1, 1, 1, 2, 3, 4, 5, 6]
     cities = [None, "", "São Tomé", " sao tome", "SÃO-TOMÉ\t", "NA", "--", 'x,"y"', "b\\"]
     states = [None, "", "AA", "AA", " aa ", "BB", "unknown", "all"]
-    messages = [None, "", "Bad, bad box!", "BAD\r\nlate", 'so "good"\\', "null", "ótimo 😀 good\n", " "]
+    messages = [None, "", "Bad, bad box!", "BAD\r\nlate", 'so "good"\\', "null"]
+    messages += ["ótimo 😀 good\n", " "]
+    categories = [None, "", "toys", "toys", "toys", "TOYS", "tools", "unknown", "all"]
+    latitudes = [None, float("nan"), 999.0, 0.0, -0.0, -21.1, -21.3, -21.45, -22.0, 89.9]
     values = {
         "order_id": ids("o", 60),
         "customer_id": ids("c", 30),
@@ -113,13 +118,13 @@ def odd_tables(seed):
         "seller_id": ids("s", 6),
         "review_id": ids("r", 60),
         "order_status": [None, "delivered", "delivered", "shipped", "canceled", "Delivered"],
-        "product_category_name": [None, "", "toys", "toys", "toys", "TOYS", "tools", "unknown", "all"],
+        "product_category_name": categories,
         "payment_type": [None, "", "card", "CARD", "wallet", "a,b"],
         "review_score": [None, "", *"1122345", " 4 ", "+2", "4.0", "five", "0", "10", "9" * 12],
         "review_comment_title": [None, "", "a", "b"],
         "review_comment_message": messages,
         "coupon_code": [None, "", "X1"],
-        "geolocation_lat": [None, float("nan"), 999.0, 0.0, -0.0, -21.1, -21.3, -21.45, -22.0, 89.9],
+        "geolocation_lat": latitudes,
         "geolocation_lng": [None, 0.0, -45.0, -45.17, -45.4, -46.3, 179.9, -180.0],
         **dict.fromkeys(PRODUCT_MEASURES, [None, 0, 1, 20, 300, 2_000_000_000]),
         **dict.fromkeys(("price", "freight_value", "payment_value"), amounts),
@@ -140,7 +145,7 @@ def odd_tables(seed):
     tables = {}
     for table, columns in TABLES.items():
         size = sizes.get(table, 150)
-        rows = [{name: value(table, name, kind) for name, kind in columns.items()} for _ in range(size)]
+        rows = [{n: value(table, n, kind) for n, kind in columns.items()} for _ in range(size)]
         tables[table] = rows + [dict(pick(rows[:4])) for _ in range(size // 3)]
     for number, row in enumerate(tables["merged_records"]):
         row["line_no"] = 1000 - 3 * number

@@ -17,7 +17,8 @@ def data_dir(request):
 def assert_close_counts(found, exact, estimated_columns):
     """Rows agree exactly, except in their last columns, which are within 4%."""
     found, exact = sorted(map(tuple, found.collect())), sorted(exact)
-    assert [row[:-estimated_columns] for row in found] == [row[:-estimated_columns] for row in exact]
+    counted = slice(-estimated_columns)
+    assert [row[counted] for row in found] == [row[counted] for row in exact]
     for row, other in zip(found, exact):
         assert row[-estimated_columns:] == pytest.approx(other[-estimated_columns:], rel=0.04)
 

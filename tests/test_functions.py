@@ -29,7 +29,8 @@ def test_only_real_times_of_the_exact_form_are_read(evaluate):
         "2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30),
     }
     unreadable = [
-        *("2023-02-29 00:00:00", "2023-01-01 24:00:00", "2023-01-01 10:00:60", "0000-01-01 00:00:00"),
+        *("2023-02-29 00:00:00", "2023-01-01 24:00:00", "2023-01-01 10:00:60"),
+        "0000-01-01 00:00:00",
         *("2023-01-01", "2023-01-01T10:00:00", "2023-1-1 10:00:00", "01/02/2023 10:00", ""),
         *(" 2023-01-01 10:00:00", "2023-01-01 10:00:00\n", "2023-01-01 10:00:00.5", None),
     ]

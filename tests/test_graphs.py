@@ -8,14 +8,15 @@ import numpy as np
 import pytest
 
 from tests.comparing import ask, assert_rows
-from tillhouse.graphs.attribution import delivery_delay_attribution
+from tillhouse.graphs.attribution import delay_effects, delivery_delay_attribution
 from tillhouse.graphs.copurchases import (
     copurchase_communities,
     copurchase_product_rank,
     product_communities,
 )
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.pagerank import pagerank
+from tillhouse.operators.pagerank import HUB_LINKS, pagerank
+from tillhouse.plans.marketplace import Marketplace
 from tillhouse.scratch import pin
 
 
@@ -60,10 +61,13 @@ def test_components_of_long_chains_hubs_and_random_edges(spark):
     assert_rows(found, [pair for pair in roots_by_brute_force(edges).items() if pair[0] != pair[1]])
 
 
-def test_pagerank_of_a_star_a_chain_and_a_lone_pair(spark):
-    edges = [(0, leaf, 2) for leaf in range(1, 200)] + [(n, n + 1, n - 290) for n in range(300, 340)]
+@pytest.mark.parametrize("hub_links", [100, HUB_LINKS])
+def test_pagerank_of_a_star_a_chain_and_a_lone_pair(spark, hub_links):
+    edges = [(0, leaf, 2) for leaf in range(1, 200)]
+    edges += [(n, n + 1, n - 290) for n in range(300, 340)]
     edges.append((500, 501, 3))
-    assert_rows(pagerank(link_frame(spark, edges)), exact_pagerank(edges), tolerance=2e-7)
+    found = pagerank(link_frame(spark, edges), hub_links=hub_links)
+    assert_rows(found, exact_pagerank(edges), tolerance=2e-7)
 
 
 @pytest.mark.parametrize("tables", ["small", "odd", "empty"])
@@ -105,9 +109,7 @@ def test_no_network_gives_no_communities(spark, empty):
     assert copurchase_communities(spark, empty).isEmpty()
 
 
-@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
-def test_delay_effects_are_the_exact_ridge_solution(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def exact_delay_effects(data_dir):
     shipments = ask(
         data_dir,
         """SELECT DISTINCT seller_id, customer_state, delivery_days, order_id
@@ -127,4 +129,17 @@ def test_delay_effects_are_the_exact_ridge_solution(spark, request, tables):
             (*member, int(has.sum()), float(days[has > 0].mean()), float(value))
             for member, has, value in zip(members, design.T, adjusted)
         ]
-    assert_rows(delivery_delay_attribution(spark, data_dir), expected, tolerance=1e-8)
+    return expected
+
+
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+def test_delay_effects_are_the_exact_ridge_solution(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = delivery_delay_attribution(spark, data_dir)
+    assert_rows(found, exact_delay_effects(data_dir), tolerance=1e-8)
+
+
+def test_delay_effects_are_as_exact_when_there_are_too_many_states_to_solve_for(spark, small):
+    shop = Marketplace.open(spark, small)
+    found = delay_effects(shop.lines, shop.customer_orders, few_states=2)
+    assert_rows(found, exact_delay_effects(small), tolerance=1e-8)

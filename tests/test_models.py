@@ -1,8 +1,10 @@
 """Models are judged on held-out rows, must not peek at them, and must cope with any input."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -11,6 +13,7 @@ from pyspark.ml import PipelineModel
 
 from tests import made_up
 from tests.comparing import ask, assert_rows
+from tillhouse.functions.times import PROMISED, PURCHASED
 from tillhouse.geo.logistics import depot_placement
 from tillhouse.jobs import jobs_about
 from tillhouse.models import (
@@ -74,7 +77,9 @@ def test_odd_rows_give_finite_results_under_any_partitioning(spark, odd, request
     assert_rows(again, rows, tolerance=1e-6)
 
 
-@pytest.mark.parametrize("name", ["late_delivery_risk", "freight_estimate", "review_text_sentiment"])
+@pytest.mark.parametrize(
+    "name", ["late_delivery_risk", "freight_estimate", "review_text_sentiment"]
+)
 def test_with_nothing_to_learn_from_every_row_still_gets_a_value(spark, tiny, name):
     assert {row[-1] for row in JOBS[name](spark, tiny, cutoff="2000-01-01").collect()} == {0.0}
 
@@ -96,7 +101,7 @@ def test_delivery_days_beat_the_median(spark, medium):
 
 def test_a_stored_delivery_model_scores_orders_without_knowing_their_outcome(spark, tiny, tmp_path):
     def forget_outcome(order):
-        kept = ("order_id", "customer_id", "order_purchase_timestamp", "order_estimated_delivery_date")
+        kept = ("order_id", "customer_id", PURCHASED, PROMISED)
         order.update({name: None for name in order if name not in kept})
 
     expected = delivery.late_delivery_risk(spark, tiny, str(tmp_path)).drop("is_late_delivery")
@@ -122,7 +127,8 @@ def test_negative_messages_are_recognized(spark, medium):
 
 def test_a_stored_text_model_reads_the_whole_message_in_any_case(spark, tmp_path):
     def texts(*scored):
-        rows = [(f"r{n}", "o", s, None, m, "2023-01-01 00:00:00") for n, (s, m) in enumerate(scored)]
+        created = "2023-01-01 00:00:00"
+        rows = [(f"r{n}", "o", s, None, m, created) for n, (s, m) in enumerate(scored)]
         return reviews.review_texts(made_up.raw_frame(spark, "raw_reviews", rows))
 
     # These messages are made up for the test.
@@ -177,8 +183,8 @@ def test_recommendations_beat_the_best_seller_list(spark, medium):
     counts = Counter(product for owned in before.values() for product in owned)
     chart = sorted(counts, key=lambda product: (-counts[product], product))
     returning = [person for person in after if person in before]
-    popular = {p: [product for product in chart if product not in before[p]][:10] for p in returning}
-    hits, to_beat = (sum(not after[p].isdisjoint(x[p]) for p in returning) for x in (lists, popular))
+    popular = {p: [best for best in chart if best not in before[p]][:10] for p in returning}
+    hits, to_beat = (sum(bool(after[p] & set(x[p])) for p in returning) for x in (lists, popular))
     assert hits > 1.5 * to_beat
 
 
@@ -192,8 +198,30 @@ def test_every_list_is_as_full_as_it_can_be_with_products_new_to_the_buyer(spark
         assert sorted(listed.values()) == list(range(1, min(10, len(on_offer - owned)) + 1))
 
 
+def test_recommendations_are_the_best_of_the_whole_catalogue(spark, as_if_large):
+    chance, products = random.Random(6), [f"p{number}" for number in range(400)]
+    owned = [set(chance.choices(products[:90], k=chance.randint(1, 12))) for _ in range(300)]
+    owned += [set(products[:70]), set(products[5:]), set(products), {"unshared"}]
+    buyers = Counter(product for basket in owned for product in basket)
+    both = Counter(pair for basket in owned for pair in permutations(basket, 2))
+
+    def rank(basket, product):
+        shares = (both[own, product] / buyers[own] for own in basket if both[own, product] > 1)
+        share = max(shares, default=0)
+        return -share, 0 if share else -buyers[product], product
+
+    expected = []
+    for person, basket in enumerate(owned):
+        best = sorted(rank(basket, product) for product in buyers.keys() - basket)[:10]
+        expected += [(person, place, product) for place, (*_, product) in enumerate(best, 1)]
+    bought = [(person, product) for person, basket in enumerate(owned) for product in basket]
+    frame = spark.createDataFrame(bought + bought[:50], ["customer_unique_id", "product_id"])
+    assert_rows(recommendations.recommend(frame), expected)
+
+
 def test_the_forecast_beats_repeating_last_week(spark, medium):
-    sql = """SELECT product_category_name, date_trunc('week', order_purchase_timestamp)::DATE, count(*)
+    sql = """SELECT product_category_name, date_trunc('week', order_purchase_timestamp)::DATE,
+                 count(*)
              FROM fact_order_items GROUP BY ALL"""
     units = Counter({row[:2]: row[2] for row in ask(medium, sql, uses="fact_order_items")})
     found = demand.category_demand_forecast(spark, medium).toPandas()

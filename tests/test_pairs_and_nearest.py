@@ -27,7 +27,8 @@ def basket_frame(spark, baskets):
 def test_pairs_are_exact_with_and_without_oversized_baskets(spark, as_if_large, small_basket):
     chance = random.Random(5)
     baskets = [chance.choices(range(90), k=chance.randint(1, 6)) for _ in range(120)]
-    baskets += [chance.sample(range(150), size) for size in (40, 70, 70, 120)] + [list(range(60))] * 2
+    baskets += [chance.sample(range(150), size) for size in (40, 70, 70, 120)]
+    baskets += [list(range(60))] * 2
     found = shared_pairs(basket_frame(spark, baskets), "basket", "item", small_basket)
     assert_rows(found, pairs_by_brute_force(baskets))
 
@@ -67,8 +68,10 @@ def test_nearest_sites_are_exact_in_cities_deserts_and_at_the_edges(spark, sites
         distances = [(kilometres(spot, place), site) for site, place in enumerate(places)]
         distance, site = min(distances)
         expected.append((point, site, distance, sum(km <= 50 for km, _ in distances)))
-    points = spark.createDataFrame([(n, *at) for n, at in enumerate(spots)], ["point", "lat", "lng"])
-    sites = spark.createDataFrame([(n, *at) for n, at in enumerate(places)], ["site", "lat", "lng"])
+    points, sites = (
+        spark.createDataFrame([(n, *at) for n, at in enumerate(given)], [name, "lat", "lng"])
+        for name, given in (("point", spots), ("site", places))
+    )
     assert_rows(nearest_sites(points, sites, 50, sites_per_cell), expected, tolerance=1e-7)
 
 

@@ -37,7 +37,7 @@ def test_lists_become_joined_text(spark):
 
 def test_appending_by_name_loses_no_value(spark):
     old = spark.createDataFrame([(1, 2, "old")], "amount int, count int, only_old string")
-    new = spark.createDataFrame([("3x", 0.5, "new")], "count string, amount double, only_new string")
+    new = spark.createDataFrame([("3x", 0.5, "new")], ["count", "amount", "only_new"])
     expected = [(1.0, "2", "old", None), (0.5, "3x", None, "new")]
     assert_rows(rows.append_by_name(old, new), expected)
 
@@ -78,7 +78,7 @@ def test_sliced_folds_equal_plain_windows(skewed, as_if_large, keys):
 
 def test_a_hot_group_is_cut_into_even_slices(skewed, as_if_large):
     sliced = running.in_order(skewed, ["key"], ["place"]).sliced
-    sizes = [row["count"] for row in sliced.where("key = 'hot'").groupBy("_slice").count().collect()]
+    sizes = [size for _, size in sliced.where("key = 'hot'").groupBy("_slice").count().collect()]
     assert len(sizes) >= 4
     assert max(sizes) < sum(sizes) / 3
 

@@ -51,6 +51,31 @@ def test_a_large_file_is_shared_between_tasks_only_if_that_is_safe(
     assert_rows(frame, rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_huge_files_with_quoted_line_breaks_are_shared_between_tasks(
+    spark, configure, as_if_large, tmp_path, line_end
+):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    chance = random.Random(2)
+    pieces = [*"a \t\n\",\\#é😀\0", "\r\n", "\n\n", '""', "NA"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(2000)]
+    rows = [*zip(texts[::2], texts[1::2]), ("longer than a block\n" * 300, ""), ("a", "b.c")]
+    for name, part in (("one.csv", rows[:300]), ("two.csv", rows[300:])):
+        made_up.write_csv_file(
+            tmp_path / name, ["a", "b.c"], part, lineterminator=line_end, encoding="utf-8-sig"
+        )
+    frame = read_csv(spark, str(tmp_path), large_file_bytes=2000, huge_file_bytes=2000)
+    assert frame.columns == ["a", "b.c"]
+    assert frame.rdd.getNumPartitions() > 2
+    assert_rows(frame, [[value or None for value in row] for row in rows])
+
+
+def test_a_stray_quote_in_a_huge_file_does_not_merge_records(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('id,note\n1,a 5" disk\n2,"x\ny"\n3,z\n')
+    frame = read_csv(spark, str(tmp_path / "t.csv"), large_file_bytes=1, huge_file_bytes=1)
+    assert_rows(frame, [("1", 'a 5" disk'), ("2", "x\ny"), ("3", "z")])
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_csv(spark, str(tmp_path / "nothing.csv"))
@@ -65,7 +90,8 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 def test_exports_are_typed_by_name_and_unknown_columns_by_their_values(spark, tmp_path):
     header = ["joined", "seller_zip_code_prefix", "rating", "seller_id"]
-    path = made_up.write_csv_file(tmp_path / "s.csv", header, [("2020-01-02", "01037", "4.5", "007")])
+    seller = ("2020-01-02", "01037", "4.5", "007")
+    path = made_up.write_csv_file(tmp_path / "s.csv", header, [seller])
     assert_rows(read_export(spark, path, "raw_sellers"), [(datetime(2020, 1, 2), 1037, 4.5, "007")])
 
 

@@ -29,6 +29,7 @@ def moving_orders(tmp_path):
         tmp_path / "data",
         raw_customers=[("c1", "person")],
         raw_payments=[("new", 1, "card", 2, "5.00")],
+        raw_order_items=[(o, 1, "p", "s") for o in ("stays", "untouched", "moves", "moves", "new")],
         raw_orders=[
             *(order("stays", 1), order("neighbour", 1), order("untouched", 2)),
             *(order("moves", 3), order("vanishes", 4), order("undated", None)),
@@ -72,7 +73,19 @@ def test_a_refresh_rewrites_only_the_months_it_touches(spark, moving_orders, tmp
     unchanged = before.items() & data_files(folder).items()
     assert {path.parent.name for path, _ in unchanged} == {"purchase_month=2"}
     months = {"stays": 1, "neighbour": 1, "undated": 1, "untouched": 2, "moves": 5, "new": 6}
-    assert_rows(spark.read.parquet(str(folder)).select("order_id", "purchase_month"), months.items())
+    stored = spark.read.parquet(str(folder))
+    assert_rows(stored.select("order_id", "purchase_month"), months.items())
+
+
+def test_lines_follow_their_orders_and_a_second_refresh_writes_nothing(
+    spark, moving_orders, tmp_path
+):
+    lines = updates.fact_order_items_incremental(spark, moving_orders, str(tmp_path))
+    months = [("stays", 1), ("untouched", 2), ("moves", 5), ("moves", 5), ("new", 6)]
+    assert_rows(lines.select("order_id", "purchase_month"), months)
+    before = data_files(tmp_path / "fact_order_items_by_month")
+    updates.fact_order_items_incremental(spark, moving_orders, str(tmp_path))
+    assert data_files(tmp_path / "fact_order_items_by_month") == before
 
 
 @pytest.mark.parametrize("job", [updates.fact_orders_incremental, updates.orders_upsert])

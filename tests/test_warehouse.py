@@ -21,7 +21,9 @@ def exports(tiny, tmp_path):
     return made_up.write_exports(tmp_path / "exports", made_up.read_tables(tiny))
 
 
-def test_the_build_stores_the_five_tables_and_shows_the_facts(spark, tiny, exports, tmp_path, capsys):
+def test_the_build_stores_the_five_tables_and_shows_the_facts(
+    spark, tiny, exports, tmp_path, capsys
+):
     totals = build_warehouse(spark, exports, str(tmp_path / "out")).collect()
     assert capsys.readouterr().out.count("purchase_month") == 2
     assert sorted(row.table_name for row in totals) == sorted(CONTROL_COLUMNS)
@@ -88,7 +90,8 @@ def test_decimal_money_adds_up_exactly(spark):
 def test_strict_cleaning_names_the_unreadable_value(spark):
     payments = [("o1", 1, "card", 1, None), ("o2", 1, "card", 1, "12,50")]
     raw = made_up.raw_frame(spark, "raw_payments", payments)
-    assert len(staging.stage_payments(raw.where("order_id = 'o1'"), Rules(strict=True)).collect()) == 1
+    readable = raw.where("order_id = 'o1'")
+    assert len(staging.stage_payments(readable, Rules(strict=True)).collect()) == 1
     with pytest.raises(Exception, match="Unreadable payment_value: 12,50"):
         staging.stage_payments(raw, Rules(strict=True)).collect()
 

@@ -50,14 +50,15 @@ def cents(amount: ColumnOrName) -> Column:
 
 def blank_to_null(text: ColumnOrName) -> Column:
     """Null for text that is empty or all Unicode white space. Other text stays untrimmed."""
-    return F.when(~matches(text, f"{_UNICODE_SPACE}*+"), column(text))
+    text = column(text)
+    return F.when(text.rlike(f"[^{_UNICODE_SPACE}]"), text)
 
 
 def read_entered_number(text: ColumnOrName, number_type: str) -> Column:
     """A 'double' or 'bigint' from a hand-typed numeral, which Unicode white space may surround."""
     numeral = WHOLE_NUMERAL if number_type == "bigint" else DECIMAL_NUMERAL
-    padded = _if_matching(text, f"{_UNICODE_SPACE}*+{numeral}{_UNICODE_SPACE}*+")
-    return _finite(F.regexp_replace(padded, _UNICODE_SPACE, ""), number_type)
+    padded = rf"\A{_UNICODE_SPACE}*+({numeral}){_UNICODE_SPACE}*+\z"
+    return _finite(F.regexp_extract(column(text), padded, 1), number_type)
 
 
 def or_fail(value: Column, name: str) -> Column:
@@ -68,12 +69,14 @@ def or_fail(value: Column, name: str) -> Column:
 
 
 def _if_matching(text: ColumnOrName, pattern: str) -> Column:
-    return F.when(matches(text, pattern), column(text))
+    text = column(text)
+    return F.when(matches(text, pattern), text)
 
 
 def _finite(numeral: Column, number_type: str) -> Column:
     number = numeral.try_cast(number_type)
-    if number_type in ("float", "double"):
-        for infinity in (math.inf, -math.inf):
-            number = F.nullif(number, F.lit(infinity).cast(number_type))
-    return number
+    if number_type not in ("float", "double"):
+        return number
+    # The remainder by infinity is the number itself if that is finite, and else NaN. A comparison
+    # would name the number twice, and Spark would then read the text twice.
+    return F.nanvl(number % F.lit(math.inf).cast(number_type), F.lit(None).cast(number_type))

@@ -1,4 +1,4 @@
-"""Normalizing place names and splitting messages into words."""
+"""Normalizing place names and ids, and splitting messages into words."""
 
 import pandas as pd
 from pyspark.sql import Column
@@ -17,6 +17,11 @@ def tidy_state(state: ColumnOrName) -> Column:
     return F.upper(F.trim(state))
 
 
+def id_key(typed: ColumnOrName) -> Column:
+    """What is left of an id without case and white space."""
+    return F.lower(F.regexp_replace(typed, r"\p{IsWhite_Space}", ""))
+
+
 def city_key(spelling: ColumnOrName) -> Column:
     """What is left of a city's name without case, accents, punctuation and padding."""
 

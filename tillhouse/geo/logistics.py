@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.distance import great_circle_km
-from tillhouse.geo.places import ZIP, locate, stored_centres
+from tillhouse.geo.places import ZIP, centres_of, locate, stored_centres, valid_points
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.kmeans import nearest_centre, settle_centres
 from tillhouse.operators.nearest import nearest_sites
 from tillhouse.operators.rows import project
 from tillhouse.plans.marketplace import Marketplace
+from tillhouse.plans.star import add_order_measures
 from tillhouse.reports.sales import sales_totals
 from tillhouse.scratch import pin
 
@@ -73,8 +74,8 @@ def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate freight and delivery time to the distance from seller to buyer, in 250 km bands."""
     shop = Marketplace.open(spark, data_dir)
     centres = stored_centres(shop.raw("raw_geolocation"))
-    shipped = with_distance(shop.sales, shop.customer_orders, shop.seller_addresses, centres)
-    return distance_bands(shipped)
+    orders = add_order_measures(lookup(shop.orders, shop.account_prefixes, "customer_id", "inner"))
+    return distance_bands(with_distance(shop.sales, orders, shop.seller_addresses, centres))
 
 
 def nearest_seller_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +88,5 @@ def nearest_seller_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 def depot_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose up to twelve depot sites close to demand, and the prefixes each would serve."""
     shop = Marketplace.open(spark, data_dir)
-    return place_depots(shop.customer_orders, stored_centres(shop.raw("raw_geolocation")))
+    orders = lookup(shop.order_customer_ids, shop.account_prefixes, "customer_id", "inner")
+    return place_depots(orders, centres_of(valid_points(shop.raw("raw_geolocation"))))

@@ -14,6 +14,9 @@ from tillhouse.sources.raw import read_table, read_tables
 
 ZIP = "zip_code_prefix"
 
+# The coordinates of a prefix with up to this many observations take less than a megabyte.
+FEW_POINTS = 20_000
+
 # The tables that hold a city and a state, with the word their column names start with.
 _PLACE_TABLES = {
     "raw_customers": "customer",
@@ -22,26 +25,28 @@ _PLACE_TABLES = {
 }
 
 
-def distinct_points(raw_geolocation: DataFrame) -> DataFrame:
-    """The different points on the globe that were observed for each prefix."""
+def valid_points(raw_geolocation: DataFrame) -> DataFrame:
+    """The observations that have a prefix and lie on the globe, repeats included."""
     points = observed_points(raw_geolocation).toDF(ZIP, "lat", "lng")
-    return points.where("lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180").distinct()
+    return points.where("lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180")
 
 
-def centres_of(points: DataFrame) -> DataFrame:
-    """Each prefix's exact median latitude and median longitude, which strays cannot pull away."""
-    coordinates = points.unpivot(ZIP, ["lat", "lng"], "axis", "degrees")
-    middle = {"lower": F.expr("(value_count + 1) DIV 2"), "upper": F.expr("value_count DIV 2 + 1")}
-    medians = (
-        F.expr(f"max(IF(axis = '{axis}', (lower + upper) / 2, NULL)) AS centre_{axis}")
-        for axis in ("lat", "lng")
-    )
-    return values_at(coordinates, [ZIP, "axis"], "degrees", middle).groupBy(ZIP).agg(*medians)
+def centres_of(points: DataFrame, few_points: int = FEW_POINTS) -> DataFrame:
+    """The exact median latitude and longitude of each prefix's different points.
+
+    Strays cannot pull a median away. Prefixes are counted first: one with up to `few_points` is
+    sorted where it lands, and only the others need sorting across tasks.
+    """
+    crowded = points.groupBy(ZIP).count().where(F.col("count") > few_points).select(ZIP)
+    if crowded.isEmpty():
+        return _medians_of_few(points)
+    few, many = (lookup(points, crowded, ZIP, how) for how in ("left_anti", "left_semi"))
+    return _medians_of_few(few).unionByName(_medians_of_many(many))
 
 
 def stored_centres(raw_geolocation: DataFrame) -> DataFrame:
     """The centres, computed once for a job that looks them up several times."""
-    return pin(centres_of(distinct_points(raw_geolocation)))
+    return pin(centres_of(valid_points(raw_geolocation)))
 
 
 def locate(rows: DataFrame, centres: DataFrame, who: str, how: str = "left") -> DataFrame:
@@ -52,10 +57,10 @@ def locate(rows: DataFrame, centres: DataFrame, who: str, how: str = "left") ->
 
 def centres_with_strays(raw_geolocation: DataFrame, stray_km: float = 50) -> DataFrame:
     """Each prefix's centre, its number of points, and how many of them lie far from the centre."""
-    points = pin(distinct_points(raw_geolocation))
+    points = valid_points(raw_geolocation)
     centre = ("centre_lat", "centre_lng")
     is_stray = great_circle_km("lat", "lng", *centre) > stray_km
-    counted = lookup(points, centres_of(points), ZIP).groupBy(ZIP, *centre)
+    counted = lookup(points.distinct(), centres_of(points), ZIP).groupBy(ZIP, *centre)
     counted = counted.agg(F.count("*").alias("points"), F.count_if(is_stray).alias("stray_points"))
     return counted.select(ZIP, "points", *centre, "stray_points")
 
@@ -86,3 +91,23 @@ def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, who in _PLACE_TABLES.items()
         )
     )
+
+
+def _medians_of_few(points: DataFrame) -> DataFrame:
+    lists = (F.sort_array(F.collect_list(axis)).alias(axis) for axis in ("lat", "lng"))
+    medians = (
+        f"({axis}[int((size({axis}) - 1) / 2)] + {axis}[int(size({axis}) / 2)]) / 2 centre_{axis}"
+        for axis in ("lat", "lng")
+    )
+    # One shuffle serves both the removal of repeats and the grouping.
+    return points.repartition(ZIP).distinct().groupBy(ZIP).agg(*lists).selectExpr(ZIP, *medians)
+
+
+def _medians_of_many(points: DataFrame) -> DataFrame:
+    coordinates = points.distinct().unpivot(ZIP, ["lat", "lng"], "axis", "degrees")
+    middle = {"lower": F.expr("(value_count + 1) DIV 2"), "upper": F.expr("value_count DIV 2 + 1")}
+    medians = (
+        F.expr(f"max(IF(axis = '{axis}', (lower + upper) / 2, NULL)) AS centre_{axis}")
+        for axis in ("lat", "lng")
+    )
+    return values_at(coordinates, [ZIP, "axis"], "degrees", middle).groupBy(ZIP).agg(*medians)

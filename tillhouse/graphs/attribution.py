@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.linear import solve
+from tillhouse.operators.linear import solve, solve_around_hubs
 from tillhouse.plans.marketplace import Marketplace
 from tillhouse.scratch import pin
 
 # How far, in days per shipment, an effect may be from balancing its shipments' errors.
 TOLERANCE_DAYS = 1e-10
+# With up to this many states the effects are solved for directly, and with more step by step.
+FEW_STATES = 100
 
 
-def delay_effects(lines: DataFrame, customer_orders: DataFrame, penalty: float = 10) -> DataFrame:
+def delay_effects(
+    lines: DataFrame, customer_orders: DataFrame, penalty: float = 10, few_states: int = FEW_STATES
+) -> DataFrame:
     """Fit delivery days as the overall mean plus one effect per seller and one per state.
 
     The fit is least squares with `penalty` times the squared effects added, which pulls a seller
@@ -40,8 +44,12 @@ def delay_effects(lines: DataFrame, customer_orders: DataFrame, penalty: float =
         (count + penalty).alias("diagonal"),
         (days - count * mean).alias("target"),
     )
+    states = members.where("factor = 'state'").orderBy("node").take(few_states + 1)
+    if 0 < len(states) <= few_states:
+        solved = solve_around_hubs(members, links, states)
+    else:
+        solved = solve(members, links, TOLERANCE_DAYS)
     adjusted = (mean + F.col("solution")).alias("adjusted_days")
-    solved = solve(members, links, TOLERANCE_DAYS)
     return solved.select("factor", "member", "shipments", "mean_days", adjusted)
 
 

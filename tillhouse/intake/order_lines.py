@@ -57,5 +57,5 @@ def intake_order_lines(
     records = pin(typed_record(entered, wide.columns))
     quarantine = output_path(spark, output_dir, "entered_lines_quarantine")
     append_new(lacking_ids(records), quarantine, "submission_id")
-    lines = as_order_lines(records, shop.products, shop.seller_addresses)
+    lines = as_order_lines(records, shop.english_categories, shop.seller_addresses)
     return append_new(lines, output_path(spark, output_dir, "entered_lines"), "submission_id")

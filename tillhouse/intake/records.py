@@ -9,7 +9,7 @@ from tillhouse.functions.columns import column
 from tillhouse.functions.parsing import blank_to_null, read_entered_number
 from tillhouse.intake.sellers import SELLER_FIELDS, fill_sellers
 from tillhouse.operators.rows import project
-from tillhouse.sources.wide_table import as_fields
+from tillhouse.sources.wide_table import as_fields, field_texts
 
 # Columns that describe a submission and are no fields of its record.
 ENVELOPE = ("submission_id", "submitted_at")
@@ -37,9 +37,7 @@ def form_record(submissions: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def entered_text(submissions: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The table's fields as text, null where blank or not submitted, after any `submission_id`."""
-    given = set(submissions.columns)
-    texts = {name: (column(name) if name in given else F.lit(None)) for name in fields}
-    filled = {name: blank_to_null(text.cast("string")) for name, text in texts.items()}
+    filled = {name: blank_to_null(text) for name, text in field_texts(submissions, fields).items()}
     return project(submissions, _submission_id(submissions) | filled)
 
 
@@ -59,8 +57,10 @@ def typed_record(entered: DataFrame, fields: Sequence[str]) -> DataFrame:
         for name, number in numbers.items()
     )
     values = {name: numbers.get(name, name) for name in fields}
-    listing = {"kept_as_text": F.nullif(F.concat_ws("|", *unreadable), F.lit(""))}
-    return project(entered, _submission_id(entered) | values | listing)
+    listing = {"kept_as_text": F.concat_ws("|", *unreadable)}
+    # Within one projection, Spark reads each number once for both the value and the listing.
+    typed = project(entered, _submission_id(entered) | values | listing)
+    return typed.withColumn("kept_as_text", F.nullif("kept_as_text", F.lit("")))
 
 
 def stored_cells(entered: DataFrame, fields: Sequence[str]) -> DataFrame:

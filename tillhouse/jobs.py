@@ -16,8 +16,15 @@ Job = Callable[..., DataFrame]
 SUBJECTS = {
     "Warehouse": ("plans.tables", "plans.updates", "plans.history", "plans.export"),
     "Record entry": ("intake.sellers", "intake.order_lines", "sources.wide_table"),
-    "Data quality": ("quality.profiling", "quality.quarantine", "quality.audits", "quality.resends"),
+    "Data quality": (
+        "quality.profiling",
+        "quality.quarantine",
+        "quality.audits",
+        "quality.resends",
+        "quality.corrections",
+    ),
     "Sales": ("reports.sales", "reports.products", "reports.buyers", "reports.estimates"),
+    "Finance": ("reports.finance",),
     "Service": ("reports.delivery", "reports.sellers", "reports.reviews"),
     "Places": ("geo.places", "geo.logistics"),
     "Networks": ("graphs.copurchases", "graphs.identities", "graphs.attribution"),

@@ -43,16 +43,20 @@ SIGNALS = {
 REASON_RARITY = 50
 
 
-def order_traits(customer_orders: DataFrame, sales: DataFrame, order_payments: DataFrame) -> DataFrame:
+def order_traits(
+    orders: DataFrame, accounts: DataFrame, sales: DataFrame, order_payments: DataFrame
+) -> DataFrame:
     """Each order's basket, payments and timing, with its buyer's orders that day and before."""
     baskets = sales.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("product_id").alias("product_count"),
         (total("price_cents") + total("freight_cents")).alias("due_cents"),
     )
+    summarized = add_summary(add_summary(orders, baskets), order_payments)
     orders = pin(
-        add_summary(add_summary(customer_orders, baskets), order_payments).select(
-            *(*baskets.columns, PERSON, PURCHASED, "paid_cents", "payment_count", "max_installments"),
+        lookup(summarized, accounts, "customer_id").select(
+            *baskets.columns,
+            *(PERSON, PURCHASED, "paid_cents", "payment_count", "max_installments"),
             F.to_date(PURCHASED).alias("day"),
             seconds_between(PURCHASED, read_time(APPROVED)).alias("approval_seconds"),
         )
@@ -75,8 +79,8 @@ def rank_by_surprise(traits: DataFrame) -> DataFrame:
     shown = ("order_id", PERSON, "line_count", "due_cents", "paid_cents")
     binned = pin(traits.selectExpr(*shown, f"array({', '.join(bins)}) AS bins"))
     histograms = defaultdict(dict)
-    counts = binned.select(F.posexplode("bins")).where("col IS NOT NULL").groupBy("pos", "col").count()
-    for signal, label, orders in counts.collect():
+    labels = binned.select(F.posexplode("bins")).where("col IS NOT NULL")
+    for signal, label, orders in labels.groupBy("pos", "col").count().collect():
         histograms[signal][label] = orders
 
     surprises = {}
@@ -87,7 +91,9 @@ def rank_by_surprise(traits: DataFrame) -> DataFrame:
         surprises[name] = F.zeroifnull(by_bin[F.col("bins")[signal]])
     reasons = (F.when(F.col(name) >= math.log(REASON_RARITY), name) for name in SIGNALS)
     scored = binned.withColumns(surprises).select(
-        *shown, sum(map(F.col, SIGNALS)).alias("score"), F.concat_ws(", ", *reasons).alias("reasons")
+        *shown,
+        sum(map(F.col, SIGNALS)).alias("score"),
+        F.concat_ws(", ", *reasons).alias("reasons"),
     )
     ranked = in_order(scored, [], [F.desc("score"), "order_id"]).add(ahead=sum_before(F.lit(1)))
     return ranked.rows.select((F.col("ahead") + 1).alias("place"), *scored.columns)
@@ -96,5 +102,5 @@ def rank_by_surprise(traits: DataFrame) -> DataFrame:
 def suspicious_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all orders for a manual check by their mix of basket, payments, timing and history."""
     shop = Marketplace.open(spark, data_dir)
-    orders = lookup(shop.orders, shop.accounts, "customer_id")
-    return rank_by_surprise(order_traits(orders, shop.sales, shop.order_payments))
+    traits = order_traits(shop.orders, shop.account_persons, shop.sales, shop.order_payments)
+    return rank_by_surprise(traits)

@@ -32,17 +32,12 @@ def suggest_categories(catalogue: DataFrame, per_pass: int = CATEGORIES_PER_PASS
     # A measure that is not positive has no logarithm, and so counts as missing.
     products = with_standard_scores(pin(catalogue), {name: F.ln(name) for name in PRODUCT_MEASURES})
     sums = {"known": "count({})", "total": "sum({})", "squares": "sum(pow({}, 2))"}
-    model = pin(
-        products.where(F.isnotnull(CATEGORY))
-        .groupBy(CATEGORY)
-        .agg(
-            F.count("*").alias("products"),
-            *(
-                F.array(*(F.zeroifnull(F.expr(sql.format(m))) for m in PRODUCT_MEASURES)).alias(name)
-                for name, sql in sums.items()
-            ),
-        )
+    per_measure = (
+        F.array(*(F.zeroifnull(F.expr(sql.format(m))) for m in PRODUCT_MEASURES)).alias(name)
+        for name, sql in sums.items()
     )
+    by_category = products.where(F.isnotnull(CATEGORY)).groupBy(CATEGORY)
+    model = pin(by_category.agg(F.count("*").alias("products"), *per_measure))
     passes, relay = math.ceil(model.count() / per_pass), Relay()
     judged = products.withColumn("best", F.lit(None).cast("struct<fit: double, name: string>"))
     for number in range(passes):

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.distance import great_circle_km
@@ -26,6 +26,7 @@ from tillhouse.geo.places import locate, stored_centres
 from tillhouse.models import CUTOFF, learning
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.marketplace import Marketplace
+from tillhouse.plans.star import add_order_measures, add_summary
 from tillhouse.scratch import output_path, pin
 from tillhouse.sources import files
 from tillhouse.sources.parquet import replace_table
@@ -57,26 +58,26 @@ class Checkouts:
     def of(cls, shop: Marketplace) -> "Checkouts":
         """All orders of known customer ids, including those without lines."""
         centres = stored_centres(shop.raw("raw_geolocation"))
-        orders = pin(
-            locate(shop.customer_orders, centres, "customer").select(
-                *("order_id", "customer_state", "customer_lat", "customer_lng"),
-                *(PURCHASED, PROMISED, DELIVERED, "delivery_days", "is_late_delivery"),
-                read_time(HANDED_OVER).alias(HANDED_OVER),
-            )
-        )
         deadline = F.max(read_time("shipping_limit_date")).alias("deadline")
         shipments = pin(shop.lines.groupBy("order_id", "seller_id").agg(deadline))
-        routes = lookup(shipments, locate(shop.seller_addresses, centres, "seller"), "seller_id")
-        distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-        parcels = lookup(routes, orders, "order_id", "inner").groupBy("order_id")
-        parcels = parcels.agg(
-            F.max(distance).alias("distance_km"),
-            F.max(days_between(PURCHASED, "deadline")).alias("deadline_days"),
-            F.count("*").alias("seller_count"),
+        origins = lookup(shipments, locate(shop.seller_addresses, centres, "seller"), "seller_id")
+        parcels = origins.groupBy("order_id").agg(
+            F.expr("count(*) AS seller_count"),
+            F.expr("max(deadline) AS deadline"),
+            F.expr("array(min(seller_lat), max(seller_lat)) AS lat_range"),
+            F.expr("array(min(seller_lng), max(seller_lng)) AS lng_range"),
+        )
+        buyers = locate(shop.accounts, centres, "customer")
+        orders = lookup(add_summary(shop.order_timelines, parcels), buyers, "customer_id", "inner")
+        distance = great_circle_km(_far_end("lat"), _far_end("lng"), "customer_lat", "customer_lng")
+        described = add_order_measures(orders).select(
+            *("order_id", "customer_state", "seller_count", "delivery_days", "is_late_delivery"),
+            *(PURCHASED, HANDED_OVER, DELIVERED),
+            distance.alias("distance_km"),
+            days_between(PURCHASED, "deadline").alias("deadline_days"),
+            days_between(PURCHASED, PROMISED).alias("promised_days"),
         )
-        described = orders.join(parcels, "order_id", "left")
-        promised_days = days_between(PURCHASED, PROMISED)
-        return cls(pin(described.withColumn("promised_days", promised_days)), shipments)
+        return cls(pin(described), shipments)
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,8 @@ class DeliveryModel:
     def predict(self, new: Checkouts, name: str) -> DataFrame:
         """The orders with the prediction `name`, made only from what is known at checkout."""
         unknown = dict.fromkeys(("own_seller_delay", "own_state_delay"), F.lit(None).cast("double"))
-        rows = _with_records(new.orders.withColumns(unknown), new.shipments, self.sellers, self.states)
+        orders = new.orders.withColumns(unknown)
+        rows = _with_records(orders, new.shipments, self.sellers, self.states)
         return learning.predict(self.pipeline, rows, name)
 
 
@@ -141,6 +143,12 @@ def _split(checkouts: Checkouts, cutoff: str) -> tuple[Checkouts, Checkouts]:
     return Checkouts(past, checkouts.shipments), Checkouts(new, checkouts.shipments)
 
 
+def _far_end(axis: str) -> Column:
+    """The sellers' latitude or longitude that lies farthest from the buyer's."""
+    low, high = f"{axis}_range[0]", f"{axis}_range[1]"
+    return F.expr(f"IF(customer_{axis} - {low} > {high} - customer_{axis}, {low}, {high})")
+
+
 def _with_own_delays(orders: DataFrame) -> DataFrame:
     """Add the days by which each order's handling, and its transit for the distance, were slow.
 
@@ -148,25 +156,22 @@ def _with_own_delays(orders: DataFrame) -> DataFrame:
     """
     is_sound = F.col(HANDED_OVER).between(F.col(PURCHASED), F.col(DELIVERED))
     handling = F.when(is_sound & (F.col("seller_count") == 1), days_between(PURCHASED, HANDED_OVER))
-    transit = F.when(is_sound, days_between(HANDED_OVER, DELIVERED))
-    usual = orders.agg(
-        F.avg(handling), F.regr_intercept(transit, "distance_km"), F.regr_slope(transit, "distance_km")
-    )
+    transit, km = F.when(is_sound, days_between(HANDED_OVER, DELIVERED)), F.col("distance_km")
+    usual = orders.agg(F.avg(handling), F.regr_intercept(transit, km), F.regr_slope(transit, km))
     usual_handling, base_days, days_per_km = (value or 0.0 for value in usual.first())
     return orders.withColumns(
         {
             "own_seller_delay": handling - usual_handling,
-            "own_state_delay": transit - base_days - days_per_km * F.col("distance_km"),
+            "own_state_delay": transit - base_days - days_per_km * km,
         }
     )
 
 
 def _track_record(rows: DataFrame, key: str, who: str, path: str) -> DataFrame:
-    delay = f"own_{who}_delay"
-    days, orders = F.sum(delay), F.count("*") + PRIOR_ORDERS
-    record = F.struct((days / orders).alias("mean"), days.alias("days"), orders.alias("orders"))
-    records = rows.where(F.isnotnull(delay)).groupBy(key).agg(record.alias(f"{who}_record"))
-    return replace_table(records, path)
+    """Store the mean delay of each `key`, with the number of orders that it stands for."""
+    delay, orders = f"own_{who}_delay", F.count("*") + PRIOR_ORDERS
+    record = (F.sum(delay) / orders).alias(f"{who}_mean"), orders.alias(f"{who}_orders")
+    return replace_table(rows.where(F.isnotnull(delay)).groupBy(key).agg(*record), path)
 
 
 def _with_records(
@@ -177,10 +182,10 @@ def _with_records(
     An order's own delay is taken out of these, or the model would learn to read the answer there.
     """
     slowest = lookup(shipments, sellers, "seller_id", "inner").groupBy("order_id")
-    slowest = slowest.agg(F.max("seller_record").alias("seller_record"))
-    rows = lookup(orders.join(slowest, "order_id", "left"), states, "customer_state")
-    for who in ("seller", "state"):
-        record, own = F.col(f"{who}_record"), F.col(f"own_{who}_delay")
-        others = (record.days - F.zeroifnull(own)) / (record.orders - own.isNotNull().cast("int"))
-        rows = rows.withColumn(f"{who}_delay", F.zeroifnull(others))
-    return rows
+    slowest = slowest.agg(*(F.max(name).alias(name) for name in ("seller_mean", "seller_orders")))
+    delays = (
+        f"""coalesce(({who}_mean * {who}_orders - own_{who}_delay) / ({who}_orders - 1),
+                     {who}_mean, 0) AS {who}_delay"""
+        for who in ("seller", "state")
+    )
+    return lookup(add_summary(orders, slowest), states, "customer_state").selectExpr("*", *delays)

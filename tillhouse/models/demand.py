@@ -55,11 +55,12 @@ def forecast_categories(units: DataFrame, first_week: date, weeks: int = 8) -> D
         F.array(*(total(F.when(week == ahead, sold)) for ahead in range(weeks))).alias("actuals"),
     )
     ahead = categories.where("has_history").select("*", F.posexplode("actuals"))
+    market_units = F.lit(forecast_market(market, weeks))[F.col("pos")]
     return ahead.select(
         "category",
         F.date_add(F.lit(first_week), 7 * F.col("pos")).alias("week_start"),
         F.col("col").alias("actual_units"),
-        (F.col("share") * F.lit(forecast_market(market, weeks))[F.col("pos")]).alias("forecast_units"),
+        (F.col("share") * market_units).alias("forecast_units"),
     )
 
 
@@ -68,6 +69,6 @@ def category_demand_forecast(
 ) -> DataFrame:
     """Forecast the units each category will sell in the eight weeks that start at `cutoff`."""
     shop = Marketplace.open(spark, data_dir)
-    filed = shop.catalogue.selectExpr("product_id", "product_category_name AS category")
+    filed = shop.product_categories.selectExpr("product_id", "product_category_name AS category")
     units = lookup(shop.dated_sales, filed.where("category IS NOT NULL"), "product_id", "inner")
     return forecast_categories(units, date.fromisoformat(cutoff))

@@ -29,7 +29,7 @@ FEATURES = (
 def freighted_sales(shop: Marketplace) -> DataFrame:
     """One row per order, product and seller, with its highest freight and what drives freight."""
     sales = shop.sales.groupBy(*SALE).agg(F.max("freight_cents").alias("freight_cents"))
-    orders = lookup(shop.orders, shop.accounts, "customer_id")
+    orders = lookup(shop.purchases, shop.account_prefixes, "customer_id")
     centres = stored_centres(shop.raw("raw_geolocation"))
     shipped = with_distance(sales, orders, shop.seller_addresses, centres)
     volume = "double(product_length_cm) * product_height_cm * product_width_cm"

@@ -1,12 +1,13 @@
 """Fitting, storing and applying Spark ML pipelines.
 
 The models are linear. They train in a few passes at any size, and have one best fit, so they do
-not depend on how the rows happen to be partitioned.
+not depend on how the rows happen to be partitioned. A fitted one is kept as a SQL formula, which
+scores without vectors and which a person can read.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 # A light ridge penalty keeps a fit finite when features coincide or separate the labels.
 PENALTY = 0.001
+# Fitting a classifier ends when the slope of its loss is this small, relative to the loss.
+TOLERANCE = 0.001
 
 
 def with_standard_scores(frame: DataFrame, values: Mapping[str, Column]) -> DataFrame:
@@ -33,17 +36,19 @@ def with_standard_scores(frame: DataFrame, values: Mapping[str, Column]) -> Data
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     """Learn the chance that `label` is true. Features and label are SQL over `examples`."""
-    return _fit(examples, features, label, LogisticRegression(regParam=PENALTY))
+    estimator = LogisticRegression(regParam=PENALTY, tol=TOLERANCE)
+    return _fit(examples, features, label, estimator, "1 / (1 + exp(-({})))")
 
 
 def fit_regressor(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     """Learn the number `label` by least squares. Features and label are SQL over `examples`."""
-    return _fit(examples, features, label, LinearRegression(regParam=PENALTY, solver="normal"))
+    estimator = LinearRegression(regParam=PENALTY, solver="normal")
+    return _fit(examples, features, label, estimator, "{}")
 
 
 def constant_model(value: float) -> PipelineModel:
     """A model that always predicts `value`, for when the examples have nothing more to teach."""
-    return PipelineModel([_adding(f"{value!r}D AS prediction")])
+    return _formula_model(f"{value!r}D")
 
 
 def predict(model: Transformer, rows: DataFrame, name: str) -> DataFrame:
@@ -61,20 +66,23 @@ def store(model: PipelineModel, path: str) -> PipelineModel:
 
 
 def _fit(
-    examples: DataFrame, features: Sequence[str], label: str, estimator: Estimator
+    examples: DataFrame, features: Sequence[str], label: str, estimator: Estimator, link: str
 ) -> PipelineModel:
-    """A pipeline that computes the features, fills gaps with their means, and predicts."""
+    """Fit on the features, with means in their gaps. `link` is the SQL around the weighted sum."""
     labelled = examples.withColumn("label", F.expr(f"double({label})")).where("label IS NOT NULL")
     low, high, *means = labelled.selectExpr(
         "min(label)", "max(label)", *(f"nvl(avg(double({feature})), 0D)" for feature in features)
     ).first()
     if low == high:
         return constant_model(low or 0.0)
+    filled = [f"nvl(double({feature}), {mean!r}D)" for feature, mean in zip(features, means)]
     names = [f"feature_{place}" for place in range(len(features))]
-    filled = (f"nvl(double({f}), {mean!r}D) AS {n}" for f, mean, n in zip(features, means, names))
-    assembler = VectorAssembler(inputCols=names, outputCol="features")
-    return Pipeline(stages=[_adding(*filled), assembler, estimator]).fit(labelled)
+    table = labelled.selectExpr("label", *filled).toDF("label", *names)
+    fitted = estimator.fit(VectorAssembler(inputCols=names, outputCol="features").transform(table))
+    terms = (f"({weight!r}D) * {f}" for weight, f in zip(map(float, fitted.coefficients), filled))
+    return _formula_model(link.format(" + ".join([f"{fitted.intercept!r}D", *terms])))
 
 
-def _adding(*columns: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+def _formula_model(formula: str) -> PipelineModel:
+    statement = f"SELECT *, {formula} AS prediction FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=statement)])

@@ -1,4 +1,13 @@
-"""Recommending products by what else their buyers bought."""
+"""Recommending products by what else their buyers bought.
+
+A product scores, for a person, the greatest share of the buyers of any one of their products who
+bought it too. Products that share fewer than two buyers with each of them follow by popularity.
+
+No person is compared with the whole catalogue. Of any ranked list, someone who owns n products
+finds k new ones among the first n + k, so reading that far gives exactly their best k.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,39 +16,36 @@ from tillhouse.functions.times import PURCHASED, moment
 from tillhouse.models import CUTOFF
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import both_ways, shared_pairs
-from tillhouse.operators.rows import repeat_rows, stack
+from tillhouse.operators.rows import stack
 from tillhouse.operators.running import in_order, sum_before
 from tillhouse.plans.marketplace import Marketplace
 from tillhouse.reports.buyers import PERSON
 from tillhouse.scratch import pin
 
-# The k of this k-nearest-neighbour model: how many companions each product speaks for.
-NEIGHBOURS = 20
+# Lists are joined in sections that double in length, starting from this one.
+FIRST_SECTION = 16
 
 
 def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
-    """The best `places` products that each person in `purchases` has not bought.
-
-    Each product a person owns votes for its closest companions, which come from exact counts of
-    shared buyers. All other products follow in order of popularity, so every list is full.
-    """
+    """The best `places` products that each person in `purchases` has not bought."""
     owned = pin(purchases.select(PERSON, "product_id").distinct())
-    votes = lookup(owned, _companions(owned), "product_id", "inner")
+    readers = pin(owned.groupBy(PERSON).agg((F.count("*") + places).alias("depth")))
+    deepest = readers.agg(F.max("depth")).first()[0] or 0
+    lists = pin(_ranked_lists(owned).where(F.col("ahead") < deepest))
+
+    own_lists = lookup(owned, readers, PERSON).withColumnRenamed("product_id", "anchor")
     candidates = stack(
         [
-            votes.select(PERSON, F.col("companion").alias("product_id"), "vote"),
-            _popular_candidates(owned, places),
-            owned.withColumn("is_owned", F.lit(True)),
+            _read_down(own_lists, lists, "anchor"),
+            _read_down(readers, lists.where("anchor IS NULL")),
+            owned.withColumn("score", F.lit(math.inf)),
         ]
     )
-    tallied = candidates.groupBy(PERSON, "product_id").agg(
-        F.sum("vote").alias("votes"),
-        F.min("popularity").alias("popularity"),
-        F.bool_or("is_owned").alias("is_owned"),
-    )
-    order = [F.desc_nulls_last("votes"), F.asc_nulls_last("popularity"), F.asc("product_id")]
-    best = _first(tallied.where("is_owned IS NULL"), PERSON, order, places)
-    return best.select(PERSON, "place", "product_id")
+    scored = candidates.groupBy(PERSON, "product_id").agg(F.max("score").alias("score"))
+    # Spark applies the limit in every task before the shuffle, so no person gathers in full.
+    place = F.row_number().over(Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id"))
+    ranked = scored.where(F.col("score") < math.inf).withColumn("place", place)
+    return ranked.where(F.col("place") <= places).select(PERSON, "place", "product_id")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
@@ -49,30 +55,25 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: str = CU
     return recommend(lookup(shop.lines, earlier, "order_id", "inner"))
 
 
-def _companions(owned: DataFrame) -> DataFrame:
-    """Each product's closest companions. A best-seller says little about taste, so it votes less."""
-    links = both_ways(shared_pairs(owned, PERSON, "product_id"))
-    closest = _first(links, "node", [F.desc("weight"), F.asc("neighbour")], NEIGHBOURS)
-    # Votes are whole numbers, whose sum does not depend on the order of adding.
-    return closest.selectExpr(
-        "node AS product_id",
-        "neighbour AS companion",
-        "ceil(1e6 * weight / sqrt(node_baskets)) AS vote",
+def _ranked_lists(owned: DataFrame) -> DataFrame:
+    """The companions of each `anchor` product, and under a null anchor all products.
+
+    Popularity scores below zero, and so below any companion.
+    """
+    companions = both_ways(shared_pairs(owned, PERSON, "product_id")).selectExpr(
+        "node AS anchor", "neighbour AS product_id", "weight / node_baskets AS score"
     )
+    popular = owned.groupBy("product_id").agg((-1 / F.count("*")).alias("score"))
+    lists = in_order(stack([companions, popular]), ["anchor"], [F.desc("score"), "product_id"])
+    return lists.add(ahead=sum_before(F.lit(1))).rows.withColumn("section", _section_of("ahead"))
 
 
-def _popular_candidates(owned: DataFrame, places: int) -> DataFrame:
-    """Just so many of the most bought products per person that `places` of them must be new."""
-    buyers = owned.groupBy("product_id").count()
-    ranked = in_order(buyers, [], [F.desc("count"), "product_id"]).add(ahead=sum_before(F.lit(1)))
-    chart = ranked.rows.select("product_id", (F.col("ahead") + 1).alias("popularity"))
-    needs = owned.groupBy(PERSON).agg((F.count("*") + places).alias("needed"))
-    deepest = needs.agg(F.max("needed")).first()[0] or 0
-    chart = pin(chart.where(F.col("popularity") <= deepest))
-    return lookup(repeat_rows(needs, "needed", "popularity"), chart, "popularity", "inner")
+def _read_down(readers: DataFrame, lists: DataFrame, *keys: str) -> DataFrame:
+    """The first `depth` entries of each reader's list."""
+    sections = F.explode(F.sequence(F.lit(0), _section_of("depth")))
+    entries = lookup(readers.withColumn("section", sections), lists, [*keys, "section"], "inner")
+    return entries.where("ahead < depth").select(PERSON, "product_id", "score")
 
 
-def _first(frame: DataFrame, key: str, order: list[Column], count: int) -> DataFrame:
-    """The first rows per key with their `place`. Spark applies the limit before the shuffle too."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return frame.withColumn("place", place).where(F.col("place") <= count)
+def _section_of(place: str) -> Column:
+    return F.log2(F.col(place) / FIRST_SECTION + 1).cast("int")

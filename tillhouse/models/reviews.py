@@ -65,20 +65,23 @@ def fit_sentiment(texts: DataFrame) -> PipelineModel:
     low, high = examples.agg(F.min("label"), F.max("label")).first()
     if low == high:
         return learning.constant_model(low or 0.0)
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=TEXT_FEATURES, binary=True)
+    hasher = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=TEXT_FEATURES, binary=True
+    )
     return Pipeline(stages=[hasher, NaiveBayes(smoothing=0.1)]).fit(examples)
 
 
 def low_review_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
-    """Give each order from `cutoff` on its chance of a low score, so service can reach out first."""
+    """Give each order from `cutoff` on its chance of a low score, so service can act first."""
     shop = Marketplace.open(spark, data_dir)
     orders = pin(order_experiences(shop.customer_orders, shop.lines, shop.review_summary))
     is_new = F.col(PURCHASED) >= moment(cutoff)
     model = learning.fit_classifier(orders.where(~is_new), ORDER_FEATURES, "is_low")
     learning.store(model, output_path(spark, output_dir, "low_review_model"))
-    return learning.predict(model, orders.where(is_new), "risk").select("order_id", "is_low", "risk")
+    scored = learning.predict(model, orders.where(is_new), "risk")
+    return scored.select("order_id", "is_low", "risk")
 
 
 def review_text_sentiment(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.scratch import Relay
+from tillhouse.scratch import Relay, pin
 
 
 def find_communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 30) -> DataFrame:
@@ -20,39 +20,36 @@ def find_communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int =
         min_gain: Stop once all the moves on offer would add less modularity than this.
         max_sweeps: Stop after this many sweeps in any case. Every sweep ends in a valid grouping.
     """
-    relay = Relay()
-    nodes = links.groupBy("node").agg(F.sum("weight").alias("strength"))
-    members = relay.pin(nodes.withColumn("community", F.col("node")))
-    all_strength = members.agg(F.sum("strength")).first()[0]
+    nodes = pin(links.groupBy("node").agg(F.sum("weight").alias("strength")))
+    all_strength = nodes.agg(F.sum("strength")).first()[0]
+    # A link without weight from each node to itself offers it the community that it is in.
+    to_self = nodes.selectExpr("*", "node AS neighbour", "0 AS weight")
+    ties = pin(lookup(links, nodes, "node").unionByName(to_self))
+
+    relay, members = Relay(), nodes.withColumn("community", F.col("node"))
     for sweep in range(max_sweeps if all_strength else 0):
-        members = relay.pin(_sweep(links, members, all_strength, sweep))
+        members = relay.pin(_sweep(ties, members, all_strength, sweep))
         if 2 * members.agg(F.sum("gain")).first()[0] < min_gain * all_strength:
             break
     return members.select("node", "community")
 
 
-def _sweep(links: DataFrame, members: DataFrame, all_strength: int, sweep: int) -> DataFrame:
+def _sweep(ties: DataFrame, members: DataFrame, all_strength: int, sweep: int) -> DataFrame:
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-    placed = lookup(members.select("node", "strength", "community"), volumes, "community")
-    offers = lookup(links, placed, "node").selectExpr(
-        "neighbour AS node", "community AS offer", "volume", "weight"
+    offers = lookup(members, volumes, "community").selectExpr(
+        "node AS neighbour", "community AS offer", "volume"
+    )
+    pulls = lookup(ties, offers, "neighbour").groupBy("node", "strength", "offer", "volume")
+    pulls = pulls.agg(F.expr("sum(weight) AS pull"), F.expr("any(node = neighbour) AS is_own"))
+
+    merit = f"pull - strength * ((volume - IF(is_own, strength, 0)) / {all_strength})"
+    choices = pulls.selectExpr("*", f"struct({merit} AS merit, is_own, offer) AS choice")
+    chosen = choices.groupBy("node", "strength").agg(
+        F.expr("max(choice) AS best"), F.expr("max(choice) FILTER (WHERE is_own) AS own")
     )
-    staying = placed.selectExpr("node", "community AS offer", "volume", "0 AS weight")
-    pulls = offers.unionByName(staying).groupBy("node", "offer", "volume")
-    choices = lookup(pulls.agg(F.sum("weight").alias("pull")), members, "node")
-
-    is_own = F.col("offer") == F.col("community")
-    others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
-    merit = F.col("pull") - F.col("strength") * (others / all_strength)
-    best = F.max(F.struct(merit.alias("merit"), is_own, "offer"))
-    sits_out = F.pmod(F.xxhash64("node", F.lit(sweep)), 3) == 0
-    return (
-        choices.groupBy("node", "strength", F.col("community").alias("left"))
-        .agg(best.alias("best"), F.max(F.when(is_own, merit)).alias("own_merit"))
-        .select(
-            "node",
-            "strength",
-            F.when(sits_out, F.col("left")).otherwise(F.col("best.offer")).alias("community"),
-            (F.col("best.merit") - F.col("own_merit")).alias("gain"),
-        )
+    return chosen.selectExpr(
+        "node",
+        "strength",
+        f"IF(pmod(xxhash64(node, {sweep}), 3) = 0, own.offer, best.offer) AS community",
+        "best.merit - own.merit AS gain",
     )

@@ -15,12 +15,11 @@ Centre = tuple[float, ...]
 
 def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
     """The number, from 1, of the centre nearest to the point in the columns `axes`."""
-    squares = (
-        " + ".join(f"({axis} - ({at!r}D)) * ({axis} - ({at!r}D))" for axis, at in zip(axes, centre))
-        for centre in centres
-    )
-    ranked = (f"struct({square}, {number} AS number)" for number, square in enumerate(squares, 1))
-    return F.expr(f"array_min(array({', '.join(ranked)})).number")
+    # As one list the centres are data, so Spark compiles no new code each time they move.
+    listed = ", ".join(f"array({', '.join(f'{at!r}D' for at in centre)})" for centre in centres)
+    square = " + ".join(f"pow({axis} - centre[{place}], 2)" for place, axis in enumerate(axes))
+    ranked = f"transform(array({listed}), (centre, place) -> struct({square}, place))"
+    return F.expr(f"array_min({ranked}).place + 1")
 
 
 def settle_centres(

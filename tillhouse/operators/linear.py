@@ -1,14 +1,16 @@
 """Solving a sparse linear system with one unknown per node of a graph.
 
-The unknowns stay in a table. Each step is one pass over the links, and only three numbers per step
-leave the cluster.
+The unknowns stay in a table, and only a few sums over it leave the cluster.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.scratch import Relay
+from tillhouse.scratch import Relay, pin
 
 
 def solve(nodes: DataFrame, links: DataFrame, tolerance: float, max_steps: int = 1000) -> DataFrame:
@@ -30,6 +32,12 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float, max_steps: int =
     zeros = dict.fromkeys(("solution", "direction", "direction_image"), F.lit(0.0))
     state = relay.pin(nodes.withColumns({**zeros, "residual": F.col("target").cast("double")}))
     correction = F.col("residual") / F.col("diagonal")
+    image = F.col("residual") + F.zeroifnull("received")
+    progress = (
+        F.max(F.abs(correction)),
+        F.sum(correction * F.col("residual")),
+        F.sum(correction * image),
+    )
     last_energy = last_stride = None
     for _ in range(max_steps):
         sent = lookup(links, state.select("node", correction.alias("sent")), "node", "inner")
@@ -37,10 +45,7 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float, max_steps: int =
             F.sum(F.col("coefficient") * F.col("sent")).alias("received")
         )
         state = relay.pin(state.join(received, "node", "left"))
-        image = F.col("residual") + F.zeroifnull("received")
-        error, energy, curvature = state.agg(
-            F.max(F.abs(correction)), F.sum(correction * F.col("residual")), F.sum(correction * image)
-        ).first()
+        error, energy, curvature = state.agg(*progress).first()
         if error is None or error <= tolerance:
             return state.select(*nodes.columns, "solution")
 
@@ -57,3 +62,32 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float, max_steps: int =
         state = state.withColumns(moved).drop("received")
         last_energy, last_stride = energy, stride
     raise RuntimeError(f"No solution within {tolerance} after {max_steps} steps")
+
+
+def solve_around_hubs(nodes: DataFrame, links: DataFrame, hubs: Sequence[Row]) -> DataFrame:
+    """Like `solve`, but without steps, where each link joins one of a few `hubs` to another node.
+
+    Those other nodes follow from the hubs directly. Putting them into the hubs' equations is one
+    aggregate, and leaves a small dense system. `hubs` are rows of `nodes`, and each has a link.
+    """
+    names, places = F.lit([hub.node for hub in hubs]), range(len(hubs))
+    hub_place = F.array_position(names, F.col("neighbour")) - 1
+    ties = ", ".join(f"sum(IF(hub = {place}, double(coefficient), 0))" for place in places)
+    tied = links.withColumn("hub", hub_place).groupBy("node").agg(F.expr(f"array({ties}) AS ties"))
+    tied = pin(nodes.join(tied, "node"))
+
+    terms = ["target", *(f"ties[{place}]" for place in places)]
+    passed_on = (
+        tied.select("*", F.posexplode("ties").alias("hub", "tie"))
+        .where("tie != 0")
+        .groupBy("hub")
+        .agg(*(F.expr(f"sum(tie * {term} / diagonal)") for term in terms))
+    )
+    sums = np.array([row[1:] for row in sorted(passed_on.collect())])
+    system = np.diag([hub.diagonal for hub in hubs]) - sums[:, 1:]
+    solved = np.linalg.solve(system, [hub.target for hub in hubs] - sums[:, 0]).tolist()
+
+    pull = " + ".join(f"ties[{place}] * ({value!r}D)" for place, value in enumerate(solved))
+    as_hub = F.map_from_arrays(names, F.lit(solved))[F.col("node")]
+    solution = F.coalesce(as_hub, F.expr(f"(target - ({pull})) / diagonal"))
+    return tied.select(*nodes.columns, solution.alias("solution"))

@@ -34,7 +34,7 @@ def nearest_sites(
     `points` has a unique `point`, `lat` and `lng`, and `sites` has `site`, `lat` and `lng`. The
     least site wins among equally near ones. Without any site, `site` and `distance_km` are null.
     """
-    spots = sites.groupBy("lat", "lng").agg(F.min("site").alias("site"), F.count("*").alias("sites"))
+    spots = sites.groupBy("lat", "lng").agg(F.expr("min(site) site"), F.expr("count(*) sites"))
     spots = pin(spots.withColumns(_unit_vector()))
     cells = pin(_summarize_cells(spots))
     crowded = cells.where(F.col("spots") > sites_per_cell).agg(F.max("level")).first()[0] or 0
@@ -60,13 +60,9 @@ def nearest_sites(
 
 def _summarize_cells(spots: DataFrame) -> DataFrame:
     """For each occupied cell of each level: its parent, its sites and the box around them."""
-    levels = (
-        F.struct(F.lit(n).alias("level"), _cell(n).alias("cell"), _cell(n - 1).alias("parent"))
-        for n in range(1, DEEPEST_LEVEL + 1)
-    )
     return (
-        spots.select("*", F.inline(F.array(*levels)))
-        .groupBy("level", "cell", "parent")
+        spots.selectExpr("*", f"explode(sequence(1, {DEEPEST_LEVEL})) AS level")
+        .groupBy("level", _cell("level").alias("cell"), _cell("level - 1").alias("parent"))
         .agg(
             F.count("*").alias("spots"),
             F.sum("sites").alias("sites"),
@@ -101,10 +97,10 @@ def _open_cells(walk: DataFrame, cells: DataFrame, chord: float) -> DataFrame:
     return judged.where("open OR outdone IS NOT TRUE").drop("outdone")
 
 
-def _cell(level: int) -> Column:
-    side = 4**level
+def _cell(level: int | str) -> Column:
+    side = f"shiftleft(1L, 2 * ({level}))"
     row, place = f"floor((lat + 90) / 360 * {side})", f"floor((lng + 180) / 360 * {side})"
-    return F.expr(f"{row} * {side} + least({place}, {side - 1})")
+    return F.expr(f"{row} * {side} + least({place}, {side} - 1)")
 
 
 def _unit_vector() -> dict[str, Column]:

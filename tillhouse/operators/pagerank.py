@@ -10,10 +10,16 @@ from tillhouse.scratch import Relay, pin
 
 # Steps that run as one plan before the scores are stored and checked.
 STEPS_PER_CHECK = 8
+# The links of a node with more neighbours than this must be shared between tasks.
+HUB_LINKS = 100_000
 
 
 def pagerank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 5e-8, max_steps: int = 400
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 5e-8,
+    max_steps: int = 400,
+    hub_links: int = HUB_LINKS,
 ) -> DataFrame:
     """Each `node` with its `neighbours`, its `strength` and its `score`. The scores add up to 1.
 
@@ -22,39 +28,52 @@ def pagerank(
         damping: The chance of following an edge rather than jumping to any node.
         tolerance: How far any score may miss its defining equation, relative to the score.
         max_steps: Fail rather than return inexact scores after this many steps.
+        hub_links: Unless a node has more links than this, a step takes a single shuffle.
     """
     degrees = (F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    nodes = pin(links.groupBy("node").agg(*degrees))
-    # A link from each node to itself hands its earlier scores on, so a step reads them only once.
-    to_self = nodes.selectExpr("node", "node AS neighbour", "double(NULL) AS share")
-    shares = lookup(links, nodes, "node").selectExpr("node", "neighbour", "weight / strength share")
-    routes = pin(shares.unionByName(to_self))
+    nodes = links.groupBy("node").agg(*degrees)
+    nodes = pin(nodes.withColumn("id", F.monotonically_increasing_id()))
+    node_count, has_hub = nodes.selectExpr("count(*)", f"any(neighbours > {hub_links})").first()
+    routes = pin(_numbered_routes(links, nodes))
+    join = lookup if has_hub else _join_in_place
 
     relay, boosts = Relay(), _chebyshev_boosts(damping)
-    scores = nodes.selectExpr("node", "1D AS score", "1D AS earlier")
+    scores = nodes.selectExpr("id", "1D AS score", "1D AS earlier")
     for _ in range(0, max_steps, STEPS_PER_CHECK):
         for _ in range(STEPS_PER_CHECK):
-            scores = _step(routes, scores, damping, next(boosts))
+            scores = _step(join(routes, scores, "id"), damping, next(boosts))
         scores = relay.pin(scores)
         if scores.where(F.abs("miss") > tolerance * F.col("earlier")).isEmpty():
-            score = (F.col("score") / nodes.count()).alias("score")
-            return nodes.join(scores.select("node", score), "node")
+            score = (F.col("score") / node_count).alias("score")
+            return nodes.join(scores.select("id", score), "id").drop("id")
     raise RuntimeError(f"PageRank is not within {tolerance} after {max_steps} steps")
 
 
-def _step(routes: DataFrame, scores: DataFrame, damping: float, boost: float) -> DataFrame:
+def _numbered_routes(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `share` of its score that each node sends to each `target`, both by their short numbers.
+
+    A route from each node to itself hands its earlier scores on, so a step reads them only once.
+    """
+    targets = nodes.selectExpr("node AS neighbour", "id AS target")
+    routes = lookup(lookup(links, nodes, "node"), targets, "neighbour")
+    to_self = nodes.selectExpr("id", "id AS target", "double(NULL) AS share")
+    return routes.selectExpr("id", "target", "weight / strength AS share").unionByName(to_self)
+
+
+def _join_in_place(routes: DataFrame, scores: DataFrame, key: str) -> DataFrame:
+    """Join the scores in the partitions in which the last step summed them."""
+    return routes.join(scores.hint("shuffle_hash"), key, "left")
+
+
+def _step(sent: DataFrame, damping: float, boost: float) -> DataFrame:
     """One step on scores that are scaled to a mean of 1."""
-    received = (
-        lookup(routes, scores, "node")
-        .groupBy("neighbour")
-        .agg(
-            F.expr(f"{1 - damping!r}D + {damping!r}D * sum(score * share) AS due"),
-            F.expr("max(IF(share IS NULL, score, NULL)) AS last"),
-            F.expr("max(IF(share IS NULL, earlier, NULL)) AS last_but_one"),
-        )
+    received = sent.groupBy("target").agg(
+        F.expr(f"{1 - damping!r}D + {damping!r}D * sum(score * share) AS due"),
+        F.expr("max(IF(share IS NULL, score, NULL)) AS last"),
+        F.expr("max(IF(share IS NULL, earlier, NULL)) AS last_but_one"),
     )
     return received.selectExpr(
-        "neighbour AS node",
+        "target AS id",
         f"last_but_one + {boost!r}D * (due - last_but_one) AS score",
         "last AS earlier",
         "due - last AS miss",
@@ -66,9 +85,10 @@ def _chebyshev_boosts(damping: float) -> Iterator[float]:
 
     It applies because an undirected graph has real eigenvalues. At a damping of 0.85 it shrinks
     the error to 0.56 per step instead of 0.85, which saves more than two thirds of the steps.
+    Rounded, the values soon repeat, and Spark then reuses the code that it compiled for a step.
     """
     yield 1.0
     boost = 2.0
     while True:
         boost = 1 / (1 - damping**2 * boost / 4)
-        yield boost
+        yield round(boost, 4)

@@ -1,20 +1,20 @@
 """Counting, exactly, the pairs of items that share at least two baskets.
 
 Pairing up everything in a basket is quadratic in its size, and one basket may hold a large part of
-all rows. So only baskets up to a size limit are paired up. Each item instead carries the short
-list of the oversized baskets it is in, and two items share as many of those as their lists do.
-Pairs that meet in oversized baskets only are found from the overlap of two such baskets, where
-every pair is part of the result.
+all rows. So baskets are measured first, and only those up to a size limit are paired up. If there
+are larger ones, each item carries the short list of those it is in, and two items share as many of
+them as their lists do. Pairs that meet in oversized baskets only are found from the overlap of two
+such baskets, where every pair is part of the result.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import spread
 from tillhouse.scratch import pin
 
-# Baskets of up to this many items are always cheap enough to pair up.
+# Baskets of up to this many rows are always cheap enough to pair up.
 SMALL_BASKET = 256
 # The pairs in the overlap of two oversized baskets are shared between this many join keys.
 OVERLAP_SALTS = 64
@@ -26,54 +26,39 @@ def shared_pairs(
     """One row per pair of items, `item_a` before `item_b`, found together in two baskets or more.
 
     `baskets_both`, `baskets_a`, `baskets_b` and `baskets_all` count the baskets with both items,
-    with each, and in all. Repeated rows count once.
+    with each, and in all. Repeated rows count once. `rows` is read several times, so it should be
+    a stored frame.
     """
-    members = pin(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct())
+    members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     size_class = F.ceil(F.log2("size"))
     histogram = {2**power: n for power, n in sizes.groupBy(size_class).count().collect()}
     limit = _pairing_limit(histogram, small_basket)
-
-    oversized = sizes.where(F.col("size") > limit)
     if max(histogram, default=0) <= limit:
-        oversized = oversized.limit(0)
-    members = lookup(members, oversized.selectExpr("basket", "basket AS oversized"), "basket")
-    items = members.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.sort_array(F.collect_list("oversized")).alias("large")
-    )
-    items = pin(items.where("baskets > 1").select("item", F.struct("*").alias("entry")))
+        pairs = _count_meetings(_in_small_baskets(members))
+    else:
+        pairs = _count_with_oversized(members, pin(sizes.where(F.col("size") > limit)))
 
-    meetings = _in_small_baskets(members.where("oversized IS NULL"), items).unionByName(
-        _in_overlaps(items)
-    )
-    pairs = meetings.groupBy(
-        F.col("a.item").alias("item_a"),
-        F.col("b.item").alias("item_b"),
-        F.col("a.baskets").alias("baskets_a"),
-        F.col("b.baskets").alias("baskets_b"),
-        F.size(_shared_large()).alias("shared_large"),
-    ).agg(F.sum("small").alias("shared_small"))
-    return pairs.select(
-        "item_a",
-        "item_b",
-        (F.col("shared_small") + F.col("shared_large")).alias("baskets_both"),
-        "baskets_a",
-        "baskets_b",
-        F.lit(sum(histogram.values())).cast("bigint").alias("baskets_all"),
-    ).where("baskets_both > 1")
+    pairs = pairs.where("baskets_both > 1")
+    items = members.groupBy("item").agg(F.count_distinct("basket"))
+    for end in ("a", "b"):
+        pairs = lookup(pairs, items.toDF(f"item_{end}", f"baskets_{end}"), f"item_{end}")
+    counts = ("baskets_both", "baskets_a", "baskets_b", f"{sum(histogram.values())}L baskets_all")
+    return pairs.selectExpr("item_a", "item_b", *counts)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each of the shared pairs as two links: `node`, `neighbour`, `weight` and `node_baskets`."""
-    return pairs.selectExpr(
-        """stack(2, item_a, item_b, baskets_both, baskets_a,
-                    item_b, item_a, baskets_both, baskets_b)
-           AS (node, neighbour, weight, node_baskets)"""
+    return pairs.selectExpr("*", "explode(array(true, false)) AS forward").selectExpr(
+        "IF(forward, item_a, item_b) AS node",
+        "IF(forward, item_b, item_a) AS neighbour",
+        "baskets_both AS weight",
+        "IF(forward, baskets_a, baskets_b) AS node_baskets",
     )
 
 
 def _pairing_limit(histogram: dict[int, int], small_basket: int) -> int:
-    """The size above which there are fewer baskets than such a basket has items.
+    """The size above which there are fewer baskets than such a basket has rows.
 
     From there on, pairing an item with the other baskets is cheaper than with the other items.
     It also bounds both a paired basket and an item's list by about the root of the row count.
@@ -86,30 +71,41 @@ def _pairing_limit(histogram: dict[int, int], small_basket: int) -> int:
     return small_basket
 
 
-def _in_small_baskets(members: DataFrame, items: DataFrame) -> DataFrame:
-    entries = lookup(members, items, "item", "inner").groupBy("basket")
-    baskets = entries.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    return _two_of(baskets, "entries", "a", "b").select("a", "b", F.lit(1).alias("small"))
+def _count_meetings(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("item_a", "item_b").agg(F.sum("met").alias("baskets_both"))
+
+
+def _count_with_oversized(members: DataFrame, oversized: DataFrame) -> DataFrame:
+    small, large = (lookup(members, oversized, "basket", how) for how in ("left_anti", "left_semi"))
+    lists = pin(large.groupBy("item").agg(F.sort_array(F.collect_set("basket")).alias("large")))
+    pairs = _count_meetings(_in_small_baskets(small).unionByName(_in_overlaps(lists)))
+    for end in ("a", "b"):
+        pairs = lookup(pairs, lists.toDF(f"item_{end}", f"large_{end}"), f"item_{end}")
+    shared = F.zeroifnull(F.array_size(F.array_intersect("large_a", "large_b")))
+    return pairs.withColumn("baskets_both", F.col("baskets_both") + shared)
 
 
-def _in_overlaps(items: DataFrame) -> DataFrame:
+def _in_small_baskets(members: DataFrame) -> DataFrame:
+    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return _two_of(baskets, "items", "item_a", "item_b").selectExpr("item_a", "item_b", "1 AS met")
+
+
+def _in_overlaps(lists: DataFrame) -> DataFrame:
     overlap = ["first", "second", "salt"]
-    placed = _two_of(items.where(F.size("entry.large") > 1), "entry.large", "first", "second")
+    placed = _two_of(lists.where(F.size("large") > 1), "large", "first", "second")
     own_salt = F.pmod(F.hash("item"), OVERLAP_SALTS)
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(OVERLAP_SALTS - 1)))
-    left = placed.withColumn("salt", own_salt).select(*overlap, F.col("entry").alias("a"))
-    right = placed.withColumn("salt", every_salt).select(*overlap, F.col("entry").alias("b"))
+    left, right = (
+        placed.withColumn("salt", salt).selectExpr(*overlap, f"item item_{e}", f"large large_{e}")
+        for e, salt in (("a", own_salt), ("b", every_salt))
+    )
     # A pair that lies in several overlaps is passed on from the first of them only.
-    is_first = F.slice(_shared_large(), 1, 2) == F.array("first", "second")
+    is_first = F.slice(F.array_intersect("large_a", "large_b"), 1, 2) == F.array("first", "second")
     met = spread(left, *overlap).join(right, overlap)
-    return met.where("a.item < b.item").where(is_first).select("a", "b", F.lit(0).alias("small"))
+    return met.where("item_a < item_b").where(is_first).selectExpr("item_a", "item_b", "0 AS met")
 
 
 def _two_of(frame: DataFrame, array: str, earlier: str, later: str) -> DataFrame:
     firsts = frame.select("*", F.posexplode(array).alias("_place", earlier))
     rest = F.slice(array, F.col("_place") + 2, F.size(array))
     return firsts.withColumn(later, F.explode(rest)).drop("_place")
-
-
-def _shared_large() -> Column:
-    return F.array_intersect("a.large", "b.large")

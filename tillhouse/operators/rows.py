@@ -28,9 +28,9 @@ def least_row(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
     Rows compare by `order_by`, then column by column with nulls last. Null keys are equal. This is
     an aggregate, so each task sends on at most one row per key however many copies it reads.
     """
-    others = [name for name in frame.columns if name not in keys]
-    least = F.min(F.struct(*order_by, nulls_last(others).alias("row")))
-    restored = [quoted(n) if n in keys else f"_least.row.{quoted(n)}" for n in frame.columns]
+    row = nulls_last(name for name in frame.columns if name not in keys)
+    least = F.min(F.struct(*order_by, row.alias("row")))["row"] if order_by else F.min(row)
+    restored = [quoted(n) if n in keys else f"_least.{quoted(n)}" for n in frame.columns]
     return frame.groupBy(*map(quoted, keys)).agg(least.alias("_least")).selectExpr(*restored)
 
 

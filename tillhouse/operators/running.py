@@ -24,7 +24,7 @@ class Fold:
     Attributes:
         value: What is aggregated.
         aggregate: The aggregate, which must also work on its own results.
-        merge: Merges the result carried over with the one from within the slice. Either may be null.
+        merge: Merges the result carried over with the slice's own. Either may be null.
         whole_group: Cover all the group's rows instead of those before the current one.
     """
 

@@ -42,7 +42,7 @@ def wide_table_export(
     """Export all order lines as one wide CSV table, and return it as it reads back."""
     shop = Marketplace.open(spark, data_dir)
     fact = order_fact(shop.orders, shop.accounts, shop.payment_summary, shop.review_summary)
-    wide = wide_lines(shop.sales, shop.products, shop.seller_addresses, fact)
+    wide = wide_lines(shop.sales, shop.english_categories, shop.seller_addresses, fact)
     path = output_path(spark, output_dir, "wide_order_lines")
     write_csv(wide, path, mode="overwrite")
     return read_csv(spark, path, dict(wide.dtypes))

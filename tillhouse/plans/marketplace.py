@@ -40,6 +40,21 @@ class Marketplace:
         """One row per order."""
         return staging.stage_orders(self.raw("raw_orders"), self.rules)
 
+    @cached_property
+    def order_headers(self) -> DataFrame:
+        """All orders, with only their customer id, status and purchase time."""
+        return staging.stage_order_headers(self.raw("raw_orders"), self.rules)
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """The order headers that have a purchase time."""
+        return require_keys(self.order_headers, [PURCHASED])
+
+    @cached_property
+    def order_customer_ids(self) -> DataFrame:
+        """All orders, with only their customer id."""
+        return self._only("raw_orders", "customer_id")
+
     @cached_property
     def order_timelines(self) -> DataFrame:
         """The orders with their approval and handover read as times as well."""
@@ -60,11 +75,32 @@ class Marketplace:
         """One row per customer id. A person often has a new one for each order."""
         return staging.stage_customers(self.raw("raw_customers"), keep_all_ids=True)
 
+    @cached_property
+    def account_persons(self) -> DataFrame:
+        """The accounts, with only their person."""
+        return self._only("raw_customers", "customer_unique_id")
+
+    @cached_property
+    def account_prefixes(self) -> DataFrame:
+        """The accounts, with only their zip prefix."""
+        return self._only("raw_customers", "customer_zip_code_prefix")
+
     @cached_property
     def catalogue(self) -> DataFrame:
         """One row per product."""
         return staging.one_per_key(self.raw("raw_products"), "raw_products")
 
+    @cached_property
+    def product_categories(self) -> DataFrame:
+        """The products, with only their category."""
+        return self._only("raw_products", "product_category_name")
+
+    @cached_property
+    def english_categories(self) -> DataFrame:
+        """The products, with only their category and its English name."""
+        translation = self.raw("raw_category_translation")
+        return star.add_english_category(self.product_categories, translation)
+
     @cached_property
     def products(self) -> DataFrame:
         """The product dimension: the catalogue with English categories."""
@@ -116,9 +152,8 @@ class Marketplace:
 
     @cached_property
     def dated_sales(self) -> DataFrame:
-        """The sales whose order has a purchase time, with that time."""
-        purchases = require_keys(self.orders.select("order_id", PURCHASED), [PURCHASED])
-        return lookup(self.sales, purchases, "order_id", "inner")
+        """The sales whose order has a purchase time, with that order's header."""
+        return lookup(self.sales, self.purchases, "order_id", "inner")
 
     @cached_property
     def customer_orders(self) -> DataFrame:
@@ -127,12 +162,16 @@ class Marketplace:
 
     @cached_property
     def person_orders(self) -> DataFrame:
-        """The customer orders that have a person and a purchase time."""
-        return require_keys(self.customer_orders, ["customer_unique_id", PURCHASED])
+        """The purchases whose customer id belongs to a person, with that person."""
+        persons = require_keys(self.account_persons, ["customer_unique_id"])
+        return lookup(self.purchases, persons, "customer_id", "inner")
 
     def with_category(self, rows: DataFrame, english: bool = False) -> DataFrame:
         """Add the `category` of each row's product, which reads 'unknown' where there is none."""
-        products = self.products if english else self.catalogue
+        products = self.english_categories if english else self.product_categories
         name = F.col("product_category_name_english" if english else "product_category_name")
         labelled = lookup(rows, products.select("product_id", name.alias("category")), "product_id")
         return labelled.withColumn("category", or_unknown("category"))
+
+    def _only(self, table: str, column: str) -> DataFrame:
+        return staging.one_per_key(self.raw(table), table, only=[column])

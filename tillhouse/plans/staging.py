@@ -1,6 +1,6 @@
 """Cleaning the raw tables one at a time. Columns that a rule does not name pass through."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,9 +38,17 @@ def with_ids(raw: DataFrame, table: str) -> DataFrame:
     return require_keys(raw, REQUIRED_IDS[table])
 
 
-def one_per_key(raw: DataFrame, table: str) -> DataFrame:
-    """One unchanged row per key. Rows that lack an id go first, so they displace no whole row."""
-    return least_row(with_ids(raw, table), [KEYS[table]])
+def one_per_key(raw: DataFrame, table: str, only: Sequence[str] = ()) -> DataFrame:
+    """One unchanged row per key. Rows that lack an id go first, so they displace no whole row.
+
+    With `only`, just the key and those columns of that row. Rows compare column by column, so the
+    columns after the last of them cannot change the result, and are neither read nor shuffled.
+    """
+    key, rows = KEYS[table], with_ids(raw, table)
+    if not only:
+        return least_row(rows, [key])
+    later = raw.columns[max(map(raw.columns.index, [key, *only])) + 1 :]
+    return least_row(rows.drop(*later), [key]).selectExpr(key, *only)
 
 
 def one_per_person(customers: DataFrame) -> DataFrame:
@@ -64,6 +72,12 @@ def stage_orders(raw_orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return read_order_times(one_per_key(raw_orders, "raw_orders"), rules)
 
 
+def stage_order_headers(raw_orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The staged orders with only customer id, status and purchase time, which cost far less."""
+    headers = one_per_key(raw_orders, "raw_orders", only=["customer_id", "order_status", PURCHASED])
+    return _read(headers, [PURCHASED], read_time, "timestamp_ntz", rules.strict)
+
+
 def stage_customers(raw_customers: DataFrame, keep_all_ids: bool = False) -> DataFrame:
     """One row per person, or per customer id, with a tidy city and state."""
     customers = one_per_key(raw_customers, "raw_customers")
@@ -77,10 +91,10 @@ def stage_lines(raw_order_items: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     """The order lines that have all three ids, repeats included, with amounts and their total."""
     amounts = ["price", "freight_value"]
     lines = read_amounts(with_ids(raw_order_items, "raw_order_items"), amounts, rules)
-    lines = lines.withColumn("item_total", F.try_add(*amounts))
-    if rules.money_type != "float":
-        return lines
-    return lines.withColumns({name: lines[name].cast("double") for name in (*amounts, "item_total")})
+    money = {**{name: F.col(name) for name in amounts}, "item_total": F.try_add(*amounts)}
+    if rules.money_type == "float":
+        money = {name: amount.cast("double") for name, amount in money.items()}
+    return lines.withColumns(money)
 
 
 def in_cents(lines: DataFrame) -> DataFrame:

@@ -80,5 +80,5 @@ def fact_order_items(
 ) -> DataFrame:
     """Store the line fact: every staged line with its order, product, seller and period."""
     shop = Marketplace.open(spark, data_dir)
-    fact = line_fact(shop.lines, shop.orders, shop.products, shop.sellers)
+    fact = line_fact(shop.lines, shop.order_headers, shop.products, shop.sellers)
     return replace_table(fact, output_path(spark, output_dir, "fact_order_items"))

@@ -11,7 +11,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import flatten_arrays, least_row
 from tillhouse.plans import staging
 from tillhouse.plans.marketplace import Marketplace
-from tillhouse.plans.star import order_fact
+from tillhouse.plans.star import ORDER_DETAILS, line_fact, order_fact
 from tillhouse.scratch import output_path, pin
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.schemas import COLUMN_TYPES, declared_schema
@@ -30,7 +30,7 @@ def newest_versions(updates: DataFrame) -> DataFrame:
 
 
 def monthly_order_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """A table of one row per order, laid out by purchase month, as updates favour recent months."""
+    """A table keyed by order and laid out by purchase month, as updates favour recent months."""
     return PartitionedTable(spark, path, key=["order_id"], partition_by=PERIOD)
 
 
@@ -97,6 +97,20 @@ def refresh_order_fact(table: PartitionedTable, changed: DataFrame, shop: Market
     table.merge(pin(flatten_arrays(rows)), replacing=ids)
 
 
+def refresh_line_fact(table: PartitionedTable, changed: DataFrame) -> None:
+    """Give the stored lines what their `changed` staged orders now say, moving them if need be.
+
+    A line that already agrees with its order does not cause its month to be rewritten.
+    """
+    table.recover()
+    details = changed.select("order_id", F.struct(*ORDER_DETAILS).alias("now"))
+    lines = lookup(table.read(), details, "order_id", "inner")
+    stale = lines.where(F.struct(*ORDER_DETAILS) != F.col("now"))
+    renewed = stale.withColumns({name: F.col("now")[name] for name in ORDER_DETAILS})
+    rows = pin(renewed.withColumns(period_of()).drop("now"))
+    table.merge(rows, replacing=rows.select("order_id").distinct())
+
+
 def orders_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
@@ -129,3 +143,20 @@ def fact_orders_incremental(
     changed = staging.read_order_times(newest_versions(shop.raw("raw_order_updates")))
     refresh_order_fact(table, changed, shop)
     return table.read()
+
+
+def fact_order_items_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the stored line fact from the log of updates, so that it agrees with the orders.
+
+    The first run starts the table from the staged lines. A line that came before its order waits
+    in the period without a purchase time until an update brings the order.
+    """
+    shop = Marketplace.open(spark, data_dir)
+    table = monthly_order_table(spark, output_path(spark, output_dir, "fact_order_items_by_month"))
+    if not table.exists():
+        table.create(line_fact(shop.lines, shop.order_headers, shop.products, shop.sellers))
+    changed = staging.read_order_times(newest_versions(shop.raw("raw_order_updates")))
+    refresh_line_fact(table, changed)
+    return table.read()

@@ -10,6 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import require_keys, stack
 from tillhouse.operators.running import percent_place, values_at
 from tillhouse.plans.marketplace import Marketplace
+from tillhouse.plans.staging import one_per_person
 from tillhouse.scratch import pin
 
 # What breaks each rule of an order's timeline. A comparison with a missing time breaks none.
@@ -24,13 +25,10 @@ TIMELINE_RULES = {
 }
 
 
-def lost_orders(
-    orders: DataFrame, customers: DataFrame, accounts: DataFrame, sales: DataFrame
-) -> DataFrame:
-    """The orders whose customer id is not in `customers`, with the reason and their sales."""
-    kept = customers.select("customer_id", F.lit(True).alias("kept"))
-    known = accounts.select("customer_id", F.lit(False).alias("kept"))
-    fate = kept.unionByName(known).groupBy("customer_id").agg(F.bool_or("kept").alias("kept"))
+def lost_orders(orders: DataFrame, accounts: DataFrame, sales: DataFrame) -> DataFrame:
+    """The orders not placed under the least id of a known person, with the reason and the sales."""
+    kept = one_per_person(accounts).select("customer_id", F.lit(True).alias("kept"))
+    fate = accounts.join(kept, "customer_id", "left").fillna({"kept": False})
     lost = lookup(orders, fate, "customer_id").where("kept IS NOT TRUE")
     sold = sales.groupBy("order_id").agg(
         F.count("*").alias("line_count"), F.sum("price_cents").alias("revenue_cents")
@@ -79,7 +77,7 @@ def broken_timeline_rules(timelines: DataFrame) -> DataFrame:
 
 
 def outlying_prices(sales: DataFrame, catalogue: DataFrame, spreads: int = 3) -> DataFrame:
-    """The lines priced more than `spreads` interquartile ranges beyond their category's quartiles."""
+    """The lines priced over `spreads` interquartile ranges beyond their category's quartiles."""
     category = "product_category_name"
     filed = require_keys(catalogue.select("product_id", category), [category])
     lines = lookup(sales, filed, "product_id", "inner")
@@ -96,7 +94,7 @@ def outlying_prices(sales: DataFrame, catalogue: DataFrame, spreads: int = 3) ->
 def orders_lost_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that the order fact loses, which explains why the two facts disagree."""
     shop = Marketplace.open(spark, data_dir)
-    return lost_orders(shop.orders, shop.customers, shop.accounts, shop.sales)
+    return lost_orders(shop.order_customer_ids, shop.account_persons, shop.sales)
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +104,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag orders whose times run backwards or belie their status, as they skew delivery figures."""
+    """Flag orders whose times run backwards or belie their status. They skew delivery figures."""
     return broken_timeline_rules(Marketplace.open(spark, data_dir).order_timelines)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag lines priced far outside their category's usual range, as by a slipped decimal point."""
     shop = Marketplace.open(spark, data_dir)
-    return outlying_prices(shop.sales, shop.catalogue)
+    return outlying_prices(shop.sales, shop.product_categories)

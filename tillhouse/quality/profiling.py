@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import column, total
 from tillhouse.functions.parsing import read_money, read_score, read_time
 from tillhouse.functions.times import DELIVERED, PROMISED, PURCHASED
-from tillhouse.operators.rows import literal_rows, require_keys, stack
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import literal_rows, stack
 from tillhouse.sources.raw import read_tables
 from tillhouse.sources.schemas import EXPORT_FILES, KEYS
 
@@ -57,7 +58,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         values.groupBy("table_name", "pos", "col")
         .count()
         .groupBy("table_name", "pos")
-        .agg(*(c.alias(name) for name, c in counts.items()), F.max(F.length(value)).alias("longest"))
+        .agg(F.max(F.length(value)).alias("longest"), *(c.alias(n) for n, c in counts.items()))
     )
     headers = [
         {"table_name": name, "pos": place, "column_name": header, "is_text": kind == "string"}
@@ -78,7 +79,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def conflicts_in(table: DataFrame, key: str) -> DataFrame:
     """The keys that have different rows, with the columns in which those rows disagree."""
-    versions = require_keys(table, [key]).groupBy(*map(column, table.columns))
+    # Few keys repeat, and they are found without shuffling the other columns.
+    repeated = table.groupBy(key).count().where(F.col("count") > 1)
+    versions = lookup(table, repeated, key, "left_semi").groupBy(*map(column, table.columns))
     versions = versions.agg(F.count("*").alias("_copies"))
     # Wrapped in a struct, a null takes part in the minimum and maximum like any other value.
     wrapped = {name: F.struct(column(name)) for name in table.columns if name != key}

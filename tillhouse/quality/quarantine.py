@@ -14,7 +14,7 @@ REASONS = ("missing_key", "repeated_key", "repeated_person")
 
 
 def rejected_rows(raw: DataFrame, table: str) -> DataFrame:
-    """The rows that cleaning drops from `table`: a `reason`, and the unchanged `row` as a struct."""
+    """The rows that cleaning drops from `table`: a `reason`, and the unchanged `row` struct."""
     lacks_id = " OR ".join(f"{name} IS NULL" for name in REQUIRED_IDS[table])
     missing = _rows(raw.where(lacks_id)).withColumn("reason", F.lit("missing_key"))
     if table not in KEYS:

@@ -1,6 +1,6 @@
 """How fast and how reliably orders arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_unknown, rate, total
@@ -35,6 +35,11 @@ STAGES = {
 CALLED_OFF = ("canceled", "unavailable")
 
 
+def is_called_off() -> Column:
+    """Whether the order will never be delivered. One without a status still may be."""
+    return F.col("order_status").isin(*CALLED_OFF).eqNullSafe(True)
+
+
 def delivery_by_state(fact: DataFrame) -> DataFrame:
     """Orders, lateness and delivery times per customer state and month.
 
@@ -71,9 +76,7 @@ def backlog(customer_orders: DataFrame) -> DataFrame:
     An order is not expanded to the days it is open. It changes the counts on up to three days,
     and the daily changes are then added up.
     """
-    live = require_keys(customer_orders, [PURCHASED]).where(
-        ~F.col("order_status").isin(*CALLED_OFF).eqNullSafe(True)
-    )
+    live = require_keys(customer_orders, [PURCHASED]).where(~is_called_off())
     spans = live.withColumn("customer_state", or_unknown("customer_state")).selectExpr(
         "customer_state",
         f"date({PURCHASED}) AS opens",
@@ -102,7 +105,8 @@ def backlog(customer_orders: DataFrame) -> DataFrame:
 def lanes(sales: DataFrame, customer_orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Volume, freight, speed and lateness per route. A shipment is a seller's part of an order."""
     shipments = sales.groupBy("order_id", "seller_id").agg(total("freight_cents").alias("freight"))
-    shipments = lookup(lookup(shipments, customer_orders, "order_id", "inner"), sellers, "seller_id")
+    shipments = lookup(shipments, customer_orders, "order_id", "inner")
+    shipments = lookup(shipments, sellers, "seller_id")
     return shipments.groupBy(
         or_unknown(tidy_state("seller_state")).alias("seller_state"),
         or_unknown("customer_state").alias("customer_state"),

@@ -7,7 +7,7 @@ from tillhouse.functions.columns import ALL, or_unknown, total
 from tillhouse.functions.times import PERIOD, PURCHASED, period_of
 from tillhouse.operators.calendar import fill_days
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import flatten_arrays, require_keys
+from tillhouse.operators.rows import flatten_arrays
 from tillhouse.plans.marketplace import Marketplace
 
 SALES_MEASURES = ("line_count", "revenue_cents", "freight_cents")
@@ -64,20 +64,23 @@ def daily_series(categorized_sales: DataFrame) -> DataFrame:
 def cube_of(categorized_sales: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Totals for all eight ways to keep or total over year, category and seller state.
 
-    An order lies in a single year, so order counts add up across years. Only category and state
-    need expanding while orders are still told apart, which halves the largest shuffle.
+    An order shrinks to one part per category and state before its parts are brought together, and
+    it is counted there. It lies in a single year, so order counts then add up across years.
     """
     lines = lookup(categorized_sales, sellers.select("seller_id", "seller_state"), "seller_id")
     state = or_unknown("seller_state").alias("seller_state")
     parts = lines.groupBy("order_id", "category", state).agg(*sales_totals())
-    parts = lookup(parts, orders.select("order_id", F.year(PURCHASED).alias("year")), "order_id")
+    years_of = orders.select("order_id", F.year(PURCHASED).alias("year"))
+    parts = parts.join(years_of, "order_id", "left")
     parts = parts.withColumns({"year_label": or_unknown("year"), "total_level": F.lit(0)})
 
     cell = ("total_level", "year_label", "category", "seller_state")
     years = (
         with_total(with_total(parts, "category", 2), "seller_state", 1)
+        .groupBy("order_id", *cell)
+        .agg(*sums_of(*SALES_MEASURES))
         .groupBy(*cell)
-        .agg(F.count_distinct("order_id").alias("order_count"), *sums_of(*SALES_MEASURES))
+        .agg(F.count("*").alias("order_count"), *sums_of(*SALES_MEASURES))
     )
     measures = sums_of("line_count", "order_count", "revenue_cents", "freight_cents")
     return with_total(years, "year_label", 4).groupBy(*cell).agg(*measures)
@@ -93,9 +96,9 @@ def with_total(frame: DataFrame, label: str, level: int) -> DataFrame:
     return copies.withColumns(relabelled).drop("_added")
 
 
-def payments_by_month(orders: DataFrame, order_payments: DataFrame) -> DataFrame:
+def payments_by_month(purchases: DataFrame, order_payments: DataFrame) -> DataFrame:
     """Per month and combination of payment types: orders, their share, value and instalments."""
-    dated = require_keys(orders, [PURCHASED]).withColumns(period_of())
+    dated = purchases.withColumns(period_of())
     paid = flatten_arrays(dated.join(order_payments, "order_id", "left"))
     order_count = F.count("*")
     return paid.groupBy(*PERIOD, "payment_types").agg(
@@ -124,10 +127,11 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     `total_level` adds 4 where the year reads 'all', 2 for the category and 1 for the state.
     """
     shop = Marketplace.open(spark, data_dir)
-    return cube_of(shop.with_category(shop.sales, english=True), shop.orders, shop.seller_addresses)
+    sales = shop.with_category(shop.sales, english=True)
+    return cube_of(sales, shop.purchases, shop.seller_addresses)
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each month's orders were paid. An unpaid order has empty text for its types."""
     shop = Marketplace.open(spark, data_dir)
-    return payments_by_month(shop.orders, shop.order_payments)
+    return payments_by_month(shop.purchases, shop.order_payments)

@@ -69,5 +69,6 @@ class Relay:
 
 
 def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+    # Dictionaries slow the writing of ids down, and would make the rows look smaller than they are.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

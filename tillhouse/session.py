@@ -13,8 +13,15 @@ Result = TypeVar("Result")
 # These settings affect speed only. Results are the same in any time zone, with ANSI mode on or off.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    # Split a join partition once it is three times the median and more than one task's fair share.
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, which typing a very wide record would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -13,9 +13,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions.columns import column
 from tillhouse.sources import files
+from tillhouse.sources.csv_records import has_quoted_line_breaks, whole_records
 
 # A file above this size is worth an extra pass to see whether several tasks can share it.
 LARGE_FILE_BYTES = 128 * 1024 * 1024
+# A file above this size is shared between tasks even if its records must be pieced together.
+HUGE_FILE_BYTES = 8 * LARGE_FILE_BYTES
 
 # Without the last option, the reader takes NUL for an escape character and drops it.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -40,6 +43,7 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     large_file_bytes: int = LARGE_FILE_BYTES,
+    huge_file_bytes: int = HUGE_FILE_BYTES,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header. A missing path is an error.
 
@@ -47,13 +51,16 @@ def read_csv(
     position, and all others are text.
     """
     names, line_end = read_header(spark, path)
-    is_large = files.largest_file_size(spark, path) > large_file_bytes
-    can_split = is_large and not _has_quoted_line_breaks(spark, path)
-    text = (
-        spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-        .options(**_DIALECT, lineSep=line_end, multiLine=not can_split, enforceSchema=False)
-        .csv(path)
-    )
+    schema = StructType([StructField(name, StringType()) for name in names])
+    size = files.largest_file_size(spark, path)
+    can_split = size > large_file_bytes and not has_quoted_line_breaks(spark, path)
+    records = whole_records(spark, path) if size > huge_file_bytes and not can_split else None
+    if records is None:
+        options = {**_DIALECT, "lineSep": line_end, "multiLine": not can_split}
+        text = spark.read.schema(schema).options(**options, enforceSchema=False).csv(path)
+    else:
+        fields = F.from_csv("value", schema.toDDL(), _DIALECT)
+        text = records.select(fields.alias("fields")).select("fields.*")
     return convert(text, types or {})
 
 
@@ -74,9 +81,3 @@ def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     names = next(csv.reader([first.value.removeprefix("\ufeff")]))
     line_end = "\r\n" if first.value.endswith("\r") else "\n"
     return [name or f"_c{place}" for place, name in enumerate(names)], line_end
-
-
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """A record goes on past the end of a line only if that line leaves a quote open."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path, lineSep="\n").where(quotes.bitwiseAND(1) == 1).isEmpty()

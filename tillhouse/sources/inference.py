@@ -12,6 +12,7 @@ from tillhouse.sources.csv_files import convert
 
 KIND_TYPES = {"integer": "bigint", "decimal": "double", "time": "timestamp_ntz", "text": "string"}
 
+_KIND_BITS = {"integer": 1, "decimal": 2, "time": 4}
 _NOT_FINITE = r"(?i:nan|[+-]?inf(?:inity)?)"
 _TIME_OF_DAY = r"[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?)?"
 
@@ -29,12 +30,13 @@ def column_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, table in tables.items()
     )
-    tests = _kind_tests(F.col("field"))
     evidence = (
         fields.where(F.col("field") != "")
+        .withColumn("fits", _kinds_fitting(F.col("field")))
         .groupBy("table_name", "index")
-        .agg(F.count("*").alias("filled"), *(F.every(t).alias(kind) for kind, t in tests.items()))
+        .agg(F.count("*").alias("filled"), F.bit_and("fits").alias("fits"))
     )
+    fitting = (F.when(F.expr(f"fits & {bit} != 0"), kind) for kind, bit in _KIND_BITS.items())
     headers = [
         {"table_name": name, "index": index, "column_name": column_name}
         for name, table in tables.items()
@@ -48,7 +50,7 @@ def column_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
             "column_name",
             (F.col("index") + 1).cast("int").alias("position"),
             F.coalesce("filled", F.lit(0)).alias("filled"),
-            F.coalesce(*(F.when(F.col(kind), kind) for kind in tests), F.lit("text")).alias("kind"),
+            F.coalesce(*fitting, F.lit("text")).alias("kind"),
         )
     )
 
@@ -61,10 +63,14 @@ def infer_types(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return convert(frame, {row.column_name: KIND_TYPES[row.kind] for row in kinds})
 
 
-def _kind_tests(field: Column) -> dict[str, Column]:
-    looks_like_time = matches(field, f"{DATE_TEXT}(?:{_TIME_OF_DAY})?")
-    return {
-        "integer": matches(field, WHOLE_NUMERAL) & field.try_cast("bigint").isNotNull(),
-        "decimal": matches(field, f"{DECIMAL_NUMERAL}|{_NOT_FINITE}"),
-        "time": looks_like_time & field.try_cast("timestamp_ntz").isNotNull(),
-    }
+def _kinds_fitting(field: Column) -> Column:
+    """The bits of the kinds that fit the field. Most fields need only one pattern tried."""
+    integer, decimal, time = _KIND_BITS.values()
+    is_time = (field.substr(5, 1) == "-") & matches(field, f"{DATE_TEXT}(?:{_TIME_OF_DAY})?")
+    is_number = matches(field, f"{DECIMAL_NUMERAL}|{_NOT_FINITE}")
+    is_whole = matches(field, WHOLE_NUMERAL) & field.try_cast("bigint").isNotNull()
+    return (
+        F.when(is_time & field.try_cast("timestamp_ntz").isNotNull(), time)
+        .when(is_number, F.when(is_whole, integer | decimal).otherwise(decimal))
+        .otherwise(0)
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from tillhouse.functions.columns import quoted
 from tillhouse.operators.rows import flatten_arrays
@@ -16,8 +16,8 @@ def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     """
     files.refuse_overwriting_input(frame, path)
     flat = flatten_arrays(frame)
-    writer = partitioned_writer(flat, partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
+    writer = by_partition(flat, partition_by).write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     stored = frame.sparkSession.read.schema(flat.schema).parquet(path)
     return stored.selectExpr(*map(quoted, flat.columns))
 
@@ -31,8 +31,6 @@ def append_new(frame: DataFrame, path: str, key: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def partitioned_writer(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives a small partition one file and shares a large one between tasks."""
-    if not partition_by:
-        return frame.write
-    return frame.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+def by_partition(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows so that a small partition gets one file and tasks share a large one."""
+    return frame.hint("rebalance", *partition_by) if partition_by else frame

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
-from tillhouse.sources.parquet import partitioned_writer, replace_table
+from tillhouse.sources.parquet import by_partition, replace_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A plain partitioned Parquet folder with one row per key, and one writer at a time.
+    """A plain partitioned Parquet folder whose rows are replaced by key, by one writer at a time.
 
     Overwriting partitions is not atomic, and their old rows are the only copy. So `merge` first
     stages the new partitions in full and notes that they are pending. If the run then stops,
@@ -59,7 +59,7 @@ class PartitionedTable:
         self.recover()
         stored = self.read()
         if not files.visible_names(self.spark, self.path):
-            self._overwrite_partitions(rows.select(*stored.columns))
+            self._overwrite_partitions(by_partition(rows, self.partition_by).select(stored.columns))
             return
         leaving = (rows if replacing is None else replacing).select(F.struct(*self.key).alias("_k"))
         same_key = F.struct(*self.key) == F.col("_k")
@@ -95,7 +95,7 @@ class PartitionedTable:
             return []
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = partitioned_writer(rows, self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def _read(self, path: str) -> DataFrame:

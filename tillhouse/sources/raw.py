@@ -21,7 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(parquet)
 
 
-def read_tables(spark: SparkSession, data_dir: str, tables: Collection[str]) -> dict[str, DataFrame]:
+def read_tables(
+    spark: SparkSession, data_dir: str, tables: Collection[str]
+) -> dict[str, DataFrame]:
     """Read several raw tables, by name."""
     return dict(zip(tables, side_by_side(spark, lambda t: read_table(spark, data_dir, t), tables)))
 

@@ -4,10 +4,10 @@ import uuid
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import column
+from tillhouse.functions.columns import quoted
 from tillhouse.operators.rows import append_by_name, project
 from tillhouse.scratch import output_path
 from tillhouse.sources import files
@@ -92,11 +92,15 @@ class WideTable:
         return editions
 
 
+def field_texts(records: DataFrame, fields: Sequence[str]) -> dict[str, Column]:
+    """Each of the given fields as text, which is null for those the records lack."""
+    given = {name: quoted(name) for name in records.columns}
+    return {name: F.expr(f"string({given.get(name, 'NULL')})") for name in fields}
+
+
 def as_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Exactly the given fields as text, in that order, with null for those the records lack."""
-    given = set(records.columns)
-    values = {name: column(name) if name in given else F.lit(None) for name in fields}
-    return project(records, {name: value.cast("string") for name, value in values.items()})
+    """Exactly the given fields as text, in that order."""
+    return project(records, field_texts(records, fields))
 
 
 def merged_csv_round_trip(

@@ -61,7 +61,8 @@ def start_category_sales(
     def totals_of(lines: DataFrame, number: int) -> DataFrame:
         # Only the orders of this batch are staged, not all that were ever placed.
         ids = require_keys(lines, ["order_id"]).select("order_id").distinct()
-        orders = staging.stage_orders(lookup(shop.raw("raw_orders"), ids, "order_id", "left_semi"))
+        versions = lookup(shop.raw("raw_orders"), ids, "order_id", "left_semi")
+        orders = staging.stage_order_headers(versions)
         sales = staging.in_cents(staging.stage_lines(lines))
         sales = shop.with_category(lookup(sales, orders, "order_id"), english=True)
         period = or_unknown(F.date_format(F.to_date(PURCHASED), "yyyy-MM")).alias("period")
