@@ -56,6 +56,14 @@ def test_intake_adds_a_named_batch_once(spark, wide_file, tmp_path):
     assert stored_records(f"{wide_file}.v2") == expected
 
 
+def test_an_entered_record_is_stored_and_its_seller_is_listed(spark, wide_file, capsys):
+    main(["enter", "typed", wide_file, "seller_id=s2", "seller_city=a=b", "price= 3 "])
+    expected = [("s1", "Town", "AA", "1.50"), ("s2", "a=b", "", "3.0")]
+    assert stored_records(f"{wide_file}.v2") == expected
+    main(["sellers", wide_file])
+    assert "|s1|Town|AA|\n|s2|a=b|NULL|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_watch_appends_what_has_arrived_and_stops(spark, wide_file, tmp_path):
     post = {"submission_id": 1, "seller_id": "s1", "price": "3x"}
     inbox = made_up.write_tables(tmp_path / "inbox", submissions=[post])

@@ -28,11 +28,18 @@ from tillhouse.models import (
     reviews,
 )
 from tillhouse.plans.marketplace import Marketplace
+from tillhouse.sources.parquet import replace_table
 
 NEW = "order_purchase_timestamp >= '2023-07-01'"
 JOBS = {**jobs_about("Models"), "depot_placement": depot_placement}
 
 
+@pytest.fixture(params=["small", "medium"])
+def generated(request):
+    """A model must do well on few examples as well as on many."""
+    return request.getfixturevalue(request.param)
+
+
 def area_under_curve(rows, label, score):
     known = rows.dropna(subset=label)
     ranks, positive = known[score].rank(), known[label].astype(bool)
@@ -84,18 +91,18 @@ def test_with_nothing_to_learn_from_every_row_still_gets_a_value(spark, tiny, na
     assert {row[-1] for row in JOBS[name](spark, tiny, cutoff="2000-01-01").collect()} == {0.0}
 
 
-def test_late_deliveries_are_foreseen(spark, medium):
-    found = delivery.late_delivery_risk(spark, medium)
+def test_late_deliveries_are_foreseen(spark, generated):
+    found = delivery.late_delivery_risk(spark, generated)
     sql = f"SELECT order_id, is_late_delivery FROM fact_orders_all_ids WHERE {NEW}"
-    assert_rows(found.drop("risk"), ask(medium, sql, uses="fact_orders_all_ids"))
+    assert_rows(found.drop("risk"), ask(generated, sql, uses="fact_orders_all_ids"))
     assert area_under_curve(found.toPandas(), "is_late_delivery", "risk") > 0.75
 
 
-def test_delivery_days_beat_the_median(spark, medium):
+def test_delivery_days_beat_the_median(spark, generated):
     sql = """SELECT median(delivery_days) FROM fact_orders_all_ids
              WHERE delivery_days >= 0 AND order_delivered_customer_date < '2023-07-01'"""
-    [(median,)] = ask(medium, sql, uses="fact_orders_all_ids")
-    found = delivery.delivery_days_estimate(spark, medium).toPandas()
+    [(median,)] = ask(generated, sql, uses="fact_orders_all_ids")
+    found = delivery.delivery_days_estimate(spark, generated).toPandas()
     assert relative_error(found, "delivery_days", "predicted_days", median) < 0.8
 
 
@@ -111,17 +118,23 @@ def test_a_stored_delivery_model_scores_orders_without_knowing_their_outcome(spa
     assert_rows(scored.where(NEW).select("order_id", "risk"), expected.collect())
 
 
-def test_low_reviews_are_foreseen(spark, medium):
-    found = reviews.low_review_risk(spark, medium)
+def test_low_reviews_are_foreseen(spark, generated):
+    found = reviews.low_review_risk(spark, generated)
     sql = f"""SELECT order_id, CASE WHEN review_score BETWEEN 1 AND 5 THEN review_score <= 2 END
               FROM fact_orders_all_ids WHERE {NEW}"""
-    assert_rows(found.drop("risk"), ask(medium, sql, uses="fact_orders_all_ids"))
+    assert_rows(found.drop("risk"), ask(generated, sql, uses="fact_orders_all_ids"))
     assert area_under_curve(found.toPandas(), "is_low", "risk") > 0.72
 
 
-def test_negative_messages_are_recognized(spark, medium):
-    found = reviews.review_text_sentiment(spark, medium).toPandas()
-    assert found.review_id.is_unique
+def test_negative_messages_are_recognized(spark, generated):
+    sql = r"""SELECT review_id FROM raw_reviews
+              WHERE review_id || order_id || review_comment_message IS NOT NULL
+                  AND regexp_full_match(review_creation_date, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+                  AND TRY_CAST(review_creation_date AS TIMESTAMP) IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY raw_reviews) = 1
+                  AND review_creation_date >= '2023-07-01'"""
+    found = reviews.review_text_sentiment(spark, generated).toPandas()
+    assert_rows(zip(found.review_id), ask(generated, sql))
     assert area_under_curve(found, "is_negative", "negativity") > 0.8
 
 
@@ -133,27 +146,35 @@ def test_a_stored_text_model_reads_the_whole_message_in_any_case(spark, tmp_path
 
     # These messages are made up for the test.
     model = reviews.fit_sentiment(texts(("1", "box mißt"), ("5", "box fine"), ("3", "fine mißt")))
-    learning.store(model, str(tmp_path / "model"))
+    stored = replace_table(model, str(tmp_path / "model"))
     long_message = "box " * 5000 + "mißt"
     later = texts((None, long_message), (None, long_message.upper()), (None, "Fine"))
-    scored = learning.predict(PipelineModel.load(str(tmp_path / "model")), later, "negativity")
+    scored = reviews.rate_sentiment(later, stored)
     lower, upper, fine = (row.negativity for row in scored.orderBy("review_id").collect())
     assert lower == upper > 0.5 > fine
 
 
-def test_freight_quotes_beat_the_median(spark, medium):
+def test_freight_quotes_beat_the_median(spark, generated):
     sales = ask(
-        medium,
+        generated,
         f"""SELECT order_id, product_id, seller_id, max(freight_cents), {NEW}
             FROM sales_in_cents JOIN orders_clean USING (order_id) GROUP BY ALL""",
         uses="sales_in_cents, orders_clean",
     )
-    found = freight.freight_estimate(spark, medium)
+    found = freight.freight_estimate(spark, generated)
     assert_rows(found.drop("predicted_cents"), [sale[:4] for sale in sales if sale[4]])
     median = pd.Series([sale[3] for sale in sales if sale[4] is False]).median()
     assert relative_error(found.toPandas(), "freight_cents", "predicted_cents", median) < 0.6
 
 
+def test_a_stored_freight_model_gives_the_same_quotes(spark, tiny, tmp_path):
+    expected = freight.freight_estimate(spark, tiny, str(tmp_path))
+    model = PipelineModel.load(str(tmp_path / "freight_model"))
+    sales = freight.freighted_sales(Marketplace.open(spark, tiny)).where(NEW)
+    quoted = learning.predict(model, sales, "predicted_cents")
+    assert_rows(quoted.select(expected.columns), expected.collect())
+
+
 def test_most_products_are_suggested_their_own_category_in_any_number_of_passes(spark, small):
     found = categories.product_category_fill(spark, small).collect()
     assert np.mean([own == suggested for _, own, suggested in found if own]) > 0.75
@@ -252,12 +273,12 @@ def test_later_orders_never_change_a_prediction(spark, small, tmp_path, job, cut
     assert_rows(job(spark, earlier).drop(outcome), expected, tolerance=1e-6)
 
 
-def test_returning_buyers_are_foreseen(spark, medium):
+def test_returning_buyers_are_foreseen(spark, generated):
     sql = """SELECT customer_unique_id, count(*) FILTER (purchase_date < '2023-10-01') AS earlier,
                  bool_or(purchase_date BETWEEN '2023-10-01' AND '2023-12-29')
              FROM person_orders GROUP BY 1 HAVING earlier > 0"""
-    found = buyers.repeat_purchase_propensity(spark, medium)
-    assert_rows(found.drop("propensity"), ask(medium, sql, uses="person_orders"))
+    found = buyers.repeat_purchase_propensity(spark, generated)
+    assert_rows(found.drop("propensity"), ask(generated, sql, uses="person_orders"))
     assert area_under_curve(found.toPandas(), "bought_again", "propensity") > 0.75
 
 

@@ -16,6 +16,7 @@ from tillhouse.operators.rows import least_row
 from tillhouse.plans import staging, star
 from tillhouse.plans.marketplace import Marketplace
 from tillhouse.reports.sales import daily_sales_trend
+from tillhouse.session import SETTINGS, build_session
 
 
 @pytest.fixture
@@ -85,6 +86,12 @@ def test_a_hot_join_key_is_shared_between_tasks(spark, as_if_large, configure):
     assert joined.task.value_counts(normalize=True).max() < 0.15
 
 
+def test_the_default_settings_yield_to_those_of_the_cluster(spark, configure):
+    chosen = {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "10"}
+    configure(chosen)
+    assert {name: build_session().conf.get(name) for name in SETTINGS} == SETTINGS | chosen
+
+
 def test_a_network_does_not_pay_for_the_counts_that_it_drops(spark, plan_of):
     rows = made_up.raw_frame(spark, "raw_order_items", [("o", 1, "p"), ("o", 2, "q")])
     links = both_ways(shared_pairs(rows, "order_id", "product_id")).drop("node_baskets")

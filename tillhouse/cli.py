@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import PERIOD
 from tillhouse.intake.append import append_form, append_raw, append_typed
+from tillhouse.intake.sellers import SELLER_FIELDS, directory_of
 from tillhouse.jobs import SUBJECTS, all_jobs, jobs_about
+from tillhouse.operators.rows import literal_rows, preview
 from tillhouse.plans.staging import Rules
 from tillhouse.plans.warehouse import build_warehouse
 from tillhouse.scratch import discard_working_folder
@@ -70,6 +72,17 @@ def _parser() -> argparse.ArgumentParser:
     intake.add_argument("--batch", help="a name under which these records are added only once")
     intake.set_defaults(action=_intake)
 
+    enter = commands.add_parser("enter", help="append a single record to the wide CSV table")
+    enter.add_argument("mode", choices=APPENDERS)
+    enter.add_argument("table", help="the wide table: a CSV file or folder")
+    enter.add_argument("fields", nargs="+", type=_field_and_text, metavar="FIELD=TEXT")
+    enter.set_defaults(action=_enter)
+
+    sellers = commands.add_parser("sellers", help="list the sellers in the wide CSV table")
+    sellers.add_argument("table", help="the wide table: a CSV file or folder")
+    sellers.add_argument("--rows", type=int, default=50, help="how many to show")
+    sellers.set_defaults(action=_sellers)
+
     watch = commands.add_parser("watch", help="append submissions as their files arrive")
     watch.add_argument("table", help="the wide table: a CSV file or folder")
     watch.add_argument("data_dir", help="the folder that holds submissions.parquet")
@@ -93,11 +106,18 @@ def _table_and_file(text: str) -> tuple[str, str]:
     return table, name
 
 
+def _field_and_text(argument: str) -> tuple[str, str]:
+    field, equals, text = argument.partition("=")
+    if not (field and equals):
+        raise argparse.ArgumentTypeError("expected FIELD=TEXT")
+    return field, text
+
+
 def _list_jobs() -> None:
     for subject in SUBJECTS:
         print(f"\n{subject}")
         for name, job in jobs_about(subject).items():
-            print(f"  {name:<28}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"  {name:<29} {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -124,6 +144,17 @@ def _intake(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"The table is at {table.location}")
 
 
+def _enter(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    table = WideTable(spark, arguments.table)
+    APPENDERS[arguments.mode](table, literal_rows(spark, [dict(arguments.fields)]))
+    print(f"The table is at {table.location}")
+
+
+def _sellers(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    directory = directory_of(WideTable(spark, arguments.table).read())
+    _show(preview(directory, arguments.rows, order_by=SELLER_FIELDS), arguments.rows)
+
+
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     submissions = stream_table(spark, arguments.data_dir, "submissions")
     table = WideTable(spark, arguments.table)

@@ -36,3 +36,8 @@ def city_key(spelling: ColumnOrName) -> Column:
 def words(message: ColumnOrName) -> Column:
     """The runs of letters in the message, in order."""
     return F.regexp_extract_all(message, F.lit(r"\p{L}++"), 0)
+
+
+def terms(message: ColumnOrName) -> Column:
+    """The different words of the message and the empty term, which so counts all messages."""
+    return F.array_append(F.array_distinct(words(message)), "")

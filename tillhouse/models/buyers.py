@@ -91,5 +91,4 @@ def repeat_purchase_propensity(
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the buyers into up to six segments of similar recency, frequency and spending."""
-    shop = Marketplace.open(spark, data_dir)
-    return segment_buyers(buyer_measures(shop.person_orders, shop.order_payments))
+    return segment_buyers(buyer_measures(Marketplace.open(spark, data_dir).person_payments))

@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,17 +45,10 @@ def fit_regressor(examples: DataFrame, features: Sequence[str], label: str) -> P
     return _fit(examples, features, label, estimator, "{}")
 
 
-def constant_model(value: float) -> PipelineModel:
-    """A model that always predicts `value`, for when the examples have nothing more to teach."""
-    return _formula_model(f"{value!r}D")
-
-
 def predict(model: Transformer, rows: DataFrame, name: str) -> DataFrame:
     """Add the column `name`: a chance from 0 to 1, or an amount that is not negative."""
     scored = model.transform(rows)
-    is_chance = "probability" in scored.columns
-    value = vector_to_array("probability")[1] if is_chance else F.col("prediction")
-    return scored.select(*rows.columns, F.greatest(value, F.lit(0.0)).alias(name))
+    return scored.withColumn(name, F.greatest("prediction", F.lit(0.0))).drop("prediction")
 
 
 def store(model: PipelineModel, path: str) -> PipelineModel:
@@ -74,7 +66,7 @@ def _fit(
         "min(label)", "max(label)", *(f"nvl(avg(double({feature})), 0D)" for feature in features)
     ).first()
     if low == high:
-        return constant_model(low or 0.0)
+        return _formula_model(f"{low or 0.0!r}D")
     filled = [f"nvl(double({feature}), {mean!r}D)" for feature, mean in zip(features, means)]
     names = [f"feature_{place}" for place in range(len(features))]
     table = labelled.selectExpr("label", *filled).toDF("label", *names)

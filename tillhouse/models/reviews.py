@@ -1,20 +1,19 @@
 """Recognizing unhappy buyers, from how their order went or from what they wrote."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import read_score, read_time, stars
-from tillhouse.functions.text import words
+from tillhouse.functions.text import terms
 from tillhouse.functions.times import PURCHASED, moment
 from tillhouse.models import CUTOFF, learning
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import least_row, require_keys
 from tillhouse.plans.marketplace import Marketplace
-from tillhouse.plans.star import add_summary
+from tillhouse.plans.star import add_order_measures, add_summary
 from tillhouse.reports.reviews import MESSAGE
 from tillhouse.scratch import output_path, pin
+from tillhouse.sources.parquet import replace_table
 from tillhouse.sources.raw import read_table
 
 ORDER_FEATURES = (
@@ -29,16 +28,15 @@ ORDER_FEATURES = (
     "ln(seller_count)",
 )
 
-# Words are hashed into this many features, which fixes the size of the text model.
-TEXT_FEATURES = 2**16
+# A word starts as if seen in this many average reviews, so a rare one carries little weight.
+PRIOR_REVIEWS = 10
 
 
-def order_experiences(
-    customer_orders: DataFrame, lines: DataFrame, review_summary: DataFrame
-) -> DataFrame:
+def order_experiences(shop: Marketplace) -> DataFrame:
     """How each order went, and whether its review `is_low`, which is null without a valid score."""
-    sellers = lines.groupBy("order_id").agg(F.count_distinct("seller_id").alias("seller_count"))
-    return add_summary(add_summary(customer_orders, review_summary), sellers).select(
+    sellers = shop.lines.groupBy("order_id").agg(F.expr("count(DISTINCT seller_id) seller_count"))
+    orders = add_summary(add_summary(shop.orders, shop.review_summary), sellers)
+    return add_order_measures(lookup(orders, shop.accounts, "customer_id", "left_semi")).select(
         *("order_id", PURCHASED, "order_status", "seller_count"),
         *("delivery_days", "estimated_days", "is_late_delivery"),
         (stars("review_score") <= 2).alias("is_low"),
@@ -55,20 +53,31 @@ def review_texts(raw_reviews: DataFrame) -> DataFrame:
         created_at.alias("created_at"),
         (score < 3).alias("is_negative"),
         # Unlike lower case, upper case makes a letter such as ß agree with its capitals.
-        words(F.upper(MESSAGE)).alias("terms"),
+        terms(F.upper(MESSAGE)).alias("terms"),
     )
 
 
-def fit_sentiment(texts: DataFrame) -> PipelineModel:
-    """Learn by naive Bayes which words come with negative reviews. It takes a single pass."""
-    examples = texts.selectExpr("terms", "double(is_negative) AS label").where("label IS NOT NULL")
-    low, high = examples.agg(F.min("label"), F.max("label")).first()
-    if low == high:
-        return learning.constant_model(low or 0.0)
-    hasher = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=TEXT_FEATURES, binary=True
-    )
-    return Pipeline(stages=[hasher, NaiveBayes(smoothing=0.1)]).fit(examples)
+def fit_sentiment(texts: DataFrame) -> DataFrame:
+    """A naive Bayes model: the `weight` that each `term` adds to the log-odds of being negative.
+
+    The empty term, which every review has, holds the odds to start from. Weights are decimals, so
+    their sum does not depend on the order of adding.
+    """
+    uses = require_keys(texts, ["is_negative"]).withColumn("term", F.explode("terms"))
+    tallies = F.count("*").alias("reviews"), F.count_if("is_negative").alias("negative")
+    counts = pin(uses.groupBy("term").agg(*tallies))
+    overall = counts.selectExpr("(sum(negative) + 1) / (sum(reviews) + 2)").first()[0]
+    usual = F.lit(overall).cast("double")
+    share = (F.col("negative") + PRIOR_REVIEWS * usual) / (F.col("reviews") + PRIOR_REVIEWS)
+    weight = _log_odds(share) - F.when(F.col("term") != "", _log_odds(usual)).otherwise(0)
+    return counts.select("term", weight.cast("decimal(8,6)").alias("weight"))
+
+
+def rate_sentiment(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each review's `negativity`, from 0 to 1. A word that the model never saw changes nothing."""
+    uses = lookup(texts.withColumn("term", F.explode("terms")), weights, "term")
+    negativity = F.zeroifnull(1 / (1 + F.exp(-F.sum("weight"))))
+    return uses.groupBy("review_id", "is_negative").agg(negativity.alias("negativity"))
 
 
 def low_review_risk(
@@ -76,7 +85,7 @@ def low_review_risk(
 ) -> DataFrame:
     """Give each order from `cutoff` on its chance of a low score, so service can act first."""
     shop = Marketplace.open(spark, data_dir)
-    orders = pin(order_experiences(shop.customer_orders, shop.lines, shop.review_summary))
+    orders = pin(order_experiences(shop))
     is_new = F.col(PURCHASED) >= moment(cutoff)
     model = learning.fit_classifier(orders.where(~is_new), ORDER_FEATURES, "is_low")
     learning.store(model, output_path(spark, output_dir, "low_review_model"))
@@ -90,7 +99,10 @@ def review_text_sentiment(
     """Rate from its words alone how negative each review from `cutoff` on is, scored or not."""
     texts = pin(review_texts(read_table(spark, data_dir, "raw_reviews")))
     is_new = F.col("created_at") >= moment(cutoff)
-    model = fit_sentiment(texts.where(~is_new))
-    learning.store(model, output_path(spark, output_dir, "review_sentiment_model"))
-    scored = learning.predict(model, texts.where(is_new), "negativity")
-    return scored.select("review_id", "is_negative", "negativity")
+    path = output_path(spark, output_dir, "review_sentiment_model")
+    weights = replace_table(fit_sentiment(texts.where(~is_new)), path)
+    return rate_sentiment(texts.where(is_new), weights)
+
+
+def _log_odds(share: Column) -> Column:
+    return F.ln(share / (1 - share))

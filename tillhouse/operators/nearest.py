@@ -40,8 +40,8 @@ def nearest_sites(
     crowded = cells.where(F.col("spots") > sites_per_cell).agg(F.max("level")).first()[0] or 0
     depth = min(crowded + 1, DEEPEST_LEVEL)
 
-    walk = points.withColumns(_unit_vector()).selectExpr(
-        "point", "struct(lat, lng, x, y, z) AS at", "0L AS parent", "true AS open", "0L AS counted"
+    walk = points.withColumns({**_unit_vector(), "parent": _cell(0)}).selectExpr(
+        "point", "struct(lat, lng, x, y, z) AS at", "parent", "true AS open", "0L AS counted"
     )
     chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     for level in range(1, depth + 1):

@@ -33,12 +33,16 @@ def pagerank(
     degrees = (F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
     nodes = links.groupBy("node").agg(*degrees)
     nodes = pin(nodes.withColumn("id", F.monotonically_increasing_id()))
-    node_count, has_hub = nodes.selectExpr("count(*)", f"any(neighbours > {hub_links})").first()
+    node_count, mean_strength, has_hub = nodes.selectExpr(
+        "count(*)", "nvl(avg(strength), 1)", f"any(neighbours > {hub_links})"
+    ).first()
     routes = pin(_numbered_routes(links, nodes))
     join = lookup if has_hub else _join_in_place
 
     relay, boosts = Relay(), _chebyshev_boosts(damping)
-    scores = nodes.selectExpr("id", "1D AS score", "1D AS earlier")
+    # Without jumps a score would be in proportion to the strength, which makes a good start.
+    start = 1 - damping + damping * F.col("strength") / mean_strength
+    scores = nodes.select("id", start.alias("score"), start.alias("earlier"))
     for _ in range(0, max_steps, STEPS_PER_CHECK):
         for _ in range(STEPS_PER_CHECK):
             scores = _step(join(routes, scores, "id"), damping, next(boosts))

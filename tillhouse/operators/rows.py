@@ -13,13 +13,11 @@ from tillhouse.functions.columns import ColumnOrName, column, nulls_last, quoted
 
 def require_keys(frame: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Drop the rows in which any key is null or NaN. Blank text is a key like any other."""
-    types = dict(frame.dtypes)
-    for key in keys:
-        # Unlike `dropna`, this test is pushed down into the Parquet scan.
-        frame = frame.where(column(key).isNotNull())
-        if types[key] in ("float", "double"):
-            frame = frame.where(~F.isnan(column(key)))
-    return frame
+    keys, types = list(keys), dict(frame.dtypes)
+    # Unlike `dropna`, the null tests are pushed down into the Parquet scan.
+    tests = [f"{quoted(key)} IS NOT NULL" for key in keys]
+    tests += [f"NOT isnan({quoted(key)})" for key in keys if types.get(key) in ("float", "double")]
+    return frame.where(" AND ".join(tests)) if tests else frame
 
 
 def least_row(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = ()) -> DataFrame:

@@ -43,7 +43,7 @@ def order_status_history(
 ) -> DataFrame:
     """Store one validity period per order and status change, and return it as stored."""
     shop = Marketplace.open(spark, data_dir)
-    periods = status_periods(shop.orders, shop.raw("raw_order_updates"))
+    periods = status_periods(shop.order_headers, shop.raw("raw_order_updates"))
     return replace_table(periods, output_path(spark, output_dir, "order_status_history"))
 
 

@@ -163,8 +163,12 @@ class Marketplace:
     @cached_property
     def person_orders(self) -> DataFrame:
         """The purchases whose customer id belongs to a person, with that person."""
-        persons = require_keys(self.account_persons, ["customer_unique_id"])
-        return lookup(self.purchases, persons, "customer_id", "inner")
+        return self._with_person(self.purchases)
+
+    @cached_property
+    def person_payments(self) -> DataFrame:
+        """The person orders with their order payments, or nulls."""
+        return self._with_person(star.add_summary(self.purchases, self.order_payments))
 
     def with_category(self, rows: DataFrame, english: bool = False) -> DataFrame:
         """Add the `category` of each row's product, which reads 'unknown' where there is none."""
@@ -173,5 +177,9 @@ class Marketplace:
         labelled = lookup(rows, products.select("product_id", name.alias("category")), "product_id")
         return labelled.withColumn("category", or_unknown("category"))
 
+    def _with_person(self, orders: DataFrame) -> DataFrame:
+        persons = require_keys(self.account_persons, ["customer_unique_id"])
+        return lookup(orders, persons, "customer_id", "inner")
+
     def _only(self, table: str, column: str) -> DataFrame:
         return staging.one_per_key(self.raw(table), table, only=[column])

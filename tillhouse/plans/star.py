@@ -73,5 +73,7 @@ def line_fact(
     lines: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame
 ) -> DataFrame:
     """One row per order line, also where its order, product or seller is unknown."""
-    fact = add_seller(add_product(add_order(lines, orders), products), sellers)
-    return fact.withColumns(period_of())
+    # The product adds the most bytes to a line, so it is joined last.
+    fact = add_product(add_seller(add_order(lines, orders), sellers), products)
+    others = f"* EXCEPT (seller_id, {', '.join(SELLER_DETAILS)})"
+    return fact.selectExpr("seller_id", others, *SELLER_DETAILS).withColumns(period_of())

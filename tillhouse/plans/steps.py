@@ -136,26 +136,27 @@ def join_seller_geo(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_order_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the orders that find their customer in the dimension, with that customer."""
     shop = Marketplace.open(spark, data_dir)
-    return star.add_customer(shop.orders.select("order_id", "customer_id"), shop.customers)
+    return star.add_customer(shop.order_customer_ids, shop.customers)
 
 
 def join_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every order with its payment summary, if it has one."""
     shop = Marketplace.open(spark, data_dir)
-    orders = shop.orders.select("order_id", "order_status")
+    orders = shop.order_headers.select("order_id", "order_status")
     return rows.flatten_arrays(star.add_summary(orders, shop.payment_summary))
 
 
 def join_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every order with its review summary, if it has one."""
     shop = Marketplace.open(spark, data_dir)
-    return star.add_summary(shop.orders.select("order_id", "order_status"), shop.review_summary)
+    orders = shop.order_headers.select("order_id", "order_status")
+    return star.add_summary(orders, shop.review_summary)
 
 
 def join_item_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every line with what it takes from its order."""
     shop = Marketplace.open(spark, data_dir)
-    return star.add_order(shop.lines.select(*_LINE_IDS), shop.orders)
+    return star.add_order(shop.lines.select(*_LINE_IDS), shop.order_headers)
 
 
 def join_item_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Corrections that the other tables suggest, for a person to approve. Nothing is changed here."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import cents, read_entered_number
 from tillhouse.functions.text import id_key, tidy_state
+from tillhouse.functions.times import PURCHASED
 from tillhouse.geo.places import ZIP
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import project, require_keys, stack
@@ -52,6 +54,30 @@ def mistyped_ids(submissions: DataFrame, known: DataFrame, field: str) -> DataFr
     return matched.where("typed_id != known_id").drop("key", "last_id")
 
 
+def unlikely_prices(submissions: DataFrame, dated_sales: DataFrame, factor: int = 3) -> DataFrame:
+    """The entered prices more than `factor` times above or below what the product last sold for.
+
+    That is its lowest price on its last selling day up to the day of entry. Sales and entries are
+    both reduced to days first, so the calendar bounds what is sorted for even the busiest product.
+    """
+    price, when = F.col("price_cents"), ["product_id", "day"]
+    entered = submissions.select(
+        "submission_id",
+        "product_id",
+        F.to_date("submitted_at").alias("day"),
+        cents(read_entered_number("price", "double")).alias("entered_cents"),
+    )
+    sold = dated_sales.select("product_id", F.to_date(PURCHASED).alias("day"), price)
+    days = stack([sold, entered]).groupBy(*when).agg(F.min(F.when(price > 0, price)).alias("low"))
+    sale = F.expr("nvl2(low, struct(day AS last_sold, low AS last_cents), NULL)")
+    so_far = Window.partitionBy("product_id").orderBy("day")
+    standing = days.select(*when, F.max(sale).over(so_far).alias("sale")).select(*when, "sale.*")
+    compared = lookup(entered, standing, when, "inner")
+    is_likely = (F.col("entered_cents") / F.col("last_cents")).between(1 / factor, factor)
+    shown = ("submission_id", "product_id", "entered_cents", "last_sold", "last_cents")
+    return compared.where(~is_likely).select(*shown)
+
+
 def address_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a state for the customers and sellers whose own is missing or belies their prefix."""
     shop = Marketplace.open(spark, data_dir)
@@ -64,3 +90,9 @@ def entered_id_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, ("submissions", "raw_sellers", "raw_products"))
     submissions = tables.pop("submissions")
     return stack(mistyped_ids(submissions, known, KEYS[name]) for name, known in tables.items())
+
+
+def entered_price_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag typed prices that are far from the product's price as it stood on the day of entry."""
+    shop = Marketplace.open(spark, data_dir)
+    return unlikely_prices(shop.raw("submissions"), shop.dated_sales)

@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column, total
 from tillhouse.functions.parsing import read_money, read_score, read_time
 from tillhouse.functions.times import DELIVERED, PROMISED, PURCHASED
+from tillhouse.operators.cells import cells_of, with_column_names
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import literal_rows, stack
+from tillhouse.operators.rows import stack
 from tillhouse.sources.raw import read_tables
 from tillhouse.sources.schemas import EXPORT_FILES, KEYS
 
@@ -40,40 +41,22 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is read once, and each task counts its values before they are shuffled.
     """
-    values = stack(
-        table.select(
-            F.lit(name).alias("table_name"),
-            F.posexplode(F.array(*(_as_text(*typed) for typed in table.dtypes))),
-        )
-        for name, table in tables.items()
-    )
-    value, rows = F.col("col"), F.col("count")
+    value, rows = F.col("cell"), F.col("count")
     counts = {
         "row_count": F.sum(rows),
         "null_count": F.sum(F.when(value.isNull(), rows)),
         "distinct_count": F.count(value),
         "top_count": F.max(F.when(value.isNotNull(), rows)),
     }
-    measured = (
-        values.groupBy("table_name", "pos", "col")
-        .count()
-        .groupBy("table_name", "pos")
-        .agg(F.max(F.length(value)).alias("longest"), *(c.alias(n) for n, c in counts.items()))
+    values = cells_of(tables).groupBy("column_no", value).count()
+    measured = values.groupBy("column_no").agg(
+        F.max(F.length(value)).alias("longest"), *(c.alias(name) for name, c in counts.items())
     )
-    headers = [
-        {"table_name": name, "pos": place, "column_name": header, "is_text": kind == "string"}
-        for name, table in tables.items()
-        for place, (header, kind) in enumerate(table.dtypes)
-    ]
-    return (
-        literal_rows(values.sparkSession, headers)
-        .join(measured, ["table_name", "pos"], "left")
-        .select(
-            "table_name",
-            "column_name",
-            *(F.zeroifnull(name).alias(name) for name in counts),
-            F.when(F.col("is_text"), F.col("longest")).alias("max_length"),
-        )
+    return with_column_names(measured, tables).select(
+        "table_name",
+        "column_name",
+        *(F.zeroifnull(name).alias(name) for name in counts),
+        F.when(F.col("column_type") == "string", F.col("longest")).alias("max_length"),
     )
 
 
@@ -99,10 +82,11 @@ def conflicts_in(table: DataFrame, key: str) -> DataFrame:
 
 def orphans_in(child: DataFrame, child_column: str, parent: DataFrame, key: str) -> DataFrame:
     """One row that counts the child rows which point to nothing, or to no row of the parent."""
-    pointers = child.groupBy(column(child_column).alias("target")).count()
-    targets = parent.select(column(key).alias("target"), F.lit(True).alias("found")).distinct()
-    rows, is_orphan = F.col("count"), F.isnotnull("target") & F.isnull("found")
-    return pointers.join(targets, "target", "left").agg(
+    pointers = child.select(column(child_column).alias("target"), F.lit(True).alias("is_child"))
+    targets = pointers.union(parent.select(column(key), F.lit(False))).groupBy("target")
+    targets = targets.agg(F.expr("count_if(is_child) children"), F.expr("every(is_child) missing"))
+    rows, is_orphan = F.col("children"), F.expr("missing AND target IS NOT NULL")
+    return targets.agg(
         total(rows).alias("child_rows"),
         total(F.when(F.isnull("target"), rows)).alias("null_rows"),
         total(F.when(is_orphan, rows)).alias("orphan_rows"),
@@ -150,8 +134,3 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for child, pointer, parent in LINKS
     )
-
-
-def _as_text(name: str, kind: str) -> Column:
-    # Adding zero turns -0.0 into 0.0, which is the same number.
-    return (column(name) + 0.0 if kind in ("float", "double") else column(name)).cast("string")

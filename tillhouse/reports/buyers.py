@@ -12,11 +12,10 @@ from tillhouse.scratch import pin
 PERSON = "customer_unique_id"
 
 
-def buyer_measures(person_orders: DataFrame, order_payments: DataFrame) -> DataFrame:
+def buyer_measures(person_payments: DataFrame) -> DataFrame:
     """Per person: days from their last purchase to anyone's last, orders, and cents paid."""
-    orders = person_orders.join(order_payments, "order_id", "left")
     persons = pin(
-        orders.groupBy(PERSON).agg(
+        person_payments.groupBy(PERSON).agg(
             F.max(F.unix_date(F.to_date(PURCHASED))).alias("last_day"),
             F.count("*").alias("order_count"),
             total("paid_cents").alias("paid_cents"),
@@ -66,8 +65,7 @@ def cohorts(person_orders: DataFrame) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and money spent."""
-    shop = Marketplace.open(spark, data_dir)
-    return score_buyers(buyer_measures(shop.person_orders, shop.order_payments))
+    return score_buyers(buyer_measures(Marketplace.open(spark, data_dir).person_payments))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,34 @@ def backlog(customer_orders: DataFrame) -> DataFrame:
     return days.withColumns({n: F.sum(n).over(so_far) for n in counts}).where("open_orders > 0")
 
 
+def arrival_curves(customer_orders: DataFrame) -> DataFrame:
+    """Per state and day after the purchase, the share of orders delivered by then.
+
+    This is the estimate of Kaplan and Meier (1958). An order under way counts as waiting up to its
+    age at the last purchase, whereas a mean over delivered orders would leave the slow ones out.
+    """
+    live = require_keys(customer_orders, [PURCHASED]).where(~is_called_off())
+    is_open = F.isnull(DELIVERED) & ~F.col("order_status").eqNullSafe("delivered")
+    groups = live.where(is_open | (F.col("delivery_days") >= 0)).groupBy(
+        or_unknown("customer_state").alias("customer_state"),
+        F.to_date(PURCHASED).alias("bought"),
+        "delivery_days",
+    )
+    groups = pin(groups.count())
+    today = F.lit(groups.agg(F.max("bought")).first()[0])
+    days = F.coalesce("delivery_days", F.datediff(today, "bought")).alias("days")
+    of_state = Window.partitionBy("customer_state")
+    waits = groups.groupBy("customer_state", days).agg(
+        F.sum("count").alias("leaving"),
+        total(F.when(F.isnotnull("delivery_days"), F.col("count"))).alias("delivered"),
+    )
+    waits = waits.withColumn("waiting", F.sum("leaving").over(of_state.orderBy(F.desc("days"))))
+    left_over = F.product(1 - F.col("delivered") / F.col("waiting")).over(of_state.orderBy("days"))
+    return waits.where("delivered > 0").select(
+        "customer_state", "days", "waiting", "delivered", (1 - left_over).alias("delivered_share")
+    )
+
+
 def lanes(sales: DataFrame, customer_orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Volume, freight, speed and lateness per route. A shipment is a seller's part of an order."""
     shipments = sales.groupBy("order_id", "seller_id").agg(total("freight_cents").alias("freight"))
@@ -134,6 +162,11 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog(Marketplace.open(spark, data_dir).customer_orders)
 
 
+def delivery_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each state what share of orders a promise of so many days would be kept for."""
+    return arrival_curves(Marketplace.open(spark, data_dir).customer_orders)
+
+
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all routes from a seller's state to a customer's state."""
     shop = Marketplace.open(spark, data_dir)

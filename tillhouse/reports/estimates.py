@@ -103,7 +103,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     `total_level` adds 2 where the category reads 'all', and 1 where the state does.
     """
     shop = Marketplace.open(spark, data_dir)
-    return buyer_cube(shop.with_category(shop.lines), shop.customer_orders)
+    orders = lookup(shop.order_customer_ids, shop.accounts, "customer_id", "inner")
+    return buyer_cube(shop.with_category(shop.lines), orders)
 
 
 def approx_rolling_buyers(

@@ -70,6 +70,32 @@ def price_changes(dated_sales: DataFrame) -> DataFrame:
     return changes.withColumn("price_ratio", price / F.col("previous_cents"))
 
 
+def price_index(categorized_sales: DataFrame, wildest_ratio: int = 10) -> DataFrame:
+    """Per category and month, the price level of what a seller also sold in the month before.
+
+    The geometric means of these offers' price ratios are chained, starting from 100, so a change in
+    what is bought does not move the index. A ratio beyond `wildest_ratio` counts as a typing error.
+    """
+    offer, price = ("category", "seller_id", "product_id"), F.col("price_cents")
+    months = categorized_sales.groupBy(*offer, F.trunc(PURCHASED, "month").alias("sales_month"))
+    months = months.agg(F.min(F.when(price > 0, price)).alias("price_cents"))
+    # Both windows see one row per month.
+    of_offer = Window.partitionBy(*offer).orderBy("sales_month")
+    of_category = Window.partitionBy("category").orderBy("sales_month")
+    follows = F.lag("sales_month").over(of_offer) == F.add_months("sales_month", -1)
+    matched = months.withColumn("ratio", F.when(follows, price / F.lag(price).over(of_offer)))
+    log_ratio = F.avg(F.ln("ratio"))
+    return (
+        matched.where(F.col("ratio").between(1 / wildest_ratio, wildest_ratio))
+        .groupBy("category", "sales_month")
+        .agg(
+            F.count("*").alias("matched_offers"),
+            F.exp(log_ratio).alias("ratio_to_last_month"),
+            (100 * F.exp(F.sum(log_ratio).over(of_category))).alias("price_index"),
+        )
+    )
+
+
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten products with the most revenue in each category."""
     shop = Marketplace.open(spark, data_dir)
@@ -84,3 +110,9 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover from the sales history when each seller changed the price of each product."""
     return price_changes(Marketplace.open(spark, data_dir).dated_sales)
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell rising prices from dearer baskets, by a monthly index of like-for-like prices."""
+    shop = Marketplace.open(spark, data_dir)
+    return price_index(shop.with_category(shop.dated_sales))

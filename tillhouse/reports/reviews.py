@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import rate
 from tillhouse.functions.parsing import stars
-from tillhouse.functions.text import words
+from tillhouse.functions.text import terms
 from tillhouse.functions.times import DELIVERED, PROMISED
 from tillhouse.operators.rows import require_keys
 from tillhouse.plans.marketplace import Marketplace
@@ -33,11 +33,9 @@ def term_lifts(raw_reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
     """Per word: the reviews that use it, and how much more often than average those are low."""
     reviews = stage_reviews(require_keys(raw_reviews, [MESSAGE]).distinct())
     score = F.col("review_score")
-    # Every review also counts for the empty term, which so yields the overall totals in one pass.
-    terms = F.array_append(F.array_distinct(words(F.lower(MESSAGE))), "")
     counted = pin(
         reviews.where(score.between(1, 5))
-        .select(score, F.explode(terms).alias("term"))
+        .select(score, F.explode(terms(F.lower(MESSAGE))).alias("term"))
         .groupBy("term")
         .agg(
             F.count("*").alias("review_count"),

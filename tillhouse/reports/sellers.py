@@ -1,6 +1,6 @@
 """How well each seller performs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import rate
@@ -77,6 +77,32 @@ def trailing_lateness(lines: DataFrame, orders: DataFrame, window_days: int = 90
     )
 
 
+def turnover(dated_sales: DataFrame) -> DataFrame:
+    """Per month with sales, the sellers by what they did before, and those who stopped selling.
+
+    An active seller is new, retained from the month before, or has returned after a gap. A lapsed
+    one sold in the month before and not in this one.
+    """
+    month = F.col("sales_month")
+    active = dated_sales.select("seller_id", F.trunc(PURCHASED, "month").alias("sales_month"))
+    # The window sees one row per month.
+    by_month = Window.partitionBy("seller_id").orderBy(month)
+    before, after = F.lag(month).over(by_month), F.lead(month).over(by_month)
+    kind = F.when(before.isNull(), "new").when(before == F.add_months(month, -1), "retained")
+    judged = active.distinct().select(
+        month.alias("month"),
+        kind.otherwise("returned").alias("arrival"),
+        F.nullif(F.add_months(month, 1), after).alias("gap"),
+    )
+    moves = judged.selectExpr("stack(2, month, arrival, gap, 'lapsed') AS (sales_month, move)")
+    move, kinds = F.col("move"), ("new", "retained", "returned", "lapsed")
+    counted = moves.groupBy(month).agg(
+        F.count_if(move != "lapsed").alias("active_sellers"),
+        *(F.count_if(move == name).alias(f"{name}_sellers") for name in kinds),
+    )
+    return counted.where("active_sellers > 0")
+
+
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every seller on sales, missed handover deadlines, late deliveries and review scores."""
     shop = Marketplace.open(spark, data_dir)
@@ -89,5 +115,10 @@ def seller_trailing_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return trailing_lateness(shop.lines, shop.orders)
 
 
+def seller_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the marketplace keeps its sellers, or only keeps replacing them."""
+    return turnover(Marketplace.open(spark, data_dir).dated_sales)
+
+
 def _event(at: Column, change: int) -> Column:
     return F.struct(at.alias("at"), F.lit(change).alias("change"))

@@ -4,7 +4,9 @@ Intermediate results are written there as Parquet. They outlive any executor, la
 the columns they need, and Spark plans the next join from their real size instead of an estimate.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -24,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    local_folder = tempfile.mkdtemp(prefix="tillhouse-")
+    atexit.register(shutil.rmtree, local_folder, ignore_errors=True)
+    context.setCheckpointDir(local_folder)
     return context.getCheckpointDir()
 
 

@@ -22,16 +22,23 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles a longer method, which typing a very wide record would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without `master`, the launcher decides where it runs."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. Without `master`, the launcher decides where it runs.
+
+    `SETTINGS` fill in only what neither `settings` nor the launcher has set.
+    """
+    builder = SparkSession.builder.appName("tillhouse").config(
+        map={"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    )
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, default in SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
+    return spark
 
 
 def side_by_side(

@@ -17,8 +17,8 @@ from tillhouse.sources.csv_records import has_quoted_line_breaks, whole_records
 
 # A file above this size is worth an extra pass to see whether several tasks can share it.
 LARGE_FILE_BYTES = 128 * 1024 * 1024
-# A file above this size is shared between tasks even if its records must be pieced together.
-HUGE_FILE_BYTES = 8 * LARGE_FILE_BYTES
+# A file above this size is shared even if that means piecing records together, which is more work.
+HUGE_FILE_BYTES = 16 * LARGE_FILE_BYTES
 
 # Without the last option, the reader takes NUL for an escape character and drops it.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}

@@ -1,14 +1,16 @@
 """Finding, with many tasks, the records of a CSV file whose quoted fields hold line breaks.
 
 Spark gives such a file to one task, as a task that starts midway cannot tell whether it is inside
-quotes. But the number of quotes before a line does tell, and that is a running total.
+quotes. But the lines with an odd number of quotes take turns in opening and closing a broken
+record. So only those lines need to be put in order to know which others belong together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import matches
-from tillhouse.operators.running import in_order, sum_before
+from tillhouse.operators.rows import repeat_rows
+from tillhouse.operators.running import in_order, max_before, sum_before
 from tillhouse.scratch import pin
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
@@ -17,7 +19,7 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+\r?"
 
 def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     """Whether any record goes on past the end of a line, which then leaves a quote open."""
-    return not _lines(spark, path).where("quotes % 2 = 1").isEmpty()
+    return not _lines(spark, path).where("is_odd").isEmpty()
 
 
 def whole_records(spark: SparkSession, path: str) -> DataFrame | None:
@@ -25,19 +27,19 @@ def whole_records(spark: SparkSession, path: str) -> DataFrame | None:
 
     None if counting quotes cannot be trusted because there is a stray one, or if headers differ.
     """
-    lines = pin(_lines(spark, path).withColumn("line", F.monotonically_increasing_id()))
+    lines = _numbered(_lines(spark, path))
     # Only headers and the pieces of broken records are set aside. Other lines are whole records.
-    aside = _numbered(lines.drop("value")).where("goes_on OR continues OR record = 0")
-    aside = pin(aside.join(lines.select("line", "value"), "line"))
-    closed = F.expr("""IF(continues, '"', '') || value || IF(goes_on, '"', '')""")
-    headers = F.expr("count(DISTINCT value) FILTER (WHERE record = 0)")
+    marked = lines.join(pin(_broken_records(lines)), "number", "left")
+    aside = pin(marked.where("opens IS NOT NULL OR is_odd OR is_header"))
+    closed = F.expr("""IF(number > opens, '"', '') || value || IF(number < closes, '"', '')""")
+    headers = F.count_distinct(F.when(F.col("is_header"), closed))
     if not aside.agg(F.every(matches(closed, _RECORD)) & (headers == 1)).first()[0]:
         return None
 
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
-    mended = aside.where("record > 0").groupBy("file", "record")
-    mended = mended.agg(F.array_join(pieces, "\n").alias("value"))
-    records = lines.join(aside, "line", "left_anti").select("value").union(mended.select("value"))
+    pieces = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
+    mended = aside.where("NOT is_header").groupBy("opens")
+    mended = mended.agg(F.array_join(pieces, "\n").alias("value")).select("value")
+    records = marked.where("opens IS NULL AND NOT is_header").select("value").union(mended)
     return records.select(F.rtrim("value", F.lit("\r")).alias("value")).where("value != ''")
 
 
@@ -46,13 +48,24 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         "value",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_odd""",
     )
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Add each line's `record`, and whether that `continues` from above or `goes_on` below."""
-    counted = in_order(lines, ["file"], ["block", "line"]).add(earlier=sum_before("quotes"))
-    goes_on, continues = F.expr("(earlier + quotes) % 2 = 1"), F.expr("earlier % 2 = 1")
-    numbered = counted.add(record=sum_before((~goes_on).cast("int"))).rows
-    return numbered.withColumns({"goes_on": goes_on, "continues": continues})
+    """Store the lines, and give them a `number` that counts through all files without gaps."""
+    # One task reads a block, so its lines get consecutive ids.
+    lines = pin(lines.withColumn("id", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("file", "block").agg(F.expr("min(id) start"), F.expr("count(*) lines"))
+    blocks = pin(in_order(blocks, [], ["file", "block"]).add(earlier=sum_before("lines")).rows)
+    return lines.join(blocks, ["file", "block"]).selectExpr(
+        "value", "is_odd", "earlier + id - start AS number", "block = 0 AND id = start AS is_header"
+    )
+
+
+def _broken_records(lines: DataFrame) -> DataFrame:
+    """The `number` of each line of a broken record, and where that record `opens` and `closes`."""
+    odd = in_order(lines.where("is_odd").selectExpr("number AS closes"), [], ["closes"])
+    odd = odd.add(opens=max_before("closes"), earlier=sum_before(F.lit(1))).rows
+    spans = repeat_rows(odd.where("earlier % 2 = 1"), F.expr("closes - opens + 1"), "piece")
+    return spans.selectExpr("opens + piece - 1 AS number", "opens", "closes")

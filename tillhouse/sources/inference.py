@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column
 from tillhouse.functions.parsing import DATE_TEXT, DECIMAL_NUMERAL, WHOLE_NUMERAL, matches
-from tillhouse.operators.rows import literal_rows, stack
+from tillhouse.operators.cells import cells_of, with_column_names
 from tillhouse.sources.csv_files import convert
 
 KIND_TYPES = {"integer": "bigint", "decimal": "double", "time": "timestamp_ntz", "text": "string"}
@@ -22,36 +22,20 @@ def column_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     The kind is the first of integer, decimal and time that fits every filled field, else text.
     """
-    spark = next(iter(tables.values())).sparkSession
-    fields = stack(
-        table.select(
-            F.lit(name).alias("table_name"),
-            F.posexplode(F.array(*map(column, table.columns))).alias("index", "field"),
-        )
-        for name, table in tables.items()
-    )
     evidence = (
-        fields.where(F.col("field") != "")
-        .withColumn("fits", _kinds_fitting(F.col("field")))
-        .groupBy("table_name", "index")
+        cells_of(tables)
+        .where("cell != ''")
+        .withColumn("fits", _kinds_fitting(F.col("cell")))
+        .groupBy("column_no")
         .agg(F.count("*").alias("filled"), F.bit_and("fits").alias("fits"))
     )
     fitting = (F.when(F.expr(f"fits & {bit} != 0"), kind) for kind, bit in _KIND_BITS.items())
-    headers = [
-        {"table_name": name, "index": index, "column_name": column_name}
-        for name, table in tables.items()
-        for index, column_name in enumerate(table.columns)
-    ]
-    return (
-        literal_rows(spark, headers)
-        .join(evidence, ["table_name", "index"], "left")
-        .select(
-            "table_name",
-            "column_name",
-            (F.col("index") + 1).cast("int").alias("position"),
-            F.coalesce("filled", F.lit(0)).alias("filled"),
-            F.coalesce(*fitting, F.lit("text")).alias("kind"),
-        )
+    return with_column_names(evidence, tables).select(
+        "table_name",
+        "column_name",
+        F.col("position").cast("int"),
+        F.zeroifnull("filled").alias("filled"),
+        F.coalesce(*fitting, F.lit("text")).alias("kind"),
     )
 
 
