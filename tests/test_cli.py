@@ -1,5 +1,6 @@
 """Each command of the command line, on the session that the tests share."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tests import made_up
 from tests.comparing import assert_matches_sql
 from tillhouse.cli import main
-from tillhouse.jobs import all_jobs
+from tillhouse.jobs import all_jobs, jobs_about
 from tillhouse.statements import statement
 
 FIELDS = ["seller_id", "seller_city", "seller_state", "price"]
@@ -33,6 +34,12 @@ def test_list_names_every_job(capsys):
     assert listed == list(all_jobs())
 
 
+def test_the_guide_describes_every_job_but_the_single_steps():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    described = re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)
+    assert sorted(described) == sorted(all_jobs().keys() - jobs_about("Single steps").keys())
+
+
 def test_build_follows_its_options(spark, tiny, exports, tmp_path):
     Path(exports, "orders.csv").rename(Path(exports, "2024.csv"))
     options = ["--keep-all-customer-ids", "--by-month", "--file", "raw_orders=2024.csv"]

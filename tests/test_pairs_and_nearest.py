@@ -44,6 +44,19 @@ def test_giant_baskets_are_never_paired_up(spark):
     assert_rows(found.select("item_a", "item_b", "baskets_both"), [(*p, 2) for p in expected])
 
 
+def test_a_wide_overlap_of_two_oversized_baskets_is_paired_up_in_full(spark):
+    baskets = [list(range(800)), list(range(500, 1300)), [0, 1, 500, 501, 1299]]
+    found = shared_pairs(basket_frame(spark, baskets), "basket", "item")
+    assert_rows(found, pairs_by_brute_force(baskets))
+
+
+def test_many_alike_oversized_baskets_are_not_paired_up_once_per_overlap(spark):
+    # Their overlaps hold 300 million pairs, which is sixty times as many as they do.
+    baskets = [list(range(300))] * 120 + [list(range(299, 600))]
+    found = shared_pairs(basket_frame(spark, baskets), "basket", "item")
+    assert_rows(found, pairs_by_brute_force(baskets))
+
+
 def kilometres(a, b):
     (lat_a, lng_a), (lat_b, lng_b) = (map(math.radians, end) for end in (a, b))
     east = math.cos(lat_a) * math.cos(lat_b) * math.sin((lng_b - lng_a) / 2) ** 2

@@ -88,6 +88,13 @@ def test_lines_follow_their_orders_and_a_second_refresh_writes_nothing(
     assert data_files(tmp_path / "fact_order_items_by_month") == before
 
 
+def test_a_table_whose_creation_was_cut_short_is_started_again(spark, moving_orders, tmp_path):
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "_schema.json").write_text('{"fields": [')
+    merged = updates.orders_upsert(spark, moving_orders, str(tmp_path))
+    assert_matches_sql(merged, moving_orders, statement("orders_upsert"))
+
+
 @pytest.mark.parametrize("job", [updates.fact_orders_incremental, updates.orders_upsert])
 def test_a_rerun_restores_a_month_that_a_stopped_run_destroyed(
     spark, moving_orders, tmp_path, monkeypatch, job

@@ -3,8 +3,7 @@
 Pairing up everything in a basket is quadratic in its size, and one basket may hold a large part of
 all rows. So baskets are measured first, and only those up to a size limit are paired up. If there
 are larger ones, each item carries the short list of those it is in, and two items share as many of
-them as their lists do. Pairs that meet in oversized baskets only are found from the overlap of two
-such baskets, where every pair is part of the result.
+them as their lists do.
 """
 
 from pyspark.sql import DataFrame
@@ -16,8 +15,8 @@ from tillhouse.scratch import pin
 
 # Baskets of up to this many rows are always cheap enough to pair up.
 SMALL_BASKET = 256
-# The pairs in the overlap of two oversized baskets are shared between this many join keys.
-OVERLAP_SALTS = 64
+# Where a large group must be paired up, each join key takes about this many of its items.
+ITEMS_PER_SALT = 128
 
 
 def shared_pairs(
@@ -78,7 +77,7 @@ def _count_meetings(meetings: DataFrame) -> DataFrame:
 def _count_with_oversized(members: DataFrame, oversized: DataFrame) -> DataFrame:
     small, large = (lookup(members, oversized, "basket", how) for how in ("left_anti", "left_semi"))
     lists = pin(large.groupBy("item").agg(F.sort_array(F.collect_set("basket")).alias("large")))
-    pairs = _count_meetings(_in_small_baskets(small).unionByName(_in_overlaps(lists)))
+    pairs = _count_meetings(_in_small_baskets(small).unionByName(_in_oversized(lists)))
     for end in ("a", "b"):
         pairs = lookup(pairs, lists.toDF(f"item_{end}", f"large_{end}"), f"item_{end}")
     shared = F.zeroifnull(F.array_size(F.array_intersect("large_a", "large_b")))
@@ -90,19 +89,25 @@ def _in_small_baskets(members: DataFrame) -> DataFrame:
     return _two_of(baskets, "items", "item_a", "item_b").selectExpr("item_a", "item_b", "1 AS met")
 
 
-def _in_overlaps(lists: DataFrame) -> DataFrame:
-    overlap = ["first", "second", "salt"]
-    placed = _two_of(lists.where(F.size("large") > 1), "large", "first", "second")
-    own_salt = F.pmod(F.hash("item"), OVERLAP_SALTS)
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(OVERLAP_SALTS - 1)))
-    left, right = (
-        placed.withColumn("salt", salt).selectExpr(*overlap, f"item item_{e}", f"large large_{e}")
-        for e, salt in (("a", own_salt), ("b", every_salt))
-    )
-    # A pair that lies in several overlaps is passed on from the first of them only.
-    is_first = F.slice(F.array_intersect("large_a", "large_b"), 1, 2) == F.array("first", "second")
-    met = spread(left, *overlap).join(right, overlap)
-    return met.where("item_a < item_b").where(is_first).selectExpr("item_a", "item_b", "0 AS met")
+def _in_oversized(lists: DataFrame) -> DataFrame:
+    """Pairs, not yet counted, that include all those which share two oversized baskets.
+
+    They come from the overlaps of two such baskets, in which every pair is part of the result. But
+    where many baskets are alike, the baskets themselves hold fewer pairs than all their overlaps.
+    """
+    overlaps = _two_of(lists, "large", "one", "two").selectExpr("item", "array(one, two) AS group")
+    baskets = lists.selectExpr("item", "explode(large) AS group")
+    members = min(overlaps, baskets, key=_pairing_cost)
+    salts = members.groupBy("group").agg(F.ceil(F.count("*") / ITEMS_PER_SALT).alias("salts"))
+    members = lookup(members, salts, "group")
+    left = members.selectExpr("group", "pmod(hash(item), salts) AS salt", "item AS item_a")
+    right = members.selectExpr("group", "explode(sequence(0, salts - 1)) AS salt", "item AS item_b")
+    met = spread(left, "group", "salt").join(right, ["group", "salt"])
+    return met.where("item_a < item_b").selectExpr("item_a", "item_b", "0 AS met")
+
+
+def _pairing_cost(members: DataFrame) -> float:
+    return members.groupBy("group").count().agg(F.sum(F.pow("count", 2))).first()[0] or 0.0
 
 
 def _two_of(frame: DataFrame, array: str, earlier: str, later: str) -> DataFrame:

@@ -14,9 +14,9 @@ REASONS = ("missing_key", "repeated_key", "repeated_person")
 
 
 def rejected_rows(raw: DataFrame, table: str) -> DataFrame:
-    """The rows that cleaning drops from `table`: a `reason`, and the unchanged `row` struct."""
+    """The rows that cleaning drops from `table`: the `row` struct, `reason` and `copies`."""
     lacks_id = " OR ".join(f"{name} IS NULL" for name in REQUIRED_IDS[table])
-    missing = _rows(raw.where(lacks_id)).withColumn("reason", F.lit("missing_key"))
+    missing = _rows(raw.where(lacks_id), "'missing_key' AS reason", "1L AS copies")
     if table not in KEYS:
         return missing
 
@@ -24,15 +24,14 @@ def rejected_rows(raw: DataFrame, table: str) -> DataFrame:
     if table == "raw_customers":
         stages.append(staging.one_per_person(stages[-1]))
     # A row is dropped by a step as many times as it has more copies before the step than after.
-    tagged = stack(_rows(stage).withColumn("stage", F.lit(n)) for n, stage in enumerate(stages))
+    tagged = stack(_rows(stage, f"{n} AS stage") for n, stage in enumerate(stages))
     copies = [F.count_if(F.col("stage") == n) for n in range(len(stages))]
     losses = (
-        F.struct(F.lit(reason).alias("reason"), (before - after).alias("lost"))
+        F.struct(F.lit(reason).alias("reason"), (before - after).alias("copies"))
         for reason, before, after in zip(REASONS[1:], copies, copies[1:])
     )
     lost = tagged.groupBy("row").agg(F.array(*losses).alias("losses"))
-    repeated = repeat_rows(lost.select("row", F.inline("losses")), "lost", "copy")
-    return missing.unionByName(repeated.select("row", "reason"))
+    return missing.unionByName(lost.select("row", F.inline("losses")).where("copies > 0"))
 
 
 def read_quarantine(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -50,9 +49,10 @@ def rejected_rows_quarantine(
     """
     tables = read_tables(spark, data_dir, REQUIRED_IDS)
     rejected = stack(
-        rejected_rows(raw, name).selectExpr(f"'{name}' AS table_name", "reason", f"row AS {name}")
-        for name, raw in tables.items()
+        rejected_rows(raw, n).selectExpr(f"'{n}' AS table_name", "reason", "copies", f"row AS {n}")
+        for n, raw in tables.items()
     )
+    rejected = repeat_rows(rejected, "copies", "copy").drop("copies", "copy")
     stored = replace_table(rejected, output_path(spark, output_dir, "quarantine"))
     entries = stack(
         [
@@ -68,5 +68,5 @@ def rejected_rows_quarantine(
     )
 
 
-def _rows(frame: DataFrame) -> DataFrame:
-    return frame.select(F.struct("*").alias("row"))
+def _rows(frame: DataFrame, *labels: str) -> DataFrame:
+    return frame.selectExpr("struct(*) AS row", *labels)
