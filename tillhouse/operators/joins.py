@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
 
 def lookup(
@@ -15,8 +16,22 @@ def lookup(
     of `rows` between tasks. But it splits only a join that has its shuffles to itself, and a table
     just deduplicated on the key, or a later grouping by it, would share them. Joining on the key's
     hash as well gives the join a partitioning of its own, so the split is always open to Spark.
+
+    Keys of different types match as in a plain join: they are hashed in the type they share. Text
+    against another type is refused.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*(F.col(key).cast("string") for key in keys))
+    key_hash = F.hash(*(F.col(key).cast(_shared_type(rows, table, key)) for key in keys))
     rows, table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def _shared_type(rows: DataFrame, table: DataFrame, key: str) -> DataType:
+    one, other = rows.schema[key].dataType, table.schema[key].dataType
+    if one == other:
+        return one
+    # How Spark compares text with other types depends on the session's ANSI mode.
+    if isinstance(one, StringType) != isinstance(other, StringType):
+        kinds = f"{one.simpleString()} on one side and {other.simpleString()} on the other"
+        raise TypeError(f"The key {key} is {kinds}. Cast one of them.")
+    return rows.select(key).union(table.select(key)).schema[key].dataType
