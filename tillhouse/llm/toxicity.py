@@ -2,7 +2,8 @@
 
 A few words make a text toxic, and over all words a cosine would measure topic and language
 instead. So the vectors hold only terms that go with toxic examples far more than chance allows. A
-term is a lower-case word or its first four letters, which also catch forms that no example shows.
+term is a lower-case word or its first few letters, which also catch forms that no example shows.
+One more term counts all words, so that a stray hit in a long text lies far from a dense tirade.
 """
 
 import math
@@ -29,7 +30,8 @@ from tillhouse.llm.block_max import BlockMaxIndex
 from tillhouse.llm.frames import Shared, batch_function, map_batches, store, tally, text_of
 from tillhouse.operators.rows import spread
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = range(3, 9)
+_LEAST_LIFT = 20
 # Added to each distance, so that an identical example has a large but finite vote.
 _NEARNESS = 0.05
 _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
@@ -59,9 +61,9 @@ class ToxicityModel:
     calibration: tuple[float, float] = (0.0, 0.0)
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of weights by inverse distance. One clean vote is cast from afar."""
-        weights = 1 / (1 + _NEARNESS - cosines)
-        return weights[self.toxic[examples]].sum() / (weights.sum() + 1 / (1 + _NEARNESS))
+        """The toxic share of votes that weigh cosine over distance, beside one clean vote."""
+        weights = cosines / (1 + _NEARNESS - cosines)
+        return weights[self.toxic[examples]].sum() / (weights.sum() + 1)
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """Each text's `score` and `evidence`."""
@@ -115,10 +117,10 @@ def fit_toxicity_model(
 
     schema = "id string, toxic boolean, draw long, terms array<long>, weights array<double>"
     vectors = store(map_batches(examples, example_vectors, schema).where("size(terms) > 0"))
-    # Examples led by the same term share blocks, which keeps the bounds of the others low.
-    lead = F.expr("terms[array_position(weights, array_max(weights)) - 1]")
-    table = vectors.withColumn("lead", lead).toArrow()
-    table = table.sort_by([("lead", "ascending"), ("draw", "ascending")])
+    # Examples alike in their first term and their density share blocks, which tightens the bounds.
+    likeness = {"lead": F.element_at("terms", 1), "dilution": F.element_at("weights", -1)}
+    table = vectors.withColumns(likeness).toArrow()
+    table = table.sort_by([(name, "ascending") for name in (*likeness, "draw")])
     sizes, found, weights = _flat_vectors(table)
     index = BlockMaxIndex(owners_of(sizes), found, weights, len(table))
     ids, is_toxic = table["id"].combine_chunks(), table["toxic"].to_numpy().astype(bool)
@@ -149,28 +151,44 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 
 def tf_idf_vectors(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Unit vectors of (1 + log count) times IDF: each one's size, then all terms and weights."""
-    owners, found, counts, _ = _term_counts(texts, terms)
-    weights = (1 + np.log(counts)) * idf[found]
+    """Unit vectors of root count times IDF: each one's size, then all terms and all weights.
+
+    The term for all words comes last, with an IDF of 1. A text with no other has an empty vector.
+    """
+    words = _words(texts)
+    owners, found, counts, _ = _term_counts(words, terms)
+    starts, sizes = runs(owners)
+    ends, holders = starts + sizes, owners[starts]
+    all_words = words.value_lengths().to_numpy()[holders]
+    weights = np.insert(np.sqrt(counts) * idf[found], ends, np.sqrt(all_words))
+    owners, found = np.insert(owners, ends, holders), np.insert(found, ends, len(terms))
     lengths = np.sqrt(np.bincount(owners, weights**2, len(texts)))
     return np.bincount(owners, minlength=len(texts)), found, weights / lengths[owners]
 
 
-def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple:
-    """Texts, terms and counts as parallel arrays, and the vocabulary: by default all terms."""
+def _words(texts: pa.Array) -> pa.Array:
+    """Each text's runs of letters and digits in lower case, or one empty word if it has none."""
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
     data, sizes = flat_bytes(lowered)
-    split = pc.ascii_split_whitespace(from_flat_bytes(_WORD_BYTES[data], sizes).view(pa.string()))
+    spaced = from_flat_bytes(_WORD_BYTES[data], sizes).view(pa.string())
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
+
+
+def _term_counts(split: pa.Array, vocabulary: pa.Array | None = None) -> tuple:
+    """Texts, terms and counts as parallel arrays, and the vocabulary: by default all terms."""
     words = split.values.dictionary_encode()
-    stems = pc.utf8_replace_slice(words.dictionary, _STEM_LETTERS, 1 << 31, "-")
     letters = pc.utf8_length(words.dictionary).to_numpy()
-    forms = pa.concat_arrays([words.dictionary, stems])
-    forms = pc.if_else(np.concatenate([letters > 0, letters >= _STEM_LETTERS]), forms, None)
-    vocabulary = forms.drop_null().unique() if vocabulary is None else vocabulary
-
-    found = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(2, -1)
-    found = found.take(words.indices.to_numpy(), axis=1)
-    pairs = np.sort((split.value_parent_indices().to_numpy() << 32 | found)[found >= 0])
+    forms = [pc.if_else(letters > 0, words.dictionary, None)]
+    for length in _STEM_LETTERS:
+        long_enough = pc.if_else(letters >= length, words.dictionary, None)
+        forms.append(pc.utf8_replace_slice(long_enough, length, 1 << 31, "-"))
+    all_forms = pa.concat_arrays(forms)
+    vocabulary = all_forms.drop_null().unique() if vocabulary is None else vocabulary
+
+    found = pc.index_in(all_forms, vocabulary).fill_null(-1).to_numpy().reshape(len(forms), -1)
+    counted = np.flatnonzero((found >= 0).any(axis=0)[words.indices.to_numpy()])
+    found = found.take(words.indices.to_numpy()[counted], axis=1)
+    pairs = np.sort((split.value_parent_indices().to_numpy()[counted] << 32 | found)[found >= 0])
     starts, counts = runs(pairs)
     return pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, counts, vocabulary
 
@@ -189,10 +207,10 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> pa.Array:
-    """The terms that multiply the odds of toxicity at least tenfold, by falling G-statistic."""
+    """The terms that are many times likelier in toxic examples, by falling G-statistic."""
 
     def count_terms(batch: pa.RecordBatch) -> Iterator[dict]:
-        owners, found, _, vocabulary = _term_counts(batch["text"])
+        owners, found, _, vocabulary = _term_counts(_words(batch["text"]))
         is_toxic = batch["toxic"].to_numpy(False)[owners]
         yield {
             "term": vocabulary,
@@ -202,6 +220,7 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> p
 
     counts = map_batches(examples, count_terms, "term string, toxic long, clean long")
     counts = counts.groupBy("term").sum("toxic", "clean").toDF(*counts.columns)
+    counts = store(counts.where("toxic > 1"))
     in_toxic, in_clean, total = F.col("toxic"), F.col("clean"), toxic + clean
     holding = in_toxic + in_clean
     cells = [
@@ -211,16 +230,17 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> p
         (clean - in_clean, (total - holding) * clean),
     ]
     g = 2 * sum(F.when(n > 0, n * F.log(n * total / margins)).otherwise(0) for n, margins in cells)
-    # The Bayesian information criterion admits a term whose G exceeds the log of the sample size.
-    telling = counts.withColumn("g", g).where(F.col("g") > math.log(total + 1))
-    telling = telling.where(in_toxic * clean >= 10 * in_clean * toxic)
+    # By chance alone, the best of n terms reaches a G of about twice the logarithm of n.
+    telling = counts.withColumn("g", g).where(F.col("g") > 2 * math.log(counts.count() + 1))
+    telling = telling.where(in_toxic * clean >= _LEAST_LIFT * in_clean * toxic)
     chosen = telling.orderBy(F.desc("g"), "term").select("term").take(limit)
     return pa.array([row.term for row in chosen], pa.string())
 
 
 def _inverse_frequencies(texts: DataFrame, terms: pa.Array) -> np.ndarray:
     def add_frequencies(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        totals[:-1] += np.bincount(_term_counts(batch["text"], terms)[1], minlength=len(terms))
+        found = _term_counts(_words(batch["text"]), terms)[1]
+        totals[:-1] += np.bincount(found, minlength=len(terms))
         totals[-1] += len(batch)
 
     totals = tally(texts, add_frequencies, len(terms) + 1)
