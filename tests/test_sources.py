@@ -1,5 +1,8 @@
 """CSV and Parquet reading and writing. The awkward texts are made up for these tests."""
 
+import csv
+import gzip
+import io
 import random
 from datetime import datetime
 
@@ -9,7 +12,7 @@ from pyspark.errors import AnalysisException
 from tests import made_up
 from tests.comparing import assert_rows
 from tillhouse.sources.csv_files import read_csv, write_csv
-from tillhouse.sources.inference import column_kinds
+from tillhouse.sources.inference import column_kinds, read_inferred
 from tillhouse.sources.parquet import append_new, replace_table
 from tillhouse.sources.raw import read_export
 
@@ -39,18 +42,77 @@ def test_windows_line_endings_and_a_byte_order_mark_are_not_data(spark, tmp_path
     assert_rows(read_csv(spark, path), rows)
 
 
-@pytest.mark.parametrize(("note", "is_shared"), [('a,"b"', True), ("a\nb", False)])
-def test_a_large_file_is_shared_between_tasks_only_if_that_is_safe(
-    spark, configure, tmp_path, note, is_shared
-):
+@pytest.mark.parametrize("split", ["files", "lines"])
+def test_a_file_is_shared_between_tasks_only_on_request(spark, configure, tmp_path, split):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    rows = [(str(number), note) for number in range(1000)]
+    rows = [(str(number), 'a,"b"') for number in range(1000)]
     path = made_up.write_csv_file(tmp_path / "t.csv", ["id", "note"], rows)
-    frame = read_csv(spark, path, large_file_bytes=2000)
-    assert (frame.rdd.getNumPartitions() > 1) == is_shared
+    frame = read_csv(spark, path, split=split)
+    assert (frame.rdd.getNumPartitions() > 1) == (split == "lines")
     assert_rows(frame, rows)
 
 
+@pytest.mark.parametrize("split", ["files", "lines", "records"])
+@pytest.mark.parametrize(
+    ("text", "refused_by"),
+    [
+        ('a,b,c,d\n1,5" disk,"x\ny",7" fan\n', ["lines", "records"]),
+        ('id,note\n1,a 5" disk\n2,"x\ny"\n3,z\n', ["lines", "records"]),
+        ('id,state\n1,AA\r\n2,"B\r\nB"\r\n', ["lines"]),
+        ('note\n \n""\nx\n', ["lines"]),
+        ("id,state\r\n1,AA\r\n2,BB\n3,CC\n4,DD\n", []),
+        ('id,state\n\n\n1\r\n\r\n2,"B\r"\nid,state', []),
+    ],
+)
+def test_each_split_gives_the_standard_rows_or_fails(spark, tmp_path, text, refused_by, split):
+    (tmp_path / "t.csv").write_bytes(text.encode())
+    header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    padded = (record + [""] * (len(header) - len(record)) for record in records)
+    if split in refused_by:
+        with pytest.raises(Exception, match="Not a CSV record|Cannot split"):
+            read_csv(spark, str(tmp_path), split=split).count()
+    else:
+        expected = [[field or None for field in record] for record in padded]
+        assert_rows(read_csv(spark, str(tmp_path), split=split), expected)
+
+
+@pytest.mark.parametrize("record", ["1,2,3", "1,2,", "1,2,,4", '1,"open', '1,"a"b', "1,a\rb"])
+def test_a_malformed_record_fails_the_job_instead_of_being_cut(spark, tmp_path, record):
+    (tmp_path / "t.csv").write_bytes(f"a,b\n0,0\n{record}\n9,9\n".encode())
+    with pytest.raises(Exception, match="Not a CSV record of up to 2 fields"):
+        read_csv(spark, str(tmp_path)).select("a").collect()
+
+
+def test_one_long_file_of_mixed_line_endings_reads_as_python_wrote_it(spark, tmp_path):
+    chance = random.Random(3)
+    pieces = [*"a \n\r\",é😀", "\r\n", "plain words"]
+    rows = [[str(n), *("".join(chance.choices(pieces, k=3)) for _ in "ab")] for n in range(150_000)]
+    with open(tmp_path / "t.csv", "w", newline="", encoding="utf-8") as file:
+        writers = [csv.writer(file), csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL)]
+        for row in [["n", "a", "b"], *rows]:
+            chance.choice(writers).writerow(row)
+    assert list(map(list, read_csv(spark, str(tmp_path)).collect())) == rows
+
+
+def test_the_files_of_a_folder_may_differ_in_line_ending_and_compression(spark, tmp_path):
+    (tmp_path / "unix 100%.csv").write_bytes(b"id,state\n1,AA\n")
+    (tmp_path / "windows.csv").write_bytes(b'"id",state\r\n2,BB\r\n')
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"id,state\n3,CC\n"))
+    (tmp_path / "empty.csv").touch()
+    assert_rows(read_csv(spark, str(tmp_path)), [("1", "AA"), ("2", "BB"), ("3", "CC")])
+
+
+def test_a_single_column_keeps_its_empty_records(spark, tmp_path):
+    write_csv(spark.createDataFrame(zip(["a", None, "", " "]), "note string"), str(tmp_path / "t"))
+    assert_rows(read_csv(spark, str(tmp_path / "t")), zip(["a", None, None, " "]))
+
+
+def test_any_file_can_be_read_with_inferred_types(spark, tmp_path):
+    rows = [("007", "1", "2020-01-02", "x"), ("", "2.5", "", "3")]
+    frame = read_inferred(spark, made_up.write_csv_file(tmp_path / "t.csv", list("abcd"), rows))
+    assert_rows(frame, [(7, 1.0, datetime(2020, 1, 2), "x"), (None, 2.5, None, "3")])
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_huge_files_with_quoted_line_breaks_are_shared_between_tasks(
     spark, configure, as_if_large, tmp_path, line_end
@@ -64,18 +126,12 @@ def test_huge_files_with_quoted_line_breaks_are_shared_between_tasks(
         made_up.write_csv_file(
             tmp_path / name, ["a", "b.c"], part, lineterminator=line_end, encoding="utf-8-sig"
         )
-    frame = read_csv(spark, str(tmp_path), large_file_bytes=2000, huge_file_bytes=2000)
+    frame = read_csv(spark, str(tmp_path), split="records")
     assert frame.columns == ["a", "b.c"]
     assert frame.rdd.getNumPartitions() > 2
     assert_rows(frame, [[value or None for value in row] for row in rows])
 
 
-def test_a_stray_quote_in_a_huge_file_does_not_merge_records(spark, tmp_path):
-    (tmp_path / "t.csv").write_text('id,note\n1,a 5" disk\n2,"x\ny"\n3,z\n')
-    frame = read_csv(spark, str(tmp_path / "t.csv"), large_file_bytes=1, huge_file_bytes=1)
-    assert_rows(frame, [("1", 'a 5" disk'), ("2", "x\ny"), ("3", "z")])
-
-
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_csv(spark, str(tmp_path / "nothing.csv"))
@@ -84,7 +140,7 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     made_up.write_csv_file(tmp_path / "one.csv", ["a", "b"], [(1, 2)])
     made_up.write_csv_file(tmp_path / "two.csv", ["b", "a"], [(2, 1)])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="Expected one header"):
         read_csv(spark, str(tmp_path)).collect()
 
 

@@ -13,6 +13,7 @@ from tillhouse.plans.star import line_fact, order_fact
 from tillhouse.scratch import pin
 from tillhouse.session import side_by_side
 from tillhouse.sources import files
+from tillhouse.sources.csv_files import Split
 from tillhouse.sources.parquet import replace_table
 from tillhouse.sources.raw import read_exports
 
@@ -33,6 +34,7 @@ def build_warehouse(
     rules: Rules = DEFAULT_RULES,
     file_names: Mapping[str, str] | None = None,
     partition_facts_by: Sequence[str] = (),
+    splits: Mapping[str, Split] | None = None,
 ) -> DataFrame:
     """Rebuild all five tables, show five rows of each fact, and return the control totals.
 
@@ -45,8 +47,9 @@ def build_warehouse(
         rules: How to clean.
         file_names: Other file names for some of the raw tables.
         partition_facts_by: Columns that lay out the two facts, such as the purchase period.
+        splits: For raw tables that come as huge files, how tasks share them. See `read_csv`.
     """
-    shop = Marketplace(read_exports(spark, input_dir, file_names).get, rules)
+    shop = Marketplace(read_exports(spark, input_dir, file_names, splits).get, rules)
     parts = {
         "orders": shop.orders,
         "dim_customers": shop.customers,

@@ -1,67 +1,77 @@
 """Headed UTF-8 CSV in the dialect that spreadsheets and databases speak.
 
-A field with a comma, quote or line break is quoted, an inner quote is doubled, and a backslash is
-an ordinary character. Only an empty field is null. Spark's defaults differ on most of these points.
+A record ends at LF or CRLF outside quotes, and a file may mix the two. A field with a comma or line
+break is quoted, and a quote inside it is doubled. A backslash is an ordinary character, and so is a
+quote within an unquoted field. Only an empty field is null. Spark's defaults differ on most of
+these points, so Spark only finds the records, and one grammar here takes them apart.
 """
 
 import csv
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.functions.columns import column
+from tillhouse.functions.columns import column, quoted
+from tillhouse.session import side_by_side
 from tillhouse.sources import files
-from tillhouse.sources.csv_records import has_quoted_line_breaks, whole_records
+from tillhouse.sources.csv_records import whole_records
 
-# A file above this size is worth an extra pass to see whether several tasks can share it.
-LARGE_FILE_BYTES = 128 * 1024 * 1024
-# A file above this size is shared even if that means piecing records together, which is more work.
-HUGE_FILE_BYTES = 16 * LARGE_FILE_BYTES
+Split = Literal["files", "lines", "records"]
+
+# A written file holds at most this many records, so that reading it is a fair job for one task.
+RECORDS_PER_FILE = 500_000
 
 # Without the last option, the reader takes NUL for an escape character and drops it.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write `frame` as a folder of headed CSV files, with all text exactly as it is."""
     if mode == "overwrite":
         files.refuse_overwriting_input(frame, path)
+    # A record of one empty field is written as two quotes, or it would be a blank line.
+    empty = '""' if len(frame.columns) == 1 else ""
     frame.write.options(
         **_DIALECT,
         lineSep="\n",
-        emptyValue="",
+        emptyValue=empty,
+        nullValue=empty,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        maxRecordsPerFile=RECORDS_PER_FILE,
     ).csv(path, mode=mode)
 
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     types: Mapping[str, str] | None = None,
-    large_file_bytes: int = LARGE_FILE_BYTES,
-    huge_file_bytes: int = HUGE_FILE_BYTES,
+    split: Split = "files",
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header. A missing path is an error.
+    """Read CSV files, or folders of them, with one header. A missing path is an error.
 
     Columns are named by the header. Those listed in `types` are converted, by name and not by
-    position, and all others are text.
+    position, and all others are text. Blank lines are skipped, and fields missing at the end of a
+    record are null. A record with too many fields or broken quoting fails the job.
+
+    `split` says where the work may be divided. Each way gives the same rows, or else fails.
+        files: One task reads each file. This takes any input, but is slow for one huge file.
+        lines: Tasks share a file at no cost. It needs two columns, and no line break in a field.
+        records: Tasks share a file with line breaks in its fields, at the cost of a stored copy.
+            Quotes must come in pairs.
     """
-    names, line_end = read_header(spark, path)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    size = files.largest_file_size(spark, path)
-    can_split = size > large_file_bytes and not has_quoted_line_breaks(spark, path)
-    records = whole_records(spark, path) if size > huge_file_bytes and not can_split else None
-    if records is None:
-        options = {**_DIALECT, "lineSep": line_end, "multiLine": not can_split}
-        text = spark.read.schema(schema).options(**options, enforceSchema=False).csv(path)
-    else:
-        fields = F.from_csv("value", schema.toDDL(), _DIALECT)
-        text = records.select(fields.alias("fields")).select("fields.*")
-    return convert(text, types or {})
+    paths = [path] if isinstance(path, str) else list(path)
+    names = read_header(spark, paths)
+    # A generator is not copied into the filters above it, so each record is taken apart once.
+    fields = _records(spark, paths, len(names), split).selectExpr(
+        f"explode(array({_fields_of_record(len(names))})) AS fields"
+    )
+    cells = (f"nullif(get(fields, {place}), '') AS {quoted(n)}" for place, n in enumerate(names))
+    return convert(fields.selectExpr(*cells), types or {})
 
 
 def convert(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -70,14 +80,49 @@ def convert(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return frame.withColumns({name: column(name).try_cast(kind) for name, kind in present.items()})
 
 
-def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line ending.
-
-    Left to detect the line ending itself, Spark would rewrite the line breaks inside fields.
+def read_header(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The column names, on which all files but empty ones must agree."""
+    found = spark.read.text(list(paths)).inputFiles()
+    lines = side_by_side(spark, lambda file: files.first_line(spark, file), found)
+    texts = {line.removeprefix("﻿") for line in lines if line is not None}
+    headers = {tuple(next(csv.reader([text], strict=True))) for text in texts}
+    if len(headers) != 1 or () in headers:
+        raise ValueError(f"Expected one header in {', '.join(paths)}, but found {sorted(headers)}")
+    return [name or f"_c{place}" for place, name in enumerate(*headers)]
+
+
+def _records(spark: SparkSession, paths: list[str], width: int, split: Split) -> DataFrame:
+    """The text of each `record` below the headers, without its line ending."""
+    if split == "records":
+        records = whole_records(spark, paths)
+    elif split == "files" or (split == "lines" and width > 1):
+        # Spark hands over the text of a record that does not fit its schema. With one column too
+        # many, only a record that is too long fits, and that is put together again to be refused.
+        columns = [f"f{place}" for place in range(width + 1)]
+        schema = ", ".join(f"{name} string" for name in [*columns, "text"])
+        layout = {"multiLine": split == "files", "lineSep": "\n"}
+        reader = spark.read.schema(schema).options(**_DIALECT, **layout)
+        unfit = reader.csv(paths, mode="PERMISSIVE", columnNameOfCorruptRecord="text")
+        too_long = f"""replace(array_join(array({", ".join(columns)}), ',', ''), '"')"""
+        text = r"btrim(text, '\n')" if split == "files" else r"regexp_replace(text, r'\r\z', '')"
+        records = unfit.selectExpr(f"nvl({text}, {too_long}) AS record")
+    else:
+        raise ValueError(f"Cannot split a file of {width} column(s) by {split!r}")
+    return records.where(F.col("record").rlike(r"[^\x00-\x20]") if width > 1 else "record != ''")
+
+
+def _fields_of_record(width: int) -> str:
+    """SQL for the fields of `record`. Most records have no quote, and need only be cut up."""
+    return rf"""
+        CASE
+            WHEN NOT contains(record, '"') AND NOT contains(record, '\r')
+                AND octet_length(record) - octet_length(replace(record, ',')) < {width}
+            THEN split(record, ',')
+            WHEN record RLIKE r'\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+\z'
+            THEN transform(
+                regexp_extract_all(',' || record, r',({_FIELD})'),
+                f -> IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)
+            )
+            ELSE raise_error('Not a CSV record of up to {width} fields: ' || left(record, 200))
+        END
     """
-    first = spark.read.text(path, lineSep="\n").first()
-    if first is None:
-        raise ValueError(f"{path} has no header line")
-    names = next(csv.reader([first.value.removeprefix("\ufeff")]))
-    line_end = "\r\n" if first.value.endswith("\r") else "\n"
-    return [name or f"_c{place}" for place, name in enumerate(names)], line_end

@@ -8,43 +8,28 @@ record. So only those lines need to be put in order to know which others belong
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import matches
 from tillhouse.operators.rows import repeat_rows
 from tillhouse.operators.running import in_order, max_before, sum_before
 from tillhouse.scratch import pin
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+\r?"
 
+def whole_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The text of each `record` below the headers.
 
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any record goes on past the end of a line, which then leaves a quote open."""
-    return not _lines(spark, path).where("is_odd").isEmpty()
-
-
-def whole_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The text of each record below the header, as `value`.
-
-    None if counting quotes cannot be trusted because there is a stray one, or if headers differ.
+    A quote without a partner upsets the count. Then some text is not a valid record, so the caller
+    finds out when taking it apart.
     """
-    lines = _numbered(_lines(spark, path))
-    # Only headers and the pieces of broken records are set aside. Other lines are whole records.
-    marked = lines.join(pin(_broken_records(lines)), "number", "left")
-    aside = pin(marked.where("opens IS NOT NULL OR is_odd OR is_header"))
-    closed = F.expr("""IF(number > opens, '"', '') || value || IF(number < closes, '"', '')""")
-    headers = F.count_distinct(F.when(F.col("is_header"), closed))
-    if not aside.agg(F.every(matches(closed, _RECORD)) & (headers == 1)).first()[0]:
-        return None
-
+    lines = _numbered(_lines(spark, paths))
+    marked = lines.where("NOT is_header").join(pin(_broken_records(lines)), "number", "left")
     pieces = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
-    mended = aside.where("NOT is_header").groupBy("opens")
+    mended = marked.where("opens IS NOT NULL").groupBy("opens")
     mended = mended.agg(F.array_join(pieces, "\n").alias("value")).select("value")
-    records = marked.where("opens IS NULL AND NOT is_header").select("value").union(mended)
-    return records.select(F.rtrim("value", F.lit("\r")).alias("value")).where("value != ''")
+    records = marked.where("opens IS NULL").select("value").union(mended)
+    return records.select(F.regexp_replace("value", r"\r\z", "").alias("record"))
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n").selectExpr(
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.text(paths, lineSep="\n").selectExpr(
         "value",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",

@@ -1,11 +1,22 @@
 """The few file operations that the stored tables need, through Hadoop's file system API."""
 
+import json
 import os
+import re
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file as it stood when it was listed."""
+
+    written_at: int
+    path: str
+    size: int
+
+
 def join(folder: str | os.PathLike, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
     return "/".join([os.fspath(folder).rstrip("/"), *names])
@@ -35,10 +46,34 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def largest_file_size(spark: SparkSession, path: str) -> int:
-    """The size in bytes of the file `path`, or of the largest file in the folder `path`."""
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of what matches the glob `pattern` below `folder`."""
+    system, location = _locate(spark, join(re.sub(r"([\\*?\[\]{}])", r"\\\1", folder), pattern))
+    return [status.getPath().getName() for status in system.globStatus(location) or []]
+
+
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The file `path`, or the visible ones in the folder `path`, oldest first."""
     system, location = _locate(spark, path)
-    return max((status.getLen() for status in system.listStatus(location)), default=0)
+    statuses = ((status, status.getPath().toString()) for status in system.listStatus(location))
+    return sorted(
+        DataFile(status.getModificationTime(), name, status.getLen())
+        for status, name in statuses
+        if not name.rpartition("/")[2].startswith(("_", "."))
+    )
+
+
+def first_line(spark: SparkSession, uri: str) -> str | None:
+    """The first line of a UTF-8 file, which may be compressed. None if the file is empty."""
+    system, location = _locate(spark, unquote(uri))
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    codec, stream = codecs.getCodec(location), system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        text = _java(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+        return _java(spark, "java.io.BufferedReader")(text).readLine()
+    finally:
+        stream.close()
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -51,6 +86,14 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_json_note(spark: SparkSession, path: str) -> dict | list | None:
+    """What a bookkeeping file says, or None if it is missing or a stop cut it short."""
+    try:
+        return json.loads(read_note(spark, path)) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small bookkeeping file, making its folder if need be."""
     system, location = _locate(spark, path)
@@ -88,6 +131,10 @@ def _steps(uri: str) -> list[str]:
     return [step for step in unquote(uri).split("/") if step]
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

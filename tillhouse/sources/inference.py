@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column
 from tillhouse.functions.parsing import DATE_TEXT, DECIMAL_NUMERAL, WHOLE_NUMERAL, matches
 from tillhouse.operators.cells import cells_of, with_column_names
-from tillhouse.sources.csv_files import convert
+from tillhouse.sources.csv_files import Split, convert, read_csv
 
 KIND_TYPES = {"integer": "bigint", "decimal": "double", "time": "timestamp_ntz", "text": "string"}
 
@@ -47,6 +47,12 @@ def infer_types(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return convert(frame, {row.column_name: KIND_TYPES[row.kind] for row in kinds})
 
 
+def read_inferred(spark: SparkSession, path: str, split: Split = "files") -> DataFrame:
+    """Read any headed CSV, giving each column the type that all of its values call for."""
+    text = read_csv(spark, path, split=split)
+    return infer_types(text, text.columns)
+
+
 def _kinds_fitting(field: Column) -> Column:
     """The bits of the kinds that fit the field. Most fields need only one pattern tried."""
     integer, decimal, time = _KIND_BITS.values()

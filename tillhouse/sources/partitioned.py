@@ -32,7 +32,7 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether the table has been created in full."""
-        return self._noted(self._schema_note) is not None
+        return files.read_json_note(self.spark, self._schema_note) is not None
 
     def declare(self, schema: StructType) -> None:
         """Note the columns, so that the table can be read even while it has no rows."""
@@ -74,7 +74,7 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Publish the staged partitions, if any are pending. It is safe to repeat."""
-        pending = self._noted(self._pending_note)
+        pending = files.read_json_note(self.spark, self._pending_note)
         if not pending:
             return
         staged = self._read(self._staged)
@@ -85,15 +85,6 @@ class PartitionedTable:
                 no_rows.write.parquet(files.join(self.path, folder), mode="overwrite")
         files.write_note(self.spark, self._pending_note, "[]")
 
-    def _noted(self, note: str) -> dict | list | None:
-        if not files.exists(self.spark, note):
-            return None
-        try:
-            return json.loads(files.read_note(self.spark, note))
-        except json.JSONDecodeError:
-            # A stop can cut a note short only while nothing depends on it yet, or any more.
-            return None
-
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = rows.write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")

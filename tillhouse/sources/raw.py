@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import side_by_side
 from tillhouse.sources import files
-from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.csv_files import Split, read_csv
 from tillhouse.sources.inference import column_kinds, infer_types
 from tillhouse.sources.schemas import COLUMN_TYPES, EXPORT_FILES, declared_schema
 
@@ -28,20 +28,27 @@ def read_tables(
     return dict(zip(tables, side_by_side(spark, lambda t: read_table(spark, data_dir, t), tables)))
 
 
-def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, table: str, split: Split = "files") -> DataFrame:
     """Read one CSV export. Known columns get their declared types, and others inferred ones."""
-    export = read_csv(spark, path, COLUMN_TYPES[table])
+    export = read_csv(spark, path, COLUMN_TYPES[table], split)
     return infer_types(export, [name for name in export.columns if name not in COLUMN_TYPES[table]])
 
 
 def read_exports(
-    spark: SparkSession, input_dir: str, file_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    file_names: Mapping[str, str] | None = None,
+    splits: Mapping[str, Split] | None = None,
 ) -> dict[str, DataFrame]:
-    """Open all nine exports, failing if one is missing. `file_names` overrides their names."""
+    """Open all nine exports, failing if one is missing.
+
+    By table, `file_names` overrides their names, and `splits` how tasks share their files.
+    """
     names = {**EXPORT_FILES, **(file_names or {})}
 
     def read(table: str) -> DataFrame:
-        return read_export(spark, files.join(input_dir, names[table]), table)
+        split = (splits or {}).get(table, "files")
+        return read_export(spark, files.join(input_dir, names[table]), table, split)
 
     return dict(zip(names, side_by_side(spark, read, names)))
 

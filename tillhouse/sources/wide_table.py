@@ -19,9 +19,9 @@ class WideTable:
     """A CSV table whose header defines its fields. Stored files are never changed.
 
     Appending adds files to the table's folder. That is not possible when the header must grow, or
-    when the table is a single file or has Windows line endings. Then all records are written to a
-    new edition beside the old one, `<path>.v2`, `<path>.v3` and so on, which becomes the table once
-    it is complete. Appends may run side by side, but not while a new edition is being written.
+    when the table is a single file. Then all records are written to a new edition beside the old
+    one, `<path>.v2`, `<path>.v3` and so on, which becomes the table once it is complete. Appends
+    may run side by side, but not while a new edition is being written.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -44,7 +44,12 @@ class WideTable:
     @property
     def fields(self) -> list[str]:
         """The field names, in the order of the header."""
-        return read_header(self.spark, self.location)[0]
+        filled = (file.path for file in files.data_files(self.spark, self.location) if file.size)
+        return read_header(self.spark, [next(filled, self.location)])
+
+    def all_files(self) -> list[files.DataFile]:
+        """The files of every edition, in the order of their arrival."""
+        return [file for path in self._editions() for file in files.data_files(self.spark, path)]
 
     def read(self) -> DataFrame:
         """The records stored at this moment, with every field as text."""
@@ -59,10 +64,8 @@ class WideTable:
         editions = self._editions()
         if any(files.exists(self.spark, _receipt(edition, batch)) for edition in editions):
             return
-        current = editions[-1]
-        fields, line_end = read_header(self.spark, current)
-        fits = set(records.columns) <= set(fields) and line_end == "\n"
-        if fits and files.is_folder(self.spark, current):
+        current, fields = editions[-1], self.fields
+        if set(records.columns) <= set(fields) and files.is_folder(self.spark, current):
             self._add_files(as_fields(records, fields), current, batch)
         else:
             self._add_edition(records, self._edition(len(editions) + 1), batch)
