@@ -43,6 +43,7 @@ def test_the_guide_describes_every_job_but_the_single_steps():
 def test_build_follows_its_options(spark, tiny, exports, tmp_path):
     Path(exports, "orders.csv").rename(Path(exports, "2024.csv"))
     options = ["--keep-all-customer-ids", "--by-month", "--file", "raw_orders=2024.csv"]
+    options += ["--split", "raw_orders=lines", "--split", "raw_reviews=records"]
     main(["build", exports, str(tmp_path / "out"), *options])
     fact = tmp_path / "out" / "fact_orders"
     assert (fact / "purchase_year=2023" / "purchase_month=5").is_dir()
@@ -68,7 +69,7 @@ def test_an_entered_record_is_stored_and_its_seller_is_listed(spark, wide_file,
     expected = [("s1", "Town", "AA", "1.50"), ("s2", "a=b", "", "3.0")]
     assert stored_records(f"{wide_file}.v2") == expected
     main(["sellers", wide_file])
-    assert "|s1|Town|AA|\n|s2|a=b|NULL|" in capsys.readouterr().out.replace(" ", "")
+    assert "|1|s1|Town|AA|\n|2|s2|a=b|NULL|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_watch_appends_what_has_arrived_and_stops(spark, wide_file, tmp_path):

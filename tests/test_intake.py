@@ -6,9 +6,11 @@ import pytest
 
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
+from tillhouse.intake import seller_index
 from tillhouse.intake.append import append_form, append_raw, append_typed
 from tillhouse.intake.order_lines import intake_order_lines
 from tillhouse.intake.records import field_type
+from tillhouse.intake.sellers import shortlist_of
 from tillhouse.sources import files, wide_table
 from tillhouse.sources.raw import read_table
 from tillhouse.sources.wide_table import WideTable
@@ -57,18 +59,21 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
 def test_form_posts_carry_no_seller_place_and_no_unknown_field(table, posts):
     before = contents(table.path)
     new = [("12,50", "s1", None, None, "007"), (" 1e1 ", "s2", None, None, " ")]
-    assert_rows(append_form(table, posts), OLD + new)
+    append_form(table, posts)
+    assert_rows(table.read(), OLD + new)
     assert before.items() <= contents(table.path).items()
 
 
 def test_raw_posts_widen_the_table_and_leave_the_old_files_alone(table, posts):
     before = contents(table.path)
     new = [("12,50", "s1", "Typed", None, "007", "X"), (" 1e1 ", "s2", " Else ", None, " ", None)]
-    assert_rows(append_raw(table, posts), [(*row, None) for row in OLD] + new)
+    append_raw(table, posts)
+    assert_rows(table.read(), [(*row, None) for row in OLD] + new)
     assert table.fields == [*FIELDS, "coupon"]
     assert contents(table.path) == before
 
-    assert append_raw(table, posts).count() == 6
+    append_raw(table, posts)
+    assert table.read().count() == 6
     assert table.location == f"{table.path}.v2"
 
 
@@ -92,10 +97,52 @@ def test_typed_entry_matches_its_sql_definition(spark, small, tmp_path):
 def test_a_table_in_a_single_file_moves_on_to_a_folder(spark, posts, tmp_path):
     table = WideTable(spark, made_up.write_csv_file(tmp_path / "wide.csv", FIELDS, OLD))
     before = contents(tmp_path)
-    assert append_form(table, posts).count() == 4
+    append_form(table, posts)
+    assert table.read().count() == 4
     assert contents(tmp_path) == before
 
 
+def test_a_file_of_mixed_line_endings_loses_no_record_to_an_append(spark, tmp_path):
+    (tmp_path / "wide.csv").write_bytes(b"id,state\r\n1,AA\r\n2,BB\n3,CC\n4,DD\n")
+    table = WideTable(spark, str(tmp_path / "wide.csv"))
+    append_raw(table, spark.createDataFrame([("5", "EE")], ["id", "state"]))
+    assert_rows(table.read(), zip("12345", ["AA", "BB", "CC", "DD", "EE"]))
+
+
+def test_a_later_append_reads_no_old_record(table, posts, monkeypatch):
+    opened, read_csv = [], seller_index.read_csv
+
+    def note_and_read(spark, paths):
+        opened.append({Path(path).name for path in paths})
+        return read_csv(spark, paths)
+
+    monkeypatch.setattr(seller_index, "read_csv", note_and_read)
+    monkeypatch.delattr(WideTable, "read")
+    original = {path.name for path in contents(table.path)}
+    append_typed(table, posts)
+    first_batch = {path.name for path in contents(table.path)} - original
+    again = append_typed(table, posts.replace(" Else ", "Moved"))
+    append_form(table, posts)
+    assert opened == [original, first_batch]
+    assert_rows(again.select("seller_id", "seller_city"), [("s1", "Town"), ("s2", " Else ")])
+
+
+def test_sellers_keep_their_numbers_through_appends_and_editions(spark, posts, tmp_path):
+    old = [(None, name, None, None, None) for name in ("z", "b", "z", "y")]
+    table = WideTable(spark, made_up.write_csv_file(tmp_path / "a+b c.csv", FIELDS, old))
+    append_raw(table, posts.where("seller_id = 's2'"))
+    append_form(table, posts.where("seller_id = 's1'"))
+    menu = shortlist_of(seller_index.seller_entries(table), "arrival")
+    assert_rows(menu.select("choice_no", "seller_id"), enumerate(["z", "b", "y", "s2", "s1"], 1))
+
+
+def test_the_sellers_follow_a_file_that_another_tool_rewrote(spark, tmp_path):
+    for seller in ("before", "afterwards"):
+        path = made_up.write_csv_file(tmp_path / "wide.csv", FIELDS, [(None, seller)])
+        entries = seller_index.seller_entries(WideTable(spark, path))
+        assert_rows(entries.select("seller_id"), [(seller,)])
+
+
 def test_old_records_survive_a_widening_that_stops_midway(table, posts, monkeypatch):
     write_csv = wide_table.write_csv
 
@@ -107,7 +154,9 @@ def test_old_records_survive_a_widening_that_stops_midway(table, posts, monkeypa
         patch.setattr(wide_table, "write_csv", write_one_row_and_stop)
         append_raw(table, posts, batch="monday")
     assert_rows(table.read(), OLD)
-    assert [append_raw(table, posts, batch="monday").count() for _ in range(2)] == [4, 4]
+    for _ in range(2):
+        append_raw(table, posts, batch="monday")
+        assert table.read().count() == 4
 
 
 def test_a_named_batch_is_added_once_even_if_it_stopped_between_files(table, posts, monkeypatch):
@@ -120,7 +169,9 @@ def test_a_named_batch_is_added_once_even_if_it_stopped_between_files(table, pos
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "move", move_and_stop)
         append_form(table, posts, batch="monday")
-    assert [append_form(table, posts, batch="monday").count() for _ in range(2)] == [4, 4]
+    for _ in range(2):
+        append_form(table, posts, batch="monday")
+        assert table.read().count() == 4
 
 
 def test_each_submission_becomes_a_line_or_is_set_aside_exactly_once(spark, odd, tmp_path):

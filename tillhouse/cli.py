@@ -3,20 +3,22 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import PERIOD
 from tillhouse.intake.append import append_form, append_raw, append_typed
-from tillhouse.intake.sellers import SELLER_FIELDS, directory_of
+from tillhouse.intake.seller_index import seller_entries
+from tillhouse.intake.sellers import shortlist_of
 from tillhouse.jobs import SUBJECTS, all_jobs, jobs_about
-from tillhouse.operators.rows import literal_rows, preview
+from tillhouse.operators.rows import literal_rows
 from tillhouse.plans.staging import Rules
 from tillhouse.plans.warehouse import build_warehouse
 from tillhouse.scratch import discard_working_folder
 from tillhouse.session import build_session
 from tillhouse.sources import files
-from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.csv_files import Split, read_csv
 from tillhouse.sources.parquet import replace_table
 from tillhouse.sources.raw import describe_exports, stream_table
 from tillhouse.sources.schemas import EXPORT_FILES
@@ -59,6 +61,14 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=NAME",
         help="read a raw table from a file of another name",
     )
+    build.add_argument(
+        "--split",
+        action="append",
+        default=[],
+        type=_table_and_split,
+        metavar="TABLE=HOW",
+        help="share a huge file between tasks by 'lines', or by 'records' if fields hold breaks",
+    )
     build.set_defaults(action=_build)
 
     describe = commands.add_parser("describe", help="infer the kind of every exported column")
@@ -78,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     enter.add_argument("fields", nargs="+", type=_field_and_text, metavar="FIELD=TEXT")
     enter.set_defaults(action=_enter)
 
-    sellers = commands.add_parser("sellers", help="list the sellers in the wide CSV table")
+    sellers = commands.add_parser("sellers", help="number the sellers in the wide CSV table")
     sellers.add_argument("table", help="the wide table: a CSV file or folder")
     sellers.add_argument("--rows", type=int, default=50, help="how many to show")
     sellers.set_defaults(action=_sellers)
@@ -106,6 +116,13 @@ def _table_and_file(text: str) -> tuple[str, str]:
     return table, name
 
 
+def _table_and_split(text: str) -> tuple[str, str]:
+    table, split = _table_and_file(text)
+    if split not in get_args(Split):
+        raise argparse.ArgumentTypeError(f"expected TABLE=HOW with one of {get_args(Split)}")
+    return table, split
+
+
 def _field_and_text(argument: str) -> tuple[str, str]:
     field, equals, text = argument.partition("=")
     if not (field and equals):
@@ -128,6 +145,7 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
         Rules(arguments.money_type, arguments.strict, arguments.keep_all_customer_ids),
         dict(arguments.file),
         PERIOD if arguments.by_month else (),
+        dict(arguments.split),
     )
     _show(totals)
 
@@ -151,8 +169,8 @@ def _enter(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _sellers(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    directory = directory_of(WideTable(spark, arguments.table).read())
-    _show(preview(directory, arguments.rows, order_by=SELLER_FIELDS), arguments.rows)
+    entries = seller_entries(WideTable(spark, arguments.table))
+    _show(shortlist_of(entries, "arrival", arguments.rows), arguments.rows)
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,26 +1,25 @@
 """The three ways to append a batch of submissions to the wide table.
 
-Each takes an optional `batch` name, which makes it safe to call again after a stop.
+Each takes an optional `batch` name, which makes it safe to call again after a stop. Unless the
+table must move to a new edition, none reads a record that an earlier append has read.
 """
 
 from pyspark.sql import DataFrame
 
 from tillhouse.intake import records
+from tillhouse.intake.seller_index import seller_entries
 from tillhouse.intake.sellers import known_sellers
-from tillhouse.scratch import pin
 from tillhouse.sources.wide_table import WideTable
 
 
-def append_form(table: WideTable, submissions: DataFrame, batch: str | None = None) -> DataFrame:
-    """Append the fields that the web form sends, unchecked, and return the whole table."""
+def append_form(table: WideTable, submissions: DataFrame, batch: str | None = None) -> None:
+    """Append the fields that the web form sends, unchecked."""
     table.append(records.form_record(submissions, table.fields), batch)
-    return table.read()
 
 
-def append_raw(table: WideTable, submissions: DataFrame, batch: str | None = None) -> DataFrame:
-    """Append all that was posted, widening the table for new fields, and return the whole table."""
+def append_raw(table: WideTable, submissions: DataFrame, batch: str | None = None) -> None:
+    """Append all that was posted, widening the table for new fields."""
     table.append(records.posted_record(submissions), batch)
-    return table.read()
 
 
 def append_typed(
@@ -34,7 +33,7 @@ def append_typed(
     Sellers are looked up in `sellers`, by default those in the table before this batch.
     """
     fields = table.fields
-    sellers = pin(known_sellers(table.read())) if sellers is None else sellers
+    sellers = known_sellers(seller_entries(table)) if sellers is None else sellers
     entered = records.completed_text(submissions, fields, sellers)
     table.append(records.stored_cells(entered, fields), batch)
     return records.typed_record(entered, fields)
