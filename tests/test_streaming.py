@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
 from tillhouse.intake.append import append_typed
+from tillhouse.plans.marketplace import Marketplace
+from tillhouse.sources.change_log import ChangeLog
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.raw import read_table, stream_table
 from tillhouse.sources.wide_table import WideTable
@@ -53,24 +55,31 @@ def run_with_a_stop_after(owner, method, run, monkeypatch):
         run()
 
 
+def stored_files(folder):
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).glob("*/*.parquet")}
+
+
 @pytest.mark.parametrize(
-    ("job", "table"),
+    ("job", "tables", "store"),
     [
-        (submissions.stream_seller_directory, "submissions"),
-        (submissions.stream_submissions_hourly, "submissions"),
-        (orders.stream_order_state, "raw_order_updates"),
-        (orders.stream_category_sales, "raw_order_items"),
+        (submissions.stream_seller_directory, ["submissions"], (ChangeLog, "append")),
+        (submissions.stream_submissions_hourly, ["submissions"], (PartitionedTable, "merge")),
+        (orders.stream_order_state, ["raw_order_updates"], (ChangeLog, "append")),
+        (orders.stream_category_sales, ["raw_order_items"], (ChangeLog, "append")),
+        (orders.stream_order_review_match, ["raw_orders", "raw_reviews"], (ChangeLog, "append")),
     ],
 )
-def test_kept_tables_survive_restarts_and_replays(spark, odd, tmp_path, monkeypatch, job, table):
-    feed = Feed(odd, tmp_path / "data", [table])
+def test_kept_tables_survive_restarts_and_replays(
+    spark, odd, tmp_path, monkeypatch, job, tables, store
+):
+    feed = Feed(odd, tmp_path / "data", tables)
 
     def run():
         feed.deliver()
         return job(spark, feed.folder, str(tmp_path / "out"))
 
     run()
-    run_with_a_stop_after(PartitionedTable, "merge", run, monkeypatch)
+    run_with_a_stop_after(*store, run, monkeypatch)
     assert_matches_sql(run(), odd, statement(job.__name__))
 
 
@@ -83,6 +92,58 @@ def test_reviews_and_orders_wait_for_each_other_across_restarts(spark, odd, tmp_
     assert_matches_sql(alerts, odd, statement("stream_order_review_match"))
 
 
+def test_the_alerts_of_one_order_are_shared_by_tasks_and_its_purchase_is_kept_once(spark, tmp_path):
+    review = dict(order_id="o", review_score="1", review_answer_timestamp="2023-01-09 10:00:00")
+    data_dir = made_up.write_tables(
+        tmp_path / "data",
+        raw_orders=[("o", "c", "delivered", "2023-01-02 10:00:00")] * 3,
+        raw_reviews=[review | {"review_id": str(number)} for number in range(20_000)],
+    )
+    assert orders.stream_order_review_match(spark, data_dir, str(tmp_path)).count() == 20_000
+    assert max(stored_files(tmp_path / "low_review_alerts").values()) <= 11_000
+    assert sum(stored_files(tmp_path / "low_review_alerts" / "events").values()) == 20_001
+
+
+def test_a_small_batch_does_not_rewrite_the_directory(spark, small, tmp_path):
+    feed = Feed(small, tmp_path / "data", ["submissions"])
+    submissions.stream_seller_directory(spark, feed.folder, str(tmp_path))
+    before, batch = stored_files(tmp_path / "seller_directory"), feed.waiting["submissions"][-1]
+    feed.deliver()
+    submissions.stream_seller_directory(spark, feed.folder, str(tmp_path))
+    after = stored_files(tmp_path / "seller_directory")
+    assert before.items() < after.items()
+    assert sum(after.values()) - sum(before.values()) <= len(batch)
+
+
+def test_standing_tables_are_read_only_when_the_stream_starts(spark, odd, tmp_path):
+    feed = Feed(odd, tmp_path / "data", ["raw_order_items"])
+    table = orders.category_sales_table(spark, str(tmp_path / "sales"))
+    lines = stream_table(spark, feed.folder, "raw_order_items")
+    shop = Marketplace.open(spark, feed.folder)
+    query = orders.start_category_sales(lines, shop, table, every="100 milliseconds")
+    try:
+        for name in ("raw_orders", "raw_products"):
+            Path(feed.folder, f"{name}.parquet").write_text("corrupted on purpose for this test")
+        for _ in range(3):
+            feed.deliver()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(table.read(), odd, statement("stream_category_sales"))
+
+
+def test_a_change_log_compacts_its_batches_and_takes_each_once(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path / "log"))
+    log.create(spark.range(-2, 0))
+    for number in [0, 1, 1, 2, 3, 4, 0, 5]:
+        log.append(spark.range(number, number + 1), number)
+    assert_rows(log.read(), zip(range(-2, 6)))
+    folders = {Path(file).parent.name for file in log.read().inputFiles()}
+    assert folders == {"start", "level-1", "level-2"}
+    with pytest.raises(ValueError, match="expects batch 6"):
+        log.append(spark.range(1), 7)
+
+
 def test_streamed_intake_stores_what_one_batch_would(spark, odd, tmp_path, monkeypatch):
     wide = read_table(spark, odd, "merged_records").drop("line_no").where("seller_id != 's0'")
     streamed, at_once = (WideTable.create(wide, str(tmp_path / name)) for name in ("a", "b"))

@@ -77,6 +77,14 @@ def test_a_refresh_rewrites_only_the_months_it_touches(spark, moving_orders, tmp
     assert_rows(stored.select("order_id", "purchase_month"), months.items())
 
 
+def test_a_refresh_with_nothing_new_changes_no_file(spark, odd, tmp_path):
+    updates.fact_orders_incremental(spark, odd, str(tmp_path))
+    before = data_files(tmp_path / "fact_orders_by_month")
+    refreshed = updates.fact_orders_incremental(spark, odd, str(tmp_path))
+    assert data_files(tmp_path / "fact_orders_by_month") == before
+    assert_matches_sql(refreshed, odd, statement("fact_orders_incremental"))
+
+
 def test_lines_follow_their_orders_and_a_second_refresh_writes_nothing(
     spark, moving_orders, tmp_path
 ):

@@ -81,8 +81,11 @@ def refresh_order_fact(table: PartitionedTable, changed: DataFrame, shop: Market
     """Rebuild the fact rows of the `changed` staged orders, and rewrite only the months involved.
 
     An order leaves its old month even if it gets no new row because its customer is now unknown.
+    One that the fact already shows as it is now is skipped, so old updates cost no rewrite.
     """
-    changed = pin(changed.select(*ORDER_COLUMNS))
+    offered, version = pin(changed.select(*ORDER_COLUMNS)), F.struct(*ORDER_COLUMNS)
+    held = table.matching(offered).select(version.alias("held"))
+    changed = pin(offered.join(held, version == F.col("held"), "left_anti"))
     ids = changed.select("order_id")
     payments = lookup(shop.payments, ids, "order_id", "left_semi")
     reviews = lookup(staging.stage_reviews(shop.raw("raw_reviews")), ids, "order_id", "left_semi")

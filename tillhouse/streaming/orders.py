@@ -8,116 +8,130 @@ from tillhouse.functions.columns import nulls_last, or_unknown
 from tillhouse.functions.parsing import read_time
 from tillhouse.functions.times import DELIVERED, PROMISED, PURCHASED, days, is_late, newest_first
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import require_keys
+from tillhouse.operators.rows import require_keys, spread, stack
 from tillhouse.plans import staging
 from tillhouse.plans.marketplace import Marketplace
 from tillhouse.plans.updates import ORDER_COLUMNS, usable_versions
 from tillhouse.reports.sales import SALES_MEASURES, sales_totals
-from tillhouse.scratch import Relay, output_path
-from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.scratch import Relay, output_path, pin
+from tillhouse.sources import files
+from tillhouse.sources.change_log import ChangeLog
 from tillhouse.sources.raw import stream_table
-from tillhouse.streaming.sinks import keep_current, start, state_on_disk
+from tillhouse.streaming.sinks import log_changes, start
 
+# One join key takes about this many of an order's reviews.
+REVIEWS_PER_SALT = 500
 
-def order_state_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The stored current version of each order, laid out by the month it was first exported."""
-    return PartitionedTable(spark, path, key=["order_id"], partition_by=["first_month"])
+_PURCHASE = ("customer_id", "purchased_at")
+_REVIEW = ("review_id", "answered_at", "review_score")
+
+
+def order_state_table(spark: SparkSession, path: str) -> ChangeLog:
+    """The stored current version of each order, as text, and its first and last export time."""
+    return ChangeLog(spark, path, _fold_versions)
 
 
 def start_order_state(
-    updates: DataFrame, table: PartitionedTable, every: str | None = None
+    updates: DataFrame, table: ChangeLog, every: str | None = None
 ) -> StreamingQuery:
     """Keep each order's newest version, from a feed that repeats itself and is out of order.
 
-    The table is the only state, so nothing grows in executor memory with the number of orders.
-    Folding a version in twice changes nothing, which makes a replayed batch harmless.
+    The table is the only state, and a batch stores its own newest versions without reading it.
     """
     exported = F.col("exported_at")
     seen = {"first_exported_at": exported, "last_exported_at": exported}
-    versions = usable_versions(updates).withColumns(seen).drop("exported_at")
-    table.declare(_fold_versions(versions).schema)
-
-    def with_held_versions(batch: DataFrame, _: int) -> DataFrame:
-        held = table.matching(batch.select("order_id").distinct()).select(*batch.columns)
-        return _fold_versions(held.unionByName(batch))
-
-    return keep_current(versions, table, every, with_held_versions)
+    return log_changes(usable_versions(updates).withColumns(seen).drop("exported_at"), table, every)
 
 
-def category_sales_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The stored sales per month and category, laid out by year."""
-    return PartitionedTable(spark, path, key=["period", "category"], partition_by=["year"])
+def category_sales_table(spark: SparkSession, path: str) -> ChangeLog:
+    """The stored sales per month and category."""
+    sums = [F.sum(name).alias(name) for name in SALES_MEASURES]
+    return ChangeLog(spark, path, lambda totals: totals.groupBy("period", "category").agg(*sums))
 
 
 def start_category_sales(
-    raw_lines: DataFrame, shop: Marketplace, table: PartitionedTable, every: str | None = None
+    raw_lines: DataFrame, shop: Marketplace, table: ChangeLog, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving order lines to the monthly totals of their category.
+    """Add arriving order lines to the monthly totals of their category, each batch exactly once.
 
-    Each total notes the last batch added to it, so a replayed batch is not counted twice.
+    Each order's month and each product's category are staged once, as they stand at the start.
     """
-    batch_totals = Relay()
+    period = F.date_format(F.to_date(PURCHASED), "yyyy-MM").alias("period")
+    category = F.col("product_category_name_english").alias("category")
+    periods = pin(shop.purchases.select("order_id", period))
+    categories = pin(shop.english_categories.select("product_id", category))
 
-    def totals_of(lines: DataFrame, number: int) -> DataFrame:
-        # Only the orders of this batch are staged, not all that were ever placed.
-        ids = require_keys(lines, ["order_id"]).select("order_id").distinct()
-        versions = lookup(shop.raw("raw_orders"), ids, "order_id", "left_semi")
-        orders = staging.stage_order_headers(versions)
+    def totals_of(lines: DataFrame) -> DataFrame:
         sales = staging.in_cents(staging.stage_lines(lines))
-        sales = shop.with_category(lookup(sales, orders, "order_id"), english=True)
-        period = or_unknown(F.date_format(F.to_date(PURCHASED), "yyyy-MM")).alias("period")
-        by_cell = sales.groupBy(period, "category", F.year(PURCHASED).alias("year"))
-        return by_cell.agg(*sales_totals(), F.lit(number).cast("bigint").alias("last_batch"))
+        for key, labels in {"order_id": periods, "product_id": categories}.items():
+            # The keys of a small batch are broadcast, so the labels are scanned but not shuffled.
+            needed = labels.join(lines.select(key).distinct(), key, "left_semi")
+            sales = lookup(sales, needed, key)
+        cell = (or_unknown(name).alias(name) for name in ("period", "category"))
+        return sales.groupBy(*cell).agg(*sales_totals())
 
-    def added_to_held(batch: DataFrame, number: int) -> DataFrame:
-        new = batch_totals.pin(totals_of(batch, number))
-        held = table.matching(new).select(*table.key, F.struct("*").alias("held"))
-        sums = {name: F.col(name) + F.zeroifnull(f"held.{name}") for name in SALES_MEASURES}
-        due = new.join(held, list(table.key), "left").where("nvl(held.last_batch, -1) < last_batch")
-        return due.withColumns(sums).drop("held")
+    def add_totals(lines: DataFrame, number: int) -> None:
+        table.append(totals_of(lines), number)
 
-    table.declare(totals_of(table.spark.createDataFrame([], raw_lines.schema), 0).schema)
-    return keep_current(raw_lines, table, every, added_to_held)
+    table.declare(totals_of(table.spark.createDataFrame([], raw_lines.schema)).schema)
+    return start(raw_lines.writeStream.foreachBatch(add_totals), table.path, every)
 
 
-def low_review_alerts(
-    raw_orders: DataFrame, raw_reviews: DataFrame, within_days: int = 30
-) -> DataFrame:
-    """Match reviews of one or two stars to purchases made at most `within_days` before them.
-
-    Works on streams and on tables. Repeats are dropped before the join, so an alert comes once.
-    The join key includes the span of days in which the purchase lies, which spreads a frequent
-    order id over tasks and keeps rows far apart in time from being compared.
-    """
-
-    def span_of(time: str):
-        return F.floor(F.unix_date(F.to_date(time)) / within_days)
-
+def order_events(raw_orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:
+    """Purchases and reviews of one or two stars, each with null in the columns of the other."""
     purchases = staging.with_ids(raw_orders, "raw_orders").select(
         "order_id", "customer_id", read_time(PURCHASED).alias("purchased_at")
     )
     answered_at = read_time("review_answer_timestamp").alias("answered_at")
     low = staging.stage_reviews(raw_reviews).where(F.col("review_score").isin(1, 2))
     low = low.select("order_id", "review_id", answered_at, "review_score")
+    return stack([require_keys(purchases, ["purchased_at"]), require_keys(low, ["answered_at"])])
 
-    purchases = require_keys(purchases, ["purchased_at"]).distinct()
-    low = require_keys(low, ["answered_at"]).distinct()
-    spans = F.explode(F.array(span_of("answered_at") - 1, span_of("answered_at")))
-    pairs = purchases.withColumn("span", span_of("purchased_at")).join(
-        low.withColumn("span", spans), ["order_id", "span"]
-    )
+
+def low_review_alerts(purchases: DataFrame, reviews: DataFrame, within_days: int = 30) -> DataFrame:
+    """Match the reviews among some order events to the purchases, among others, just before."""
+    purchases = purchases.where("purchased_at IS NOT NULL").select("order_id", *_PURCHASE)
+    reviews = reviews.where("answered_at IS NOT NULL").select("order_id", *_REVIEW)
     purchased = F.col("purchased_at")
     in_time = F.col("answered_at").between(purchased, purchased + days(within_days))
-    return pairs.where(in_time).drop("span")
+    salts = reviews.groupBy("order_id").agg(F.ceil(F.count("*") / REVIEWS_PER_SALT).alias("salts"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = lookup(side, salts, "order_id", "inner")
+        return spread(counted.selectExpr(*side.columns, f"{salt} AS salt"), "order_id", "salt")
 
+    purchases = salted(purchases, "explode(sequence(0, salts - 1))")
+    reviews = salted(reviews, "pmod(hash(review_id, answered_at), salts)")
+    return purchases.join(reviews, ["order_id", "salt"]).where(in_time).drop("salt")
 
-def start_alerts(alerts: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Append each alert once to the Parquet table at `path`.
 
-    Either side of a match may come arbitrarily late, so waiting rows are kept for good, on disk.
+def start_alerts(
+    events: DataFrame, alerts: ChangeLog, every: str | None = None, within_days: int = 30
+) -> StreamingQuery:
+    """Append each alert that the order events raise exactly once.
+
+    Either side of a match may come arbitrarily late, so each different event is stored once, for
+    good, in a table. A batch matches its new events by ordinary joins, in which an order with many
+    reviews is salted and so shared between tasks.
     """
-    with state_on_disk(alerts.sparkSession):
-        return start(alerts.writeStream.format("parquet").option("path", path), path, every)
+    seen = ChangeLog(alerts.spark, files.join(alerts.path, "events"))
+    batch_orders, old_events, new_events = Relay(), Relay(), Relay()
+    seen.declare(events.schema)
+    alerts.declare(events.schema)
+
+    def match(batch: DataFrame, number: int) -> None:
+        # A small batch is broadcast, so the stored events are scanned but not shuffled.
+        orders = batch.select("order_id").distinct()
+        old = old_events.pin(seen.read().join(batch_orders.pin(orders), "order_id", "left_semi"))
+        arrived, known = (rows.select(F.struct("*").alias("event")) for rows in (batch, old))
+        new = spread(arrived.distinct().join(known, "event", "left_anti"), "event")
+        new = new_events.pin(new.select("event.*"))
+        matches = [(stack([old, new]), new), (new, old)]
+        # The alerts go first. After a stop between the two writes, the events are still new.
+        alerts.append(stack(low_review_alerts(*sides, within_days) for sides in matches), number)
+        seen.append(new, number)
+
+    return start(events.writeStream.foreachBatch(match), alerts.path, every)
 
 
 def stream_order_state(
@@ -126,7 +140,8 @@ def stream_order_state(
     """Bring the stored status and lateness of each order up to date with the arrived versions."""
     table = order_state_table(spark, output_path(spark, output_dir, "order_state"))
     start_order_state(stream_table(spark, data_dir, "raw_order_updates"), table).awaitTermination()
-    state = ("order_status", "is_late_delivery", "first_exported_at", "last_exported_at")
+    late = is_late(read_time(DELIVERED), read_time(PROMISED)).alias("is_late_delivery")
+    state = ("order_status", late, "first_exported_at", "last_exported_at")
     return table.read().select("order_id", "customer_id", *state)
 
 
@@ -137,7 +152,7 @@ def stream_category_sales(
     table = category_sales_table(spark, output_path(spark, output_dir, "category_sales"))
     lines = stream_table(spark, data_dir, "raw_order_items")
     start_category_sales(lines, Marketplace.open(spark, data_dir), table).awaitTermination()
-    return table.read().select(*table.key, *SALES_MEASURES)
+    return table.read()
 
 
 def stream_order_review_match(
@@ -145,10 +160,9 @@ def stream_order_review_match(
 ) -> DataFrame:
     """Alert to low reviews within 30 days of a purchase, whichever of the two arrives first."""
     feeds = (stream_table(spark, data_dir, name) for name in ("raw_orders", "raw_reviews"))
-    alerts = low_review_alerts(*feeds)
-    path = output_path(spark, output_dir, "low_review_alerts")
-    start_alerts(alerts, path).awaitTermination()
-    return spark.read.schema(alerts.schema).parquet(path)
+    alerts = ChangeLog(spark, output_path(spark, output_dir, "low_review_alerts"))
+    start_alerts(order_events(*feeds), alerts).awaitTermination()
+    return alerts.read()
 
 
 def _fold_versions(versions: DataFrame) -> DataFrame:
@@ -160,12 +174,5 @@ def _fold_versions(versions: DataFrame) -> DataFrame:
         F.min("first_exported_at").alias("first_exported_at"),
         F.max("last_exported_at").alias("last_exported_at"),
     )
-    delivered, promised = (read_time(F.col("version")[name]) for name in (DELIVERED, PROMISED))
-    return folded.select(
-        "order_id",
-        *(f"version.{name}" for name in details),
-        is_late(delivered, promised).alias("is_late_delivery"),
-        "first_exported_at",
-        "last_exported_at",
-        F.trunc("first_exported_at", "month").alias("first_month"),
-    )
+    version = (f"version.{name}" for name in details)
+    return folded.select("order_id", *version, "first_exported_at", "last_exported_at")

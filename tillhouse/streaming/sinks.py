@@ -1,31 +1,13 @@
 """Starting queries, and merging their output into stored tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.scratch import Relay
 from tillhouse.sources import files
+from tillhouse.sources.change_log import ChangeLog
 from tillhouse.sources.partitioned import PartitionedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started here in RocksDB, unless the session names a state store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query with its checkpoint inside `folder`, so neither outlives the other."""
@@ -34,20 +16,17 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def keep_current(
-    stream: DataFrame,
-    table: PartitionedTable,
-    every: str | None,
-    changed_rows: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
-) -> StreamingQuery:
-    """Merge into `table` the rows that each batch changes.
-
-    `changed_rows` gets a batch and its number. After a stop it may get the last batch once more,
-    and must then give rows that leave the table as it is.
-    """
+def keep_current(stream: DataFrame, table: PartitionedTable, every: str | None) -> StreamingQuery:
+    """Merge into `table` the rows of a streaming aggregate that each batch changes."""
     relay = Relay()
 
-    def merge(batch: DataFrame, number: int) -> None:
-        table.merge(relay.pin(changed_rows(batch, number)))
+    def merge(batch: DataFrame, _: int) -> None:
+        table.merge(relay.pin(batch))
 
     return start(stream.writeStream.outputMode("update").foreachBatch(merge), table.path, every)
+
+
+def log_changes(changes: DataFrame, table: ChangeLog, every: str | None) -> StreamingQuery:
+    """Append each batch of `changes` to `table` exactly once."""
+    table.declare(changes.schema)
+    return start(changes.writeStream.foreachBatch(table.append), table.path, every)

@@ -12,15 +12,13 @@ from tillhouse.intake.records import entered_text, typed_record
 from tillhouse.intake.sellers import SELLER_FIELDS, known_sellers
 from tillhouse.scratch import output_path
 from tillhouse.sources import files
+from tillhouse.sources.change_log import ChangeLog
 from tillhouse.sources.parquet import replace_table
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.raw import read_table, stream_table
 from tillhouse.sources.schemas import REQUIRED_IDS
 from tillhouse.sources.wide_table import WideTable
-from tillhouse.streaming.sinks import keep_current, start
-
-# The seller directory is stored in this many hash buckets, of which a batch rewrites only some.
-DIRECTORY_BUCKETS = 16
+from tillhouse.streaming.sinks import keep_current, log_changes, start
 
 
 def start_intake(
@@ -55,38 +53,24 @@ def take_in(submissions: DataFrame, table: WideTable, state_dir: str) -> DataFra
     return table.spark.read.schema(schema).parquet(log).drop("batch")
 
 
-def directory_table(spark: SparkSession, path: str) -> PartitionedTable:
+def directory_table(spark: SparkSession, path: str) -> ChangeLog:
     """The stored seller directory."""
-    return PartitionedTable(spark, path, key=SELLER_FIELDS, partition_by=["bucket"])
+    return ChangeLog(spark, path, _fold_entries)
 
 
 def start_seller_directory(
-    submissions: DataFrame, wide: DataFrame, table: PartitionedTable, every: str | None = None
+    submissions: DataFrame, wide: DataFrame, table: ChangeLog, every: str | None = None
 ) -> StreamingQuery:
     """Keep the directory current. `wide` is read on the first start only.
 
-    The stream's state holds one row per entry that has been submitted.
+    A batch stores the counts of its own entries, and the stream holds no other state.
     """
-    entry = [F.nullif(name, F.lit("")).alias(name) for name in SELLER_FIELDS]
-    bucket = F.pmod(F.xxhash64(*SELLER_FIELDS), DIRECTORY_BUCKETS).cast("int")
+    entry = [f"nullif({name}, '') AS {name}" for name in SELLER_FIELDS]
     if not table.exists():
-        starting = wide.groupBy(*entry).agg(
-            F.count("*").alias("wide_count"),
-            F.lit(0).cast("bigint").alias("submitted_count"),
-            F.lit(None).cast("timestamp_ntz").alias("first_submitted_at"),
-        )
-        table.create(starting.withColumn("bucket", bucket))
-    submitted = submissions.groupBy(*entry).agg(
-        F.count("*").alias("submitted_count"), F.min("submitted_at").alias("first_submitted_at")
-    )
-
-    def with_wide_count(batch: DataFrame, _: int) -> DataFrame:
-        table.recover()
-        held = table.read().select(F.struct(*SELLER_FIELDS).alias("entry"), "wide_count")
-        joined = batch.join(held, F.struct(*SELLER_FIELDS) == F.col("entry"), "left").drop("entry")
-        return joined.withColumns({"wide_count": F.zeroifnull("wide_count"), "bucket": bucket})
-
-    return keep_current(submitted, table, every, with_wide_count)
+        never = "CAST(NULL AS timestamp_ntz) AS first_submitted_at"
+        table.create(wide.selectExpr(*entry, "1L AS record_count", "false AS is_new", never))
+    posted = ("1L AS record_count", "true AS is_new", "submitted_at AS first_submitted_at")
+    return log_changes(submissions.selectExpr(*entry, *posted), table, every)
 
 
 def hourly_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -121,12 +105,7 @@ def stream_seller_directory(
     submissions = stream_table(spark, data_dir, "submissions")
     wide = read_table(spark, data_dir, "merged_records")
     start_seller_directory(submissions, wide, table).awaitTermination()
-    return table.read().selectExpr(
-        *SELLER_FIELDS,
-        "wide_count + submitted_count AS record_count",
-        "wide_count = 0 AS is_new",
-        "first_submitted_at",
-    )
+    return table.read()
 
 
 def stream_submissions_hourly(
@@ -136,3 +115,11 @@ def stream_submissions_hourly(
     table = hourly_table(spark, output_path(spark, output_dir, "submissions_hourly"))
     start_hourly_monitor(stream_table(spark, data_dir, "submissions"), table).awaitTermination()
     return table.read().drop("month")
+
+
+def _fold_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*SELLER_FIELDS).agg(
+        F.sum("record_count").alias("record_count"),
+        F.every("is_new").alias("is_new"),
+        F.min("first_submitted_at").alias("first_submitted_at"),
+    )
