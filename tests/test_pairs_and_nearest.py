@@ -6,10 +6,12 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
+from tillhouse.operators import pairs
 from tillhouse.operators.nearest import nearest_sites
-from tillhouse.operators.pairs import shared_pairs
+from tillhouse.operators.pairs import pairs_within, shared_pairs
 
 
 def pairs_by_brute_force(baskets):
@@ -33,6 +35,22 @@ def test_pairs_are_exact_with_and_without_oversized_baskets(spark, as_if_large,
     assert_rows(found, pairs_by_brute_force(baskets))
 
 
+def test_items_found_in_one_basket_make_no_pairs(spark, monkeypatch):
+    paired = []
+    monkeypatch.setattr(pairs, "pairs_within", lambda m: paired.append(m) or pairs_within(m))
+    baskets = [[-2, -1, *range(start, start + 250)] for start in range(0, 50_000, 250)]
+    found = shared_pairs(basket_frame(spark, baskets), "basket", "item")
+    assert_rows(found, [(-2, -1, 200, 200, 200, 200)])
+    assert pairs_within(*paired).count() == 200
+
+
+def test_the_pairs_of_one_basket_are_made_by_several_tasks(spark):
+    made = pairs_within(basket_frame(spark, [range(2000)])).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in made.collect()]
+    assert sum(counts) == math.comb(2000, 2)
+    assert max(counts) < sum(counts) / 3
+
+
 def test_giant_baskets_are_never_paired_up(spark):
     # Pairing up either of these two would make 20 billion rows.
     size = 200_000

@@ -34,10 +34,14 @@ def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
     lists = pin(_ranked_lists(owned).where(F.col("ahead") < deepest))
 
     own_lists = lookup(owned, readers, PERSON).withColumnRenamed("product_id", "anchor")
+    popular = lists.where("anchor IS NULL")
+    # Everyone reads the first section of this list. It has a fixed length, so it is broadcast.
+    top = F.broadcast(popular.where("section = 0"))
     candidates = stack(
         [
             _read_down(own_lists, lists, "anchor"),
-            _read_down(readers, lists.where("anchor IS NULL")),
+            _read_down(readers, top),
+            _read_down(readers, popular, from_section=1),
             owned.withColumn("score", F.lit(math.inf)),
         ]
     )
@@ -68,10 +72,13 @@ def _ranked_lists(owned: DataFrame) -> DataFrame:
     return lists.add(ahead=sum_before(F.lit(1))).rows.withColumn("section", _section_of("ahead"))
 
 
-def _read_down(readers: DataFrame, lists: DataFrame, *keys: str) -> DataFrame:
-    """The first `depth` entries of each reader's list."""
+def _read_down(
+    readers: DataFrame, lists: DataFrame, *keys: str, from_section: int = 0
+) -> DataFrame:
+    """The first `depth` entries of each reader's list, but for those before `from_section`."""
     sections = F.explode(F.sequence(F.lit(0), _section_of("depth")))
-    entries = lookup(readers.withColumn("section", sections), lists, [*keys, "section"], "inner")
+    reading = readers.withColumn("section", sections).where(F.col("section") >= from_section)
+    entries = lookup(reading, lists, [*keys, "section"], "inner")
     return entries.where("ahead < depth").select(PERSON, "product_id", "score")
 
 

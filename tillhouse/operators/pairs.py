@@ -1,9 +1,9 @@
 """Counting, exactly, the pairs of items that share at least two baskets.
 
 Pairing up everything in a basket is quadratic in its size, and one basket may hold a large part of
-all rows. So baskets are measured first, and only those up to a size limit are paired up. If there
-are larger ones, each item carries the short list of those it is in, and two items share as many of
-them as their lists do.
+all rows. So items found in a single basket are dropped first, and only the baskets that are then
+within a size limit are paired up, in blocks. If there are larger ones, each item carries the short
+list of those it is in, and two items share as many of them as their lists do.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from tillhouse.scratch import pin
 SMALL_BASKET = 256
 # Where a large group must be paired up, each join key takes about this many of its items.
 ITEMS_PER_SALT = 128
+# One row pairs this many of a basket's items with those that follow them.
+ITEMS_PER_BLOCK = 64
 
 
 def shared_pairs(
@@ -25,27 +27,44 @@ def shared_pairs(
     """One row per pair of items, `item_a` before `item_b`, found together in two baskets or more.
 
     `baskets_both`, `baskets_a`, `baskets_b` and `baskets_all` count the baskets with both items,
-    with each, and in all. Repeated rows count once. `rows` is read several times, so it should be
-    a stored frame.
+    with each, and in all. Repeated rows count once.
     """
     members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
+    members = pin(members.distinct())
+    basket_count = members.select("basket").distinct().count()
+    items = pin(members.groupBy("item").count().where("count > 1"))
+    members = pin(members.join(items, "item", "left_semi"))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     size_class = F.ceil(F.log2("size"))
     histogram = {2**power: n for power, n in sizes.groupBy(size_class).count().collect()}
     limit = _pairing_limit(histogram, small_basket)
     if max(histogram, default=0) <= limit:
-        pairs = _count_meetings(_in_small_baskets(members))
+        pairs = _count_meetings(pairs_within(members))
     else:
         pairs = _count_with_oversized(members, pin(sizes.where(F.col("size") > limit)))
 
     pairs = pairs.where("baskets_both > 1")
-    items = members.groupBy("item").agg(F.count_distinct("basket"))
     for end in ("a", "b"):
         pairs = lookup(pairs, items.toDF(f"item_{end}", f"baskets_{end}"), f"item_{end}")
-    counts = ("baskets_both", "baskets_a", "baskets_b", f"{sum(histogram.values())}L baskets_all")
+    counts = ("baskets_both", "baskets_a", "baskets_b", f"{basket_count}L baskets_all")
     return pairs.selectExpr("item_a", "item_b", *counts)
 
 
+def pairs_within(members: DataFrame) -> DataFrame:
+    """Each two of the `item`s of each `basket`, as `item_a` and `item_b` that have `met` once.
+
+    The blocks are dealt over all partitions, since they make far more rows than their size shows.
+    """
+    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    starts = F.sequence(F.lit(1), F.size("items") - 1, F.lit(ITEMS_PER_BLOCK))
+    blocks = baskets.where("size(items) > 1").withColumn("start", F.explode(starts))
+    blocks = blocks.withColumn("items", F.slice("items", F.col("start"), F.size("items")))
+    leaders = F.posexplode(F.slice("items", 1, ITEMS_PER_BLOCK)).alias("place", "item_a")
+    followers = F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b")
+    led = spread(blocks, "basket", "start").select("items", leaders)
+    return led.select("item_a", followers, F.lit(1).alias("met"))
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each of the shared pairs as two links: `node`, `neighbour`, `weight` and `node_baskets`."""
     return pairs.selectExpr("*", "explode(array(true, false)) AS forward").selectExpr(
@@ -77,18 +96,13 @@ def _count_meetings(meetings: DataFrame) -> DataFrame:
 def _count_with_oversized(members: DataFrame, oversized: DataFrame) -> DataFrame:
     small, large = (lookup(members, oversized, "basket", how) for how in ("left_anti", "left_semi"))
     lists = pin(large.groupBy("item").agg(F.sort_array(F.collect_set("basket")).alias("large")))
-    pairs = _count_meetings(_in_small_baskets(small).unionByName(_in_oversized(lists)))
+    pairs = _count_meetings(pairs_within(small).unionByName(_in_oversized(lists)))
     for end in ("a", "b"):
         pairs = lookup(pairs, lists.toDF(f"item_{end}", f"large_{end}"), f"item_{end}")
     shared = F.zeroifnull(F.array_size(F.array_intersect("large_a", "large_b")))
     return pairs.withColumn("baskets_both", F.col("baskets_both") + shared)
 
 
-def _in_small_baskets(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return _two_of(baskets, "items", "item_a", "item_b").selectExpr("item_a", "item_b", "1 AS met")
-
-
 def _in_oversized(lists: DataFrame) -> DataFrame:
     """Pairs, not yet counted, that include all those which share two oversized baskets.
 
