@@ -14,6 +14,7 @@ from tillhouse.graphs.copurchases import (
     copurchase_product_rank,
     product_communities,
 )
+from tillhouse.operators.communities import find_communities
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.pagerank import HUB_LINKS, pagerank
 from tillhouse.plans.marketplace import Marketplace
@@ -143,3 +144,10 @@ def test_delay_effects_are_as_exact_when_there_are_too_many_states_to_solve_for(
     shop = Marketplace.open(spark, small)
     found = delay_effects(shop.lines, shop.customer_orders, few_states=2)
     assert_rows(found, exact_delay_effects(small), tolerance=1e-8)
+
+
+def test_communities_that_have_not_settled_are_an_error(spark):
+    ring = [(node, (node + step) % 30, 1) for node in range(30) for step in (1, -1)]
+    links = spark.createDataFrame(ring, ["node", "neighbour", "weight"])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        find_communities(links, max_sweeps=1)

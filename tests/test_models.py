@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import permutations
 
 import numpy as np
@@ -251,6 +251,15 @@ def test_the_forecast_beats_repeating_last_week(spark, medium):
     assert relative_error(found, "actual_units", "forecast_units", last_week) < 0.95
 
 
+def test_sales_of_over_a_year_ago_still_feed_the_forecast(spark):
+    weeks = [("steady", back) for back in range(1, 80)] + [("old", 70)]
+    sales = [(name, date(2023, 9, 4) - timedelta(weeks=back)) for name, back in weeks]
+    units = spark.createDataFrame(sales, ["category", "order_purchase_timestamp"])
+    found = demand.forecast_categories(units, date(2023, 9, 4), weeks=1)
+    share = 2 ** (-70 / 26) / sum(2 ** (-back / 26) for _, back in weeks)
+    assert_rows(found.select("category", "forecast_units"), [("old", share), ("steady", 1 - share)])
+
+
 def test_the_market_trend_ignores_a_peak():
     units = {week: 200 + 2 * week for week in range(-52, 0)} | {-40: 5000}
     assert demand.forecast_market(units, 3) == [200, 202, 204]

@@ -4,10 +4,9 @@ One category's weeks are too noisy to show a trend, but the whole market's are n
 is forecast first, and is then divided by each category's share of recent sales.
 """
 
-import statistics
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
-from itertools import combinations
+from itertools import accumulate, combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +19,23 @@ from tillhouse.scratch import pin
 
 FIRST_WEEK = "2023-09-04"
 WEEKS_PER_YEAR = 52
-# A week's sales count half as much towards a category's share after this many weeks.
-SHARE_HALF_LIFE = 26
+# A week's sales count half as much after this many weeks. No week is ever left out.
+HALF_LIFE = 26
 
 
 def forecast_market(units: Mapping[int, int], weeks: int) -> list[float]:
-    """Units in weeks 0 to `weeks` - 1, from those of up to a year of weeks numbered below 0.
+    """Units in weeks 0 to `weeks` - 1, from those of all the weeks numbered below 0.
 
-    The trend is the median slope between any two weeks, which a seasonal peak does not tilt.
+    The trend is the median slope between any two weeks, which a seasonal peak does not tilt, with
+    recent weeks weighing more. A week without sales counts as 0 within a year after one with sales,
+    so that a mistyped date adds no centuries of silence.
     """
-    past = [(week, units.get(week, 0)) for week in range(min(units, default=-1), 0)]
-    slopes = [(y1 - y0) / (x1 - x0) for (x0, y0), (x1, y1) in combinations(past, 2)]
-    slope = statistics.median(slopes) if len(past) >= weeks and slopes else 0.0
-    level = statistics.median(sold - slope * week for week, sold in past)
+    open_weeks = {later for week in units for later in range(week, min(week + WEEKS_PER_YEAR, 0))}
+    latest = max(open_weeks, default=-1)
+    past = [(x, units.get(x, 0), 2 ** ((x - latest) / HALF_LIFE)) for x in sorted(open_weeks)]
+    pairs = combinations(past if len(past) >= weeks else [], 2)
+    slope = _weighted_median(((y - v) / (x - u), a * b) for (u, v, a), (x, y, b) in pairs)
+    level = _weighted_median((sold - slope * week, weight) for week, sold, weight in past)
     return [max(level + slope * week, 0.0) for week in range(weeks)]
 
 
@@ -44,14 +47,13 @@ def forecast_categories(units: DataFrame, first_week: date, weeks: int = 8) -> D
     week, sold = F.col("week"), F.col("count")
     number = F.floor(F.datediff(PURCHASED, F.lit(first_week)) / 7).alias("week")
     weekly = pin(units.groupBy("category", number).count())
-    last_year = week.between(-WEEKS_PER_YEAR, -1)
-    market = dict(weekly.where(last_year).groupBy("week").agg(F.sum(sold)).collect())
+    market = dict(weekly.where(week < 0).groupBy("week").agg(F.sum(sold)).collect())
 
-    decay = 2 ** (1 / SHARE_HALF_LIFE)
+    decay = 2 ** (1 / HALF_LIFE)
     all_weight = sum(count * decay**past for past, count in sorted(market.items())) or 1.0
     categories = weekly.groupBy("category").agg(
         F.bool_or(week < 0).alias("has_history"),
-        (total(F.when(last_year, sold * F.pow(decay, week))) / all_weight).alias("share"),
+        (total(F.when(week < 0, sold * F.pow(decay, week))) / all_weight).alias("share"),
         F.array(*(total(F.when(week == ahead, sold)) for ahead in range(weeks))).alias("actuals"),
     )
     ahead = categories.where("has_history").select("*", F.posexplode("actuals"))
@@ -72,3 +74,10 @@ def category_demand_forecast(
     filed = shop.product_categories.selectExpr("product_id", "product_category_name AS category")
     units = lookup(shop.dated_sales, filed.where("category IS NOT NULL"), "product_id", "inner")
     return forecast_categories(units, date.fromisoformat(cutoff))
+
+
+def _weighted_median(weighted: Iterable[tuple[float, float]]) -> float:
+    """The least value up to which half of the weight lies, or 0 if there is none."""
+    ordered = sorted(weighted)
+    sums = list(accumulate(weight for _, weight in ordered))
+    return next((value for (value, _), so_far in zip(ordered, sums) if 2 * so_far >= sums[-1]), 0.0)

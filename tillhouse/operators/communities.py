@@ -12,13 +12,13 @@ from tillhouse.operators.joins import lookup
 from tillhouse.scratch import Relay, pin
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 30) -> DataFrame:
+def find_communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 200) -> DataFrame:
     """Each `node` with the label of its `community`.
 
     Args:
         links: A stored frame of `node`, `neighbour` and whole `weight`, with each edge both ways.
         min_gain: Stop once all the moves on offer would add less modularity than this.
-        max_sweeps: Stop after this many sweeps in any case. Every sweep ends in a valid grouping.
+        max_sweeps: Fail if the grouping has not settled after this many sweeps.
     """
     nodes = pin(links.groupBy("node").agg(F.sum("weight").alias("strength")))
     all_strength = nodes.agg(F.sum("strength")).first()[0]
@@ -27,11 +27,13 @@ def find_communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int =
     ties = pin(lookup(links, nodes, "node").unionByName(to_self))
 
     relay, members = Relay(), nodes.withColumn("community", F.col("node"))
-    for sweep in range(max_sweeps if all_strength else 0):
+    if not all_strength:
+        return members.select("node", "community")
+    for sweep in range(max_sweeps):
         members = relay.pin(_sweep(ties, members, all_strength, sweep))
         if 2 * members.agg(F.sum("gain")).first()[0] < min_gain * all_strength:
-            break
-    return members.select("node", "community")
+            return members.select("node", "community")
+    raise RuntimeError(f"The communities did not settle within {max_sweeps} sweeps")
 
 
 def _sweep(ties: DataFrame, members: DataFrame, all_strength: int, sweep: int) -> DataFrame:
