@@ -34,13 +34,17 @@ def test_an_allocation_neither_loses_nor_invents_a_cent(spark, tmp_path):
             *(line("unpriced", "a", "n/a"), line("unpriced", "b", "0")),
             line("unpaid", "a", "4"),
         ],
-        raw_payments=[payment("thirds", "10"), payment("credit", "7"), payment("unpriced", "0.03")],
+        raw_payments=[
+            *(payment("thirds", "10"), payment("credit", "7")),
+            *(payment("unpriced", "0.03"), payment("no lines", "6")),
+        ],
     )
     expected = [
         *(("thirds", "a", 500, 333), ("thirds", "b", 500, 333), ("thirds", "c", 500, 334)),
         *(("credit", "a", -200, 0), ("credit", "b", 900, 700)),
         *(("unpriced", "a", 0, 1), ("unpriced", "b", 0, 2)),
         ("unpaid", "a", 400, 0),
+        ("no lines", None, 0, 600),
     ]
     assert_rows(finance.payment_allocation(spark, data_dir), expected)
 
@@ -51,8 +55,16 @@ def test_instalments_fall_due_month_by_month_with_the_odd_cent_first(spark, tmp_
         raw_orders=[order("plan", JANUARY), order("typo", MARCH), order("off", MARCH, "canceled")],
         raw_payments=[payment("plan", "1", 3), payment("typo", "5", 10**9), payment("off", "9")],
     )
-    expected = [(JANUARY, 1, 34, 0), (FEBRUARY, 1, 33, 33), (MARCH, 2, 533, 33)]
-    assert_rows(finance.instalment_cash_flow(spark, data_dir), expected)
+    expected = [(JANUARY, 1, 34, 0), (FEBRUARY, 1, 33, 33), (MARCH, 1, 33, 33)]
+    assert_rows(finance.instalment_cash_flow(spark, data_dir), [*expected, (None, 10**9, 500, 0)])
+
+
+def test_a_plan_of_121_months_fills_121_months(spark, tmp_path):
+    data_dir = made_up.write_tables(
+        tmp_path, raw_orders=[order("long", JANUARY)], raw_payments=[payment("long", "1210", 121)]
+    )
+    later = [(date(2023 + n // 12, n % 12 + 1, 1), 1, 1000, 1000) for n in range(1, 121)]
+    assert_rows(finance.instalment_cash_flow(spark, data_dir), [(JANUARY, 1, 1000, 0), *later])
 
 
 def test_each_restatement_names_its_cause(spark, tmp_path):

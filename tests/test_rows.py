@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tillhouse.operators import rows, running
+from tillhouse.operators.joins import lookup
+
+
+@pytest.mark.parametrize("key", ["1037.0D", "1037.00BD", "1037"])
+def test_a_lookup_matches_equal_numbers_of_different_types(spark, key):
+    wanted, table = spark.sql("SELECT 1037L AS k"), spark.sql(f"SELECT {key} AS k, 'found' AS v")
+    assert_rows(lookup(wanted, table, "k"), [(1037, "found")])
+
+
+def test_a_lookup_refuses_to_compare_text_with_numbers(spark):
+    with pytest.raises(TypeError, match="bigint on one side and string on the other"):
+        lookup(spark.sql("SELECT 1037L AS k"), spark.sql("SELECT '01037' AS k"), "k")
 
 
 def test_null_and_nan_keys_are_dropped_but_blank_ones_stay(spark):

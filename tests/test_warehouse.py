@@ -33,6 +33,27 @@ def test_the_build_stores_the_five_tables_and_shows_the_facts(
         assert [(row_count, key_count)] == ask(tiny, counts, uses=name)
 
 
+def test_the_control_totals_count_nulls_and_add_amounts(spark, tmp_path):
+    tables = dict.fromkeys(made_up.TABLES, []) | {
+        "raw_orders": [("paid", "c"), ("unpaid", "c")],
+        "raw_customers": [("c", "person", 1, "town", None)],
+        "raw_payments": [("paid", 1, "card", 1, "2.5"), ("paid", 2, "card", 1, "4")],
+        "raw_order_items": [("paid", 1, "p", "s", None, "1.5", freight) for freight in ("2", None)],
+    }
+    tables = made_up.read_tables(made_up.write_tables(tmp_path / "raw", **tables))
+    exports = made_up.write_exports(tmp_path / "exports", tables)
+    expected = [
+        # Each lacks its status, five times, state, score and five measures; one also two payments.
+        ("fact_orders", 2, 2, 2 * 13 + 2, 6.5),
+        # Each lacks its deadline, four order, nine product and four seller values; one two amounts.
+        ("fact_order_items", 2, 1, 2 * 18 + 2, 3.5),
+        ("dim_customers", 1, 1, 1, None),
+        ("dim_products", 0, 0, 0, None),
+        ("dim_sellers", 0, 0, 0, None),
+    ]
+    assert_rows(build_warehouse(spark, exports, str(tmp_path / "out")), expected)
+
+
 def test_nothing_is_written_when_an_export_is_missing(spark, exports, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         build_warehouse(spark, exports, str(tmp_path / "out"), file_names={"raw_reviews": "no.csv"})

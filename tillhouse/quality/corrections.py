@@ -65,7 +65,7 @@ def unlikely_prices(submissions: DataFrame, dated_sales: DataFrame, factor: int
         "submission_id",
         "product_id",
         F.to_date("submitted_at").alias("day"),
-        cents(read_entered_number("price", "double")).alias("entered_cents"),
+        read_entered_number("price", "double").alias("entered_price"),
     )
     sold = dated_sales.select("product_id", F.to_date(PURCHASED).alias("day"), price)
     days = stack([sold, entered]).groupBy(*when).agg(F.min(F.when(price > 0, price)).alias("low"))
@@ -73,8 +73,10 @@ def unlikely_prices(submissions: DataFrame, dated_sales: DataFrame, factor: int
     so_far = Window.partitionBy("product_id").orderBy("day")
     standing = days.select(*when, F.max(sale).over(so_far).alias("sale")).select(*when, "sale.*")
     compared = lookup(entered, standing, when, "inner")
-    is_likely = (F.col("entered_cents") / F.col("last_cents")).between(1 / factor, factor)
-    shown = ("submission_id", "product_id", "entered_cents", "last_sold", "last_cents")
+    # An amount too large to be held in cents is compared as it is.
+    amount = F.coalesce(cents("entered_price"), F.col("entered_price") * 100)
+    is_likely = (amount / F.col("last_cents")).between(1 / factor, factor)
+    shown = ("submission_id", "product_id", "entered_price", "last_sold", "last_cents")
     return compared.where(~is_likely).select(*shown)
 
 

@@ -6,9 +6,9 @@ WITH sold AS (
     GROUP BY ALL
 ), entered AS (
     SELECT submission_id, s.product_id, submitted_at::DATE AS entered_on,
-        TRY_CAST(round(typed.price * 100) AS BIGINT) AS entered_cents
+        typed.price AS entered_price, round(typed.price * 100) AS entered_cents
     FROM submissions s JOIN coerce_by_name typed USING (submission_id)
 )
-SELECT submission_id, entered.product_id, entered_cents, last_sold, last_cents
+SELECT submission_id, entered.product_id, entered_price, last_sold, last_cents
 FROM entered ASOF JOIN sold ON entered.product_id = sold.product_id AND entered_on >= last_sold
 WHERE entered_cents > 3 * last_cents OR 3 * entered_cents < last_cents

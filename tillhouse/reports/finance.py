@@ -1,21 +1,24 @@
 """Whom the money belongs to, when it comes in, and how later exports change the books."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import total
 from tillhouse.functions.parsing import cents
 from tillhouse.functions.times import PURCHASED
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import stack
 from tillhouse.operators.running import group_sum, in_order, sum_before
 from tillhouse.plans.marketplace import Marketplace
 from tillhouse.plans.staging import read_order_times
 from tillhouse.plans.star import add_summary
 from tillhouse.plans.updates import newest_versions
 from tillhouse.reports.delivery import is_called_off
+from tillhouse.scratch import pin
 
-# No card issuer offers more monthly instalments than this, so a greater count is a typing error.
-LONGEST_PLAN = 120
+# Months are numbered from January of the year 0. No date can be written from this one on.
+_END_OF_CALENDAR = 10_000 * 12
+_FLOWS = ("instalments", "due_cents", "deferred_cents")
 
 
 def allocate_payments(sales: DataFrame, order_payments: DataFrame) -> DataFrame:
@@ -23,6 +26,7 @@ def allocate_payments(sales: DataFrame, order_payments: DataFrame) -> DataFrame:
 
     Running totals are rounded instead of the shares, so the shares add up to the payments exactly
     and each is within a cent of its proportion. If nothing is due to any seller, all share alike.
+    What was paid for an order without lines goes to a null seller.
     """
     due = (total("price_cents") + total("freight_cents")).alias("due_cents")
     shipments = sales.groupBy("order_id", "seller_id").agg(due)
@@ -41,25 +45,34 @@ def allocate_payments(sales: DataFrame, order_payments: DataFrame) -> DataFrame:
         "IF(claims > 0, claims, sellers) AS whole",
     )
     share = "paid * (before + own) DIV whole - paid * before DIV whole AS paid_cents"
-    return weighed.selectExpr("order_id", "seller_id", "due_cents", share)
+    unclaimed = order_payments.join(claims.rows.select("order_id").distinct(), "order_id", "anti")
+    return stack(
+        [
+            weighed.selectExpr("order_id", "seller_id", "due_cents", share),
+            unclaimed.selectExpr("order_id", "0L AS due_cents", "paid_cents"),
+        ]
+    )
 
 
 def instalments_by_month(payments: DataFrame, purchases: DataFrame) -> DataFrame:
     """The instalments that fall due in each month, and the part `deferred` from earlier purchases.
 
     A payment is due in equal monthly parts from the month of the purchase, with the odd cents in
-    the first. Without a plausible plan it is due at once. Payments are added up per month and plan
-    before they are spread out, so the rows do not multiply with the instalments.
+    the first. Without a number of parts it is due at once. Plans that would outlast the year 9999
+    cannot be dated, and are added up in one row without a month.
+
+    A plan is posted only where it starts and ends, and a running sum gives the months between. So
+    the rows do not multiply with the instalments, and the window sees one row per month.
     """
     count, amount, parts = F.col("payment_installments"), F.col("amount"), F.col("parts")
     plans = payments.select(
         "order_id",
         cents("payment_value").alias("amount"),
-        F.when(count.between(1, LONGEST_PLAN), count).otherwise(1).alias("parts"),
+        F.greatest(count, F.lit(1)).cast("bigint").alias("parts"),
     )
     pooled = (
         lookup(plans, purchases.where(~is_called_off()), "order_id", "inner")
-        .groupBy(F.trunc(PURCHASED, "month").alias("first_month"), parts)
+        .groupBy((F.year(PURCHASED) * 12 + F.month(PURCHASED) - 1).alias("first"), parts)
         .agg(
             F.count(amount).alias("payments"),
             F.expr("sum(amount DIV parts) AS monthly"),
@@ -67,12 +80,28 @@ def instalments_by_month(payments: DataFrame, purchases: DataFrame) -> DataFrame
         )
         .where("payments > 0")
     )
-    schedule = pooled.withColumn("later", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return schedule.groupBy(F.add_months("first_month", "later").alias("due_month")).agg(
-        F.expr("sum(payments) AS instalments"),
-        F.expr("sum(monthly + IF(later = 0, odd, 0)) AS due_cents"),
-        F.expr("sum(IF(later = 0, 0, monthly)) AS deferred_cents"),
+    pooled, can_be_dated = pin(pooled), F.col("first") + parts <= _END_OF_CALENDAR
+    postings = pooled.where(can_be_dated).selectExpr(f"""
+        stack(3,
+            first + 0L,     payments,   monthly + odd,  0L,
+            first + 1L,     0L,         -odd,           monthly,
+            first + parts,  -payments,  -monthly,       -monthly
+        ) AS (month, {", ".join(_FLOWS)})
+    """)
+    so_far = Window.orderBy("month")
+    levels = postings.groupBy("month").agg(
+        F.lead("month").over(so_far).alias("until"),
+        *(F.sum(F.sum(name)).over(so_far).alias(name) for name in _FLOWS),
+    )
+    months = F.expr("explode(sequence(month, until - 1))")
+    dated = levels.where("instalments > 0").withColumn("due", months)
+    undated = pooled.where(~can_be_dated).agg(
+        F.expr("sum(payments * parts) AS instalments"),
+        F.expr("sum(monthly * parts + odd) AS due_cents"),
+        F.expr("sum(monthly * (parts - 1)) AS deferred_cents"),
     )
+    due_month = "make_date(due DIV 12, due % 12 + 1, 1) AS due_month"
+    return stack([dated.selectExpr(due_month, *_FLOWS), undated.where("instalments > 0")])
 
 
 def restatements(orders: DataFrame, changed: DataFrame, sales: DataFrame) -> DataFrame:

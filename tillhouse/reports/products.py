@@ -1,6 +1,6 @@
 """Which products bring the revenue, and how their prices move."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import PURCHASED
@@ -70,29 +70,47 @@ def price_changes(dated_sales: DataFrame) -> DataFrame:
     return changes.withColumn("price_ratio", price / F.col("previous_cents"))
 
 
-def price_index(categorized_sales: DataFrame, wildest_ratio: int = 10) -> DataFrame:
-    """Per category and month, the price level of what a seller also sold in the month before.
+def price_index(categorized_sales: DataFrame, slipped_point: float = 50) -> DataFrame:
+    """Per category and month with a priced sale, the level of like-for-like prices, from 100.
 
-    The geometric means of these offers' price ratios are chained, starting from 100, so a change in
-    what is bought does not move the index. A ratio beyond `wildest_ratio` counts as a typing error.
+    An offer, which is a seller's product, is compared with its price when it was last sold. That
+    ratio times the index of that month is the offer's own estimate of the index now, and the index
+    is the geometric mean of these. So a change in what is bought does not move the index, and no
+    move counts twice. A month with nothing to compare carries the index on, and `is_break`.
+
+    A ratio of `slipped_point` or more, either way, looks like cents typed as whole units. Such
+    offers are counted as `excluded_offers`. Pass infinity to use them too.
     """
     offer, price = ("category", "seller_id", "product_id"), F.col("price_cents")
-    months = categorized_sales.groupBy(*offer, F.trunc(PURCHASED, "month").alias("sales_month"))
-    months = months.agg(F.min(F.when(price > 0, price)).alias("price_cents"))
-    # Both windows see one row per month.
+    month = F.trunc(PURCHASED, "month").alias("sales_month")
+    priced = categorized_sales.where(price > 0)
+    months = priced.groupBy(*offer, month).agg(F.min(price).alias("low"))
+    # The window sees one row per month, and a category gathers at most one per pair of months.
     of_offer = Window.partitionBy(*offer).orderBy("sales_month")
-    of_category = Window.partitionBy("category").orderBy("sales_month")
-    follows = F.lag("sales_month").over(of_offer) == F.add_months("sales_month", -1)
-    matched = months.withColumn("ratio", F.when(follows, price / F.lag(price).over(of_offer)))
-    log_ratio = F.avg(F.ln("ratio"))
-    return (
-        matched.where(F.col("ratio").between(1 / wildest_ratio, wildest_ratio))
-        .groupBy("category", "sales_month")
-        .agg(
-            F.count("*").alias("matched_offers"),
-            F.exp(log_ratio).alias("ratio_to_last_month"),
-            (100 * F.exp(F.sum(log_ratio).over(of_category))).alias("price_index"),
-        )
+    compared = months.withColumns(
+        {"since": F.lag("sales_month").over(of_offer), "was": F.lag("low").over(of_offer)}
+    )
+    is_wild = F.greatest("low", "was") / F.least("low", "was") >= slipped_point
+    change = F.when(~is_wild, F.ln(F.col("low") / F.col("was")))
+    links = compared.groupBy("category", "sales_month", "since").agg(
+        F.count(change).alias("offers"),
+        F.sum(change).alias("change"),
+        F.count_if(is_wild).alias("excluded"),
+    )
+    by_month = links.groupBy("category", "sales_month").agg(
+        F.expr("sum(offers) AS matched_offers"),
+        F.expr("sum(excluded) AS excluded_offers"),
+        F.expr("collect_list((since, offers, change)) FILTER (WHERE offers > 0) AS links"),
+    )
+    in_turn = F.sort_array(F.collect_list(F.struct(*by_month.columns[1:]))).alias("months")
+    series = by_month.groupBy("category").agg(in_turn)
+    no_levels = F.create_map().cast("map<date, double>")
+    series = series.withColumn("levels", F.aggregate("months", no_levels, _add_level))
+    return series.select("category", "levels", F.posexplode("months")).selectExpr(
+        "category",
+        "col.* EXCEPT (links)",
+        "pos > 0 AND col.matched_offers = 0 AS is_break",
+        "100 * exp(levels[col.sales_month]) AS price_index",
     )
 
 
@@ -116,3 +134,14 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell rising prices from dearer baskets, by a monthly index of like-for-like prices."""
     shop = Marketplace.open(spark, data_dir)
     return price_index(shop.with_category(shop.dated_sales))
+
+
+def _add_level(levels: Column, month: Column) -> Column:
+    """Extend a map from months to the logarithms of their index by the next month."""
+
+    def add_link(total: Column, link: Column) -> Column:
+        return total + link["offers"] * levels[link["since"]] + link["change"]
+
+    mean = F.try_divide(F.aggregate(month["links"], F.lit(0.0), add_link), month["matched_offers"])
+    level = F.coalesce(mean, F.try_element_at(F.map_values(levels), F.lit(-1)), F.lit(0.0))
+    return F.map_concat(levels, F.create_map(month["sales_month"], level))

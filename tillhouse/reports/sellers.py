@@ -78,10 +78,10 @@ def trailing_lateness(lines: DataFrame, orders: DataFrame, window_days: int = 90
 
 
 def turnover(dated_sales: DataFrame) -> DataFrame:
-    """Per month with sales, the sellers by what they did before, and those who stopped selling.
+    """Per month up to the last sale, the sellers by what they did before, and those who stopped.
 
     An active seller is new, retained from the month before, or has returned after a gap. A lapsed
-    one sold in the month before and not in this one.
+    one sold in the month before and not in this one. A month with neither has no row.
     """
     month = F.col("sales_month")
     active = dated_sales.select("seller_id", F.trunc(PURCHASED, "month").alias("sales_month"))
@@ -100,7 +100,10 @@ def turnover(dated_sales: DataFrame) -> DataFrame:
         F.count_if(move != "lapsed").alias("active_sellers"),
         *(F.count_if(move == name).alias(f"{name}_sellers") for name in kinds),
     )
-    return counted.where("active_sellers > 0")
+    # Only the month after the last sale, in which everyone would seem to lapse, has no later one.
+    months = counted.where(month.isNotNull())
+    months = months.withColumn("later", F.lead(month).over(Window.orderBy(month)))
+    return months.where("later IS NOT NULL").drop("later")
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,3 +18,5 @@ SELECT order_id, seller_id, due_cents,
     (paid_so_far - lag(paid_so_far, 1, 0) OVER (PARTITION BY order_id ORDER BY seller_id))::BIGINT
         AS paid_cents
 FROM running
+UNION ALL
+SELECT order_id, NULL, 0, paid_cents FROM cents_paid ANTI JOIN shipments USING (order_id)

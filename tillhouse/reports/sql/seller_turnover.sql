@@ -8,13 +8,13 @@ WITH active AS (
 ), firsts AS (
     SELECT seller_id, min(sales_month) AS sales_month FROM active GROUP BY seller_id
 )
-SELECT a.sales_month, count(*) AS active_sellers,
+SELECT sales_month, count(active.seller_id) AS active_sellers,
     count(firsts.seller_id) AS new_sellers,
-    count(due_back.seller_id) AS retained_sellers,
+    count(*) FILTER (active.seller_id = due_back.seller_id) AS retained_sellers,
     active_sellers - new_sellers - retained_sellers AS returned_sellers,
-    (SELECT count(*) FROM due_back d WHERE d.sales_month = a.sales_month) - retained_sellers
-        AS lapsed_sellers
-FROM active a
+    count(due_back.seller_id) - retained_sellers AS lapsed_sellers
+FROM active
 LEFT JOIN firsts USING (seller_id, sales_month)
-LEFT JOIN due_back USING (seller_id, sales_month)
-GROUP BY a.sales_month
+FULL JOIN due_back USING (seller_id, sales_month)
+WHERE sales_month <= (SELECT max(sales_month) FROM active)
+GROUP BY sales_month
