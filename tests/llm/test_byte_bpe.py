@@ -16,7 +16,7 @@ from tillhouse.llm.jobs import RANK_FILE, standard_tokenizer, token_round_trip
 
 
 def library_of(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def ranks_in(name):
@@ -27,7 +27,8 @@ def test_the_report_digests_the_ids_of_the_library(spark, tiny):
     library, expected = library_of(ranks_in(RANK_FILE)), []
     for row in stored(tiny, "documents"):
         ids = library.encode_ordinary(row["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row["text"]))
+        texts = " ".join(map(str, ids)), row["text"]
+        digests = (sha256(text.encode()).hexdigest() for text in texts)
         expected.append((row["doc_id"], len(ids), *digests))
     assert_rows(token_round_trip(spark, tiny), expected)
 
@@ -35,7 +36,8 @@ def test_the_report_digests_the_ids_of_the_library(spark, tiny):
 @pytest.mark.parametrize("name", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_any_text_encodes_as_in_the_library_and_comes_back(name):
     tokenizer, library = tokenizer_of(ranks_in(name)), library_of(ranks_in(name))
-    letters = st.sampled_from("aaes '1!\0\t\n\r\x1c\x85\xa0▁ĀȀ漢😀") | st.characters(max_codepoint=0x4FF)
+    letters = st.sampled_from("aaes '1!\0\t\n\r\x1c\x85\xa0▁ĀȀ漢😀")
+    letters |= st.characters(max_codepoint=0x4FF)
 
     @settings(database=None, deadline=None, derandomize=True)
     @given(st.lists(st.text(letters, max_size=60), min_size=1))

@@ -22,7 +22,8 @@ def test_the_report_matches_its_sql_without_running_python(spark, small):
 
 
 def test_the_best_branch_is_written_in_the_template_with_its_mask(spark):
-    rows = [(1, 1, None, "user", "hi 😀"), (1, 2, 1, "assistant", "no", 1), (1, 3, 1, "assistant", "<|", 2)]
+    rows = [(1, 1, None, "user", "hi 😀")]
+    rows += [(1, 2, 1, "assistant", "no", 1), (1, 3, 1, "assistant", "<|", 2)]
     formatted = "<|im_start|>user\nhi 😀<|im_end|>\n<|im_start|>assistant\n<\\|<|im_end|>\n"
     [row] = format_reply_trees(frame(spark, rows, MESSAGES)).collect()
     assert row == (1, 1, 3, 2.0, formatted, [(formatted.index("<\\|"), 3)])
@@ -44,8 +45,8 @@ def test_paths_are_enumerated_and_ranked_as_by_walking_the_trees(spark, as_if_la
             expected.append((conv, branch, means[leaf], list(map(str, paths[leaf]))))
     cycles = [(1, 50, 51), (1, 51, 52), (1, 52, 50), (1, 53, 52), (3, 1, 1), (1, None, 5)]
     messages = with_clashing_columns(frame(spark, rows + rows[:5] + cycles, MESSAGES))
-    found = format_reply_trees(messages, branches)
-    assert_rows(found.select("conv_id", "branch", "score", read_turns("formatted")["text"]), expected)
+    found = format_reply_trees(messages, branches).withColumn("turns", read_turns("formatted"))
+    assert_rows(found.select("conv_id", "branch", "score", "turns.text"), expected)
 
 
 def test_any_roles_and_texts_are_read_back_and_only_answers_count_for_the_loss(spark):

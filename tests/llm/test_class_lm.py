@@ -27,8 +27,8 @@ def base_columns(text, counts):
 
 def likelihood(bigrams, class_of):
     pairs = class_bigrams(bigrams, class_of, 5)
-    terms = [sum(n * math.log(n) for n in cells if n) for cells in (pairs.ravel(), pairs.sum(axis=1))]
-    return terms[0] - 2 * terms[1]
+    cells, sizes = (counts[counts > 0] for counts in (pairs, pairs.sum(axis=1)))
+    return cells @ np.log(cells) - 2 * sizes @ np.log(sizes)
 
 
 def test_the_report_has_exact_counts_and_beats_the_unigram_model_when_held_out(spark, small):

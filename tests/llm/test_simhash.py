@@ -61,7 +61,7 @@ def test_fingerprints_take_the_strict_majority_of_each_bit(text):
 def test_the_report_matches_brute_force(spark, tiny):
     prints = {row["doc_id"]: simhash_bit_by_bit(row["text"]) for row in stored(tiny, "documents")}
     links = [(a, b) for a, b in product(prints, prints) if is_near(prints[a], prints[b], 2)]
-    expected = [(n, f"{prints[n]:016x}", root) for n, root in least_reachable(prints, links).items()]
+    expected = [(n, f"{prints[n]:016x}", to) for n, to in least_reachable(prints, links).items()]
     assert_rows(near_copy_components(spark, tiny), expected)
 
 

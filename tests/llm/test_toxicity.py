@@ -46,8 +46,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, me
     truth = {row["doc_id"]: row["toxic"] for row in stored(medium, "labels")}
     rows = document_toxicity(spark, medium).collect()
     assert len(rows) == len(stored(medium, "documents"))
-    judged = [(truth[r.doc_id], r.predicted, r.score) for r in rows if r.held_out and r.doc_id in truth]
-    toxic, predicted, scores = np.array(judged).T
+    judged = [row for row in rows if row.held_out and row.doc_id in truth]
+    toxic, predicted, scores = np.array([(truth[r.doc_id], r.predicted, r.score) for r in judged]).T
     assert predicted[toxic == 1].mean() > 0.88
     assert predicted[toxic == 0].mean() < 0.01
     assert scores.mean() == pytest.approx(toxic.mean(), abs=0.02)
