@@ -9,6 +9,9 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,8 @@ from tillhouse.sources import files
 
 # The working folder that this process made for each Spark application.
 _own_folders: dict[str, str] = {}
+# The folders pinned so far within the innermost `temporary_pins`.
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +58,22 @@ def discard_working_folder(spark: SparkSession) -> None:
 
 def pin(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return a frame that reads the stored rows."""
-    return _store(frame, new_folder(frame.sparkSession, "pinned"))
+    path = new_folder(frame.sparkSession, "pinned")
+    _temporary.get([]).append(path)
+    return _store(frame, path)
+
+
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove what this thread gave to `pin` meanwhile. A `Relay` keeps its state."""
+    paths: list[str] = []
+    outer = _temporary.set(paths)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in paths:
+            files.remove(spark, path)
 
 
 class Relay:

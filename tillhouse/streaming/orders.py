@@ -13,7 +13,7 @@ from tillhouse.plans import staging
 from tillhouse.plans.marketplace import Marketplace
 from tillhouse.plans.updates import ORDER_COLUMNS, usable_versions
 from tillhouse.reports.sales import SALES_MEASURES, sales_totals
-from tillhouse.scratch import Relay, output_path, pin
+from tillhouse.scratch import output_path, pin, temporary_pins
 from tillhouse.sources import files
 from tillhouse.sources.change_log import ChangeLog
 from tillhouse.sources.raw import stream_table
@@ -115,17 +115,17 @@ def start_alerts(
     reviews is salted and so shared between tasks.
     """
     seen = ChangeLog(alerts.spark, files.join(alerts.path, "events"))
-    batch_orders, old_events, new_events = Relay(), Relay(), Relay()
     seen.declare(events.schema)
     alerts.declare(events.schema)
 
+    @temporary_pins(alerts.spark)
     def match(batch: DataFrame, number: int) -> None:
         # A small batch is broadcast, so the stored events are scanned but not shuffled.
-        orders = batch.select("order_id").distinct()
-        old = old_events.pin(seen.read().join(batch_orders.pin(orders), "order_id", "left_semi"))
+        orders = pin(batch.select("order_id").distinct())
+        old = pin(seen.read().join(orders, "order_id", "left_semi"))
         arrived, known = (rows.select(F.struct("*").alias("event")) for rows in (batch, old))
         new = spread(arrived.distinct().join(known, "event", "left_anti"), "event")
-        new = new_events.pin(new.select("event.*"))
+        new = pin(new.select("event.*"))
         matches = [(stack([old, new]), new), (new, old)]
         # The alerts go first. After a stop between the two writes, the events are still new.
         alerts.append(stack(low_review_alerts(*sides, within_days) for sides in matches), number)

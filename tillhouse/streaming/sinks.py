@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.scratch import Relay
+from tillhouse.scratch import pin, temporary_pins
 from tillhouse.sources import files
 from tillhouse.sources.change_log import ChangeLog
 from tillhouse.sources.partitioned import PartitionedTable
@@ -18,10 +18,10 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
 
 def keep_current(stream: DataFrame, table: PartitionedTable, every: str | None) -> StreamingQuery:
     """Merge into `table` the rows of a streaming aggregate that each batch changes."""
-    relay = Relay()
 
+    @temporary_pins(table.spark)
     def merge(batch: DataFrame, _: int) -> None:
-        table.merge(relay.pin(batch))
+        table.merge(pin(batch))
 
     return start(stream.writeStream.outputMode("update").foreachBatch(merge), table.path, every)
 
