@@ -5,6 +5,8 @@ but the last return the columns of the documents table, and any others are left
 counts as empty, other nulls pass through, texts are handled whole, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tillhouse.llm.frames import store
 from tillhouse.llm.jobs import TOXIC_FROM, standard_mix, standard_tokenizer, standard_toxicity
 from tillhouse.llm.mixing import repeat_copies
 from tillhouse.llm.simhash import drop_near_copies
+from tillhouse.scratch import Relay, discard_working_folder, temporary_pins
+from tillhouse.session import build_session
 from tillhouse.sources.raw import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -63,7 +67,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, relay = read_table(spark, sf_dir, "documents"), Relay()
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with temporary_pins(spark):
+            docs = store(stage(spark, docs, sf_dir), relay)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline. Cluster settings come from the launcher, such as `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="an unused path for the table of token ids")
+    arguments, spark = parser.parse_args(argv), build_session()
+    try:
+        run(spark, arguments.data_dir).write.parquet(arguments.output_dir)
+    finally:
+        discard_working_folder(spark)
+
+
+if __name__ == "__main__":
+    main()

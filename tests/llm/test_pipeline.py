@@ -27,8 +27,9 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_every_stage_takes_effect_in_the_result(spark, data_dir):
-    rows = corpus_pipeline.run(spark, data_dir).collect()
+def test_every_stage_takes_effect_in_the_result(spark, data_dir, tmp_path):
+    corpus_pipeline.main([data_dir, str(tmp_path / "tokens")])
+    rows = spark.read.parquet(str(tmp_path / "tokens")).collect()
     copies = Counter(row.doc_id for row in rows)
     assert set(copies) == {300, *range(1, 60)}
     assert Counter(copies.values()) == {1: 30, 2: 30}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, column
 from tillhouse.llm.arrays import lists_of, runs
 from tillhouse.operators.rows import project, spread
-from tillhouse.scratch import pin
+from tillhouse.scratch import Relay, pin
 
 Model = TypeVar("Model")
 
@@ -45,13 +45,13 @@ def unpacked(rows: DataFrame, **results: ColumnOrName) -> DataFrame:
     return project(rows, {name: F.col("row")[name] for name in names} | results)
 
 
-def store(frame: DataFrame) -> DataFrame:
+def store(frame: DataFrame, relay: Relay | None = None) -> DataFrame:
     """Pin `frame` in the shared folder, and free the shuffle files that it was made from."""
     settings = frame.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return pin(frame)
+        return relay.pin(frame) if relay else pin(frame)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 
