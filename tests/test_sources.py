@@ -61,7 +61,7 @@ def test_a_file_is_shared_between_tasks_only_on_request(spark, configure, tmp_pa
         ('id,state\n1,AA\r\n2,"B\r\nB"\r\n', ["lines"]),
         ('note\n \n""\nx\n', ["lines"]),
         ("id,state\r\n1,AA\r\n2,BB\n3,CC\n4,DD\n", []),
-        ('id,state\n\n\n1\r\n\r\n2,"B\r"\nid,state', []),
+        ('id,state\n\n\n1\r\n\r\n2,"B\r"\n"\r",\n"\r",\r\n,\r\n""\nid,state', []),
     ],
 )
 def test_each_split_gives_the_standard_rows_or_fails(spark, tmp_path, text, refused_by, split):
@@ -77,10 +77,10 @@ def test_each_split_gives_the_standard_rows_or_fails(spark, tmp_path, text, refu
 
 
 @pytest.mark.parametrize("record", ["1,2,3", "1,2,", "1,2,,4", '1,"open', '1,"a"b', "1,a\rb"])
-def test_a_malformed_record_fails_the_job_instead_of_being_cut(spark, tmp_path, record):
+def test_a_malformed_record_fails_the_job_even_if_it_is_filtered_out(spark, tmp_path, record):
     (tmp_path / "t.csv").write_bytes(f"a,b\n0,0\n{record}\n9,9\n".encode())
     with pytest.raises(Exception, match="Not a CSV record of up to 2 fields"):
-        read_csv(spark, str(tmp_path)).select("a").collect()
+        read_csv(spark, str(tmp_path)).where("a = '0'").select("a").collect()
 
 
 def test_one_long_file_of_mixed_line_endings_reads_as_python_wrote_it(spark, tmp_path):

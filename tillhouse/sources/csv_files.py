@@ -3,7 +3,7 @@
 A record ends at LF or CRLF outside quotes, and a file may mix the two. A field with a comma or line
 break is quoted, and a quote inside it is doubled. A backslash is an ordinary character, and so is a
 quote within an unquoted field. Only an empty field is null. Spark's defaults differ on most of
-these points, so Spark only finds the records, and one grammar here takes them apart.
+these points, and its reader guesses at broken records. So each record's text is checked here.
 """
 
 import csv
@@ -25,7 +25,8 @@ RECORDS_PER_FILE = 500_000
 
 # Without the last option, the reader takes NUL for an escape character and drops it.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
+_UNQUOTED = r'(?!")[^,\r\n]*+'
+_FIELD = rf'(?:"(?:[^"]++|"")*+"|{_UNQUOTED})'
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -66,12 +67,9 @@ def read_csv(
     """
     paths = [path] if isinstance(path, str) else list(path)
     names = read_header(spark, paths)
-    # A generator is not copied into the filters above it, so each record is taken apart once.
-    fields = _records(spark, paths, len(names), split).selectExpr(
-        f"explode(array({_fields_of_record(len(names))})) AS fields"
-    )
-    cells = (f"nullif(get(fields, {place}), '') AS {quoted(n)}" for place, n in enumerate(names))
-    return convert(fields.selectExpr(*cells), types or {})
+    records = _records(spark, paths, len(names), split).where(_is_record(len(names)))
+    cells = (f"{_cell(place)} AS {quoted(name)}" for place, name in enumerate(names))
+    return convert(records.selectExpr(*cells), types or {})
 
 
 def convert(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -92,37 +90,39 @@ def read_header(spark: SparkSession, paths: Sequence[str]) -> list[str]:
 
 
 def _records(spark: SparkSession, paths: list[str], width: int, split: Split) -> DataFrame:
-    """The text of each `record` below the headers, without its line ending."""
+    """Each record below the headers, as its `text` and as Spark's reading of it: `f0`, `f1`, ..."""
+    schema = ", ".join(f"f{place} string" for place in range(width + 1))
     if split == "records":
-        records = whole_records(spark, paths)
-    elif split == "files" or (split == "lines" and width > 1):
-        # Spark hands over the text of a record that does not fit its schema. With one column too
-        # many, only a record that is too long fits, and that is put together again to be refused.
-        columns = [f"f{place}" for place in range(width + 1)]
-        schema = ", ".join(f"{name} string" for name in [*columns, "text"])
-        layout = {"multiLine": split == "files", "lineSep": "\n"}
-        reader = spark.read.schema(schema).options(**_DIALECT, **layout)
-        unfit = reader.csv(paths, mode="PERMISSIVE", columnNameOfCorruptRecord="text")
-        too_long = f"""replace(array_join(array({", ".join(columns)}), ',', ''), '"')"""
-        text = r"btrim(text, '\n')" if split == "files" else r"regexp_replace(text, r'\r\z', '')"
-        records = unfit.selectExpr(f"nvl({text}, {too_long}) AS record")
-    else:
+        fields = F.from_csv("text", schema, _DIALECT).alias("fields")
+        return whole_records(spark, paths).select("text", F.inline(F.array(fields)))
+    if split != "files" and (split != "lines" or width == 1):
         raise ValueError(f"Cannot split a file of {width} column(s) by {split!r}")
-    return records.where(F.col("record").rlike(r"[^\x00-\x20]") if width > 1 else "record != ''")
-
-
-def _fields_of_record(width: int) -> str:
-    """SQL for the fields of `record`. Most records have no quote, and need only be cut up."""
+    # Spark hands over the text of a record that does not fit the schema. With one column too many,
+    # the only records that fit, and so have no text, are too long.
+    reader = spark.read.schema(f"{schema}, text string").options(**_DIALECT, lineSep="\n")
+    records = reader.csv(paths, multiLine=split == "files", columnNameOfCorruptRecord="text")
+    unended = F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    return records if split == "files" else records.withColumn("text", unended)
+
+
+def _is_record(width: int) -> str:
+    """SQL that is false for a blank line, and fails on a broken record. Few need the pattern."""
+    filled = r"[^\x00-\x20]" if width > 1 else r"[^\n]"
+    # Naming every column keeps Spark from pruning any, which would make all records fit.
+    shown = f"nvl(text, concat_ws(',', {', '.join(f'f{place}' for place in range(width + 1))}))"
     return rf"""
         CASE
-            WHEN NOT contains(record, '"') AND NOT contains(record, '\r')
-                AND octet_length(record) - octet_length(replace(record, ',')) < {width}
-            THEN split(record, ',')
-            WHEN record RLIKE r'\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+\z'
-            THEN transform(
-                regexp_extract_all(',' || record, r',({_FIELD})'),
-                f -> IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)
-            )
-            ELSE raise_error('Not a CSV record of up to {width} fields: ' || left(record, 200))
+            WHEN NOT contains(text, '"') AND NOT contains(text, '\r')
+                AND octet_length(text) - octet_length(replace(text, ',')) < {width}
+            THEN contains(text, ',') OR text RLIKE r'{filled}'
+            WHEN text RLIKE r'\A\n*+{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+\z' THEN true
+            ELSE raise_error('Not a CSV record of up to {width} fields: ' || left({shown}, 200))
         END
     """
+
+
+def _cell(place: int) -> str:
+    """SQL for one field. Spark leaves the CR of a CRLF on a last field that has no quotes."""
+    is_last = rf"text RLIKE r'\A\n*+(?:{_FIELD},){{{place}}}+{_UNQUOTED}\z'"
+    ends_line = rf"endswith(f{place}, '\r') AND (NOT contains(text, '\r') OR {is_last})"
+    return rf"IF({ends_line}, nullif(replace(f{place}, '\r'), ''), f{place})"

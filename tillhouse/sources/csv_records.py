@@ -14,10 +14,10 @@ from tillhouse.scratch import pin
 
 
 def whole_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The text of each `record` below the headers.
+    """The `text` of each record below the headers.
 
-    A quote without a partner upsets the count. Then some text is not a valid record, so the caller
-    finds out when taking it apart.
+    A quote without a partner upsets the count. Then some text is not a valid record, which the
+    caller must check.
     """
     lines = _numbered(_lines(spark, paths))
     marked = lines.where("NOT is_header").join(pin(_broken_records(lines)), "number", "left")
@@ -25,7 +25,7 @@ def whole_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     mended = marked.where("opens IS NOT NULL").groupBy("opens")
     mended = mended.agg(F.array_join(pieces, "\n").alias("value")).select("value")
     records = marked.where("opens IS NULL").select("value").union(mended)
-    return records.select(F.regexp_replace("value", r"\r\z", "").alias("record"))
+    return records.select(F.regexp_replace("value", r"\r\z", "").alias("text"))
 
 
 def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
