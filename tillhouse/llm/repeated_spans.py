@@ -19,11 +19,9 @@ from tillhouse.llm.arrays import (
     cut_at,
     flat_bytes,
     from_flat_bytes,
-    lists_of,
     owners_of,
     portions,
     ranges,
-    struct_of,
 )
 from tillhouse.llm.frames import (
     batch_function,
@@ -68,15 +66,13 @@ def remove_repeated_spans(
     data = text_of(F.col("row")[text_col]).cast("binary")
     texts = rows.select("key", data.alias("data"), F.lit(1).alias("copies"))
     found = _repeated_spans(texts, length, max(1, length * 4 // 5), shard_bytes)
-    found = store(found.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
-
-    returns = "removed array<struct<start: long, stop: long>>, kept binary"
-    cut = batch_function(docs.sparkSession, _cut_out, returns)(data, "spans")
-    return unpacked(rows.join(found, "key", "left"), removed=cut["removed"], kept=cut["kept"])
+    removed = F.coalesce("spans", F.array())
+    kept = batch_function(docs.sparkSession, _cut_out, "binary")(data, removed)
+    return unpacked(rows.join(found, "key", "left"), removed=removed, kept=kept)
 
 
 def _repeated_spans(texts: DataFrame, length: int, reach: int, shard_bytes: int) -> DataFrame:
-    """Spans (`key`, `start`, `stop`) that cover the repeated windows of (`key`, `data`, `copies`).
+    """Per `key`, the maximal `spans` under the repeated windows of (`key`, `data`, `copies`).
 
     At most `reach` windows make a passage. Equal passages are sorted once, with their count. If an
     anchor still has too many, they are treated as texts of their own and anchored by longer
@@ -92,11 +88,21 @@ def _repeated_spans(texts: DataFrame, length: int, reach: int, shard_bytes: int)
     spans = _search_shards(passages.join(crowded, "anchor", "left_anti"), length)
     if not crowded.isEmpty():
         finer = store(passages.join(crowded, "anchor", "left_semi").select(texts.columns))
-        finer_reach = max(1, reach // _REFINEMENT)
-        spans = spans.union(_repeated_spans(finer, length, finer_reach, shard_bytes))
+        found = _repeated_spans(finer, length, max(1, reach // _REFINEMENT), shard_bytes)
+        spans = spans.union(found.select("key", F.inline("spans")))
     places = places.select("key", "offset", digest.alias("passage"))
     placed = places.join(spans.withColumnRenamed("key", "passage"), "passage")
-    return placed.selectExpr("key", "offset + start AS start", "offset + stop AS stop")
+    return store(_merged(placed.selectExpr("key", "offset + start start", "offset + stop stop")))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """With starts and stops each in order, there is a gap wherever a start passes the last stop."""
+    gathered = spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    ends = ("sort_array(spans.start) AS starts", "sort_array(spans.stop) AS stops")
+    opening = "filter(starts, (start, i) -> nvl(start > get(stops, i - 1), true)) AS start"
+    closing = "filter(stops, (stop, i) -> nvl(get(starts, i + 1) > stop, true)) AS stop"
+    outer = gathered.selectExpr("key", *ends).selectExpr("key", opening, closing)
+    return outer.select("key", F.arrays_zip("start", "stop").alias("spans"))
 
 
 def _shared_passages(texts: DataFrame, length: int, reach: int) -> DataFrame:
@@ -210,17 +216,10 @@ def _repeated_windows(
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Merge each text's spans where they touch, and keep the bytes between them."""
+    """The bytes of each text that lie between its spans."""
     data, sizes = flat_bytes(texts)
-    bounds = bounds_of(sizes)
-    owners = owners_of(spans.value_lengths().fill_null(0).to_numpy())
-    starts, stops = (np.sort(end.to_numpy() + bounds[owners]) for end in spans.flatten().flatten())
-    first, count = cut_at((starts[1:] > stops[:-1]) | (np.diff(owners) != 0), len(starts))
-    starts, stops, owners = starts[first], stops[first + count - 1], owners[first]
-
-    removed = struct_of(start=starts - bounds[owners], stop=stops - bounds[owners])
+    owners = owners_of(spans.value_lengths().to_numpy())
+    starts, stops = (ends.to_numpy() for ends in spans.flatten().flatten())
+    kept = np.delete(data, ranges(bounds_of(sizes)[owners] + starts, stops - starts))
     lost = np.bincount(owners, stops - starts, len(sizes)).astype(np.int64)
-    return struct_of(
-        removed=lists_of(removed, np.bincount(owners, minlength=len(sizes))),
-        kept=from_flat_bytes(np.delete(data, ranges(starts, stops - starts)), sizes - lost),
-    )
+    return from_flat_bytes(kept, sizes - lost)
