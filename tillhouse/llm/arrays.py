@@ -41,6 +41,11 @@ def owners_of(sizes: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
+def places_in(sizes: np.ndarray) -> np.ndarray:
+    """For each element of consecutive pieces, its place within its piece."""
+    return ranges(np.zeros_like(sizes), sizes)
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after the other."""
     shifts = (starts - sizes.cumsum() + sizes).repeat(sizes)

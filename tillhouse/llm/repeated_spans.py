@@ -20,6 +20,7 @@ from tillhouse.llm.arrays import (
     flat_bytes,
     from_flat_bytes,
     owners_of,
+    places_in,
     portions,
     ranges,
 )
@@ -109,10 +110,15 @@ def _shared_passages(texts: DataFrame, length: int, reach: int) -> DataFrame:
     """The passages that may hold a repeated window. Until they are known, only hashes move."""
 
     def anchor_passages(batch: pa.RecordBatch) -> Iterator[dict]:
-        for portion in portions(flat_bytes(batch["data"])[1], _HASH_PORTION_BYTES):
-            owners, columns = _passages(*flat_bytes(batch["data"][portion]), length, reach)
-            columns["sightings"] *= batch["copies"][portion].to_numpy()[owners]
-            yield {"key": batch["key"][portion].take(owners), **columns}
+        found = zip(*_passages_by_portion(batch["data"], length, reach))
+        owners, anchors, offsets, sizes, sightings = map(np.concatenate, found)
+        yield {
+            "key": batch["key"].take(owners),
+            "anchor": anchors.view(np.int64),
+            "offset": offsets,
+            "size": sizes,
+            "sightings": sightings * batch["copies"].to_numpy()[owners],
+        }
 
     key = f"key {texts.schema['key'].dataType.simpleString()}"
     schema = f"{key}, anchor long, offset long, size long, sightings long"
@@ -127,10 +133,21 @@ def _shared_passages(texts: DataFrame, length: int, reach: int) -> DataFrame:
     )
 
 
-def _passages(
-    data: np.ndarray, sizes: np.ndarray, length: int, reach: int
-) -> tuple[np.ndarray, dict]:
-    """The text of each passage, and its anchor, offset, size and how often it shows the anchor."""
+def _passages_by_portion(texts: pa.Array, length: int, reach: int) -> Iterator[tuple]:
+    """`_passages` in small portions. A long text goes in overlapping pieces."""
+    data, sizes = flat_bytes(texts)
+    counts = sizes // _HASH_PORTION_BYTES + 1
+    owners, skipped = owners_of(counts), _HASH_PORTION_BYTES * places_in(counts)
+    starts = bounds_of(sizes)[owners] + skipped
+    sizes = np.minimum(sizes[owners] - skipped, _HASH_PORTION_BYTES + length - 1)
+    for part in portions(sizes, _HASH_PORTION_BYTES):
+        joined = np.concatenate([data[at : at + n] for at, n in zip(starts[part], sizes[part])])
+        pieces, anchors, offsets, *measures = _passages(joined, sizes[part], length, reach)
+        yield owners[part][pieces], anchors, skipped[part][pieces] + offsets, *measures
+
+
+def _passages(data: np.ndarray, sizes: np.ndarray, length: int, reach: int) -> tuple:
+    """For each passage: its text, anchor, offset and size, and how often it shows the anchor."""
     hashes = _substring_hashes(np.pad(data, (0, length)), length - reach + 1)
     anchors, width = hashes, 1
     while width < reach:
@@ -143,7 +160,7 @@ def _passages(
     edges = np.unique(np.concatenate([changes, bounds, window_ends]))
     # Periodic text keeps one anchor without end, so long runs are cut up.
     pieces = -(-np.diff(edges) // reach)
-    starts = np.repeat(edges[:-1], pieces) + reach * ranges(np.zeros_like(pieces), pieces)
+    starts = np.repeat(edges[:-1], pieces) + reach * places_in(pieces)
     stops = np.minimum(starts + reach, np.repeat(edges[1:], pieces))
     owners = np.searchsorted(bounds, starts, "right") - 1
     inside = starts < window_ends[owners]
@@ -152,12 +169,8 @@ def _passages(
     # A passage that shows its anchor twice may repeat a window all by itself.
     spanned = stops - starts + reach - 1
     shown = hashes[ranges(starts, spanned)] == np.repeat(anchors[starts], spanned)
-    return owners, {
-        "anchor": anchors[starts].view(np.int64),
-        "offset": starts - bounds[owners],
-        "size": stops - starts + length - 1,
-        "sightings": np.diff(np.searchsorted(np.flatnonzero(shown), bounds_of(spanned))),
-    }
+    sightings = np.diff(np.searchsorted(np.flatnonzero(shown), bounds_of(spanned)))
+    return owners, anchors[starts], starts - bounds[owners], stops - starts + length - 1, sightings
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -220,6 +233,8 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     data, sizes = flat_bytes(texts)
     owners = owners_of(spans.value_lengths().to_numpy())
     starts, stops = (ends.to_numpy() for ends in spans.flatten().flatten())
-    kept = np.delete(data, ranges(bounds_of(sizes)[owners] + starts, stops - starts))
+    edges = np.column_stack([starts, stops]) + bounds_of(sizes)[owners, None]
+    stretches = np.diff(edges.ravel(), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     lost = np.bincount(owners, stops - starts, len(sizes)).astype(np.int64)
     return from_flat_bytes(kept, sizes - lost)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, column
-from tillhouse.llm.arrays import owners_of, ranges
+from tillhouse.llm.arrays import owners_of, places_in
 from tillhouse.llm.frames import map_batches, store
 from tillhouse.operators.rows import spread
 
@@ -199,7 +199,7 @@ def _checked_width(rows: DataFrame) -> int:
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     sizes = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(sizes), width), np.int64)
-    matrix[owners_of(sizes), ranges(np.zeros_like(sizes), sizes)] = vectors.flatten().to_numpy()
+    matrix[owners_of(sizes), places_in(sizes)] = vectors.flatten().to_numpy()
     return matrix
 
 
