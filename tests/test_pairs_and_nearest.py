@@ -37,7 +37,7 @@ def test_pairs_are_exact_with_and_without_oversized_baskets(spark, as_if_large,
 
 def test_items_found_in_one_basket_make_no_pairs(spark, monkeypatch):
     paired = []
-    monkeypatch.setattr(pairs, "pairs_within", lambda m: paired.append(m) or pairs_within(m))
+    monkeypatch.setattr(pairs, "pairs_within", lambda m, _: paired.append(m) or pairs_within(m))
     baskets = [[-2, -1, *range(start, start + 250)] for start in range(0, 50_000, 250)]
     found = shared_pairs(basket_frame(spark, baskets), "basket", "item")
     assert_rows(found, [(-2, -1, 200, 200, 200, 200)])

@@ -39,7 +39,7 @@ def shared_pairs(
     histogram = {2**power: n for power, n in sizes.groupBy(size_class).count().collect()}
     limit = _pairing_limit(histogram, small_basket)
     if max(histogram, default=0) <= limit:
-        pairs = _count_meetings(pairs_within(members))
+        pairs = _count_meetings(pairs_within(members, limit <= SMALL_BASKET))
     else:
         pairs = _count_with_oversized(members, pin(sizes.where(F.col("size") > limit)))
 
@@ -50,18 +50,20 @@ def shared_pairs(
     return pairs.selectExpr("item_a", "item_b", *counts)
 
 
-def pairs_within(members: DataFrame) -> DataFrame:
+def pairs_within(members: DataFrame, are_small: bool = False) -> DataFrame:
     """Each two of the `item`s of each `basket`, as `item_a` and `item_b` that have `met` once.
 
-    The blocks are dealt over all partitions, since they make far more rows than their size shows.
+    Baskets make far more rows than their size shows, so they are dealt over all partitions. Unless
+    they all `are_small`, so are their blocks.
     """
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    items = F.sort_array(F.collect_set("item")).alias("items")
+    baskets = spread(members, "basket").groupBy("basket").agg(items)
     starts = F.sequence(F.lit(1), F.size("items") - 1, F.lit(ITEMS_PER_BLOCK))
     blocks = baskets.where("size(items) > 1").withColumn("start", F.explode(starts))
     blocks = blocks.withColumn("items", F.slice("items", F.col("start"), F.size("items")))
     leaders = F.posexplode(F.slice("items", 1, ITEMS_PER_BLOCK)).alias("place", "item_a")
     followers = F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b")
-    led = spread(blocks, "basket", "start").select("items", leaders)
+    led = (blocks if are_small else spread(blocks, "basket", "start")).select("items", leaders)
     return led.select("item_a", followers, F.lit(1).alias("met"))
 
 
