@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpus import assert_extras_survive, frame, plan_of, with_clashing_columns
-from tillhouse.llm.exact_copies import mark_exact_copies
+from tillhouse.llm.exact_copies import drop_exact_copies, mark_exact_copies
 from tillhouse.llm.jobs import exact_copy_groups
 from tillhouse.statements import statement
 
@@ -20,22 +20,32 @@ def test_the_report_matches_its_sql_without_running_python(spark, small):
 
 
 @pytest.mark.parametrize("content_hash", [F.md5, lambda text: F.length(text) % 2])
-def test_only_equal_bytes_are_grouped_even_if_hashes_collide(spark, as_if_large, content_hash):
+@pytest.mark.parametrize("broadcast_hashes", [0, 100])
+def test_only_equal_bytes_are_grouped_even_if_hashes_collide(
+    spark, as_if_large, content_hash, broadcast_hashes
+):
     texts = ["a", "A", "a ", "a", None, "", LONG + "y", LONG + "z", LONG + "y"]
-    marked = mark_exact_copies(frame(spark, enumerate(texts)), content_hash=content_hash)
+    docs = frame(spark, enumerate(texts))
+    marked = mark_exact_copies(docs, content_hash=content_hash, broadcast_hashes=broadcast_hashes)
     keepers, sizes = [0, 1, 2, 0, 4, 4, 6, 7, 6], [2, 1, 1, 2, 2, 2, 2, 1, 2]
     assert_rows(marked.select(RESULTS), [(n, k, sizes[n], n == k) for n, k in enumerate(keepers)])
+    kept = drop_exact_copies(docs, content_hash=content_hash).select("doc_id", "text")
+    assert_rows(kept, [(n, texts[n]) for n in set(keepers)])
 
 
 @pytest.mark.parametrize(("keep", "keeper"), [("smallest", (1, "de")), ("largest", (2, "fr"))])
 def test_exactly_one_of_tied_repeated_or_unnamed_rows_is_kept(spark, keep, keeper):
     rows = [(1, "a", "en"), (1, "a", "de"), (2, "a", "fr"), (None, "a"), (None, "b")] * 2
-    marked = mark_exact_copies(with_clashing_columns(frame(spark, rows)), keep).collect()
+    docs = with_clashing_columns(frame(spark, rows))
+    marked, left = mark_exact_copies(docs, keep).collect(), drop_exact_copies(docs, keep).collect()
     kept = [(row.keep_id, row.lang, row.group_size) for row in marked if row.kept]
     assert_rows(kept, [(*keeper, 8), (None, None, 2)])
     assert len(marked) == 10
     assert_extras_survive(marked, but=RESULTS)
+    assert_rows([(row.doc_id, row.lang) for row in left], [keeper, (None, None)])
+    assert_extras_survive(left, but=[])
 
 
 def test_no_rows_give_no_rows(spark):
     assert mark_exact_copies(frame(spark, [])).collect() == []
+    assert drop_exact_copies(frame(spark, [])).collect() == []

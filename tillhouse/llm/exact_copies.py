@@ -6,8 +6,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import column
 from tillhouse.llm.frames import packed, store, text_of, unpacked
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import project
 
 
 def mark_exact_copies(
@@ -16,35 +18,34 @@ def mark_exact_copies(
     id_col: str = "doc_id",
     text_col: str = "text",
     content_hash: Callable[[Column], Column] = F.md5,
+    broadcast_hashes: int = 1_000_000,
 ) -> DataFrame:
     """Add to every row the `keep_id` and `group_size` of its text, and whether it is `kept`.
 
     Rows are counted by a 128-bit hash of the text. Only where a hash occurs twice are the bytes
     compared, so a collision never merges two texts. Both steps reduce before the shuffle, and the
     joins back are open to Spark's skew splitting, so a huge group of copies is shared by tasks.
+    While at most `broadcast_hashes` hashes occur twice, all other texts are spared the shuffle.
 
     A null text equals an empty one, and long texts are compared whole. Exactly one row of each
     text is kept, even among repeated rows: the one with the smallest or largest id, a null id
     coming last, with ties settled by the other columns. Other columns pass through unless named
     like a result. No rows give no rows.
     """
-    if keep not in ("smallest", "largest"):
-        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     doc_id, text = F.col("row")[id_col], text_of(F.col("row")[text_col]).cast("binary")
     rows = packed(docs, hash=content_hash(text_of(text_col).cast("binary")))
     repeated = store(rows.groupBy("hash").count().where("count > 1").select("hash"))
+    if repeated.count() <= broadcast_hashes:
+        repeated = F.broadcast(repeated)
     alone = rows.join(repeated, "hash", "left_anti")
 
     # Storing the rows fixes their numbers, which are all that tells repeated rows apart.
     suspects = rows.join(repeated, "hash", "left_semi")
     suspects = store(suspects.withColumn("number", F.monotonically_increasing_id()))
     suspects = suspects.withColumn("bytes", text)
-    pick, unwanted = (F.min, doc_id.isNull()) if keep == "smallest" else (F.max, doc_id.isNotNull())
-    others = (F.col("row")[name] for name in docs.columns if name != text_col)
-    claim = F.struct(unwanted, doc_id.alias("id"), F.struct(*others).cast("string"), "number")
-    groups = suspects.groupBy("hash", "bytes").agg(
-        pick(claim).alias("keeper"), F.count("*").alias("size")
-    )
+    others = F.struct(*(F.col("row")[name] for name in docs.columns if name != text_col))
+    keeper = _of_keeper(F.struct(doc_id.alias("id"), "number"), keep, doc_id, others, "number")
+    groups = suspects.groupBy("hash", "bytes").agg(keeper, F.count("*").alias("size"))
     compared = unpacked(
         lookup(suspects, groups, ["hash", "bytes"], "inner"),
         keep_id=F.col("keeper.id"),
@@ -53,3 +54,33 @@ def mark_exact_copies(
     )
     one = F.lit(1).cast("long")
     return unpacked(alone, keep_id=doc_id, group_size=one, kept=F.lit(True)).union(compared)
+
+
+def drop_exact_copies(
+    docs: DataFrame,
+    keep: Literal["smallest", "largest"] = "smallest",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    content_hash: Callable[[Column], Column] = F.md5,
+) -> DataFrame:
+    """The rows that `mark_exact_copies` keeps, with all their columns.
+
+    Dropped rows need no answer, so grouping by hash and comparing bytes are a single aggregate.
+    Each task sends on one row per text.
+    """
+    text = text_of(text_col)
+    others = F.struct(*(column(name) for name in docs.columns if name != text_col))
+    keeper = F.struct(others.alias("others"), column(text_col).isNotNull().alias("has_text"))
+    groups = docs.groupBy(content_hash(text.cast("binary")), text.cast("binary").alias("bytes"))
+    kept = groups.agg(_of_keeper(keeper, keep, column(id_col), others))
+    restored = {name: F.col("keeper.others")[name] for name in docs.columns}
+    return project(kept, restored | {text_col: F.expr("IF(keeper.has_text, string(bytes), NULL)")})
+
+
+def _of_keeper(value: Column, keep: str, doc_id: Column, others: Column, *last: str) -> Column:
+    """The aggregate `keeper`: the value in the row that a group keeps."""
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+    pick, first = (F.min_by, F.isnull) if keep == "smallest" else (F.max_by, F.isnotnull)
+    claim = F.struct(first(doc_id), doc_id, others.cast("string"), *last)
+    return pick(value, claim).alias("keeper")
