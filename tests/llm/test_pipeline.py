@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.comparing import assert_rows
@@ -60,6 +61,13 @@ def test_mixing_takes_odd_rows_once_and_one_of_the_long_ones_again(spark, data_d
     assert copies[203] + copies[204] == 3 and copies[None] in (2, 4)
 
 
+@pytest.mark.parametrize("stage", ["toxicity", "byte_bpe"])
+def test_stages_that_decode_text_take_bytes_that_are_not_utf8(spark, data_dir, stage):
+    # The text is corrupted on purpose for this test.
+    docs = frame(spark, CLEAN[:1]).withColumn("text", F.expr("string(unhex('61FF2062'))"))
+    assert STAGES[stage](spark, docs, data_dir).drop("text").first().doc_id == 0
+
+
 @pytest.mark.parametrize("stage", STAGES)
 def test_no_rows_give_no_rows(spark, data_dir, stage):
     assert STAGES[stage](spark, frame(spark, []), data_dir).collect() == []

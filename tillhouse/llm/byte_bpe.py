@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tillhouse.functions.columns import column
@@ -120,14 +121,15 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text")
 
     A null or empty text has no ids, and the name of a special token is ordinary text. Each row,
     repeated or not, is encoded on its own. Other columns pass through unless named like the
-    result. No rows give no rows.
+    result. No rows give no rows. Bytes that are not UTF-8 read as the replacement character.
     """
     shared = Shared(docs.sparkSession, tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
         return shared.value.encode(texts)
 
-    ids = batch_function(docs.sparkSession, encode, "array<int>")(text_of(text_col))
+    text = F.make_valid_utf8(text_of(text_col))
+    ids = batch_function(docs.sparkSession, encode, "array<int>")(text)
     return docs.withColumn("token_ids", ids)
 
 

@@ -105,7 +105,8 @@ def fit_class_model(
     counts = map_batches(texts, count_tokens, "token string, count long")
     counts = store(counts.groupBy("token").agg(F.sum("count").alias("count")))
     words = _most_frequent(counts.where("token != ''"), frequent_words)["token"]
-    units = Units(pa.array(["", *words.to_pylist()], pa.string()), ending_pools)
+    words = pa.concat_arrays([pa.array([""]), *words.cast(pa.string()).chunks])
+    units = Units(words, ending_pools)
     bigrams = tally(texts, add_bigrams, len(units), len(units))
     class_of = exchange_classes(bigrams, classes)
 

@@ -7,7 +7,6 @@ Each fingerprint picks the thresholds that promise it the fewest candidates.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column
@@ -103,7 +103,7 @@ def fit_toxicity_model(
     example, which is toxic if any of its labels says so. Without a toxic example, every text gets
     the same score, which is under 0.5.
     """
-    texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
+    texts = docs.select(column(id_col).alias("id"), _valid_text(text_col).alias("text"))
     marks = labels.select(column(id_col), column(label_col).cast("boolean")).toDF("id", "toxic")
     examples = _examples(texts, marks, max_examples)
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
@@ -146,7 +146,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         return shared.value.judge(texts)
 
     returns = f"score double, evidence {_EVIDENCE}"
-    verdict = batch_function(docs.sparkSession, judge, returns)(text_of(text_col))
+    verdict = batch_function(docs.sparkSession, judge, returns)(_valid_text(text_col))
     return docs.withColumns({"score": verdict["score"], "evidence": verdict["evidence"]})
 
 
@@ -166,6 +166,10 @@ def tf_idf_vectors(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[n
     return np.bincount(owners, minlength=len(texts)), found, weights / lengths[owners]
 
 
+def _valid_text(text_col: str) -> Column:
+    return F.make_valid_utf8(text_of(text_col))
+
+
 def _words(texts: pa.Array) -> pa.Array:
     """Each text's runs of letters and digits in lower case, or one empty word if it has none."""
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
