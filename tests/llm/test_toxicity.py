@@ -73,7 +73,7 @@ def test_the_number_of_examples_is_bounded(spark):
     assert 10 < len(fit_toxicity_model(docs, labels, max_examples=60).toxic) < 45
 
 
-def test_empty_tables_give_no_rows_or_no_verdict(spark, model):
+def test_empty_tables_give_no_rows_or_a_low_score(spark, model):
     assert score_toxicity(frame(spark, []), model).collect() == []
     blind = fit_toxicity_model(frame(spark, []), frame(spark, [], LABELS))
     assert 0 < score_toxicity(frame(spark, [(1, "zorkwit")]), blind).first().score < 0.5

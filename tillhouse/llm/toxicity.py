@@ -65,7 +65,7 @@ class ToxicityModel:
         weights = cosines / (1 + _NEARNESS - cosines)
         return weights[self.toxic[examples]].sum() / (weights.sum() + 1)
 
-    def judge(self, texts: pa.Array) -> pa.Array:
+    def assess(self, texts: pa.Array) -> pa.Array:
         """Each text's `score` and `evidence`."""
         vectors = _each_vector(*tf_idf_vectors(texts, self.terms, self.idf))
         nobody = np.zeros(0, np.int64), np.zeros(0)
@@ -142,12 +142,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """
     shared = Shared(docs.sparkSession, model)
 
-    def judge(texts: pa.Array) -> pa.Array:
-        return shared.value.judge(texts)
+    def assess(texts: pa.Array) -> pa.Array:
+        return shared.value.assess(texts)
 
     returns = f"score double, evidence {_EVIDENCE}"
-    verdict = batch_function(docs.sparkSession, judge, returns)(_valid_text(text_col))
-    return docs.withColumns({"score": verdict["score"], "evidence": verdict["evidence"]})
+    result = batch_function(docs.sparkSession, assess, returns)(_valid_text(text_col))
+    return docs.withColumns({"score": result["score"], "evidence": result["evidence"]})
 
 
 def tf_idf_vectors(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
