@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.byte_bpe import encode_texts
-from tillhouse.llm.exact_copies import mark_exact_copies
+from tillhouse.llm.exact_copies import drop_exact_copies
 from tillhouse.llm.frames import store
 from tillhouse.llm.jobs import TOXIC_FROM, standard_mix, standard_tokenizer, standard_toxicity
 from tillhouse.llm.mixing import repeat_copies
@@ -34,7 +34,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, with the largest id, even if that row is repeated."""
-    return mark_exact_copies(docs.select(COLUMNS), keep="largest").where("kept").select(COLUMNS)
+    return drop_exact_copies(docs.select(COLUMNS), keep="largest")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
