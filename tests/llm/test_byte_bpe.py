@@ -10,7 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_rows
-from tests.llm.corpus import assert_extras_survive, babble, frame, stored, with_clashing_columns
+from tests.llm.corpus import (
+    assert_extras_survive,
+    babble,
+    frame,
+    plan_of,
+    stored,
+    with_clashing_columns,
+)
 from tillhouse.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks, tokenizer_of
 from tillhouse.llm.jobs import RANK_FILE, standard_tokenizer, token_round_trip
 
@@ -30,7 +37,9 @@ def test_the_report_digests_the_ids_of_the_library(spark, tiny):
         texts = " ".join(map(str, ids)), row["text"]
         digests = (sha256(text.encode()).hexdigest() for text in texts)
         expected.append((row["doc_id"], len(ids), *digests))
-    assert_rows(token_round_trip(spark, tiny), expected)
+    report = token_round_trip(spark, tiny)
+    assert_rows(report, expected)
+    assert plan_of(report).count("encode(") == 1
 
 
 @pytest.mark.parametrize("name", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])

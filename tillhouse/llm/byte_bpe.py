@@ -128,9 +128,9 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text")
     def encode(texts: pa.Array) -> pa.Array:
         return shared.value.encode(texts)
 
-    text = F.make_valid_utf8(text_of(text_col))
-    ids = batch_function(docs.sparkSession, encode, "array<int>")(text)
-    return docs.withColumn("token_ids", ids)
+    # Without this mark, Spark encodes once more for each Python function that takes the ids.
+    encode_once = batch_function(docs.sparkSession, encode, "array<int>").asNondeterministic()
+    return docs.withColumn("token_ids", encode_once(F.make_valid_utf8(text_of(text_col))))
 
 
 def decode_ids(rows: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids") -> DataFrame:
