@@ -1,8 +1,10 @@
 """Formatting reply trees. All chat turns here are made up."""
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpus import frame, plan_of, with_clashing_columns
@@ -51,7 +53,7 @@ def test_paths_are_enumerated_and_ranked_as_by_walking_the_trees(spark, as_if_la
 
 def test_any_roles_and_texts_are_read_back_and_only_answers_count_for_the_loss(spark):
     chance = random.Random(2)
-    pieces = [*"<|\\>\n\r $1😀", "<|im_end|>\n", "<|im_start|>assistant\n", "<|n|>", "<\\|"]
+    pieces = [*"<|\\>\n\r $1😀\ufeff", "<|im_end|>\n", "<|im_start|>assistant\n", "<|n|>", "<\\|"]
 
     def forged():
         return "".join(chance.choices(pieces, k=chance.randint(0, 6)))
@@ -68,5 +70,30 @@ def test_any_roles_and_texts_are_read_back_and_only_answers_count_for_the_loss(s
     assert loss == [text for role, text in said if role == "assistant"]
 
 
+def test_tasks_share_the_numbering_of_a_long_conversation(spark, as_if_large):
+    turns = spark.range(6000).selectExpr("1L conv_id", "-id turn", "'user' role", "string(id) text")
+    rows = turns_as_replies(turns).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+    links = sorted((int(row.text), row.message_id, row.parent_id) for row in rows)
+    assert links == [(n, 5999 - n, 5998 - n) for n in range(6000)]
+
+
+def test_a_mask_of_very_many_spans_is_read_back(spark):
+    turn, count = "<|im_start|>assistant\n\ufeff😀<|im_end|>\n", 200_000
+    span = f"struct(n * {len(turn)} + {turn.index(chr(0xFEFF))} AS start, 2 AS length)"
+    spans = F.expr(f"transform(sequence(id, {count - 1}), n -> {span})")
+    texts = read_loss_texts(F.repeat(F.lit(turn), F.expr(f"int(id + {count})")), spans)
+    assert spark.range(1).select(texts).first()[0] == ["\ufeff😀"] * count
+
+
+def test_one_of_the_messages_that_share_an_id_counts_in_any_order(spark):
+    rows = [(1, 1, None, "user", "hi")] + [(1, 2, 1, "assistant", "a" * n) for n in (1, 2, 2, 3)]
+    [one], [other] = (
+        format_reply_trees(frame(spark, given, MESSAGES)).collect() for given in (rows, rows[::-1])
+    )
+    [(start, length)] = one.loss_spans
+    assert one == other and one.formatted[start:] == "a" * length + "<|im_end|>\n"
+
+
 def test_no_rows_give_no_rows(spark):
     assert chat_round_trip(frame(spark, [], TURNS)).collect() == []

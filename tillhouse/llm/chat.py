@@ -15,6 +15,7 @@ from tillhouse.functions.columns import ColumnOrName, column
 from tillhouse.llm.frames import store, text_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import least_row
+from tillhouse.operators.running import in_order, sum_before
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -29,16 +30,29 @@ def turns_as_replies(turns: DataFrame) -> DataFrame:
 
     Every row is a message, and gaps do not matter. Null turns come last. Rows that tie are
     ordered by role and text.
+
+    The messages of all conversations are numbered in one sequence, which is sorted in slices, so
+    tasks share a long conversation. A first message names a parent that its conversation lacks.
     """
-    order = F.col("turn").asc_nulls_last(), text_of("role"), text_of("text")
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select(
+    turn = F.col("turn").asc_nulls_last()
+    ordered = (
+        turns.select("conv_id", "turn", "role", "text")
+        .repartitionByRange("conv_id", turn)
+        .sortWithinPartitions("conv_id", turn, text_of("role"), text_of("text"))
+    )
+    # Storing the rows fixes their slices, and their ids, which are consecutive within a slice.
+    marks = {"slice": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    sliced = store(ordered.withColumns(marks))
+    slices = sliced.groupBy("slice").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    slices = in_order(slices, [], ["slice"]).add(earlier=sum_before("size")).rows
+    # One row per slice is broadcast.
+    return sliced.join(F.broadcast(store(slices)), "slice").selectExpr(
         "conv_id",
-        place.alias("message_id"),
-        F.nullif(place - 1, F.lit(0)).alias("parent_id"),
+        "earlier + id - first AS message_id",
+        "earlier + id - first - 1 AS parent_id",
         "role",
         "text",
-        F.lit(0.0).alias("score"),
+        "0D AS score",
     )
 
 
@@ -53,17 +67,22 @@ def format_reply_trees(
     as `loss_spans` the `start` (from 0) and `length` in code points of each text by `loss_roles`.
 
     A null role or text is empty, and a null score is left out of the mean. Null is a conversation
-    like any other. A message without an id is dropped, and of those that share one the least
-    counts. One whose parent is null or absent is a root. Messages in or under a cycle are on no
-    path. Other columns are ignored. No rows give no rows.
+    like any other. A message without an id is dropped, and of those that share one always the same
+    one counts. One whose parent is null or absent is a root. Messages in or under a cycle are on
+    no path. Other columns are ignored. No rows give no rows.
+
+    Paths are found, ranked and laid out from ids and lengths alone, by joins and sliced sorts, so
+    one tree may hold most of the rows. Only a chosen path is ever gathered, as it becomes one row.
     """
-    nodes = store(_nodes(messages))
+    written = _written(messages, loss_roles)
+    nodes = store(least_row(written.drop("turn"), ["node"]))
     jumps = _ancestor_jumps(nodes)
     leaves = jumps[-1].where("above IS NULL")
     leaves = leaves.join(nodes.selectExpr("parent AS node").distinct(), "node", "left_anti")
-    mean = F.try_divide("total", "scored")
-    ranking = Window.partitionBy("node.conv").orderBy(mean.desc(), F.desc("steps"), "node")
-    chosen = leaves.withColumns({"score": mean, "branch": F.row_number().over(ranking)})
+    leaves = leaves.selectExpr("node.conv", "node", "steps", "try_divide(total, scored) AS score")
+    ranked = in_order(leaves, ["conv"], [F.desc("score"), F.desc("steps"), "node"])
+    chosen = ranked.add(better=sum_before(F.lit(1))).rows
+    chosen = chosen.withColumn("branch", F.expr("int(better + 1)"))
     chosen = chosen if branches is None else chosen.where(F.col("branch") <= branches)
 
     path = F.struct("node", "branch", "score").alias("path")
@@ -72,7 +91,8 @@ def format_reply_trees(
         climbed = f"stack(2, node, height, above, height + {1 << level}) AS (node, height)"
         members = lookup(members, jump.select("node", "above"), "node", "inner")
         members = members.selectExpr("path", climbed).where("node IS NOT NULL")
-    return _formatted(lookup(members, nodes, "node", "inner"), loss_roles)
+    steps = lookup(members, nodes.drop("parent", "score"), "node", "inner")
+    return _formatted(steps, written.select("node", "check", "turn"))
 
 
 def read_turns(formatted: ColumnOrName) -> Column:
@@ -87,9 +107,19 @@ def read_turns(formatted: ColumnOrName) -> Column:
 
 
 def read_loss_texts(formatted: ColumnOrName, spans: ColumnOrName) -> Column:
-    """The original text under each span of the loss mask."""
-    whole = column(formatted)
-    return F.transform(spans, lambda s: unescape(whole.substr(s["start"] + 1, s["length"])))
+    """The original text under each span of the loss mask, in time linear in the conversation.
+
+    Finding a code point in UTF-8 takes a scan from the start, so the spans are cut from UTF-32.
+    """
+
+    def text_under(wide: Column, span: Column) -> Column:
+        # The line break before a text comes along, or a leading byte-order mark would be dropped.
+        piece = wide.substr(4 * span["start"] - 3, 4 * span["length"] + 4)
+        return unescape(F.substr(F.decode(piece, "UTF-32"), F.lit(2)))
+
+    # Passing the encoded text through an array has it computed once rather than for each span.
+    once = F.array(F.encode(column(formatted), "UTF-32"))
+    return F.transform(once, lambda wide: F.transform(spans, lambda s: text_under(wide, s)))[0]
 
 
 def escape(text: Column) -> Column:
@@ -102,21 +132,29 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def _nodes(messages: DataFrame) -> DataFrame:
-    """One row per message. As a field of the keys, a null conversation finds itself in joins."""
+def _written(messages: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+    """Each message as a `turn` of the template, with its keys, a hash as `check`, and its sizes.
+
+    As a field of the keys, a null conversation finds itself in joins.
+    """
 
     def key(name: str) -> Column:
         own = F.col(name).cast(messages.schema["message_id"].dataType)
         return F.when(own.isNotNull(), F.struct(F.col("conv_id").alias("conv"), own.alias("id")))
 
-    nodes = messages.select(
+    role = F.replace(escape(text_of("role")), F.lit("\n"), F.lit(_BREAK_IN_ROLE))
+    body = escape(text_of("text"))
+    turn = F.concat(F.lit(TURN_START), role, F.lit("\n"), body, F.lit(TURN_END))
+    return messages.where("message_id IS NOT NULL").select(
         key("message_id").alias("node"),
         key("parent_id").alias("parent"),
-        text_of("role").alias("role"),
-        text_of("text").alias("text"),
+        F.xxhash64(text_of("role"), text_of("text")).alias("check"),
         F.nanvl(F.col("score").cast("double"), F.lit(None).cast("double")).alias("score"),
+        text_of("role").isin(*loss_roles).alias("counts"),
+        F.length(body).alias("body_length"),
+        F.length(turn).alias("turn_length"),
+        turn.alias("turn"),
     )
-    return least_row(nodes.where("node IS NOT NULL"), ["node"])
 
 
 def _ancestor_jumps(nodes: DataFrame) -> list[DataFrame]:
@@ -141,28 +179,22 @@ def _ancestor_jumps(nodes: DataFrame) -> list[DataFrame]:
         jumps.append(store(doubled.union(jumps[-1].where("above IS NULL"))))
 
 
-def _formatted(members: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
-    role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(_BREAK_IN_ROLE))
-    turns = members.select(
-        "path",
-        "height",
-        F.col("role").isin(*loss_roles).alias("counts"),
-        F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("head"),
-        escape(F.col("text")).alias("body"),
-    )
-    whole, length = F.concat("head", "body", F.lit(TURN_END)), F.length("body")
-    so_far = F.sum(F.length(whole)).over(Window.partitionBy("path").orderBy(F.desc("height")))
-    start = (so_far - len(TURN_END) - length).cast("int")
-    turns = turns.withColumn("span", F.struct(start.alias("start"), length.alias("length")))
-    paths = turns.groupBy("path").agg(
-        F.sort_array(F.collect_list(F.struct("span", whole.alias("text")))).alias("turns"),
-        F.sort_array(F.collect_list(F.when(F.col("counts"), F.col("span")))).alias("loss_spans"),
+def _formatted(steps: DataFrame, turns: DataFrame) -> DataFrame:
+    """Lay out the steps of each path and fetch their turns. Sets make repeated rows count once."""
+    so_far = F.sum("turn_length").over(Window.partitionBy("path").orderBy(F.desc("height")))
+    start = (so_far - len(TURN_END) - F.col("body_length")).cast("int")
+    span = F.struct(start.alias("start"), F.col("body_length").alias("length"))
+    placed = steps.select("path", "node", "check", "counts", span.alias("span"))
+    paths = placed.join(turns, ["node", "check"]).groupBy("path")
+    paths = paths.agg(
+        F.sort_array(F.collect_set(F.struct("span", "turn"))).alias("turns"),
+        F.sort_array(F.collect_set(F.when(F.col("counts"), F.col("span")))).alias("loss_spans"),
     )
     return paths.selectExpr(
         "path.node.conv AS conv_id",
         "path.branch",
         "path.node.id AS leaf_id",
         "path.score",
-        "array_join(turns.text, '') AS formatted",
+        "array_join(turns.turn, '') AS formatted",
         "loss_spans",
     )
