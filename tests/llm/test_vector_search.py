@@ -9,7 +9,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpus import frame, with_clashing_columns
 from tillhouse.llm import vector_search
 from tillhouse.llm.jobs import nearest_embeddings
-from tillhouse.llm.vector_search import KdTree, quantize, top_k
+from tillhouse.llm.vector_search import KdTree, Leaders, quantize, top_k
 from tillhouse.statements import statement
 
 VECTORS = "vec_id long, vector array<long>"
@@ -38,10 +38,21 @@ def test_boxes_spare_most_leaves_in_few_dimensions(monkeypatch):
     points = np.random.default_rng(2).integers(0, 10**6, (4096, 2))
     tree, scored, scores = KdTree.build(np.arange(4096), points, 16), [], vector_search._scores
     monkeypatch.setattr(vector_search, "_scores", lambda *a: scored.append(a) or scores(*a))
-    assert tree.search(points[5], 3, "euclidean", -(1 << 63), None)[0][0] == 5
+    leaders = Leaders(3, np.array([-(1 << 63)]))
+    tree.search(points[5:6], "euclidean", leaders, None)
+    assert leaders.hits[1, 0] == 5
     assert len(scored) < 8
 
 
+def test_floors_pass_through_several_rings_of_shards_and_huge_scores_stay_exact(spark):
+    # Doubles could not tell these scores apart.
+    points = np.random.default_rng(3).integers(0, 9, (200, 2)) + (1 << 30)
+    rows, scores = frame(spark, enumerate(points.tolist()), VECTORS), (points @ points[0]).tolist()
+    best = sorted(range(1, len(points)), key=lambda n: (-scores[n], n))[:30]
+    expected = [(0, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
+    assert_rows(top_k(rows, rows.where("vec_id = 0"), 30, shard_size=4), expected)
+
+
 def test_odd_vectors_take_no_part_or_a_defined_one(spark):
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0])]
     rows = [(0, [1.0, 1.0]), (1, [-0.0001]), (2, []), (3, [0.5, 0.5]), (3, [0.5, 0.5]), (3, [2.0])]

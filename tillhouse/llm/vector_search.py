@@ -15,13 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, column
-from tillhouse.llm.arrays import owners_of, places_in
+from tillhouse.llm.arrays import owners_of, places_in, runs
 from tillhouse.llm.frames import map_batches, store
 from tillhouse.operators.rows import spread
+from tillhouse.scratch import Relay
 
 Metric = Literal["inner_product", "euclidean"]
 
 _NO_FLOOR = -(1 << 63)
+# Each pass reaches this many times as many shards as the passes before it.
+_WIDENING = 16
+_HITS = "query_id long, vec_id long, score long"
 _TREE_ARRAYS = ("ids", "vectors", "leaf_bounds", "lows", "highs")
 
 
@@ -35,6 +39,32 @@ def quantize(embedding: ColumnOrName, scale: int = 1024) -> Column:
     return F.transform(column(embedding), whole)
 
 
+class Leaders:
+    """The best `k` rows so far for each query of a block.
+
+    Attributes:
+        floors: For each query, the score below which no row can be among its best.
+        hits: Three rows: the place of a query in the block, an id and its score.
+    """
+
+    def __init__(self, k: int, floors: np.ndarray) -> None:
+        self.floors, self.hits = floors.copy(), np.zeros((3, 0), np.int64)
+        self._k, self._last_ids = k, np.full(len(floors), np.iinfo(np.int64).max)
+
+    def offer(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the hits that beat their query's k-th, and raise the floors."""
+        floors = self.floors[askers]
+        better = (scores > floors) | (scores == floors) & (ids <= self._last_ids[askers])
+        if not better.any():
+            return
+        hits = np.hstack([self.hits, [askers[better], ids[better], scores[better]]])
+        hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+        places = places_in(runs(hits[0])[1])
+        full, last_ids, last_scores = hits[:, places == self._k - 1]
+        self._last_ids[full], self.floors[full] = last_ids, last_scores
+        self.hits = hits[:, places < self._k]
+
+
 @dataclass(frozen=True)
 class KdTree:
     """A complete binary tree, in which node n has the children 2n + 1 and 2n + 2.
@@ -69,33 +99,37 @@ class KdTree:
         return cls(ids[order], vectors[order], bounds, np.array(lows), np.array(highs))
 
     def search(
-        self, query: np.ndarray, k: int, metric: Metric, floor: int, skipped_id: int | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best `k` rows that score `floor` or more, best box first."""
-        if metric == "inner_product":
-            best_corners = np.where(query > 0, self.highs, self.lows)
-        else:
-            best_corners = query.clip(self.lows, self.highs)
-        bounds = _scores(best_corners, query, metric).tolist()
-        ids = scores = np.zeros(0, np.int64)
-        queue, first_leaf = [(-bounds[0], 0)], len(bounds) // 2
-        # A box that only ties with the floor may still hold a smaller id.
-        while queue and -queue[0][0] >= floor:
-            node = heapq.heappop(queue)[1]
+        self, queries: np.ndarray, metric: Metric, leaders: Leaders, skipped_ids: np.ndarray | None
+    ) -> None:
+        """Offer `leaders` the rows that reach their floors, opening the best box first.
+
+        The queries walk the tree together, so that a leaf costs one matrix product. Each drops out
+        at a box whose bound lies under its own floor.
+        """
+        queue, first_leaf = [], len(self.lows) // 2
+
+        def enqueue(node: int, askers: np.ndarray) -> None:
+            bounds = _box_bounds(queries[askers], self.lows[node], self.highs[node], metric)
+            heapq.heappush(queue, (-bounds.max(), node, askers, bounds))
+
+        enqueue(0, np.arange(len(queries)))
+        while queue:
+            _, node, askers, bounds = heapq.heappop(queue)
+            # A box that only ties with the floor may still hold a smaller id.
+            askers = askers[bounds >= leaders.floors[askers]]
+            if not len(askers):
+                continue
             if node < first_leaf:
-                for child in (2 * node + 1, 2 * node + 2):
-                    heapq.heappush(queue, (-bounds[child], child))
+                enqueue(2 * node + 1, askers)
+                enqueue(2 * node + 2, askers)
                 continue
             leaf = slice(*self.leaf_bounds[node - first_leaf : node - first_leaf + 2])
-            leaf_ids, leaf_scores = self.ids[leaf], _scores(self.vectors[leaf], query, metric)
-            if leaf_scores.max() >= floor:
-                wanted = (leaf_scores >= floor) & (leaf_ids != skipped_id)
-                ids = np.concatenate([ids, leaf_ids[wanted]])
-                scores = np.concatenate([scores, leaf_scores[wanted]])
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-                floor = int(scores[-1]) if len(scores) == k else floor
-        return ids, scores
+            ids, scores = self.ids[leaf], _scores(queries[askers], self.vectors[leaf], metric)
+            wanted = scores >= leaders.floors[askers, None]
+            if skipped_ids is not None:
+                wanted &= ids != skipped_ids[askers, None]
+            rows, places = np.divmod(np.flatnonzero(wanted), len(ids))
+            leaders.offer(askers[rows], ids[places], scores[rows, places])
 
 
 def top_k(
@@ -106,7 +140,7 @@ def top_k(
     skip_own_id: bool = True,
     shard_size: int = 8192,
     leaf_size: int = 256,
-    block_size: int = 256,
+    block_size: int = 512,
     id_col: str = "vec_id",
     vector_col: str = "vector",
 ) -> DataFrame:
@@ -114,9 +148,10 @@ def top_k(
 
     The score is the inner product, or the negative squared Euclidean distance. Candidates are
     dealt by the hash of their integer id into shards of about `shard_size`, so copies of one
-    vector spread out, and queries meet them in blocks of about `block_size`. Each query first
-    searches one shard, and its k-th score there is the floor for all the others. The sizes have
-    no effect on the result.
+    vector spread out, and queries meet them in blocks of about `block_size`. A block first
+    searches one shard and then ever more at a time, and each query's k-th score so far is its
+    floor for the next pass. So the hits sent on per query grow only with the logarithm of the
+    number of shards, ties apart. The sizes have no effect on the result.
 
     Ties go to the smaller id, and a query gets fewer rows only if there are fewer candidates. A
     row with a null id, vector or component takes no part. Of rows that share an id, the least
@@ -136,44 +171,41 @@ def top_k(
         return pa.table({"shard": shard["shard"][:1], **arrays})
 
     def search_trees(batch: pa.RecordBatch) -> Iterator[dict]:
-        for row, shard in enumerate(batch["shard"].to_pylist()):
+        for row, block in enumerate(batch["queries"]):
+            ids, vectors, floors = block.values.flatten()
+            ids, leaders = ids.to_numpy(), Leaders(k, floors.fill_null(_NO_FLOOR).to_numpy())
             tree = _read_tree(batch, row, width)
-            ids, vectors, floors, searched = batch["queries"][row].values.flatten()
-            block = zip(ids.to_pylist(), _matrix(vectors, width), floors.to_pylist(), searched)
-            hits = [
-                (own, *tree.search(query, k, metric, floor, own if skip_own_id else None))
-                for own, query, floor, done in block
-                if done.as_py() != shard
-            ]
-            if hits:
-                query_ids, found, scores = zip(*hits)
-                yield {
-                    "query_id": np.repeat(query_ids, list(map(len, found))),
-                    "vec_id": np.concatenate(found),
-                    "score": np.concatenate(scores),
-                }
-
-    def search(query_blocks: DataFrame) -> DataFrame:
-        meetings = spread(query_blocks, "shard").join(spread(trees, "shard"), "shard")
-        return map_batches(meetings, search_trees, "query_id long, vec_id long, score long")
-
-    home, block = F.pmod(F.xxhash64("id"), F.lit(shards)), F.pmod(F.hash("id"), F.lit(blocks))
-    schema = ", ".join(["shard long", *(f"{name} binary" for name in _TREE_ARRAYS)])
-    trees = store(rows.withColumn("shard", home).groupBy("shard").applyInArrow(build_tree, schema))
-    gathered = F.collect_list(F.struct("id", "vector", "floor", "searched")).alias("queries")
-
-    fresh = asked.withColumns({"floor": F.lit(_NO_FLOOR), "searched": F.lit(-1)})
-    at_home = fresh.groupBy(home.alias("shard"), block % (blocks // shards + 1)).agg(gathered)
-    first = store(search(at_home))
-    kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
-    primed = asked.join(first.groupBy(F.col("query_id").alias("id")).agg(kth), "id", "left")
-    primed = primed.withColumns({"floor": F.coalesce("floor", F.lit(_NO_FLOOR)), "searched": home})
-    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1)))
-    elsewhere = primed.groupBy(block).agg(gathered).select(every_shard.alias("shard"), "queries")
+            tree.search(_matrix(vectors, width), metric, leaders, ids if skip_own_id else None)
+            askers, found, scores = leaders.hits
+            yield {"query_id": ids[askers], "vec_id": found, "score": scores}
 
+    shard, block = F.pmod(F.xxhash64("id"), F.lit(shards)), F.pmod(F.hash("id"), F.lit(blocks))
+    schema = ", ".join(["shard long", *(f"{name} binary" for name in _TREE_ARRAYS)])
+    trees = store(rows.withColumn("shard", shard).groupBy("shard").applyInArrow(build_tree, schema))
+    gathered = F.collect_list(F.struct("id", "vector", "floor")).alias("queries")
+
+    no_hits = asked.selectExpr("id AS query_id", "id AS vec_id", "0L AS score").where("false")
+    best, searched, relay = _ranked(no_hits, k), 0, Relay()
+    while searched < shards:
+        reach = min(searched * _WIDENING + 1, shards)
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+        visits = (
+            asked.join(floors, "id", "left")
+            .groupBy(block.cast("long").alias("block"))
+            .agg(gathered)
+            .withColumn("step", F.explode(F.sequence(F.lit(searched), F.lit(reach - 1))))
+            .select(((F.col("block") + F.col("step")) % shards).alias("shard"), "queries")
+        )
+        meetings = spread(visits, "shard").join(spread(trees, "shard"), "shard")
+        hits = map_batches(meetings, search_trees, _HITS).union(best.drop("rank"))
+        best, searched = store(_ranked(hits, k), relay), reach
+    return best
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    """Each query's best `k` hits. Spark applies the limit in every task before the shuffle."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = first.union(search(elsewhere)).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -209,5 +241,20 @@ def _read_tree(batch: pa.RecordBatch, row: int, width: int) -> KdTree:
     return KdTree(**arrays | matrices)
 
 
-def _scores(points: np.ndarray, query: np.ndarray, metric: Metric) -> np.ndarray:
-    return points @ query if metric == "inner_product" else -np.square(points - query).sum(axis=1)
+def _box_bounds(
+    queries: np.ndarray, low: np.ndarray, high: np.ndarray, metric: Metric
+) -> np.ndarray:
+    """For each query, the best score of any point in the box."""
+    if metric == "inner_product":
+        return queries.clip(min=0) @ high + queries.clip(max=0) @ low
+    return -np.square(queries - queries.clip(low, high)).sum(axis=1)
+
+
+def _scores(queries: np.ndarray, points: np.ndarray, metric: Metric) -> np.ndarray:
+    """Each query's score with each point. Doubles multiply faster, and are exact up to 2 ** 53."""
+    greatest = queries.shape[1] * int(np.abs(queries).max()) * int(np.abs(points).max())
+    kind = np.float64 if greatest < 1 << 53 else np.int64
+    products = (queries.astype(kind) @ points.astype(kind).T).astype(np.int64)
+    if metric == "inner_product":
+        return products
+    return 2 * products - np.square(queries).sum(axis=1)[:, None] - np.square(points).sum(axis=1)
