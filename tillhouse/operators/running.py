@@ -72,11 +72,15 @@ class OrderedGroups:
         """The rows, with the columns added so far."""
         return self.sliced.drop(_SLICE)
 
+    @property
+    def within_slice(self) -> WindowSpec:
+        """A window on `sliced` over the part of a row's group that lies in its slice."""
+        return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
+
     def add(self, **folds: Fold) -> "OrderedGroups":
         """Add one column per fold."""
-        within_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
         columns = {
-            name: fold.merge(F.col("_carried")[name], fold.over(fold.value, within_slice))
+            name: fold.merge(F.col("_carried")[name], fold.over(fold.value, self.within_slice))
             for name, fold in folds.items()
         }
         # Only the first and the last group of a slice can reach beyond it, so at most two rows
