@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import nulls_last
+from tillhouse.functions.columns import nulls_last, quoted
 from tillhouse.functions.times import PERIOD, moment, newest_first, period_of
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import flatten_arrays, least_row
+from tillhouse.operators.rows import flatten_arrays, least_row, stack
 from tillhouse.plans import staging
 from tillhouse.plans.marketplace import Marketplace
 from tillhouse.plans.star import ORDER_DETAILS, line_fact, order_fact
@@ -29,6 +29,13 @@ def newest_versions(updates: DataFrame) -> DataFrame:
     return least_row(usable_versions(updates), ["order_id"], [newest_first("exported_at")])
 
 
+def updated_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The staged `orders`, in their own columns, once each newest version has been applied."""
+    newest = staging.read_order_times(newest_versions(updates))
+    kept = orders.join(newest.select("order_id"), "order_id", "left_anti")
+    return stack([kept, newest]).selectExpr(*map(quoted, orders.columns))
+
+
 def monthly_order_table(spark: SparkSession, path: str) -> PartitionedTable:
     """A table keyed by order and laid out by purchase month, as updates favour recent months."""
     return PartitionedTable(spark, path, key=["order_id"], partition_by=PERIOD)
