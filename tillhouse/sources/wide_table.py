@@ -1,5 +1,6 @@
 """The wide CSV table to which hand-entered records are appended."""
 
+import re
 import uuid
 from collections.abc import Sequence
 from itertools import count
@@ -8,12 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
-from tillhouse.operators.rows import append_by_name, project
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import append_by_name, literal_rows, project
 from tillhouse.scratch import output_path
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import read_csv, read_header, write_csv
 from tillhouse.sources.raw import read_table
 
+FILE_NO, RECORD_NO = "_file_no", "_record_no"
+
+_APPENDED = "part-appended-"
+
 
 class WideTable:
     """A CSV table whose header defines its fields. Stored files are never changed.
@@ -22,6 +28,9 @@ class WideTable:
     when the table is a single file. Then all records are written to a new edition beside the old
     one, `<path>.v2`, `<path>.v3` and so on, which becomes the table once it is complete. Appends
     may run side by side, but not while a new edition is being written.
+
+    Records keep their order: first come the files that the table began with, by name, and then
+    those appended, which are numbered as they arrive.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -51,6 +60,24 @@ class WideTable:
         """The files of every edition, in the order of their arrival."""
         return [file for path in self._editions() for file in files.data_files(self.spark, path)]
 
+    def files_in_order(self) -> list[files.DataFile]:
+        """The current edition's files that are not empty, in the order of their records."""
+        filled = (file for file in files.data_files(self.spark, self.location) if file.size)
+        return sorted(filled, key=lambda file: _file_order(_name(file)))
+
+    def placed_records(self, among: Sequence[files.DataFile]) -> DataFrame:
+        """The records of some files of one edition, each with where it lies.
+
+        `FILE_NO` is the file's place in `among`. `RECORD_NO` rises by one from record to record of
+        a file, since one task reads the whole of it, but it may start anywhere.
+        """
+        records = read_csv(self.spark, [file.path for file in among])
+        name = "url_decode(replace(substring_index(input_file_name(), '/', -1), '+', '%2B'))"
+        origin = {"_file": F.expr(name), RECORD_NO: F.monotonically_increasing_id()}
+        places = [{"_file": _name(file), FILE_NO: place} for place, file in enumerate(among)]
+        placed = lookup(records.withColumns(origin), literal_rows(self.spark, places), "_file")
+        return placed.drop("_file")
+
     def read(self) -> DataFrame:
         """The records stored at this moment, with every field as text."""
         return read_csv(self.spark, self.location)
@@ -74,15 +101,28 @@ class WideTable:
         staged = files.join(edition, "_batches", batch)
         if not files.is_complete(self.spark, staged):
             write_csv(records, staged, mode="overwrite")
-        for name in files.visible_names(self.spark, staged):
-            files.move(self.spark, files.join(staged, name), files.join(edition, name))
+        appended = files.matching(self.spark, edition, f"{_APPENDED}*")
+        last = max((int(n.removeprefix(_APPENDED).partition("-")[0]) for n in appended), default=0)
+        names = sorted(files.visible_names(self.spark, staged), key=_file_order)
+        for number, name in enumerate(names, last + 1):
+            target = files.join(edition, f"{_APPENDED}{number:09}-{name}")
+            files.move(self.spark, files.join(staged, name), target)
         files.write_note(self.spark, _receipt(edition, batch), "")
 
     def _add_edition(self, records: DataFrame, edition: str, batch: str) -> None:
-        write_csv(append_by_name(self.read(), records), edition, mode="overwrite")
+        write_csv(append_by_name(self._read_in_order(), records), edition, mode="overwrite")
         files.write_note(self.spark, _receipt(edition, batch), "")
         files.write_note(self.spark, files.join(edition, "_EDITION"), "")
 
+    def _read_in_order(self) -> DataFrame:
+        """One partition per file. Left alone, Spark would read the largest files first."""
+        present = self.files_in_order()
+        if len(present) == 1:
+            return self.read()
+        placed = self.placed_records(present)
+        by_file = placed.repartitionById(len(present), F.col(FILE_NO).cast("int"))
+        return by_file.sortWithinPartitions(FILE_NO, RECORD_NO).drop(FILE_NO, RECORD_NO)
+
     def _edition(self, number: int) -> str:
         return f"{self.path}.v{number}"
 
@@ -118,5 +158,16 @@ def merged_csv_round_trip(
     return read_csv(spark, path, {"line_no": "bigint"})
 
 
+def _name(file: files.DataFile) -> str:
+    return file.path.rpartition("/")[2]
+
+
+def _file_order(name: str) -> tuple:
+    """Appended files come last, and numbers within names compare by value."""
+    pieces = re.split(r"([0-9]+)", name)
+    by_value = [int(piece) if place % 2 else piece for place, piece in enumerate(pieces)]
+    return name.startswith(_APPENDED), by_value, name
+
+
 def _receipt(edition: str, batch: str) -> str:
     return files.join(edition, "_batches", batch, "_ADDED")
