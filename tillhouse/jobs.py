@@ -14,7 +14,15 @@ Job = Callable[..., DataFrame]
 
 # The modules that define jobs, by subject.
 SUBJECTS = {
-    "Warehouse": ("plans.tables", "plans.updates", "plans.history", "plans.export"),
+    "Warehouse": (
+        "plans.tables",
+        "plans.updates",
+        "plans.history",
+        "plans.export",
+        "plans.releases",
+        "plans.keyed_star",
+        "plans.erasure",
+    ),
     "Record entry": ("intake.sellers", "intake.order_lines", "sources.wide_table"),
     "Data quality": (
         "quality.profiling",
@@ -22,13 +30,21 @@ SUBJECTS = {
         "quality.audits",
         "quality.resends",
         "quality.corrections",
+        "quality.drift",
+    ),
+    "Sales": (
+        "reports.sales",
+        "reports.bridge",
+        "reports.products",
+        "reports.substitutes",
+        "reports.buyers",
+        "reports.estimates",
     ),
-    "Sales": ("reports.sales", "reports.products", "reports.buyers", "reports.estimates"),
     "Finance": ("reports.finance",),
     "Service": ("reports.delivery", "reports.sellers", "reports.reviews"),
     "Places": ("geo.places", "geo.logistics"),
     "Networks": ("graphs.copurchases", "graphs.identities", "graphs.attribution"),
-    "Streams": ("streaming.submissions", "streaming.orders"),
+    "Streams": ("streaming.submissions", "streaming.orders", "streaming.stalls"),
     "Models": (
         "models.delivery",
         "models.freight",
