@@ -9,6 +9,7 @@ from tests import made_up
 from tests.comparing import assert_matches_sql
 from tillhouse.cli import main
 from tillhouse.jobs import all_jobs, jobs_about
+from tillhouse.plans.releases import Releases
 from tillhouse.statements import statement
 
 FIELDS = ["seller_id", "seller_city", "seller_state", "price"]
@@ -89,3 +90,15 @@ def test_run_keeps_the_rows_of_a_job(spark, tiny, tmp_path):
 def test_run_refuses_a_cutoff_that_the_job_would_ignore(spark, tiny):
     with pytest.raises(SystemExit, match="takes no cut-off"):
         main(["run", "monthly_sales", tiny, "--cutoff", "2023-01-01"])
+
+
+def test_load_stores_typed_rows(spark, wide_file, tmp_path):
+    main(["load", wide_file, str(tmp_path / "typed")])
+    assert spark.read.parquet(str(tmp_path / "typed")).collect() == [("s1", "Town", "AA", 1.5)]
+
+
+def test_releases_switches_back_to_a_kept_release(spark, tmp_path, capsys):
+    for name in ("monday", "tuesday"):
+        Releases(spark, str(tmp_path)).publish(name, {"numbers": spark.range(1)})
+    main(["releases", str(tmp_path), "--make-current", "1"])
+    assert capsys.readouterr().out == "* 1 monday\n  2 tuesday\n"

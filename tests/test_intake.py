@@ -10,7 +10,7 @@ from tillhouse.intake import seller_index
 from tillhouse.intake.append import append_form, append_raw, append_typed
 from tillhouse.intake.order_lines import intake_order_lines
 from tillhouse.intake.records import field_type
-from tillhouse.intake.sellers import shortlist_of
+from tillhouse.intake.seller_menu import SellerMenu
 from tillhouse.sources import files, wide_table
 from tillhouse.sources.raw import read_table
 from tillhouse.sources.wide_table import WideTable
@@ -132,7 +132,8 @@ def test_sellers_keep_their_numbers_through_appends_and_editions(spark, posts, t
     table = WideTable(spark, made_up.write_csv_file(tmp_path / "a+b c.csv", FIELDS, old))
     append_raw(table, posts.where("seller_id = 's2'"))
     append_form(table, posts.where("seller_id = 's1'"))
-    menu = shortlist_of(seller_index.seller_entries(table), "arrival")
+    SellerMenu(table).refresh()
+    menu = SellerMenu(table).read()
     assert_rows(menu.select("choice_no", "seller_id"), enumerate(["z", "b", "y", "s2", "s1"], 1))
 
 

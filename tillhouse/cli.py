@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import PERIOD
 from tillhouse.intake.append import append_form, append_raw, append_typed
-from tillhouse.intake.seller_index import seller_entries
-from tillhouse.intake.sellers import shortlist_of
+from tillhouse.intake.seller_menu import SellerMenu
 from tillhouse.jobs import SUBJECTS, all_jobs, jobs_about
 from tillhouse.operators.rows import literal_rows
+from tillhouse.plans.releases import Releases
 from tillhouse.plans.staging import Rules
 from tillhouse.plans.warehouse import build_warehouse
 from tillhouse.scratch import discard_working_folder
@@ -22,6 +22,7 @@ from tillhouse.sources.csv_files import Split, read_csv
 from tillhouse.sources.parquet import replace_table
 from tillhouse.sources.raw import describe_exports, stream_table
 from tillhouse.sources.schemas import EXPORT_FILES
+from tillhouse.sources.typed_load import describe_loaded, load_csv
 from tillhouse.sources.wide_table import WideTable
 from tillhouse.streaming.submissions import start_intake
 
@@ -75,6 +76,17 @@ def _parser() -> argparse.ArgumentParser:
     describe.add_argument("input_dir")
     describe.set_defaults(action=_describe)
 
+    load = commands.add_parser("load", help="load any headed CSV into a typed Parquet table")
+    load.add_argument("source", help="a CSV file or folder")
+    load.add_argument("target", help="the Parquet table to replace")
+    load.add_argument("--split", choices=get_args(Split), default="files")
+    load.set_defaults(action=_load)
+
+    releases = commands.add_parser("releases", help="list the warehouse releases, or switch to one")
+    releases.add_argument("folder", help="the folder of the releases")
+    releases.add_argument("--make-current", type=int, metavar="NUMBER")
+    releases.set_defaults(action=_releases)
+
     intake = commands.add_parser("intake", help="append submissions to the wide CSV table")
     intake.add_argument("mode", choices=APPENDERS)
     intake.add_argument("table", help="the wide table: a CSV file or folder")
@@ -154,6 +166,20 @@ def _describe(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show(describe_exports(spark, arguments.input_dir).orderBy("table_name", "position"), 1000)
 
 
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    stored = load_csv(spark, arguments.source, arguments.target, arguments.split)
+    _show(describe_loaded({arguments.target: stored}).drop("table_name"), len(stored.columns))
+
+
+def _releases(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    releases = Releases(spark, arguments.folder)
+    if arguments.make_current is not None:
+        releases.make_current(arguments.make_current)
+    current = releases.current()
+    for name, number in releases.numbers().items():
+        print(f"{'*' if number == current else ' '} {number} {name}")
+
+
 def _intake(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table, path = WideTable(spark, arguments.table), arguments.submissions
     is_parquet = path.rstrip("/").endswith(".parquet")
@@ -169,8 +195,10 @@ def _enter(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _sellers(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    entries = seller_entries(WideTable(spark, arguments.table))
-    _show(shortlist_of(entries, "arrival", arguments.rows), arguments.rows)
+    menu = SellerMenu(WideTable(spark, arguments.table))
+    menu.refresh()
+    shortlist = menu.read(arguments.rows).where("on_shortlist").orderBy("choice_no")
+    _show(shortlist.drop("first_position", "on_shortlist"), arguments.rows)
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -5,39 +5,37 @@ import uuid
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.intake.sellers import SELLER_FIELDS
-from tillhouse.operators.rows import literal_rows, project, stack
+from tillhouse.operators.rows import stack
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import read_csv
-from tillhouse.sources.wide_table import WideTable, field_texts
+from tillhouse.sources.wide_table import WideTable, as_fields
 
-_ARRIVAL = "arrival struct<file: bigint, record: bigint>"
 _COVERED = "_files.json"
 
 
 def seller_entries(table: WideTable) -> DataFrame:
-    """Every seller id, city and state in the table, with an `arrival` that sorts as they came.
+    """Every seller id, city and state in the table, for filling in the places of known sellers.
 
     An entry may have several rows. They are kept in `<path>.sellers`, in parts that each name the
     files they were made from. A call reads only the files that no part covers, whichever tool
     added them, and ignores a part once one of its files has changed or gone.
     """
     spark, index = table.spark, f"{table.path}.sellers"
-    places = {file: place for place, file in enumerate(table.all_files())}
+    present = set(table.all_files())
     names = files.visible_names(spark, index) if files.exists(spark, index) else []
     parts = {part: _covered(table, part) for part in (files.join(index, name) for name in names)}
-    parts = {part: covered for part, covered in parts.items() if covered and covered <= set(places)}
+    parts = {part: covered for part, covered in parts.items() if covered and covered <= present}
 
     covered = set().union(*parts.values())
-    new = {file: place for file, place in places.items() if file.size and file not in covered}
+    new = sorted(file for file in present - covered if file.size)
     if new:
         part = files.join(index, uuid.uuid4().hex)
-        _first_arrivals(table, new).write.parquet(part)
-        files.write_note(spark, files.join(part, _COVERED), json.dumps(list(new)))
+        _distinct_entries(table, new).write.parquet(part)
+        files.write_note(spark, files.join(part, _COVERED), json.dumps(new))
         parts[part] = set(new)
-    schema = ", ".join([*(f"{name} string" for name in SELLER_FIELDS), _ARRIVAL])
+    schema = ", ".join(f"{name} string" for name in SELLER_FIELDS)
     return spark.read.schema(schema).parquet(*parts)
 
 
@@ -46,22 +44,10 @@ def _covered(table: WideTable, part: str) -> set[files.DataFile]:
     return {files.DataFile(*file) for file in noted or []}
 
 
-def _first_arrivals(table: WideTable, places: dict[files.DataFile, int]) -> DataFrame:
+def _distinct_entries(table: WideTable, among: list[files.DataFile]) -> DataFrame:
     """Editions differ in their headers, so each is read on its own."""
-    editions = defaultdict(dict)
-    for file, place in places.items():
-        folder, _, name = file.path.rpartition("/")
-        editions[folder][name] = place
-
-    def arrivals(folder: str, names: dict[str, int]) -> DataFrame:
-        records = read_csv(table.spark, [files.join(folder, name) for name in names])
-        # One task reads a whole file, so its records get rising ids.
-        origin = {"uri": F.input_file_name(), "record": F.monotonically_increasing_id()}
-        records = project(records, field_texts(records, SELLER_FIELDS) | origin)
-        firsts = records.groupBy(*SELLER_FIELDS, "uri").agg(F.min("record").alias("record"))
-        name = F.expr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))")
-        numbers = literal_rows(table.spark, [{"name": n, "file": names[n]} for n in names])
-        return firsts.withColumn("name", name).join(numbers, "name")
-
-    records = stack(arrivals(*edition) for edition in editions.items())
-    return records.groupBy(*SELLER_FIELDS).agg(F.min(F.struct("file", "record")).alias("arrival"))
+    editions = defaultdict(list)
+    for file in among:
+        editions[file.path.rpartition("/")[0]].append(file.path)
+    records = (read_csv(table.spark, paths) for paths in editions.values())
+    return stack(as_fields(edition, SELLER_FIELDS) for edition in records).distinct()

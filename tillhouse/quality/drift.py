@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column, total
 from tillhouse.functions.times import PURCHASED, moment, month_number
+from tillhouse.models import CUTOFF
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import require_keys, stack
 from tillhouse.operators.running import in_order, sum_before
@@ -50,7 +51,7 @@ def drift_by_month(
     )
 
 
-def monthly_drift(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01") -> DataFrame:
+def monthly_drift(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Measure how far each month's prices, freight, delivery and mix lie from those before."""
     shop = Marketplace.open(spark, data_dir)
     orders = require_keys(shop.customer_orders, [PURCHASED])
