@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and restarts."""
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.raw import read_table, stream_table
 from tillhouse.sources.wide_table import WideTable
 from tillhouse.statements import statement
-from tillhouse.streaming import orders, submissions
+from tillhouse.streaming import orders, stalls, submissions
 
 
 class Feed:
@@ -65,6 +66,7 @@ def stored_files(folder):
         (submissions.stream_seller_directory, ["submissions"], (ChangeLog, "append")),
         (submissions.stream_submissions_hourly, ["submissions"], (PartitionedTable, "merge")),
         (orders.stream_order_state, ["raw_order_updates"], (ChangeLog, "append")),
+        (stalls.stream_stalled_orders, ["raw_order_updates"], (ChangeLog, "append")),
         (orders.stream_category_sales, ["raw_order_items"], (ChangeLog, "append")),
         (orders.stream_order_review_match, ["raw_orders", "raw_reviews"], (ChangeLog, "append")),
     ],
@@ -172,3 +174,23 @@ def test_a_query_that_keeps_running_picks_up_new_files(spark, odd, tmp_path):
     finally:
         query.stop()
     assert_matches_sql(table.read().drop("month"), odd, statement("stream_submissions_hourly"))
+
+
+def test_a_stall_is_raised_by_the_clock_and_then_closed_and_withdrawn(spark, tmp_path):
+    inbox = tmp_path / "raw_order_updates.parquet"
+    inbox.mkdir()
+
+    def day(number, microseconds=0):
+        return datetime(2023, 3, 8) + timedelta(days=number, microseconds=microseconds)
+
+    def alerts_after(order, status, time):
+        version = dict(order_id=order, customer_id="c", order_status=status, exported_at=time)
+        path = inbox / f"{len(list(inbox.iterdir()))}.parquet"
+        pq.write_table(made_up.arrow_table("raw_order_updates", [version]), path)
+        return stalls.stream_stalled_orders(spark, str(tmp_path), str(tmp_path / "out"))
+
+    assert_rows(alerts_after("a", None, day(0)), [])
+    assert_rows(alerts_after("b", "delivered", day(7)), [])
+    assert_rows(alerts_after("b", "delivered", day(7, 1)), [("a", day(0), "c", None, None)])
+    assert_rows(alerts_after("a", "delivered", day(12)), [("a", day(0), "c", None, day(12))])
+    assert_rows(alerts_after("a", "shipped", day(5)), [])
