@@ -82,7 +82,8 @@ def _within_reach(spots: DataFrame, axes: int) -> DataFrame:
     sites = sites.withColumns(
         {cell: F.expr(f"shiftright(other_at[{axis}], level)") for axis, cell in enumerate(cells)}
     )
-    pairs = lookup(sites, probes, ["kind", "level", *cells], "inner")
+    # Spark's size estimates miss how both sides multiply, and would have it broadcast one.
+    pairs = lookup(sites, probes.hint("merge"), ["kind", "level", *cells], "inner")
     near = pairs.where(_gap(F.col("at"), F.col("other_at"), axes) <= F.col("reach"))
     sides = ((F.col("sizes")[axis], F.col("other_sizes")[axis]) for axis in range(axes))
     ratio = F.greatest(F.lit(1.0), *(F.greatest(*both) / F.least(*both) for both in sides))
