@@ -45,7 +45,7 @@ def test_one_large_group_keeps_few_candidates_for_each_item(spark, monkeypatch):
         return pairs
 
     monkeypatch.setattr(alike, "_within_reach", counted)
-    sizes = {name: F.expr(f"IF(id % 3 = 0, 9, pmod(hash(id, '{name}'), 999) + 1)") for name in "abc"}
+    sizes = {m: F.expr(f"IF(id % 3 = 0, 9, pmod(hash(id, '{m}'), 999) + 1)") for m in MEASURES}
     items = spark.range(30_000).withColumns({"shelf": F.lit("all"), **sizes})
     assert closest_matches(items, "id", "shelf", MEASURES, 5).count() == 5 * 30_000
     assert candidates[0] < 30 * 30_000

@@ -78,14 +78,14 @@ def test_keys_outlast_later_loads_stops_and_repeats(spark, tmp_path, monkeypatch
     star = KeyedStar(spark, str(tmp_path))
     with pytest.raises(ValueError, match="expects load 1"):
         star.load(2, lines("a"))
-    star.load(1, lines("m", "m", "😀"), {"product": lines("￿", None)})
+    star.load(1, lines("m", "m", "😀"), {"product": lines("\uffff", None)})
     with stopped_before_the_commit(monkeypatch):
         star.load(2, lines("lost"))
     assert star.lines().count() == 3
     for _ in range(2):
         star.load(2, lines("a", "m"), {"product": lines("m")})
 
-    members = [(0, None, 1, True), (1, "m", 1, False), (2, "￿", 1, False), (3, "😀", 1, True)]
+    members = [(0, None, 1, True), (1, "m", 1, False), (2, "\uffff", 1, False), (3, "😀", 1, True)]
     assert_rows(star.members("product"), [*members, (4, "a", 2, True)])
     assert_rows(star.lines(), [("o", 1.0, 2.0, 3.0, key, 1, 0) for key in (1, 1, 3, 4, 1)])
 

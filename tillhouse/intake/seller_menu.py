@@ -23,8 +23,8 @@ _COLUMNS = {
 class SellerMenu:
     """Every distinct seller id, city and state, numbered from 1 in the order of first appearance.
 
-    Nulls are values like any other, and a number once given never changes. One process at a time
-    may refresh the menu.
+    Nulls are values like any other. A number once given never changes, so an entry stays even if
+    another tool removes its records. One process at a time may refresh the menu.
     """
 
     def __init__(self, table: WideTable) -> None:

@@ -22,7 +22,7 @@ class Releases:
     """Sets of tables, numbered from 1, of which one is current. There is one writer at a time.
 
     A release is written to a folder of its own, which is never changed once published. One journal
-    entry then makes all its tables current, so a run that stops earlier changes nothing for readers.
+    entry then makes all its tables current, so readers never notice a run that stops before it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
