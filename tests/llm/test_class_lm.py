@@ -11,7 +11,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.llm.corpus import babble, frame, stored, with_clashing_columns
 from tillhouse.llm.class_lm import fit_class_model, score_texts
-from tillhouse.llm.exchange import class_bigrams, exchange_classes
+from tillhouse.llm.exchange import best_moves, class_bigrams, exchange_classes
 from tillhouse.llm.jobs import document_likelihoods
 
 
@@ -25,6 +25,12 @@ def base_columns(text, counts):
     return len(tokens), sum(token in counts for token in tokens), base
 
 
+def classes_of(model, tokens):
+    seen = dict(model.counts.select("token", "word_class").collect())
+    by_ending = model.class_of[model.units.of(pa.array(tokens))]
+    return np.array([seen.get(token, unseen) for token, unseen in zip(tokens, by_ending)])
+
+
 def likelihood(bigrams, class_of):
     pairs = class_bigrams(bigrams, class_of, 5)
     cells, sizes = (counts[counts > 0] for counts in (pairs, pairs.sum(axis=1)))
@@ -55,11 +61,41 @@ def test_no_single_move_improves_the_classes_that_exchange_ends_with():
             assert likelihood(bigrams, moved) <= likelihood(bigrams, class_of) + 1e-9
 
 
+def test_the_best_moves_gain_what_recounting_after_each_gains():
+    chance = np.random.default_rng(2)
+    words, bigrams = chance.zipf(1.3, 500) % 40, np.zeros((40, 40))
+    np.add.at(bigrams, (np.roll(words, 1), words), 1)
+    old, doubled = np.append(0, chance.integers(1, 5, 39)), bigrams.diagonal()
+    others, members = bigrams - np.diag(doubled), np.eye(5)[old]
+    pairs = class_bigrams(bigrams, old, 5)
+    best, gains = best_moves(pairs, old, others @ members, others.T @ members, doubled)
+    assert best[0] == 0 and best[1:].all()
+    for word in range(1, 40):
+        moved = [likelihood(bigrams, np.where(np.arange(40) == word, to, old)) for to in range(5)]
+        assert moved[best[word]] == pytest.approx(max(moved[1:]), abs=1e-9)
+        assert gains[word] == pytest.approx(max(moved[1:]) - likelihood(bigrams, old), abs=1e-9)
+
+
+def test_rare_words_with_one_ending_are_placed_by_their_own_neighbours(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.class_lm._TOKENS_PER_BLOCK", 4000, raising=False)
+    monkeypatch.setattr("tillhouse.llm.class_lm._BROADCAST_WORDS", 100, raising=False)
+    texts = [f"the n{n}ing is v{n}ing" for n in range(1500)] * 2
+    docs = frame(spark, enumerate(texts))
+    model = fit_class_model(docs, classes=4)
+    # Each text makes two choices among 1,500 words in five tokens.
+    perplexities = [row.perplexity for row in score_texts(docs, model, 100).collect()]
+    assert perplexities == pytest.approx([1500**0.4] * len(texts), rel=0.01)
+    classes = classes_of(model, [token for text in texts for token in tokens_of(text)])
+    pairs = np.zeros((5, 5))
+    np.add.at(pairs, (np.roll(classes, 1), classes), 1)
+    assert model.transitions == pytest.approx((pairs + 0.2) / 3001, rel=1e-9)
+
+
 def test_classes_recover_parts_of_speech_and_prefer_their_order(spark):
     chance, parts = random.Random(1), [["the", "a"], ["cat", "dog", "hen"], ["sat", "ran"]]
     docs = frame(spark, [(n, " ".join(map(chance.choice, parts))) for n in range(300)])
     model = fit_class_model(docs, classes=3, frequent_words=10, ending_pools=2)
-    classes = [set(model.class_of[model.units.of(pa.array(words))]) for words in parts]
+    classes = [set(classes_of(model, words)) for words in parts]
     assert sorted(map(sorted, classes)) == [[1], [2], [3]]
     scored = score_texts(frame(spark, [(1, "the cat sat"), (2, "sat cat the")]), model)
     fluent, jumbled = scored.orderBy("doc_id").collect()
@@ -74,11 +110,11 @@ def test_odd_rows_score_as_the_model_says_however_many_counts_are_broadcast(spar
     model = fit_class_model(with_clashing_columns(frame(spark, rows)), 4, 20, 8)
     assert model.transitions.sum(axis=1) == pytest.approx(1)
     emitted = np.array([count + 0.1 for count in counts.values()])
-    totals = np.bincount(model.class_of[model.units.of(pa.array(list(counts)))], emitted, 5)
+    totals = np.bincount(classes_of(model, list(counts)), emitted, 5)
     assert model.class_totals == pytest.approx(totals + [0, 0.1, 0.1, 0.1, 0.1])
 
     def expected(number, text):
-        classes = model.class_of[model.units.of(pa.array(tokens_of(text)))]
+        classes = classes_of(model, tokens_of(text))
         emissions = [counts[token] + 0.1 for token in tokens_of(text)] / model.class_totals[classes]
         score = np.log10(model.transitions[[0, *classes[:-1]], classes] * emissions).sum()
         return number, *base_columns(text, counts), float(score)

@@ -1,10 +1,13 @@
 """Small NumPy and Arrow helpers for the work inside tasks."""
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+_PACKED_SHAPE = "<BQB"
+
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the size of each. No text may be null."""
@@ -21,6 +24,21 @@ def from_flat_bytes(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
+def pack_integers(*rows: np.ndarray) -> bytes:
+    """Equally long arrays of integers from 0 up, compressed into one value."""
+    kind = np.min_scalar_type(max(int(row.max(initial=0)) for row in rows))
+    table = np.array(rows, kind)
+    data = pa.compress(table.tobytes(), "zstd", asbytes=True)
+    return struct.pack(_PACKED_SHAPE, *table.shape, table.itemsize) + data
+
+
+def unpack_integers(packed: bytes) -> np.ndarray:
+    """The inverse of `pack_integers`, as the rows of a table of the narrowest unsigned type."""
+    rows, length, size = struct.unpack_from(_PACKED_SHAPE, packed)
+    data = pa.decompress(packed[struct.calcsize(_PACKED_SHAPE) :], rows * length * size, "zstd")
+    return np.frombuffer(data, f"u{size}").reshape(rows, length)
+
+
 def lists_of(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Cut `values` into consecutive lists of the given sizes."""
     return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), values)

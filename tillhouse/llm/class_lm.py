@@ -1,9 +1,10 @@
 """Scoring texts with a class bigram model (Brown et al., "Class-Based n-gram Models", 1992).
 
 A token's probability is that of its class after the previous class, times that of the token within
-its class. What is clustered are units: each frequent word is one, and all other words are pooled
-into units by their endings. So every word has a class, even an unseen one, and the table of unit
-bigrams has a fixed size. The counts of single words cover the whole vocabulary and stay in Spark.
+its class. Every word of the training texts is placed by its own bigrams. The search starts from a
+clustering of units: each frequent word is one, and all other words are pooled by their endings.
+In the fitted model, only unseen words go by their endings. The counts of words and of word bigrams
+cover the whole vocabulary and stay in Spark.
 
 Tokens are the runs without ASCII white space, with A to Z in lower case, and then one end mark.
 """
@@ -15,18 +16,30 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column
-from tillhouse.llm.arrays import flat_bytes, lists_of, struct_of
-from tillhouse.llm.exchange import class_bigrams, exchange_classes
+from tillhouse.llm.arrays import (
+    bounds_of,
+    flat_bytes,
+    from_flat_bytes,
+    lists_of,
+    pack_integers,
+    struct_of,
+    unpack_integers,
+)
+from tillhouse.llm.exchange import exchange_classes
 from tillhouse.llm.frames import Shared, batch_function, map_batches, store, tally, text_of
+from tillhouse.llm.word_exchange import BLOCKS, bigram_blocks, exchange_words, sum_blocks
+from tillhouse.scratch import Relay, temporary_pins
 
 _ENDING_BYTES = 3
 # Longer words are never broadcast, which bounds the size of the tables that tasks hold.
 _LONGEST_LISTED_WORD = 64
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
+_BROADCAST_WORDS = 250_000
+_TOKENS_PER_BLOCK = 250_000
 
 
 @dataclass(frozen=True)
@@ -54,11 +67,11 @@ class ClassModel:
     """A fitted class bigram model.
 
     Attributes:
-        counts: Every `token` of the training texts with its `count`. The end mark is empty text.
+        counts: Every training `token` with its `count` and `word_class`. The end mark is empty.
         tokens: The sum of the counts.
         distinct_tokens: Their number.
-        units: What is clustered.
-        class_of: The class of each unit.
+        units: The pools of endings, for unseen words.
+        class_of: The class of each unit, which is that of most of its different words.
         transitions: The probability of each class after each other. Texts start after class 0.
         class_totals: What a token's smoothed count is divided by, in each class.
         smoothing: What is added to each token's count, and to that of a class's unseen words.
@@ -82,7 +95,9 @@ def fit_class_model(
     smoothing: float = 0.1,
     text_col: str = "text",
 ) -> ClassModel:
-    """Count all tokens and bigrams of all whole texts, and cluster the units into `classes`.
+    """Count all tokens and bigrams of all whole texts, and cluster all words into `classes`.
+
+    `frequent_words` only shapes the start of the search, from which every word is free to move.
 
     Transitions are smoothed towards the class frequencies by the rule of Witten and Bell. A null
     text is empty and so has only its end mark. Repeated rows count each time. Without rows, all
@@ -99,22 +114,33 @@ def fit_class_model(
         np.add.at(totals.ravel(), np.roll(found, 1) * len(units) + found, 1.0)
 
     def add_words(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        totals += np.bincount(class_of[units.of(batch["token"])], minlength=len(totals))
+        np.add.at(totals, (units.of(batch["token"]), batch["word_class"].to_numpy()), 1.0)
 
     texts = docs.select(text_of(text_col).alias("text"))
     counts = map_batches(texts, count_tokens, "token string, count long")
-    counts = store(counts.groupBy("token").agg(F.sum("count").alias("count")))
+    relay = Relay()
+    counts = store(counts.groupBy("token").agg(F.sum("count").alias("count")), relay)
     words = _most_frequent(counts.where("token != ''"), frequent_words)["token"]
     words = pa.concat_arrays([pa.array([""]), *words.cast(pa.string()).chunks])
     units = Units(words, ending_pools)
     bigrams = tally(texts, add_bigrams, len(units), len(units))
-    class_of = exchange_classes(bigrams, classes)
+    start = exchange_classes(bigrams, classes).astype(np.int32)
+
+    spark, blocks = docs.sparkSession, int(bigrams.sum()) // _TOKENS_PER_BLOCK + 1
+    first_class = batch_function(spark, lambda tokens: pa.array(start[units.of(tokens)]), "int")
+    counts = store(_numbered(counts, blocks).withColumn("word_class", first_class("token")), relay)
+    with temporary_pins(spark):
+        placed = _classes_by_number(counts, blocks, classes)
+        word_bigrams = _word_bigrams(texts, counts, blocks)
+        placed, pairs = exchange_words(word_bigrams, blocks, placed, classes)
+    counts = store(_with_classes(counts, placed), relay)
 
-    pairs = class_bigrams(bigrams, class_of, classes + 1)
     sizes, followers = pairs.sum(axis=1), np.count_nonzero(pairs, axis=1).clip(1)
     shares = (sizes + 1) / (sizes + 1).sum()
     transitions = (pairs + np.outer(followers, shares)) / (sizes + followers)[:, None]
-    known = tally(counts.select("token"), add_words, classes + 1)
+    members = tally(counts.select("token", "word_class"), add_words, len(units), classes + 1)
+    class_of = np.where(members.any(axis=1), members.argmax(axis=1), start)
+    known = members.sum(axis=0)
     # Each class also emits unseen words, except that of the end mark, which emits nothing else.
     totals = sizes + smoothing * np.append(1, known[1:] + 1)
     return ClassModel(
@@ -125,49 +151,67 @@ def fit_class_model(
 def score_texts(
     docs: DataFrame,
     model: ClassModel,
-    broadcast_words: int = 250_000,
+    broadcast_words: int = _BROADCAST_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score`, `perplexity`.
 
     `score` is the model's log10 probability of the whole text, and `base_score` that of a unigram
-    model with the same smoothing. The counts of the `broadcast_words` most frequent tokens go to
-    every task, which takes the hot keys out of the join that finds all other counts. Their number
+    model with the same smoothing. The `broadcast_words` most frequent tokens go to every task,
+    which takes the hot keys out of the join that finds all other counts and classes. Their number
     has no effect on the result.
 
     A null text is empty and has one token. Ids may be null or shared, and repeated rows each get
     their row. Other columns are ignored. No rows give no rows.
     """
     head = _most_frequent(model.counts, broadcast_words)
-    shared = Shared(docs.sparkSession, (head["token"].combine_chunks(), head["count"].to_numpy()))
+    figures = (head[name].to_numpy() for name in ("count", "word_class"))
+    shared = Shared(docs.sparkSession, (head["token"].combine_chunks(), *figures))
     units, class_of, smoothing = model.units, model.class_of, model.smoothing
     steps = np.log10(model.transitions / model.class_totals)
+    width, kind = len(steps), np.min_scalar_type(2 * len(steps))
 
     def score_frequent(texts: pa.Array) -> pa.Array:
-        words, counts = shared.value
+        words, counts, word_classes = shared.value
         tokens = _tokens(texts)
         owners = tokens.value_parent_indices().to_numpy()
-        classes = class_of[units.of(tokens.values)]
         listed = pc.index_in(tokens.values, words).fill_null(-1).to_numpy()
         is_rare = listed < 0
+        rare, classes = tokens.values.filter(is_rare), np.empty(len(listed), kind)
+        classes[~is_rare] = word_classes[listed[~is_rare]]
+        # A rare word has its ending's class until it is found. Adding the width marks its place.
+        classes[is_rare] = class_of[units.of(rare)] + width
+        sizes = tokens.value_lengths().to_numpy() * kind.itemsize
         log_counts = np.log10(counts[listed[~is_rare]] + smoothing)
         rare_counts = np.bincount(owners[is_rare], minlength=len(texts))
         return struct_of(
             n_tokens=tokens.value_lengths().cast(pa.int64()),
-            log_steps=np.bincount(owners, steps[np.roll(classes, 1), classes]),
+            classes=from_flat_bytes(classes, sizes),
             log_counts=np.bincount(owners[~is_rare], log_counts, len(texts)).astype(float),
-            rare=lists_of(tokens.values.filter(is_rare), rare_counts),
+            rare=lists_of(rare, rare_counts),
         )
 
-    returns = "n_tokens long, log_steps double, log_counts double, rare array<string>"
+    def sum_steps(guessed: pa.Array, found: pa.Array) -> pa.Array:
+        data, sizes = flat_bytes(guessed)
+        is_rare, classes = np.divmod(data.view(kind), width)
+        starts, rare = bounds_of(sizes // kind.itemsize)[:-1], np.flatnonzero(is_rare)
+        places, found_classes = np.divmod(found.flatten().to_numpy(), width)
+        earlier = rare.searchsorted(starts).repeat(found.value_lengths().fill_null(0).to_numpy())
+        classes[rare[earlier + places]] = found_classes
+        return pa.array(np.add.reduceat(steps[np.roll(classes, 1), classes], starts))
+
+    returns = "n_tokens long, classes binary, log_counts double, rare array<string>"
     sums = batch_function(docs.sparkSession, score_frequent, returns)(text_of(text_col))
     rows = docs.select(column(id_col).alias("doc_id"), sums.alias("sums"))
     # Storing the rows fixes their numbers.
     rows = store(rows.select("doc_id", "sums.*", F.monotonically_increasing_id().alias("number")))
-    rare = rows.select("number", F.explode("rare").alias("token")).join(model.counts, "token")
+    rare = rows.select("number", F.posexplode("rare").alias("place", "token"))
     lift = F.sum(F.log10(F.col("count") / smoothing + 1))
-    found = rare.groupBy("number").agg(F.count("*").alias("n_found"), lift.alias("lift"))
+    placed = F.collect_list(F.col("place").cast("long") * width + F.col("word_class"))
+    found = rare.join(model.counts, "token").groupBy("number")
+    found = found.agg(F.count("*").alias("n_found"), lift.alias("lift"), placed.alias("placed"))
+    log_steps = batch_function(docs.sparkSession, sum_steps, "double")("classes", "placed")
 
     n_tokens, n_rare = F.col("n_tokens"), F.col("n_rare")
     log_counts = F.col("log_counts") + n_rare * float(np.log10(smoothing)) + F.zeroifnull("lift")
@@ -176,6 +220,7 @@ def score_texts(
     return (
         rows.withColumn("n_rare", F.size("rare"))
         .join(found, "number", "left")
+        .withColumn("log_steps", log_steps)
         .select(
             "doc_id",
             "n_tokens",
@@ -187,6 +232,72 @@ def score_texts(
     )
 
 
+def _numbered(counts: DataFrame, blocks: int) -> DataFrame:
+    """Give each token a `word` number, which does not depend on how the rows are partitioned."""
+    block = F.pmod(F.xxhash64("token"), F.lit(blocks))
+    place = F.row_number().over(Window.partitionBy(block).orderBy("token")).cast("long") - 1
+    return counts.withColumn("word", place * blocks + block)
+
+
+def _classes_by_number(counts: DataFrame, blocks: int, classes: int) -> np.ndarray:
+    """The class of each word number, which is 0 for the few numbers that no word has."""
+    kind = np.min_scalar_type(classes)
+
+    def block_classes(words: pa.Table) -> pa.Table:
+        words = words.sort_by("word")
+        packed = words["word_class"].to_numpy().astype(kind).tobytes()
+        return pa.table({"block": words["block"][:1], "classes": [packed]})
+
+    words = counts.select("word", "word_class", (F.col("word") % blocks).alias("block"))
+    rows = words.groupBy("block").applyInArrow(block_classes, "block long, classes binary")
+    found = {block: np.frombuffer(packed, kind) for block, packed in rows.collect()}
+    table = np.zeros((max(map(len, found.values()), default=0), blocks), kind)
+    for block, own in found.items():
+        table[: len(own), block] = own
+    return table.ravel()
+
+
+def _with_classes(counts: DataFrame, class_of: np.ndarray) -> DataFrame:
+    shared = Shared(counts.sparkSession, class_of)
+
+    def classes(words: pa.Array) -> pa.Array:
+        return pa.array(shared.value[words.to_numpy()].astype(np.int32))
+
+    word_class = batch_function(counts.sparkSession, classes, "int")("word")
+    return counts.select("token", "count", word_class.alias("word_class"))
+
+
+def _word_bigrams(texts: DataFrame, counts: DataFrame, blocks: int) -> DataFrame:
+    """The count of every bigram. Each batch of texts looks up each of its rare words once."""
+    head = _most_frequent(counts.select("token", "count", "word"), _BROADCAST_WORDS)
+    shared = Shared(texts.sparkSession, (head["token"].combine_chunks(), head["word"].to_numpy()))
+    listed_words = len(head)
+
+    def encode(batch: pa.RecordBatch) -> Iterator[dict]:
+        tokens = _tokens(batch["text"]).values
+        codes = pc.index_in(tokens, shared.value[0]).fill_null(-1).to_numpy().copy()
+        rare = tokens.filter(codes < 0).dictionary_encode()
+        codes[codes < 0] = listed_words + rare.indices.to_numpy()
+        sizes = np.array([len(rare.dictionary)])
+        yield {"codes": [pack_integers(codes)], "rare": lists_of(rare.dictionary, sizes)}
+
+    def count_bigrams(batch: pa.RecordBatch) -> Iterator[dict]:
+        for codes, found in zip(batch["codes"], batch["found"]):
+            numbers = shared.value[1]
+            if found.is_valid:
+                places, words = (field.to_numpy() for field in found.values.flatten())
+                numbers = np.append(numbers, words[places.argsort()])
+            yield bigram_blocks(numbers[unpack_integers(codes.as_py())[0]], blocks)
+
+    rows = map_batches(texts, encode, "codes binary, rare array<string>")
+    # Storing the rows fixes their numbers.
+    rows = store(rows.withColumn("number", F.monotonically_increasing_id()))
+    rare = rows.select("number", F.posexplode("rare").alias("place", "token")).join(counts, "token")
+    found = rare.groupBy("number").agg(F.collect_list(F.struct("place", "word")).alias("found"))
+    rows = rows.join(store(found), "number", "left").select("codes", "found")
+    return store(sum_blocks(map_batches(rows, count_bigrams, BLOCKS)))
+
+
 def _tokens(texts: pa.Array) -> pa.Array:
     """The tokens of each text. Splitting at a trailing space leaves the empty end mark."""
     spaced = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " ")

@@ -7,6 +7,8 @@ sum of n log n over the class bigram counts, less twice that sum over the class
 
 import numpy as np
 
+from tillhouse.llm.arrays import runs
+
 
 def exchange_classes(bigrams: np.ndarray, classes: int, tolerance: float = 1e-4) -> np.ndarray:
     """The class of each unit, given how often each unit follows each other.
@@ -44,6 +46,69 @@ def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, classes: int) -> np
     return membership.T @ bigrams @ membership
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The likelihood of a table of class bigrams in nats, up to a constant."""
+    return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=1)).sum()
+
+
+def best_moves(
+    pairs: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For many words, the best class and what the likelihood gains if that word alone moves there.
+
+    Each word has a row in `after` and `before`, which count its neighbours by class, except for
+    the times that it follows itself. Those are `doubled`. No word enters or leaves class 0.
+    """
+    each, sizes, counts = np.arange(len(old)), pairs.sum(axis=1), after.sum(axis=1) + doubled
+    distinct, which = np.unique(counts, return_inverse=True)
+    gains = (-2 * _growth(sizes, distinct[:, None]))[which]
+    gains += _row_growth(pairs, after)
+    gains += _row_growth(pairs.T, before)
+
+    # Put right the cells that a move changes twice: those within and between its two classes.
+    cells = np.flatnonzero((after > 0) | (before > 0) | (doubled > 0)[:, None])
+    words, near = np.divmod(cells, len(pairs))
+    home, to_near, from_near = old[words], after.take(cells), before.take(cells)
+    own, outward, inward = pairs[near, near], pairs[home, near], pairs[near, home]
+    within = to_near + from_near + doubled[words]
+    change = _growth(own + to_near, within - to_near) - _growth(own, from_near)
+    for cell, lost, context in ((inward, from_near, after), (outward, to_near, before)):
+        won = context[each, old][words]
+        at = np.flatnonzero(lost * won)
+        change[at] += _growth(cell[at] - lost[at], won[at]) - _growth(cell[at], won[at])
+    gains[words, near] += change
+
+    crossing = _growth(outward, -np.where(near == home, within, to_near))
+    crossing += _growth(inward, -np.where(near == home, 0, from_near))
+    staying = 2 * _growth(sizes[old], -counts) - np.bincount(words, crossing, len(old))
+    gains[each, old] = staying
+    gains[:, 0] = -np.inf
+    best = gains.argmax(axis=1)
+    gained = gains[each, best] - staying
+    moves = (gained > 0) & (old > 0)
+    return np.where(moves, best, old), np.where(moves, gained, 0)
+
+
+def _row_growth(pairs: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """What the sum of n log n gains if each row of `added` is added to each row of `pairs`."""
+    # Most counts are 1, and those take one matrix product.
+    growth = (added == 1).astype(float) @ _growth(pairs.T, 1)
+    cells = np.flatnonzero(added > 1)
+    words, columns = np.divmod(cells, len(pairs))
+    keys = added.take(cells).astype(np.int64) * len(pairs) + columns
+    keys, which = np.unique(keys, return_inverse=True)
+    table = _growth(pairs.T[keys % len(pairs)], (keys // len(pairs))[:, None])
+    starts, sizes = runs(words)
+    for size in np.unique(sizes):
+        firsts = starts[sizes == size]
+        growth[words[firsts]] += table[which[firsts + np.arange(size)[:, None]]].sum(axis=0)
+    return growth
+
+
+def _growth(counts: np.ndarray, added: np.ndarray | int) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
 def _add(
     pairs: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, doubled: float
 ) -> None:
