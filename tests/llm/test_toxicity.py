@@ -8,6 +8,7 @@ from tests.llm.corpus import assert_extras_survive, babble, frame, stored, with_
 from tillhouse.llm.block_max import BlockMaxIndex
 from tillhouse.llm.jobs import document_toxicity
 from tillhouse.llm.toxicity import fit_toxicity_model, score_toxicity, tf_idf_vectors
+from tillhouse.llm.word_index import WordIndex
 
 LABELS = "doc_id long, toxic int"
 
@@ -35,6 +36,34 @@ def test_the_index_finds_what_comparing_with_all_examples_finds(k):
         assert (found.tolist(), cosines.tolist()) == (expected, products[expected].tolist())
 
 
+@pytest.mark.parametrize("k", [1, 15, 2000])
+def test_the_word_index_finds_all_neighbours_whenever_one_is_marked(k):
+    chance = np.random.default_rng(1)
+    vectors = chance.integers(1, 4, (1100, 40)) * (chance.random((1100, 40)) < 0.2) / 4
+    examples, queries = vectors[:1000], vectors[1000:]
+    rows = [{"terms": row.nonzero()[0], "weights": row[row > 0]} for row in examples]
+    index = WordIndex(pa.Table.from_pylist(rows), np.arange(1000), marked=30)
+    for query in queries:
+        products = examples @ query
+        expected = [n for n in np.argsort(-products, kind="stable")[:k] if products[n] > 0]
+        expected = expected if any(n < 30 for n in expected) else []
+        found, cosines = index.nearest(query.nonzero()[0], query[query > 0], k)
+        assert (found.tolist(), cosines.tolist()) == (expected, products[expected].tolist())
+
+
+def test_a_toxic_example_without_a_telling_term_catches_its_copies(spark):
+    rows = [(n, babble(n, 30) + " zorkwit" * (n % 4 == 0)) for n in range(120)]
+    labels = [(n, int(n % 4 == 0 or n == 1)) for n in range(120)]
+    model = fit_toxicity_model(frame(spark, rows), frame(spark, labels, LABELS))
+    copies = [(200, rows[1][1]), (201, rows[1][1].upper() + " unheard")]
+    docs = frame(spark, rows + copies)
+    scored = {row.doc_id: row for row in score_toxicity(docs, model).collect()}
+    assert {n for n in scored if scored[n].score >= 0.5} == {1, 200, 201, *range(0, 120, 4)}
+    assert tuple(scored[200].evidence[0]) == ("1", True, pytest.approx(1))
+    assert 0.9 < scored[201].evidence[0].similarity < 0.999
+    assert len(model.toxic) + len(model.others.toxic) == len(rows)
+
+
 def test_vectors_weigh_words_stems_and_length():
     texts = pa.array(["Bad, “BAD” badly x", "", "ba d"])
     sizes, terms, weights = tf_idf_vectors(texts, pa.array(["bad", "bad-"]), np.array([2.0, 3.0]))

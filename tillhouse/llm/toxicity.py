@@ -4,11 +4,14 @@ A few words make a text toxic, and over all words a cosine would measure topic a
 instead. So the vectors hold only terms that go with toxic examples far more than chance allows. A
 term is a lower-case word or its first few letters, which also catch forms that no example shows.
 One more term counts all words, so that a stray hit in a long text lies far from a dense tirade.
+
+Examples without such a term have an index of their own, in which texts without one are searched by
+the cosine over all words. So every example votes on its own copies.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,7 @@ from tillhouse.llm.arrays import (
 )
 from tillhouse.llm.block_max import BlockMaxIndex
 from tillhouse.llm.frames import Shared, batch_function, map_batches, store, tally, text_of
+from tillhouse.llm.word_index import Vocabulary, WordIndex, word_counts, word_hashes
 from tillhouse.operators.rows import spread
 
 _STEM_LETTERS = range(3, 9)
@@ -39,49 +43,71 @@ _EVIDENCE = "array<struct<example_id: string, toxic: boolean, similarity: double
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class Voters:
     """Labelled examples in an inverted index.
 
     Attributes:
-        terms: The vocabulary. Stems end in a hyphen.
-        idf: Each term's inverse document frequency.
-        index: The vectors of the examples that have a term.
+        index: The vectors of the examples.
         example_ids: Their ids, as text.
         toxic: Their labels.
         neighbours: How many of them vote.
-        calibration: The slope and intercept that turn a vote into log odds.
     """
 
-    terms: pa.Array
-    idf: np.ndarray
-    index: BlockMaxIndex
+    index: BlockMaxIndex | WordIndex
     example_ids: pa.Array
     toxic: np.ndarray
     neighbours: int
-    calibration: tuple[float, float] = (0.0, 0.0)
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of votes that weigh cosine over distance, beside one clean vote."""
         weights = cosines / (1 + _NEARNESS - cosines)
         return weights[self.toxic[examples]].sum() / (weights.sum() + 1)
 
-    def assess(self, texts: pa.Array) -> pa.Array:
-        """Each text's `score` and `evidence`."""
-        vectors = _each_vector(*tf_idf_vectors(texts, self.terms, self.idf))
+    def poll(self, *flat_vectors: np.ndarray) -> pa.Array:
+        """The `vote` on each vector, and the voters as `evidence`."""
+        vectors = _each_vector(*flat_vectors)
         nobody = np.zeros(0, np.int64), np.zeros(0)
         found = [self.index.nearest(*v, self.neighbours) if len(v[0]) else nobody for v in vectors]
         votes = np.array([self.vote(*nearest) for nearest in found])
-        examples, cosines = map(np.concatenate, zip(*found))
+        examples, cosines = map(np.concatenate, zip(nobody, *found))
         evidence = struct_of(
             example_id=self.example_ids.take(examples),
             toxic=self.toxic[examples],
             similarity=cosines,
         )
+        sizes = np.array([len(nearest) for nearest, _ in found], np.int64)
+        return struct_of(vote=votes, evidence=lists_of(evidence, sizes))
+
+
+@dataclass(frozen=True)
+class ToxicityModel(Voters):
+    """The examples that have a term, and beside them all others.
+
+    Attributes:
+        terms: The chosen terms. Stems end in a hyphen.
+        idf: Each term's inverse document frequency.
+        others: The examples without a term.
+        vocabulary: All of their words.
+        calibration: The slope and intercept that turn a vote into log odds.
+    """
+
+    terms: pa.Array
+    idf: np.ndarray
+    others: Voters
+    vocabulary: Vocabulary
+    calibration: tuple[float, float]
+
+    def assess(self, texts: pa.Array) -> pa.Array:
+        """Each text's `score` and `evidence`."""
+        words = _words(texts)
+        sizes, found, weights = _term_vectors(words, self.terms, self.idf)
+        by_terms = self.poll(sizes[sizes > 0], found, weights)
+        by_words = self.others.poll(*self.vocabulary.vectors(words.filter(sizes == 0)))
+        places = (sizes == 0).argsort(kind="stable").argsort()
+        votes, evidence = pa.concat_arrays([by_terms, by_words]).take(places).flatten()
         slope, intercept = self.calibration
-        return struct_of(
-            score=1 / (1 + np.exp(-slope * votes - intercept)),
-            evidence=lists_of(evidence, np.array([len(nearest) for nearest, _ in found])),
-        )
+        score = 1 / (1 + np.exp(-slope * votes.to_numpy() - intercept))
+        return struct_of(score=score, evidence=evidence)
 
 
 def fit_toxicity_model(
@@ -108,37 +134,40 @@ def fit_toxicity_model(
     examples = _examples(texts, marks, max_examples)
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     terms = _telling_terms(examples, toxic, clean, max_terms)
-    idf = _inverse_frequencies(texts.select("text"), terms)
+    hashes = _words_of_others(examples, terms)
+    idf, word_idf = _inverse_frequencies(texts.select("text"), terms, hashes)
+    vocabulary = Vocabulary(hashes, word_idf)
+    shared = Shared(docs.sparkSession, vocabulary)
 
-    def example_vectors(batch: pa.RecordBatch) -> Iterator[dict]:
+    def term_vectors(batch: pa.RecordBatch) -> Iterator[dict]:
         sizes, found, weights = tf_idf_vectors(batch["text"], terms, idf)
-        vectors = {"terms": lists_of(found, sizes), "weights": lists_of(weights, sizes)}
-        yield {name: batch[name] for name in ("id", "toxic", "draw")} | vectors
+        yield _vector_rows(batch.filter(sizes > 0), sizes[sizes > 0], found, weights)
 
-    schema = "id string, toxic boolean, draw long, terms array<long>, weights array<double>"
-    vectors = store(map_batches(examples, example_vectors, schema).where("size(terms) > 0"))
-    # Examples alike in their first term and their density share blocks, which tightens the bounds.
-    likeness = {"lead": F.element_at("terms", 1), "dilution": F.element_at("weights", -1)}
-    table = vectors.withColumns(likeness).toArrow()
-    table = table.sort_by([(name, "ascending") for name in (*likeness, "draw")])
-    sizes, found, weights = _flat_vectors(table)
-    index = BlockMaxIndex(owners_of(sizes), found, weights, len(table))
-    ids, is_toxic = table["id"].combine_chunks(), table["toxic"].to_numpy().astype(bool)
-    model = ToxicityModel(terms, idf, index, ids, is_toxic, neighbours)
+    def word_vectors(batch: pa.RecordBatch) -> Iterator[dict]:
+        batch, words = _without_terms(batch, terms)
+        yield _vector_rows(batch, *shared.value.vectors(words))
+
+    def indexed(compute: Callable, weight: str, build: Callable) -> tuple[Voters, tuple]:
+        schema = f"id string, toxic boolean, draw long, terms array<int>, weights array<{weight}>"
+        vectors = store(map_batches(examples, compute, schema))
+        index, table = build(vectors.toArrow())
+        ids, is_toxic = table["id"].combine_chunks(), table["toxic"].to_numpy().astype(bool)
+        voters = Voters(index, ids, is_toxic, neighbours)
+        return voters, _votes_of_others(vectors, voters, table["draw"].to_numpy())
 
-    votes, outcomes = _votes_of_others(vectors, model, table["draw"].to_numpy())
-    silent = np.repeat([True, False], [toxic - outcomes.sum(), clean - (~outcomes).sum()])
-    curve = _logistic_curve(np.pad(votes, (0, len(silent))), np.concatenate([outcomes, silent]))
-    return replace(model, calibration=curve)
+    voters, judged = indexed(term_vectors, "double", _term_index)
+    others, others_judged = indexed(word_vectors, "float", _word_index)
+    curve = _logistic_curve(*map(np.concatenate, zip(judged, others_judged)))
+    return ToxicityModel(*vars(voters).values(), terms, idf, others, vocabulary, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add each whole text's `score`, the chance that it is toxic, and the voters as `evidence`.
 
-    A text that is null, empty or without a known term has no evidence, and scores about the toxic
-    share of such examples. Equally near examples vote in a fixed order. Each row, repeated or
-    not, is scored on its own. Other columns pass through unless named like a result. No rows give
-    no rows.
+    A text without a chosen term lists its voters only if one is toxic, since otherwise its vote is
+    0 whoever they are. A null or empty text has no voters. Equally near examples vote in a fixed
+    order. Each row, repeated or not, is scored on its own. Other columns pass through unless named
+    like a result. No rows give no rows.
     """
     shared = Shared(docs.sparkSession, model)
 
@@ -155,15 +184,18 @@ def tf_idf_vectors(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[n
 
     The term for all words comes last, with an IDF of 1. A text with no other has an empty vector.
     """
-    words = _words(texts)
+    return _term_vectors(_words(texts), terms, idf)
+
+
+def _term_vectors(words: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
     owners, found, counts, _ = _term_counts(words, terms)
     starts, sizes = runs(owners)
     ends, holders = starts + sizes, owners[starts]
     all_words = words.value_lengths().to_numpy()[holders]
     weights = np.insert(np.sqrt(counts) * idf[found], ends, np.sqrt(all_words))
     owners, found = np.insert(owners, ends, holders), np.insert(found, ends, len(terms))
-    lengths = np.sqrt(np.bincount(owners, weights**2, len(texts)))
-    return np.bincount(owners, minlength=len(texts)), found, weights / lengths[owners]
+    lengths = np.sqrt(np.bincount(owners, weights**2, len(words)))
+    return np.bincount(owners, minlength=len(words)), found, weights / lengths[owners]
 
 
 def _valid_text(text_col: str) -> Column:
@@ -241,18 +273,65 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> p
     return pa.array([row.term for row in chosen], pa.string())
 
 
-def _inverse_frequencies(texts: DataFrame, terms: pa.Array) -> np.ndarray:
+def _without_terms(batch: pa.RecordBatch, terms: pa.Array) -> tuple[pa.RecordBatch, pa.Array]:
+    """The rows whose text holds none of the terms, and their words."""
+    words = _words(batch["text"])
+    lacking = np.bincount(_term_counts(words, terms)[0], minlength=len(batch)) == 0
+    return batch.filter(lacking), words.filter(lacking)
+
+
+def _words_of_others(examples: DataFrame, terms: pa.Array) -> np.ndarray:
+    """The sorted hashes of all words of the examples without a term."""
+
+    def hash_words(batch: pa.RecordBatch) -> Iterator[dict]:
+        yield {"word": word_hashes(_without_terms(batch, terms)[1].flatten().unique())}
+
+    words = map_batches(examples, hash_words, "word long").distinct()
+    return np.sort(words.toArrow()["word"].to_numpy())
+
+
+def _inverse_frequencies(texts: DataFrame, terms: pa.Array, hashes: np.ndarray) -> list[np.ndarray]:
+    """The IDF of the terms, and that of the hashed words and of a word that one text holds."""
+    shared, size = Shared(texts.sparkSession, hashes), len(terms) + len(hashes) + 1
+
     def add_frequencies(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        found = _term_counts(_words(batch["text"]), terms)[1]
-        totals[:-1] += np.bincount(found, minlength=len(terms))
+        words = _words(batch["text"])
+        totals[: len(terms)] += np.bincount(_term_counts(words, terms)[1], minlength=len(terms))
+        found = word_counts(words, shared.value)[1]
+        np.add.at(totals, len(terms) + found[found >= 0], 1.0)
         totals[-1] += len(batch)
 
-    totals = tally(texts, add_frequencies, len(terms) + 1)
-    return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
+    totals = tally(texts, add_frequencies, size)
+    return np.split(1 + np.log((1 + totals[-1]) / (1 + np.append(totals[:-1], 1))), [len(terms)])
+
+
+def _vector_rows(
+    batch: pa.RecordBatch, sizes: np.ndarray, found: np.ndarray, weights: np.ndarray
+) -> dict:
+    terms = lists_of(found.astype(np.int32), sizes)
+    vectors = {"terms": terms, "weights": lists_of(weights, sizes)}
+    return {name: batch[name] for name in ("id", "toxic", "draw")} | vectors
+
+
+def _term_index(table: pa.Table) -> tuple[BlockMaxIndex, pa.Table]:
+    """The index of the vectors, and their rows in its order."""
+    sizes, found, weights = _flat_vectors(table)
+    # Examples alike in their first term and their density share blocks, which tightens the bounds.
+    lead, dilution = found[bounds_of(sizes)[:-1]], weights[bounds_of(sizes)[1:] - 1]
+    table = table.take(np.lexsort((table["draw"].to_numpy(), dilution, lead)))
+    sizes, found, weights = _flat_vectors(table)
+    return BlockMaxIndex(owners_of(sizes), found.astype(np.int64), weights, len(table)), table
+
+
+def _word_index(table: pa.Table) -> tuple[WordIndex, pa.Table]:
+    """The index of the vectors with the toxic ones marked, and their rows in its order."""
+    order = pc.sort_indices(table, [("toxic", "descending"), ("draw", "ascending")]).to_numpy()
+    index = WordIndex(table, order, int(table["toxic"].to_numpy().sum()))
+    return index, table.select(["id", "toxic", "draw"]).take(order)
 
 
 def _votes_of_others(
-    vectors: DataFrame, model: ToxicityModel, draws: np.ndarray
+    vectors: DataFrame, model: Voters, draws: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each indexed example, the vote without it, and its label."""
     shared = Shared(vectors.sparkSession, (model, draws))
