@@ -112,6 +112,14 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep running, with a batch every '1 minute' or so")
     watch.set_defaults(action=_watch)
 
+    for command in (intake, enter, sellers, watch):
+        command.add_argument(
+            "--split",
+            choices=get_args(Split),
+            default="files",
+            help="share a huge table between tasks by 'lines', or 'records' if fields hold breaks",
+        )
+
     run = commands.add_parser("run", help="run a job by name")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
@@ -181,7 +189,7 @@ def _releases(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _intake(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    table, path = WideTable(spark, arguments.table), arguments.submissions
+    table, path = WideTable(spark, arguments.table, arguments.split), arguments.submissions
     is_parquet = path.rstrip("/").endswith(".parquet")
     submissions = spark.read.parquet(path) if is_parquet else read_csv(spark, path)
     APPENDERS[arguments.mode](table, submissions, arguments.batch)
@@ -189,13 +197,13 @@ def _intake(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _enter(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    table = WideTable(spark, arguments.table)
+    table = WideTable(spark, arguments.table, arguments.split)
     APPENDERS[arguments.mode](table, literal_rows(spark, [dict(arguments.fields)]))
     print(f"The table is at {table.location}")
 
 
 def _sellers(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    menu = SellerMenu(WideTable(spark, arguments.table))
+    menu = SellerMenu(WideTable(spark, arguments.table, arguments.split))
     menu.refresh()
     shortlist = menu.read(arguments.rows).where("on_shortlist").orderBy("choice_no")
     _show(shortlist.drop("first_position", "on_shortlist"), arguments.rows)
@@ -203,7 +211,7 @@ def _sellers(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     submissions = stream_table(spark, arguments.data_dir, "submissions")
-    table = WideTable(spark, arguments.table)
+    table = WideTable(spark, arguments.table, arguments.split)
     start_intake(submissions, table, arguments.state_dir, arguments.every).awaitTermination()
     print(f"The table is at {table.location}")
 

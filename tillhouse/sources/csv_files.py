@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column, quoted
+from tillhouse.operators.running import in_order, sum_before
+from tillhouse.scratch import pin
 from tillhouse.session import side_by_side
 from tillhouse.sources import files
 from tillhouse.sources.csv_records import whole_records
@@ -72,6 +74,24 @@ def read_csv(
     return convert(records.selectExpr(*cells), types or {})
 
 
+def read_numbered_csv(
+    spark: SparkSession, paths: Sequence[str], split: Split, file_col: str, number_col: str
+) -> DataFrame:
+    """Like `read_csv`, with each record's file as a URL, and a number that counts through it.
+
+    The number rises by one from record to record of a file, however many tasks share that file.
+    """
+    names = read_header(spark, paths)
+    records = _records(spark, list(paths), len(names), split).where(_is_record(len(names)))
+    if split != "records":
+        number = F.struct(F.input_file_block_start(), F.monotonically_increasing_id())
+        records = records.withColumns({"file": F.input_file_name(), "number": number})
+    cells = (f"{_cell(place)} AS f{place}" for place in range(len(names)))
+    ordered = in_order(pin(records.selectExpr(*cells, "file", "number")), ["file"], ["number"])
+    ranked = ordered.add(earlier=sum_before(F.lit(1))).rows
+    return ranked.drop("number").toDF(*names, file_col, number_col)
+
+
 def convert(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give the listed columns, where present, their types. A value that does not fit is null."""
     present = {name: types[name] for name in frame.columns if types.get(name, "string") != "string"}
@@ -94,7 +114,7 @@ def _records(spark: SparkSession, paths: list[str], width: int, split: Split) ->
     schema = ", ".join(f"f{place} string" for place in range(width + 1))
     if split == "records":
         fields = F.from_csv("text", schema, _DIALECT).alias("fields")
-        return whole_records(spark, paths).select("text", F.inline(F.array(fields)))
+        return whole_records(spark, paths).select("*", F.inline(F.array(fields)))
     if split != "files" and (split != "lines" or width == 1):
         raise ValueError(f"Cannot split a file of {width} column(s) by {split!r}")
     # Spark hands over the text of a record that does not fit the schema. With one column too many,

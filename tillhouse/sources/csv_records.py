@@ -14,7 +14,7 @@ from tillhouse.scratch import pin
 
 
 def whole_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The `text` of each record below the headers.
+    """The `text` of each record below the headers, with its `file` and first line's `number`.
 
     A quote without a partner upsets the count. Then some text is not a valid record, which the
     caller must check.
@@ -23,9 +23,9 @@ def whole_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     marked = lines.where("NOT is_header").join(pin(_broken_records(lines)), "number", "left")
     pieces = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
     mended = marked.where("opens IS NOT NULL").groupBy("opens")
-    mended = mended.agg(F.array_join(pieces, "\n").alias("value")).select("value")
-    records = marked.where("opens IS NULL").select("value").union(mended)
-    return records.select(F.regexp_replace("value", r"\r\z", "").alias("text"))
+    mended = mended.agg(F.array_join(pieces, "\n"), F.min("file"), F.min("number")).drop("opens")
+    records = marked.where("opens IS NULL").select("value", "file", "number").union(mended)
+    return records.select(F.regexp_replace("value", r"\r\z", "").alias("text"), "file", "number")
 
 
 def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -44,7 +44,11 @@ def _numbered(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy("file", "block").agg(F.expr("min(id) start"), F.expr("count(*) lines"))
     blocks = pin(in_order(blocks, [], ["file", "block"]).add(earlier=sum_before("lines")).rows)
     return lines.join(blocks, ["file", "block"]).selectExpr(
-        "value", "is_odd", "earlier + id - start AS number", "block = 0 AND id = start AS is_header"
+        "value",
+        "file",
+        "is_odd",
+        "earlier + id - start AS number",
+        "block = 0 AND id = start AS is_header",
     )
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import quoted
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import append_by_name, literal_rows, project
-from tillhouse.scratch import output_path
+from tillhouse.scratch import output_path, temporary_pins
 from tillhouse.sources import files
-from tillhouse.sources.csv_files import read_csv, read_header, write_csv
+from tillhouse.sources.csv_files import Split, read_csv, read_header, read_numbered_csv, write_csv
 from tillhouse.sources.raw import read_table
 
 FILE_NO, RECORD_NO = "_file_no", "_record_no"
@@ -31,13 +31,16 @@ class WideTable:
 
     Records keep their order: first come the files that the table began with, by name, and then
     those appended, which are numbered as they arrive.
+
+    `split` lets tasks share a large file wherever the table is read. See `read_csv` for the ways.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, split: Split = "files") -> None:
         if not files.exists(spark, path):
             raise FileNotFoundError(f"There is no wide table at {path}")
         self.spark = spark
         self.path = path.rstrip("/")
+        self.split = split
 
     @classmethod
     def create(cls, records: DataFrame, path: str) -> "WideTable":
@@ -69,18 +72,22 @@ class WideTable:
         """The records of some files of one edition, each with where it lies.
 
         `FILE_NO` is the file's place in `among`. `RECORD_NO` rises by one from record to record of
-        a file, since one task reads the whole of it, but it may start anywhere.
+        a file, but it may start anywhere.
         """
-        records = read_csv(self.spark, [file.path for file in among])
-        name = "url_decode(replace(substring_index(input_file_name(), '/', -1), '+', '%2B'))"
-        origin = {"_file": F.expr(name), RECORD_NO: F.monotonically_increasing_id()}
+        paths = [file.path for file in among]
+        if self.split == "files":
+            origin = {"_file": F.input_file_name(), RECORD_NO: F.monotonically_increasing_id()}
+            records = read_csv(self.spark, paths).withColumns(origin)
+        else:
+            records = read_numbered_csv(self.spark, paths, self.split, "_file", RECORD_NO)
+        name = F.expr("url_decode(replace(substring_index(_file, '/', -1), '+', '%2B'))")
+        records = records.withColumn("_file", name)
         places = [{"_file": _name(file), FILE_NO: place} for place, file in enumerate(among)]
-        placed = lookup(records.withColumns(origin), literal_rows(self.spark, places), "_file")
-        return placed.drop("_file")
+        return lookup(records, literal_rows(self.spark, places), "_file").drop("_file")
 
     def read(self) -> DataFrame:
         """The records stored at this moment, with every field as text."""
-        return read_csv(self.spark, self.location)
+        return read_csv(self.spark, self.location, split=self.split)
 
     def append(self, records: DataFrame, batch: str | None = None) -> None:
         """Add `records`, matching fields by name. Fields that the table lacks become its last ones.
@@ -110,13 +117,16 @@ class WideTable:
         files.write_note(self.spark, _receipt(edition, batch), "")
 
     def _add_edition(self, records: DataFrame, edition: str, batch: str) -> None:
-        write_csv(append_by_name(self._read_in_order(), records), edition, mode="overwrite")
+        with temporary_pins(self.spark):
+            write_csv(append_by_name(self._read_in_order(), records), edition, mode="overwrite")
         files.write_note(self.spark, _receipt(edition, batch), "")
         files.write_note(self.spark, files.join(edition, "_EDITION"), "")
 
     def _read_in_order(self) -> DataFrame:
-        """One partition per file. Left alone, Spark would read the largest files first."""
+        """Partitions in record order. Left alone, Spark would read the largest files first."""
         present = self.files_in_order()
+        if self.split != "files":
+            return self.placed_records(present).orderBy(FILE_NO, RECORD_NO).drop(FILE_NO, RECORD_NO)
         if len(present) == 1:
             return self.read()
         placed = self.placed_records(present)
