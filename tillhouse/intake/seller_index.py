@@ -49,5 +49,6 @@ def _distinct_entries(table: WideTable, among: list[files.DataFile]) -> DataFram
     editions = defaultdict(list)
     for file in among:
         editions[file.path.rpartition("/")[0]].append(file.path)
-    records = (read_csv(table.spark, paths, split=table.split) for paths in editions.values())
+    sharing = {} if table.split == "files" else {"split": table.split}
+    records = (read_csv(table.spark, paths, **sharing) for paths in editions.values())
     return stack(as_fields(edition, SELLER_FIELDS) for edition in records).distinct()
