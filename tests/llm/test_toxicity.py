@@ -3,12 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tests.llm.corpus import assert_extras_survive, babble, frame, stored, with_clashing_columns
 from tillhouse.llm.block_max import BlockMaxIndex
 from tillhouse.llm.jobs import document_toxicity
 from tillhouse.llm.toxicity import fit_toxicity_model, score_toxicity, tf_idf_vectors
-from tillhouse.llm.word_index import WordIndex
+from tillhouse.llm.word_index import WordIndex, shared_word_index
 
 LABELS = "doc_id long, toxic int"
 
@@ -51,6 +52,37 @@ def test_the_word_index_finds_all_neighbours_whenever_one_is_marked(k):
         assert (found.tolist(), cosines.tolist()) == (expected, products[expected].tolist())
 
 
+def test_waves_built_by_tasks_find_what_comparing_with_all_examples_finds(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.word_index._FIRST_WAVE", 8)
+    monkeypatch.setattr("tillhouse.llm.word_index._LARGEST_WAVE", 20)
+    chance = np.random.default_rng(1)
+    vectors = chance.integers(1, 4, (260, 40)) * (chance.random((260, 40)) < 0.2) / 4
+    examples, queries = vectors[:200], vectors[200:]
+    rows = [
+        (str(n), n < 30, n, row.nonzero()[0].tolist(), row[row > 0].tolist())
+        for n, row in enumerate(examples)
+    ]
+    schema = "id string, marked boolean, draw long, terms array<int>, weights array<float>"
+    index = shared_word_index(frame(spark, rows[::-1], schema), np.arange(30), np.arange(30, 200))
+    for query in queries:
+        products = examples @ query
+        expected = [n for n in np.argsort(-products, kind="stable")[:5] if products[n] > 0]
+        expected = expected if any(n < 30 for n in expected) else []
+        found, cosines = index.nearest(query.nonzero()[0], query[query > 0], 5)
+        assert (found.tolist(), cosines.tolist()) == (expected, products[expected].tolist())
+
+
+def test_a_fitted_model_does_not_hold_the_word_vectors_of_its_examples(spark):
+    rows = [(n, " ".join(f"w{n}x{place}" for place in range(2000))) for n in range(40)]
+    labels = [(n, int(n == 0)) for n in range(40)]
+    model = fit_toxicity_model(frame(spark, rows), frame(spark, labels, LABELS))
+    assert len(model.others.toxic) == 40
+    # Even with its code, the model takes less than a byte for each word.
+    assert len(cloudpickle.dumps(model)) < 40 * 2000
+    voter = score_toxicity(frame(spark, rows[:1]), model).first().evidence[0]
+    assert tuple(voter) == ("0", True, pytest.approx(1))
+
+
 def test_a_toxic_example_without_a_telling_term_catches_its_copies(spark):
     rows = [(n, babble(n, 30) + " zorkwit" * (n % 4 == 0)) for n in range(120)]
     labels = [(n, int(n % 4 == 0 or n == 1)) for n in range(120)]

@@ -57,7 +57,10 @@ def store(frame: DataFrame, relay: Relay | None = None) -> DataFrame:
 
 
 class Shared(Generic[Model]):
-    """A model of bounded size, sent to each executor once. Tasks read it as `value`."""
+    """A model of bounded size, sent to each executor once. Tasks read it as `value`.
+
+    It must reach them in their function, not inside another shared model.
+    """
 
     def __init__(self, spark: SparkSession, model: Model) -> None:
         self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))

@@ -31,8 +31,15 @@ from tillhouse.llm.arrays import (
 )
 from tillhouse.llm.block_max import BlockMaxIndex
 from tillhouse.llm.frames import Shared, batch_function, map_batches, store, tally, text_of
-from tillhouse.llm.word_index import Vocabulary, WordIndex, word_counts, word_hashes
+from tillhouse.llm.word_index import (
+    Vocabulary,
+    WordIndex,
+    shared_word_index,
+    word_counts,
+    word_hashes,
+)
 from tillhouse.operators.rows import spread
+from tillhouse.scratch import temporary_pins
 
 _STEM_LETTERS = range(3, 9)
 _LEAST_LIFT = 20
@@ -87,14 +94,14 @@ class ToxicityModel(Voters):
         terms: The chosen terms. Stems end in a hyphen.
         idf: Each term's inverse document frequency.
         others: The examples without a term.
-        vocabulary: All of their words.
+        vocabulary: All of their words. Like their index, it is shared within the session.
         calibration: The slope and intercept that turn a vote into log odds.
     """
 
     terms: pa.Array
     idf: np.ndarray
     others: Voters
-    vocabulary: Vocabulary
+    vocabulary: Shared[Vocabulary]
     calibration: tuple[float, float]
 
     def assess(self, texts: pa.Array) -> pa.Array:
@@ -102,7 +109,7 @@ class ToxicityModel(Voters):
         words = _words(texts)
         sizes, found, weights = _term_vectors(words, self.terms, self.idf)
         by_terms = self.poll(sizes[sizes > 0], found, weights)
-        by_words = self.others.poll(*self.vocabulary.vectors(words.filter(sizes == 0)))
+        by_words = self.others.poll(*self.vocabulary.value.vectors(words.filter(sizes == 0)))
         places = (sizes == 0).argsort(kind="stable").argsort()
         votes, evidence = pa.concat_arrays([by_terms, by_words]).take(places).flatten()
         slope, intercept = self.calibration
@@ -131,13 +138,6 @@ def fit_toxicity_model(
     """
     texts = docs.select(column(id_col).alias("id"), _valid_text(text_col).alias("text"))
     marks = labels.select(column(id_col), column(label_col).cast("boolean")).toDF("id", "toxic")
-    examples = _examples(texts, marks, max_examples)
-    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    terms = _telling_terms(examples, toxic, clean, max_terms)
-    hashes = _words_of_others(examples, terms)
-    idf, word_idf = _inverse_frequencies(texts.select("text"), terms, hashes)
-    vocabulary = Vocabulary(hashes, word_idf)
-    shared = Shared(docs.sparkSession, vocabulary)
 
     def term_vectors(batch: pa.RecordBatch) -> Iterator[dict]:
         sizes, found, weights = tf_idf_vectors(batch["text"], terms, idf)
@@ -145,18 +145,27 @@ def fit_toxicity_model(
 
     def word_vectors(batch: pa.RecordBatch) -> Iterator[dict]:
         batch, words = _without_terms(batch, terms)
-        yield _vector_rows(batch, *shared.value.vectors(words))
+        yield _vector_rows(batch, *vocabulary.value.vectors(words))
 
-    def indexed(compute: Callable, weight: str, build: Callable) -> tuple[Voters, tuple]:
+    def vectors(compute: Callable, weight: str) -> DataFrame:
         schema = f"id string, toxic boolean, draw long, terms array<int>, weights array<{weight}>"
-        vectors = store(map_batches(examples, compute, schema))
-        index, table = build(vectors.toArrow())
+        return store(map_batches(examples, compute, schema))
+
+    def indexed(rows: DataFrame, index: BlockMaxIndex | WordIndex, table: pa.Table) -> tuple:
         ids, is_toxic = table["id"].combine_chunks(), table["toxic"].to_numpy().astype(bool)
         voters = Voters(index, ids, is_toxic, neighbours)
-        return voters, _votes_of_others(vectors, voters, table["draw"].to_numpy())
-
-    voters, judged = indexed(term_vectors, "double", _term_index)
-    others, others_judged = indexed(word_vectors, "float", _word_index)
+        return voters, _votes_of_others(rows, voters, table["draw"].to_numpy())
+
+    with temporary_pins(docs.sparkSession):
+        examples = _examples(texts, marks, max_examples)
+        toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+        terms = _telling_terms(examples, toxic, clean, max_terms)
+        hashes = _words_of_others(examples, terms)
+        idf, word_idf = _inverse_frequencies(texts.select("text"), terms, hashes)
+        vocabulary = Shared(docs.sparkSession, Vocabulary(hashes, word_idf))
+        by_terms, by_words = vectors(term_vectors, "double"), vectors(word_vectors, "float")
+        voters, judged = indexed(spread(by_terms, "draw"), *_term_index(by_terms.toArrow()))
+        others, others_judged = indexed(by_words, *_word_index(by_words))
     curve = _logistic_curve(*map(np.concatenate, zip(judged, others_judged)))
     return ToxicityModel(*vars(voters).values(), terms, idf, others, vocabulary, curve)
 
@@ -169,10 +178,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     order. Each row, repeated or not, is scored on its own. Other columns pass through unless named
     like a result. No rows give no rows.
     """
-    shared = Shared(docs.sparkSession, model)
 
     def assess(texts: pa.Array) -> pa.Array:
-        return shared.value.assess(texts)
+        return model.assess(texts)
 
     returns = f"score double, evidence {_EVIDENCE}"
     result = batch_function(docs.sparkSession, assess, returns)(_valid_text(text_col))
@@ -323,21 +331,20 @@ def _term_index(table: pa.Table) -> tuple[BlockMaxIndex, pa.Table]:
     return BlockMaxIndex(owners_of(sizes), found.astype(np.int64), weights, len(table)), table
 
 
-def _word_index(table: pa.Table) -> tuple[WordIndex, pa.Table]:
-    """The index of the vectors with the toxic ones marked, and their rows in its order."""
-    order = pc.sort_indices(table, [("toxic", "descending"), ("draw", "ascending")]).to_numpy()
-    index = WordIndex(table, order, int(table["toxic"].to_numpy().sum()))
-    return index, table.select(["id", "toxic", "draw"]).take(order)
+def _word_index(vectors: DataFrame) -> tuple[WordIndex, pa.Table]:
+    """The index of the vectors with the toxic ones marked, and their labels in its order."""
+    table = vectors.select("id", "toxic", "draw").toArrow()
+    table = table.sort_by([("toxic", "descending"), ("draw", "ascending"), ("id", "ascending")])
+    draws = np.split(table["draw"].to_numpy(), [int(table["toxic"].to_numpy().sum())])
+    return shared_word_index(vectors.withColumnRenamed("toxic", "marked"), *draws), table
 
 
 def _votes_of_others(
     vectors: DataFrame, model: Voters, draws: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each indexed example, the vote without it, and its label."""
-    shared = Shared(vectors.sparkSession, (model, draws))
 
     def leave_one_out(batch: pa.RecordBatch) -> Iterator[dict]:
-        model, draws = shared.value
         votes = []
         for own, vector in zip(batch["draw"].to_numpy(), _each_vector(*_flat_vectors(batch))):
             examples, cosines = model.index.nearest(*vector, model.neighbours + 1)
@@ -346,7 +353,7 @@ def _votes_of_others(
         yield {"draw": batch["draw"], "vote": np.array(votes), "toxic": batch["toxic"]}
 
     schema = "draw long, vote double, toxic boolean"
-    judged = map_batches(spread(vectors, "draw"), leave_one_out, schema).toArrow().sort_by("draw")
+    judged = map_batches(vectors, leave_one_out, schema).toArrow().sort_by("draw")
     return judged["vote"].to_numpy(), judged["toxic"].to_numpy().astype(bool)
 
 

@@ -5,16 +5,23 @@ only if a marked example is among them. So those are scored first, and then the
 waves, until enough of them are nearer than any marked one. Words are known by a 64-bit hash.
 """
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, owners_of, ranges, runs
+from tillhouse.llm.frames import store
+from tillhouse.operators.rows import spread
+from tillhouse.scratch import temporary_pins
 
-_FIRST_WAVE, _LARGEST_WAVE = 256, 8192
+_FIRST_WAVE, _LARGEST_WAVE = 256, 4096
 
 
 @dataclass(frozen=True)
@@ -38,11 +45,10 @@ class WordIndex:
     """The `terms` and `weights` of examples, taken in `order`, whose first `marked` are marked."""
 
     def __init__(self, vectors: pa.Table, order: np.ndarray, marked: int) -> None:
-        self._waves, done, size = [_Wave(vectors.take(order[:marked]))], marked, _FIRST_WAVE
-        while done < len(order):
-            self._waves.append(_Wave(vectors.take(order[done : done + size])))
-            done += size
-            size = min(done - marked, _LARGEST_WAVE)
+        self._marked, self._unmarked = (
+            [_wave_of(vectors.take(wave)) for wave in np.split(part, _wave_cuts(len(part), first))]
+            for part, first in ((order[:marked], _LARGEST_WAVE), (order[marked:], _FIRST_WAVE))
+        )
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
@@ -51,18 +57,42 @@ class WordIndex:
 
         Otherwise there are none. Ties go to the earlier example.
         """
-        scored = [self._waves[0].cosines(terms, weights)]
-        best_marked, nearer = scored[0].max(initial=0), 0
+        scored = [wave.cosines(terms, weights) for wave in self._marked]
+        best_marked = max((cosines.max(initial=0) for cosines in scored), default=0)
+        waves, nearer = iter(self._unmarked), 0
         while best_marked > 0 and nearer < k:
-            if len(scored) == len(self._waves):
+            if (wave := next(waves, None)) is None:
                 cosines = np.concatenate(scored)
-                top = (-cosines).argsort(kind="stable")[: min(k, np.count_nonzero(cosines))]
+                wanted = min(k, np.count_nonzero(cosines))
+                top = np.flatnonzero(cosines >= np.partition(cosines, -wanted)[-wanted])
+                top = top[(-cosines[top]).argsort(kind="stable")[:wanted]]
                 return top, cosines[top]
-            scored.append(self._waves[len(scored)].cosines(terms, weights))
+            scored.append(wave.cosines(terms, weights))
             nearer += np.count_nonzero(scored[-1] > best_marked)
         return np.zeros(0, np.int64), np.zeros(0)
 
 
+class SharedWordIndex(WordIndex):
+    """An index whose waves are broadcast, so that it holds no vectors itself."""
+
+    def __init__(self, marked: list["_SharedWave"], unmarked: list["_SharedWave"]) -> None:
+        self._marked, self._unmarked = marked, unmarked
+
+
+def shared_word_index(
+    vectors: DataFrame, marked_draws: np.ndarray, unmarked_draws: np.ndarray
+) -> SharedWordIndex:
+    """Index a frame of vectors. Tasks build the waves, which are then broadcast one by one.
+
+    The examples that are `marked` come first, and both kinds are in order of `draw` and `id`.
+    `marked_draws` and `unmarked_draws` are their sorted draws.
+    """
+    return SharedWordIndex(
+        _shared_waves(vectors.where("marked"), marked_draws, _LARGEST_WAVE),
+        _shared_waves(vectors.where("NOT marked"), unmarked_draws, _FIRST_WAVE),
+    )
+
+
 def word_hashes(words: pa.Array) -> np.ndarray:
     """The hash of each word."""
     encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
@@ -83,22 +113,70 @@ def word_counts(split: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
     return pairs[starts] >> 32, found[pairs[starts] & 0xFFFFFFFF], counts
 
 
+def _wave_cuts(examples: int, first: int) -> list[int]:
+    """Where each wave but the first starts. It is as large as all before it, up to a limit."""
+    cuts, done = [], first
+    while done < examples:
+        cuts.append(done)
+        done += min(done, _LARGEST_WAVE)
+    return cuts
+
+
+def _shared_waves(vectors: DataFrame, draws: np.ndarray, first: int) -> list["_SharedWave"]:
+    def build_wave(rows: pa.Table) -> pa.Table:
+        wave = _wave_of(rows.sort_by([("draw", "ascending"), ("id", "ascending")]))
+        return pa.table({"wave": rows["wave"][:1], "arrays": [pickle.dumps(vars(wave))]})
+
+    def share(row: DataFrame) -> _SharedWave:
+        arrays = pickle.loads(row.select("arrays").toArrow()["arrays"][0].as_buffer())
+        return _SharedWave(spark.sparkContext.broadcast(arrays))
+
+    if not len(draws):
+        return []
+    spark = vectors.sparkSession
+    starts = np.unique(draws[[0, *_wave_cuts(len(draws), first)]]).tolist()
+    own_start = F.coalesce(*(F.when(F.col("draw") >= start, start) for start in starts[::-1]))
+    groups = spread(vectors.withColumn("wave", own_start.cast("long")), "wave").groupBy("wave")
+    with temporary_pins(spark):
+        built = store(groups.applyInArrow(build_wave, "wave long, arrays binary"))
+        return [share(built.where(F.col("wave") == start)) for start in starts]
+
+
+@dataclass(frozen=True)
 class _Wave:
-    def __init__(self, vectors: pa.Table) -> None:
-        terms, weights = (pc.list_flatten(vectors[n]).to_numpy() for n in ("terms", "weights"))
-        places = owners_of(pc.list_value_length(vectors["terms"]).to_numpy())
-        order, self._count = terms.argsort(), len(vectors)
-        starts, sizes = runs(terms[order])
-        self._terms, self._bounds = terms[order[starts]], bounds_of(sizes).astype(np.int32)
-        self._places = places.astype(np.min_scalar_type(self._count))[order]
-        self._weights = weights[order]
+    """The `places` and `weights` of each of the `terms` among `count` examples, within `bounds`."""
+
+    terms: np.ndarray
+    bounds: np.ndarray
+    places: np.ndarray
+    weights: np.ndarray
+    count: int
 
     def cosines(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        if not len(self._terms):
-            return np.zeros(self._count)
-        at = self._terms.searchsorted(terms)
-        starts = self._bounds[at]
-        sizes = self._bounds[at + (self._terms.take(at, mode="clip") == terms)] - starts
+        if not len(self.terms):
+            return np.zeros(self.count)
+        at = self.terms.searchsorted(terms)
+        starts = self.bounds[at]
+        sizes = self.bounds[at + (self.terms.take(at, mode="clip") == terms)] - starts
         postings = ranges(starts, sizes)
-        products = weights.repeat(sizes) * self._weights.take(postings)
-        return np.bincount(self._places.take(postings), products, self._count)
+        products = weights.repeat(sizes) * self.weights.take(postings)
+        return np.bincount(self.places.take(postings), products, self.count)
+
+
+@dataclass(frozen=True)
+class _SharedWave:
+    """A broadcast wave, which a worker loads only when a search first gets that far."""
+
+    arrays: Broadcast
+
+    def cosines(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return _Wave(**self.arrays.value).cosines(terms, weights)
+
+
+def _wave_of(vectors: pa.Table) -> _Wave:
+    terms, weights = (pc.list_flatten(vectors[n]).to_numpy() for n in ("terms", "weights"))
+    places = owners_of(pc.list_value_length(vectors["terms"]).to_numpy())
+    order, count = terms.argsort(), len(vectors)
+    starts, sizes = runs(terms[order])
+    bounds, places = bounds_of(sizes).astype(np.int32), places.astype(np.min_scalar_type(count))
+    return _Wave(terms[order[starts]], bounds, places[order], weights[order], count)
