@@ -11,7 +11,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.llm.corpus import babble, frame, stored, with_clashing_columns
 from tillhouse.llm.class_lm import fit_class_model, score_texts
-from tillhouse.llm.exchange import best_moves, class_bigrams, exchange_classes
+from tillhouse.llm.exchange import best_moves, class_bigrams, exchange_classes, may_move
 from tillhouse.llm.jobs import document_likelihoods
 
 
@@ -76,6 +76,22 @@ def test_the_best_moves_gain_what_recounting_after_each_gains():
         assert gains[word] == pytest.approx(max(moved[1:]) - likelihood(bigrams, old), abs=1e-9)
 
 
+@pytest.mark.parametrize("tokens", [2000, 50_000])
+def test_the_bound_spares_settled_words_and_misses_no_move(tokens):
+    chance = np.random.default_rng(3)
+    parts = (np.arange(tokens) + (chance.random(tokens) < 0.2)) % 4
+    words, bigrams = chance.zipf(1.5, tokens) % 75 * 4 + parts, np.zeros((300, 300))
+    words = words[words != np.roll(words, 1)]
+    np.add.at(bigrams, (np.roll(words, 1), words), 1)
+    for old in (np.append(0, chance.integers(1, 5, 299)), exchange_classes(bigrams, 4)):
+        after, before = bigrams @ np.eye(5)[old], bigrams.T @ np.eye(5)[old]
+        pairs = class_bigrams(bigrams, old, 5)
+        best, _ = best_moves(pairs, old, after, before, np.zeros(300))
+        unsettled = may_move(pairs, old, np.hstack([after, before]).astype(np.float32))
+        assert unsettled[best != old].all()
+    assert unsettled.mean() < 0.75
+
+
 def test_rare_words_with_one_ending_are_placed_by_their_own_neighbours(spark, monkeypatch):
     monkeypatch.setattr("tillhouse.llm.class_lm._TOKENS_PER_BLOCK", 4000, raising=False)
     monkeypatch.setattr("tillhouse.llm.class_lm._BROADCAST_WORDS", 100, raising=False)

@@ -9,6 +9,11 @@ import numpy as np
 
 from tillhouse.llm.arrays import runs
 
+# Bounds are taken for the words of up to this many neighbours, then of its square, and so on.
+_TIER = 16
+# In nats per neighbour. It is far more than single precision can lose in a bound.
+_SLACK = 1e-3
+
 
 def exchange_classes(bigrams: np.ndarray, classes: int, tolerance: float = 1e-4) -> np.ndarray:
     """The class of each unit, given how often each unit follows each other.
@@ -89,6 +94,30 @@ def best_moves(
     return np.where(moves, best, old), np.where(moves, gained, 0)
 
 
+def may_move(pairs: np.ndarray, old: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """For words that never follow themselves, false only where `best_moves` would find no move.
+
+    Each word's row of `neighbours` is its row of `after` and then that of `before`. Since n log n
+    is convex, it lies below its chords and above its tangents. So what a move gains is at most
+    a linear function of that row, which takes a matrix product instead of many logarithms.
+    """
+    totals = neighbours @ np.ones(neighbours.shape[1], neighbours.dtype)
+    cells, sizes = np.hstack([pairs, pairs.T]), pairs.sum(axis=1, keepdims=True)
+    unsettled, words, most = old > 0, np.arange(len(old)), _TIER
+    while len(words):
+        taken = cells.clip(1, most)
+        joining = _growth(cells, most) / most - _growth(sizes, 1)
+        leaving = _growth(cells, -taken) / taken - _growth(sizes, -1)
+        slopes = np.vstack([joining, leaving + _SLACK]).astype(neighbours.dtype)
+        joined, left = np.split(slopes @ neighbours.T, 2)
+        home = old[words], np.arange(len(words))
+        joined[0] = joined[home] = -np.inf
+        larger = totals[words] > most
+        unsettled[words] &= larger | (joined.max(axis=0) + left[home] > 0)
+        words, neighbours, most = words[larger], neighbours[larger], most * _TIER
+    return unsettled
+
+
 def _row_growth(pairs: np.ndarray, added: np.ndarray) -> np.ndarray:
     """What the sum of n log n gains if each row of `added` is added to each row of `pairs`."""
     # Most counts are 1, and those take one matrix product.

@@ -14,37 +14,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import pack_integers, runs, unpack_integers
-from tillhouse.llm.exchange import best_moves, log_likelihood
+from tillhouse.llm.exchange import best_moves, log_likelihood, may_move
 
 BLOCKS = "block long, after binary, before binary"
 
 # If all words moved at once, two neighbours could follow each other back and forth for ever.
 _MOVING_SHARE = 0.8
+_BLOCKS_PER_TASK = 128
 
 
 def bigram_blocks(words: np.ndarray, blocks: int) -> dict:
     """The bigrams of a ring of word numbers as `BLOCKS`, listed under both of their words."""
-    places, owners = np.divmod(words, blocks)
-    order = owners.astype(np.min_scalar_type(blocks)).argsort(kind="stable")
-    starts, _ = runs(owners[order])
-    parts, rows = np.split(order, starts[1:]), {"block": owners[order[starts]]}
-    for side, others in (("after", np.roll(words, -1)), ("before", np.roll(words, 1))):
-        summed = [_summed(places[at], others[at], np.ones_like(at)) for at in parts]
-        rows[side] = pa.array(summed, pa.binary())
-    return rows
+    places, owners = np.divmod(words.astype(np.int64), blocks)
+    depth, span, rows = int(places.max()) + 1, int(words.max()) + 1, {}
+    own = (owners * depth + places) * span
+    for side, shift in (("after", -1), ("before", 1)):
+        keys = np.sort(own + np.roll(words, shift))
+        starts, counts = runs(keys)
+        slots, others = np.divmod(keys[starts], span)
+        owners, places = np.divmod(slots, depth)
+        firsts, _ = runs(owners)
+        parts = np.split(np.array([places, others, counts]), firsts[1:], axis=1)
+        rows[side] = pa.array([pack_integers(*part) for part in parts], pa.binary())
+    return {"block": owners[firsts], **rows}
 
 
 def sum_blocks(parts: DataFrame) -> DataFrame:
-    """One row per block, in which each bigram stands once."""
+    """One row per block, in which each bigram stands once.
+
+    Each side holds how many neighbours each word has, those neighbours, and their counts.
+    """
 
     def sum_block(rows: pa.Table) -> pa.Table:
-        sides = {
-            side: [_summed(*np.hstack([unpack_integers(part.as_py()) for part in rows[side]]))]
-            for side in ("after", "before")
-        }
-        return pa.table({"block": rows["block"][:1], **sides})
+        row = {"block": rows["block"][:1]}
+        for side in ("after", "before"):
+            listed = np.hstack([unpack_integers(part.as_py()) for part in rows[side]])
+            places, others, counts = _summed(*listed)
+            row[side] = [list(map(pack_integers, (np.bincount(places), others, counts)))]
+        return pa.table(row)
 
-    return parts.groupBy("block").applyInArrow(sum_block, BLOCKS)
+    returns = "block long, after array<binary>, before array<binary>"
+    return parts.groupBy("block").applyInArrow(sum_block, returns)
 
 
 def exchange_words(
@@ -57,13 +67,15 @@ def exchange_words(
     ends when the moves left promise less than that. The end mark keeps class 0 to itself.
     """
     width, context = classes + 1, bigrams.sparkSession.sparkContext
+    # Tasks take one block at a time, and starting one costs as much as many blocks in every pass.
+    bigrams = bigrams.coalesce(max(context.defaultParallelism, blocks // _BLOCKS_PER_TASK))
 
     def count_pairs(batches: Iterator[pa.RecordBatch], class_of: np.ndarray) -> Iterator[dict]:
         totals = np.zeros(width * width)
         for row in (row for batch in batches for row in batch.to_pylist()):
-            places, others, counts = unpack_integers(row["after"])
-            own = class_of[row["block"] :: blocks].astype(np.int64) * width
-            totals += np.bincount(own.take(places) + class_of.take(others), counts, len(totals))
+            sizes, others, counts = _lists(row["after"])
+            own = class_of[row["block"] :: blocks][: len(sizes)].astype(np.int64) * width
+            totals += np.bincount(own.repeat(sizes) + class_of.take(others), counts, len(totals))
         yield {"pairs": [totals.tobytes()]}
 
     def choose_moves(batches: Iterator[pa.RecordBatch], class_of: np.ndarray) -> Iterator[dict]:
@@ -110,23 +122,34 @@ def _block_moves(
     row: dict, blocks: int, class_of: np.ndarray, pairs: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """The best class of each word of a block, and the sum of what each move alone would gain."""
-    old, width, contexts = class_of[row["block"] :: blocks], len(pairs), []
-    for side in ("after", "before"):
-        places, others, counts = unpack_integers(row[side])
-        places = places.astype(np.int64)
-        cells = np.bincount(places * width + class_of.take(others), counts, len(old) * width)
-        contexts.append(cells.reshape(-1, width))
-    twice = others == places * blocks + row["block"]
-    doubled = np.bincount(places[twice], counts[twice], len(old))
+    old, width = class_of[row["block"] :: blocks].astype(np.int64), len(pairs)
+    sides = _lists(row["after"]), _lists(row["before"])
+    # Single precision holds whole numbers exactly up to 2 ** 24.
+    kind = np.float32 if sides[0][2].sum() < 2**23 else np.float64
+    neighbours = np.zeros((len(old), 2 * width), kind)
+    for offset, (sizes, others, counts) in zip((0, width), sides):
+        cells = (np.arange(len(sizes)) * 2 * width + offset).repeat(sizes)
+        cells += class_of.take(others)
+        np.add.at(neighbours.ravel(), cells, counts.astype(kind))
+    twice = np.flatnonzero(others == (np.arange(len(sizes)) * blocks + row["block"]).repeat(sizes))
+    doubled = np.bincount(cells[twice] // (2 * width), counts[twice], len(old))
+
+    words = np.flatnonzero((doubled > 0) | may_move(pairs, old, neighbours))
+    contexts = [side.astype(float) for side in np.hsplit(neighbours[words], 2)]
     for context in contexts:
-        context[np.arange(len(old)), old] -= doubled
-    best, gains = best_moves(pairs, old.astype(np.int64), *contexts, doubled)
-    return best.astype(old.dtype), float(gains.sum())
+        context[np.arange(len(words)), old[words]] -= doubled[words]
+    best = old.astype(class_of.dtype)
+    best[words], gains = best_moves(pairs, old[words], *contexts, doubled[words])
+    return best, float(gains.sum())
+
+
+def _lists(side: list[bytes]) -> list[np.ndarray]:
+    return [unpack_integers(packed)[0] for packed in side]
 
 
-def _summed(places: np.ndarray, others: np.ndarray, counts: np.ndarray) -> bytes:
+def _summed(places: np.ndarray, others: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     keys = places.astype(np.int64) * (int(others.max()) + 1) + others.astype(np.int64)
     order = keys.argsort()
     starts, _ = runs(keys[order])
     sums, firsts = np.add.reduceat(counts[order].astype(np.int64), starts), order[starts]
-    return pack_integers(places[firsts], others[firsts], sums)
+    return places[firsts].astype(np.int64), others[firsts], sums
