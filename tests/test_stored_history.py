@@ -11,7 +11,8 @@ from tests import made_up
 from tests.comparing import assert_rows
 from tillhouse.plans.erasure import inactive_buyer_erasure
 from tillhouse.plans.keyed_star import KeyedStar
-from tillhouse.plans.releases import Releases, row_changes
+from tillhouse.plans.releases import Releases, row_changes, warehouse_release
+from tillhouse.plans.star import line_fact
 from tillhouse.sources import rewriting
 from tillhouse.sources.journal import Journal
 
@@ -69,6 +70,38 @@ def test_changes_count_repeats_and_take_nulls_and_nan_as_equal(spark):
     assert_rows(row_changes(old, new), [("2023-01", 1, 2, 1), ("unknown", 1, 0, 0)])
 
 
+def test_changes_are_exact_although_no_whole_row_is_shuffled(spark, capsys):
+    schema = "city string, state string, price double, tags array<string>"
+    old = [("a,1:b", "c", 1.0, []), (None, "x", 1.0, []), ("", "", 1.0, [])]
+    new = [("a", "b,1:c", 1.0, []), ("x", None, 1.0, []), ("", None, 1.0, [])]
+    old += [("", "", 2.0, ["a, b"]), ("z", "z", 0.0, None)]
+    new += [("", "", 2.0, ["a", "b"]), ("z", "z", -0.0, None)]
+    changes = row_changes(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema))
+    changes.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert shuffles and not any("city" in line for line in shuffles)
+    assert_rows(changes, [("all", 1, 4, 4)])
+
+
+def test_the_second_release_joins_only_the_lines_of_updated_orders(spark, tmp_path, monkeypatch):
+    def note_and_join(lines, *others):
+        joined.append(lines.count())
+        return line_fact(lines, *others)
+
+    joined, bought, ids = [], "2023-01-15 10:00:00", [f"o{number}" for number in range(30)]
+    data = made_up.write_tables(
+        tmp_path / "data",
+        raw_customers=[("c", "person")],
+        raw_orders=[(order, "c", "shipped", bought) for order in ids],
+        raw_order_items=[(order, 1, "p", "s") for order in ids],
+        raw_order_updates=[("o7", "c", "delivered", bought, *[None] * 4, datetime(2024, 1, 1))],
+    )
+    monkeypatch.setattr("tillhouse.plans.releases.line_fact", note_and_join)
+    facts = [(table, "2023-01", 29, 1, 1) for table in ("fact_orders", "fact_order_items")]
+    assert_rows(warehouse_release(spark, data), [*facts, ("dim_customers", "all", 1, 0, 0)])
+    assert joined == [30, 1]
+
+
 def test_keys_outlast_later_loads_stops_and_repeats(spark, tmp_path, monkeypatch):
     def lines(*products):
         ids = spark.createDataFrame([(product,) for product in products], "product_id string")

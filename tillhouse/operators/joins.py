@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
+# The filter of `sift` has at most 2 to this power words of 64 bits.
+_FILTER_POWER = 18
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -26,6 +29,28 @@ def lookup(
     return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def sift(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, unshuffled, into those whose key may be in `table` and those whose key is not.
+
+    Only a Bloom filter of bounded size is broadcast. The more keys `table` has, the more other rows
+    land in the first part. All rows of one key land in the same part, and null keys are equal.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    code = F.xxhash64(*(F.col(key).cast(_shared_type(rows, table, key)) for key in keys))
+    word = F.shiftrightunsigned(code, 64 - _FILTER_POWER)
+    bits = _bit(code, 0).bitwiseOR(_bit(code, 6)).bitwiseOR(_bit(code, 12))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
+
+
+def _bit(code: Column, shift: int) -> Column:
+    """A word with the one bit set that six bits of `code` choose."""
+    place = F.shiftright(code, shift).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def _shared_type(rows: DataFrame, table: DataFrame, key: str) -> DataType:
     one, other = rows.schema[key].dataType, table.schema[key].dataType
     if one == other:

@@ -4,13 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType
 
-from tillhouse.functions.columns import ALL, or_unknown, quoted
+from tillhouse.functions.columns import ALL, column, or_unknown
 from tillhouse.functions.times import PERIOD
-from tillhouse.operators.rows import stack
+from tillhouse.operators.joins import sift
+from tillhouse.operators.rows import flatten_arrays, stack
 from tillhouse.plans.marketplace import Marketplace
-from tillhouse.plans.star import line_fact, order_fact
-from tillhouse.plans.updates import updated_orders
+from tillhouse.plans.star import add_summary, line_fact, order_fact
+from tillhouse.plans.updates import updated_orders, usable_versions
 from tillhouse.scratch import output_path, pin
 from tillhouse.session import side_by_side
 from tillhouse.sources import files
@@ -71,10 +73,13 @@ class Releases:
         old, new = self.read(earlier), self.read(later)
         if old.keys() != new.keys():
             raise ValueError(f"Releases {earlier} and {later} hold different tables")
-        return stack(
-            row_changes(old[table], new[table]).select(F.lit(table).alias("table_name"), "*")
-            for table in old
-        )
+        folders = [self._entry(number)["tables"] for number in (earlier, later)]
+
+        def changes(table: str) -> DataFrame:
+            is_shared = folders[0][table] == folders[1][table]
+            return _all_kept(old[table]) if is_shared else row_changes(old[table], new[table])
+
+        return stack(changes(table).select(F.lit(table).alias("table_name"), "*") for table in old)
 
     def _entry(self, number: int | None) -> dict:
         for entry in reversed(self._journal.entries()):
@@ -90,15 +95,16 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per `period`, how many rows two states of a table share, and how many each has alone.
 
     Repeated rows count each time, and a changed row is one removal and one addition. Review titles
-    are not compared, as any title of an order is as good as another.
+    are not compared, as any title of an order is as good as another. Rows meet by their SHA-256,
+    so a wide one costs the shuffle no more than a narrow one.
     """
-    compared = [quoted(name) for name in old.columns if name != "review_comment_title"]
+    compared = [name for name in old.columns if name != "review_comment_title"]
     both = stack([old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))])
-    copies = both.groupBy(*compared).agg(
+    copies = both.groupBy(_period(old).alias("period"), *_identity(both, compared)).agg(
         F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new")
     )
     kept = F.least("_old", "_new")
-    return copies.groupBy(_period(old).alias("period")).agg(
+    return copies.groupBy("period").agg(
         F.sum(kept).alias("rows_kept"),
         F.sum(F.col("_old") - kept).alias("rows_removed"),
         F.sum(F.col("_new") - kept).alias("rows_added"),
@@ -121,20 +127,61 @@ def warehouse_release(
 
 
 def _publish_both(shop: Marketplace, releases: Releases, exported: str, updated: str) -> None:
-    # Both releases read the same stored sums, so the order of adding cannot make their rows differ.
-    parts = (shop.orders, shop.customers, shop.products, shop.sellers)
-    parts += (shop.payment_summary, shop.review_summary)
-    orders, customers, products, sellers, *summaries = side_by_side(releases.spark, pin, parts)
-
-    def facts(of_orders: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "fact_orders": order_fact(of_orders, customers, *summaries),
-            "fact_order_items": line_fact(shop.lines, of_orders, products, sellers),
-        }
-
+    parts = (shop.customers, shop.products, shop.sellers)
+    customers, products, sellers = side_by_side(releases.spark, pin, parts)
+    summaries = (shop.payment_summary, shop.review_summary)
+    facts = {
+        "fact_orders": order_fact(shop.orders, customers, *summaries),
+        "fact_order_items": line_fact(shop.lines, shop.order_headers, products, sellers),
+    }
     dimensions = {"dim_customers": customers, "dim_products": products, "dim_sellers": sellers}
-    first = releases.publish(exported, facts(orders) | dimensions)
-    releases.publish(updated, facts(updated_orders(orders, shop.raw("raw_order_updates"))), first)
+    first = releases.publish(exported, facts | dimensions)
+    releases.publish(updated, _updated_facts(shop, releases.read(first)), first)
+
+
+def _updated_facts(shop: Marketplace, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Both facts after the order updates. Rows that no update can touch are copied unshuffled."""
+    updates = shop.raw("raw_order_updates")
+    ids = usable_versions(updates).select("order_id")
+    touched = Marketplace(lambda table: sift(shop.raw(table), ids, "order_id")[0], shop.rules)
+    orders = pin(updated_orders(touched.orders, updates))
+    old_orders, kept_orders = sift(stored["fact_orders"], ids, "order_id")
+    _, kept_lines = sift(stored["fact_order_items"], ids, "order_id")
+    buyers, _ = sift(stored["dim_customers"], orders, "customer_id")
+
+    # A stored sum is used again, so the order of adding cannot make the releases' rows differ.
+    paid = "total_payment_value"
+    sums = old_orders.select("order_id", F.col(paid).alias("_stored"))
+    payments = add_summary(touched.payment_summary, sums)
+    payments = payments.withColumn(paid, F.coalesce("_stored", paid)).drop("_stored")
+    new_orders = flatten_arrays(order_fact(orders, buyers, payments, touched.review_summary))
+    new_lines = line_fact(touched.lines, orders, stored["dim_products"], stored["dim_sellers"])
+    return {
+        "fact_orders": stack([kept_orders, new_orders]),
+        "fact_order_items": stack([kept_lines, flatten_arrays(new_lines)]),
+    }
+
+
+def _all_kept(table: DataFrame) -> DataFrame:
+    counts = table.groupBy(_period(table).alias("period")).agg(F.count("*").alias("rows_kept"))
+    return counts.selectExpr("*", "0L AS rows_removed", "0L AS rows_added")
+
+
+def _identity(rows: DataFrame, names: list[str]) -> list[Column]:
+    """One digest of the named columns that text can state exactly, and the others as they are."""
+    texts, others = [], []
+    for name in names:
+        value, kind = column(name), rows.schema[name].dataType
+        if kind == StringType():
+            texts.append(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value))
+        elif isinstance(kind, NumericType):
+            texts.append(F.when(value == 0, "0").otherwise(value.cast("string")))
+        elif isinstance(kind, BooleanType | DateType | TimestampNTZType):
+            texts.append(value.cast("string"))
+        else:
+            others.append(value.alias(f"_other_{len(others)}"))
+    joined = F.concat_ws(",", *(F.coalesce(text, F.lit("")) for text in texts))
+    return [F.unhex(F.sha2(joined, 256)).alias("_digest"), *others]
 
 
 def _period(table: DataFrame) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tillhouse.functions.columns import quoted
 from tillhouse.operators.rows import flatten_arrays
@@ -16,7 +16,8 @@ def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     """
     files.refuse_overwriting_input(frame, path)
     flat = flatten_arrays(frame)
-    writer = by_partition(flat, partition_by).write.option("partitionOverwriteMode", "static")
+    writer = table_writer(by_partition(flat, partition_by))
+    writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     stored = frame.sparkSession.read.schema(flat.schema).parquet(path)
     return stored.selectExpr(*map(quoted, flat.columns))
@@ -31,6 +32,12 @@ def append_new(frame: DataFrame, path: str, key: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def table_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer that uses Zstandard unless the session names a codec. Snappy barely shrinks ids."""
+    codec = frame.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return frame.write.option("compression", codec)
+
+
 def by_partition(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows so that a small partition gets one file and tasks share a large one."""
     return frame.hint("rebalance", *partition_by) if partition_by else frame
