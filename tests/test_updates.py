@@ -8,6 +8,7 @@ import pytest
 
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
+from tillhouse.operators.joins import lookup
 from tillhouse.plans import updates
 from tillhouse.plans.marketplace import Marketplace
 from tillhouse.sources.partitioned import PartitionedTable
@@ -96,6 +97,26 @@ def test_lines_follow_their_orders_and_a_second_refresh_writes_nothing(
     assert data_files(tmp_path / "fact_order_items_by_month") == before
 
 
+def test_only_the_lines_of_updated_orders_are_joined(spark, moving_orders, monkeypatch):
+    def note_and_join(lines, *others):
+        joined.extend(line.order_id for line in lines.collect())
+        return lookup(lines, *others)
+
+    joined = []
+    monkeypatch.setattr(updates, "lookup", note_and_join)
+    updates.fact_order_items_incremental(spark, moving_orders)
+    assert sorted(joined) == ["moves", "moves", "new", "stays"]
+
+
+def test_a_merge_is_exact_even_if_its_filter_passes_other_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.joins._FILTER_POWER", 1)
+    rows = spark.range(400).selectExpr("nullif(id, 0) AS key", "id % 2 AS part", "'old' AS state")
+    table = PartitionedTable(spark, str(tmp_path), ["key"], ["part"])
+    table.create(rows)
+    table.merge(rows.where("key IS NULL OR key < 50").replace("old", "new"))
+    assert_rows(table.read(), [(n or None, n % 2, "new" if n < 50 else "old") for n in range(400)])
+
+
 def test_a_table_whose_creation_was_cut_short_is_started_again(spark, moving_orders, tmp_path):
     (tmp_path / "orders").mkdir()
     (tmp_path / "orders" / "_schema.json").write_text('{"fields": [')

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import nulls_last, quoted
 from tillhouse.functions.times import PERIOD, moment, newest_first, period_of
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, sift
 from tillhouse.operators.rows import flatten_arrays, least_row, stack
 from tillhouse.plans import staging
 from tillhouse.plans.marketplace import Marketplace
@@ -113,8 +113,9 @@ def refresh_line_fact(table: PartitionedTable, changed: DataFrame) -> None:
     A line that already agrees with its order does not cause its month to be rewritten.
     """
     table.recover()
-    details = changed.select("order_id", F.struct(*ORDER_DETAILS).alias("now"))
-    lines = lookup(table.read(), details, "order_id", "inner")
+    details = pin(changed.select("order_id", F.struct(*ORDER_DETAILS).alias("now")))
+    candidates, _ = sift(table.read(), details, "order_id")
+    lines = lookup(candidates, details, "order_id", "inner")
     stale = lines.where(F.struct(*ORDER_DETAILS) != F.col("now"))
     renewed = stale.withColumns({name: F.col("now")[name] for name in ORDER_DETAILS})
     rows = pin(renewed.withColumns(period_of()).drop("now"))

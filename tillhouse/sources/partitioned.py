@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import sift
 from tillhouse.sources import files
-from tillhouse.sources.parquet import by_partition, replace_table
+from tillhouse.sources.parquet import by_partition, replace_table, table_writer
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,7 +50,8 @@ class PartitionedTable:
     def matching(self, changes: DataFrame) -> DataFrame:
         """The stored rows with the keys of `changes`, which saves shuffling the whole table."""
         self.recover()
-        return self.read().join(changes.select(*self.key), list(self.key), "left_semi")
+        candidates, _ = sift(self.read(), changes, self.key)
+        return candidates.join(changes.select(*self.key), list(self.key), "left_semi")
 
     def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Take out the keys of `replacing`, by default those of `rows`, and put in `rows`.
@@ -61,13 +63,16 @@ class PartitionedTable:
         if not files.visible_names(self.spark, self.path):
             self._overwrite_partitions(by_partition(rows, self.partition_by).select(stored.columns))
             return
-        leaving = (rows if replacing is None else replacing).select(F.struct(*self.key).alias("_k"))
+        replacing = rows if replacing is None else replacing
+        candidates, others = sift(stored, replacing, self.key)
+        leaving = replacing.select(F.struct(*self.key).alias("_k"))
         same_key = F.struct(*self.key) == F.col("_k")
-        moving = stored.join(leaving, same_key, "left_semi").unionByName(rows)
+        moving = candidates.join(leaving, same_key, "left_semi").unionByName(rows)
         touched = [row[0] for row in moving.select(self._folder()).distinct().collect()]
         if not touched:
             return
-        staying = stored.where(self._folder().isin(touched)).join(leaving, same_key, "left_anti")
+        staying = others.unionByName(candidates.join(leaving, same_key, "left_anti"))
+        staying = staying.where(self._folder().isin(touched))
         replace_table(staying.unionByName(rows), self._staged, self.partition_by)
         files.write_note(self.spark, self._pending_note, json.dumps(touched))
         self.recover()
@@ -86,7 +91,7 @@ class PartitionedTable:
         files.write_note(self.spark, self._pending_note, "[]")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.partitionBy(*self.partition_by)
+        writer = table_writer(rows).partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def _read(self, path: str) -> DataFrame:
