@@ -13,6 +13,7 @@ from tillhouse.plans.staging import Rules
 from tillhouse.plans.tables import fact_order_items, fact_orders, fact_orders_all_ids
 from tillhouse.plans.warehouse import CONTROL_COLUMNS, build_warehouse
 from tillhouse.reports.sales import monthly_sales
+from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.statements import statement
 
 
@@ -33,6 +34,28 @@ def test_the_build_stores_the_five_tables_and_shows_the_facts(
         assert [(row_count, key_count)] == ask(tiny, counts, uses=name)
 
 
+def test_stored_orders_are_not_shuffled_again_for_their_summaries(
+    spark, exports, tmp_path, as_if_large, monkeypatch, capsys
+):
+    def explain_and_store(table, path, layout):
+        if path.endswith("fact_orders"):
+            table.explain()
+        return replace_table(table, path, layout)
+
+    replace_table = warehouse.replace_table
+    monkeypatch.setattr(warehouse, "replace_table", explain_and_store)
+    build_warehouse(spark, exports, str(tmp_path / "out"))
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert all(".zstd." in file.name for file in (tmp_path / "out").rglob("*.parquet"))
+
+
+def test_a_compressed_export_holds_the_same_rows(spark, tmp_path):
+    rows, path = [("a", 'two\r\nlines, "quoted"'), (" b ", None)], tmp_path / "export"
+    write_csv(spark.createDataFrame(rows, "id string, text string"), str(path), gzip=True)
+    assert {file.suffix for file in path.glob("part-*")} == {".gz"}
+    assert_rows(read_csv(spark, str(path)), rows)
+
+
 def test_the_control_totals_count_nulls_and_add_amounts(spark, tmp_path):
     tables = dict.fromkeys(made_up.TABLES, []) | {
         "raw_orders": [("paid", "c"), ("unpaid", "c")],

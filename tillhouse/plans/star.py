@@ -3,6 +3,8 @@
 No join carries a broadcast hint. Every side can grow, so Spark decides from its measured size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import PURCHASED, delivery_measures, period_of
@@ -38,6 +40,11 @@ def add_summary(orders: DataFrame, summary: DataFrame) -> DataFrame:
     return orders.join(summary, "order_id", "left")
 
 
+def add_summaries(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add the payment summary and the review summary, or nulls."""
+    return add_summary(add_summary(orders, payments), reviews)
+
+
 def add_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the customer id, status and purchase time of each line's order, where it is known."""
     return lookup(lines, orders.select("order_id", *ORDER_DETAILS), "order_id")
@@ -63,8 +70,15 @@ def order_fact(
 ) -> DataFrame:
     """One row per order of a listed customer, with its summaries and delivery measures."""
     # The customer comes last, so that the order rows are shuffled to another key only once.
-    summarized = add_summary(add_summary(orders, payment_summary), review_summary)
-    summaries = [name for name in summarized.columns if name not in orders.columns]
+    summarized = add_summaries(orders, payment_summary, review_summary)
+    return complete_order_fact(summarized, customers, orders.columns)
+
+
+def complete_order_fact(
+    summarized: DataFrame, customers: DataFrame, order_columns: Sequence[str]
+) -> DataFrame:
+    """The order fact of orders that already have their summaries, after their `order_columns`."""
+    summaries = [name for name in summarized.columns if name not in order_columns]
     fact = add_customer(summarized, customers)
     return add_order_measures(fact.selectExpr(f"* EXCEPT ({', '.join(summaries)})", *summaries))
 

@@ -9,7 +9,7 @@ from tillhouse.functions.columns import quoted, total
 from tillhouse.operators.rows import preview, stack
 from tillhouse.plans.marketplace import Marketplace
 from tillhouse.plans.staging import DEFAULT_RULES, Rules
-from tillhouse.plans.star import line_fact, order_fact
+from tillhouse.plans.star import add_summaries, complete_order_fact, line_fact
 from tillhouse.scratch import pin
 from tillhouse.session import side_by_side
 from tillhouse.sources import files
@@ -51,7 +51,8 @@ def build_warehouse(
     """
     shop = Marketplace(read_exports(spark, input_dir, file_names, splits).get, rules)
     parts = {
-        "orders": shop.orders,
+        # Stored orders would have to be shuffled again to meet their summaries.
+        "orders": add_summaries(shop.orders, shop.payment_summary, shop.review_summary),
         "dim_customers": shop.customers,
         "dim_products": shop.products,
         "dim_sellers": shop.sellers,
@@ -85,10 +86,9 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _facts(shop: Marketplace, parts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    orders, summaries = parts["orders"], (shop.payment_summary, shop.review_summary)
-    products, sellers = parts["dim_products"], parts["dim_sellers"]
+    orders, products, sellers = parts["orders"], parts["dim_products"], parts["dim_sellers"]
     return {
-        "fact_orders": order_fact(orders, parts["dim_customers"], *summaries),
+        "fact_orders": complete_order_fact(orders, parts["dim_customers"], shop.orders.columns),
         "fact_order_items": line_fact(shop.lines, orders, products, sellers),
     }
 

@@ -27,11 +27,12 @@ RECORDS_PER_FILE = 500_000
 
 # Without the last option, the reader takes NUL for an escape character and drops it.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _UNQUOTED = r'(?!")[^,\r\n]*+'
 _FIELD = rf'(?:"(?:[^"]++|"")*+"|{_UNQUOTED})'
 
 
-def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists", gzip: bool = False) -> None:
     """Write `frame` as a folder of headed CSV files, with all text exactly as it is."""
     if mode == "overwrite":
         files.refuse_overwriting_input(frame, path)
@@ -39,6 +40,7 @@ def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
     empty = '""' if len(frame.columns) == 1 else ""
     frame.write.options(
         **_DIALECT,
+        **(_QUICK_GZIP if gzip else {}),
         lineSep="\n",
         emptyValue=empty,
         nullValue=empty,
