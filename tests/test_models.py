@@ -240,6 +240,19 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, as_if_large)
     assert_rows(recommendations.recommend(frame), expected)
 
 
+def test_pairs_and_candidates_carry_no_text_ids(spark, monkeypatch):
+    def note_and_stack(frames):
+        kinds.update(kind for frame in frames for _, kind in frame.dtypes)
+        return stack(frames)
+
+    kinds, stack = set(), recommendations.stack
+    monkeypatch.setattr(recommendations, "stack", note_and_stack)
+    bought = [("x", "c"), ("y", "b"), ("z", "a")]
+    frame = spark.createDataFrame(bought, ["customer_unique_id", "product_id"])
+    assert_rows(recommendations.recommend(frame, 1), [("x", 1, "a"), ("y", 1, "a"), ("z", 1, "b")])
+    assert kinds == {"bigint", "double"}
+
+
 def test_the_forecast_beats_repeating_last_week(spark, medium):
     sql = """SELECT product_category_name, date_trunc('week', order_purchase_timestamp)::DATE,
                  count(*)

@@ -5,6 +5,8 @@ bought it too. Products that share fewer than two buyers with each of them follo
 
 No person is compared with the whole catalogue. Of any ranked list, someone who owns n products
 finds k new ones among the first n + k, so reading that far gives exactly their best k.
+
+Pairs and candidates far outnumber the purchases, so they carry numbers in place of the ids.
 """
 
 import math
@@ -28,12 +30,38 @@ FIRST_SECTION = 16
 
 def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
     """The best `places` products that each person in `purchases` has not bought."""
-    owned = pin(purchases.select(PERSON, "product_id").distinct())
-    readers = pin(owned.groupBy(PERSON).agg((F.count("*") + places).alias("depth")))
+    bought = pin(purchases.select(PERSON, "product_id").distinct())
+    depths = bought.groupBy(PERSON).agg((F.count("*") + places).alias("depth"))
+    persons = _numbered(depths, PERSON, "person")
+    # Product numbers rise with the ids, so that they break ties in the same way.
+    catalogue = bought.select("product_id").distinct().orderBy("product_id")
+    products = _numbered(catalogue, "product_id", "product")
+    owned = lookup(lookup(bought, persons, PERSON), products, "product_id")
+    owned = pin(owned.select("person", "product", "depth"))
+    best = _best_products(owned, persons.select("person", "depth"), places)
+    named = lookup(lookup(best, products, "product"), persons, "person")
+    return named.select(PERSON, "place", "product_id")
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Recommend ten new products to everyone who bought something before `cutoff`."""
+    shop = Marketplace.open(spark, data_dir)
+    earlier = shop.person_orders.where(F.col(PURCHASED) < moment(cutoff))
+    return recommend(lookup(shop.lines, earlier, "order_id", "inner"))
+
+
+def _numbered(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """Give the rows a rising `number`, which is null where `key` is. Storing them fixes it."""
+    rising = rows.withColumn(number, F.monotonically_increasing_id())
+    return pin(rising.withColumn(number, F.when(F.isnotnull(key), F.col(number))))
+
+
+def _best_products(owned: DataFrame, readers: DataFrame, places: int) -> DataFrame:
+    """Each `person` with the `product` that takes each `place`."""
     deepest = readers.agg(F.max("depth")).first()[0] or 0
     lists = pin(_ranked_lists(owned).where(F.col("ahead") < deepest))
 
-    own_lists = lookup(owned, readers, PERSON).withColumnRenamed("product_id", "anchor")
+    own_lists = owned.withColumnRenamed("product", "anchor")
     popular = lists.where("anchor IS NULL")
     # Everyone reads the first section of this list. It has a fixed length, so it is broadcast.
     top = F.broadcast(popular.where("section = 0"))
@@ -42,21 +70,14 @@ def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
             _read_down(own_lists, lists, "anchor"),
             _read_down(readers, top),
             _read_down(readers, popular, from_section=1),
-            owned.withColumn("score", F.lit(math.inf)),
+            owned.select("person", "product", F.lit(math.inf).alias("score")),
         ]
     )
-    scored = candidates.groupBy(PERSON, "product_id").agg(F.max("score").alias("score"))
+    scored = candidates.groupBy("person", "product").agg(F.max("score").alias("score"))
     # Spark applies the limit in every task before the shuffle, so no person gathers in full.
-    place = F.row_number().over(Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id"))
+    place = F.row_number().over(Window.partitionBy("person").orderBy(F.desc("score"), "product"))
     ranked = scored.where(F.col("score") < math.inf).withColumn("place", place)
-    return ranked.where(F.col("place") <= places).select(PERSON, "place", "product_id")
-
-
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Recommend ten new products to everyone who bought something before `cutoff`."""
-    shop = Marketplace.open(spark, data_dir)
-    earlier = shop.person_orders.where(F.col(PURCHASED) < moment(cutoff))
-    return recommend(lookup(shop.lines, earlier, "order_id", "inner"))
+    return ranked.where(F.col("place") <= places).select("person", "place", "product")
 
 
 def _ranked_lists(owned: DataFrame) -> DataFrame:
@@ -64,11 +85,11 @@ def _ranked_lists(owned: DataFrame) -> DataFrame:
 
     Popularity scores below zero, and so below any companion.
     """
-    companions = both_ways(shared_pairs(owned, PERSON, "product_id")).selectExpr(
-        "node AS anchor", "neighbour AS product_id", "weight / node_baskets AS score"
+    companions = both_ways(shared_pairs(owned, "person", "product")).selectExpr(
+        "node AS anchor", "neighbour AS product", "weight / node_baskets AS score"
     )
-    popular = owned.groupBy("product_id").agg((-1 / F.count("*")).alias("score"))
-    lists = in_order(stack([companions, popular]), ["anchor"], [F.desc("score"), "product_id"])
+    popular = owned.groupBy("product").agg((-1 / F.count("*")).alias("score"))
+    lists = in_order(stack([companions, popular]), ["anchor"], [F.desc("score"), "product"])
     return lists.add(ahead=sum_before(F.lit(1))).rows.withColumn("section", _section_of("ahead"))
 
 
@@ -79,7 +100,7 @@ def _read_down(
     sections = F.explode(F.sequence(F.lit(0), _section_of("depth")))
     reading = readers.withColumn("section", sections).where(F.col("section") >= from_section)
     entries = lookup(reading, lists, [*keys, "section"], "inner")
-    return entries.where("ahead < depth").select(PERSON, "product_id", "score")
+    return entries.where("ahead < depth").select("person", "product", "score")
 
 
 def _section_of(place: str) -> Column:
