@@ -144,3 +144,23 @@ def test_empty_tables_give_no_rows_or_even_odds(spark):
     model = fit_class_model(frame(spark, []), classes=9, frequent_words=4, ending_pools=4)
     assert score_texts(frame(spark, []), model).collect() == []
     assert_rows(score_texts(frame(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, -3.0, 10.0)])
+
+
+def test_fitting_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = frame(spark, [(number, babble(number, 20)) for number in range(30)])
+    model = fit_class_model(docs.mapInArrow(noted, docs.schema), 3, 10, 4)
+    assert (reads.value, model.tokens) == (30, 30 * 21)
+
+
+def test_blank_texts_alone_are_learned_and_keep_ids_of_any_type(spark):
+    docs = frame(spark, [("a", None), ("a", ""), (None, " ")], "doc_id string, text string")
+    scored = score_texts(docs, fit_class_model(docs, 3, 4, 4), broadcast_words=0)
+    expected = [(doc_id, 1, 1, math.log10(3.1 / 3.2)) for doc_id in ("a", "a", None)]
+    assert_rows(scored.drop("score", "perplexity"), expected)

@@ -1,11 +1,14 @@
 """Small NumPy and Arrow helpers for the work inside tasks."""
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+Item = TypeVar("Item")
+
 _PACKED_SHAPE = "<BQB"
 
 
@@ -39,6 +42,23 @@ def unpack_integers(packed: bytes) -> np.ndarray:
     return np.frombuffer(data, f"u{size}").reshape(rows, length)
 
 
+def bytes_needed(limit: int) -> int:
+    """How many bytes hold any integer from 0 up to below `limit`."""
+    return (max(limit - 1, 1).bit_length() + 7) // 8
+
+
+def narrowed(values: np.ndarray, size: int) -> np.ndarray:
+    """The lowest `size` bytes of each integer, end to end."""
+    wide = np.ascontiguousarray(values, "<i8")
+    return np.ndarray(len(wide), f"V{size}", wide, strides=8).copy().view(np.uint8)
+
+
+def widened(data: bytes | np.ndarray, size: int) -> np.ndarray:
+    """The inverse of `narrowed`, for integers from 0 up."""
+    padded = b"".join([data, bytes(8)])
+    return np.ndarray(len(data) // size, "<i8", padded, strides=size) & 2 ** min(8 * size, 63) - 1
+
+
 def lists_of(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Cut `values` into consecutive lists of the given sizes."""
     return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), values)
@@ -87,3 +107,18 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of items, each exceeding `limit` in total size by less than one item."""
     for start, count in zip(*runs(bounds_of(sizes)[:-1] // limit)):
         yield slice(int(start), int(start + count))
+
+
+def gathered(
+    items: Iterable[Item], size: Callable[[Item], int], limit: int
+) -> Iterator[list[Item]]:
+    """Consecutive lists of a stream's items, each ending once its total size reaches `limit`."""
+    waiting, total = [], 0
+    for item in items:
+        waiting.append(item)
+        total += size(item)
+        if total >= limit:
+            yield waiting
+            waiting, total = [], 0
+    if waiting:
+        yield waiting

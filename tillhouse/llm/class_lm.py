@@ -16,21 +16,34 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.columns import column
 from tillhouse.llm.arrays import (
     bounds_of,
     flat_bytes,
     from_flat_bytes,
+    gathered,
     lists_of,
     pack_integers,
-    struct_of,
     unpack_integers,
 )
 from tillhouse.llm.exchange import exchange_classes
 from tillhouse.llm.frames import Shared, batch_function, map_batches, store, tally, text_of
+from tillhouse.llm.vocabulary import (
+    CODED,
+    coded_batch,
+    decoded,
+    different_tokens,
+    look_up,
+    total_tokens,
+    vocabulary_blocks,
+    with_answers,
+    word_counts,
+    word_numbers,
+)
 from tillhouse.llm.word_exchange import BLOCKS, bigram_blocks, exchange_words, sum_blocks
 from tillhouse.scratch import Relay, temporary_pins
 
@@ -40,6 +53,9 @@ _LONGEST_LISTED_WORD = 64
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _BROADCAST_WORDS = 250_000
 _TOKENS_PER_BLOCK = 250_000
+_WORDS_PER_LOOKUP = 50_000
+# Bigrams are summed over about this many tokens before they are shuffled.
+_TOKENS_AT_ONCE = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -104,36 +120,37 @@ def fit_class_model(
     classes are equally likely.
     """
 
-    def count_tokens(batch: pa.RecordBatch) -> Iterator[dict]:
-        token, count = _tokens(batch["text"]).values.value_counts().flatten()
-        yield {"token": token, "count": count}
+    def encode(batch: pa.RecordBatch) -> Iterator[dict]:
+        yield coded_batch(_tokens(batch["text"]).values)
 
     def add_bigrams(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        found = units.of(_tokens(batch["text"]).values)
-        # Each text ends in the end mark, which is also what the next one starts after.
-        np.add.at(totals.ravel(), np.roll(found, 1) * len(units) + found, 1.0)
+        for row in batch.to_pylist():
+            found = decoded(row["codes"], units.of(different_tokens(row)))
+            # Each text ends in the end mark, which is also what the next one starts after.
+            np.add.at(totals.ravel(), np.roll(found, 1) * len(units) + found, 1.0)
 
     def add_words(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         np.add.at(totals, (units.of(batch["token"]), batch["word_class"].to_numpy()), 1.0)
 
+    spark, relay = docs.sparkSession, Relay()
     texts = docs.select(text_of(text_col).alias("text"))
-    counts = map_batches(texts, count_tokens, "token string, count long")
-    relay = Relay()
-    counts = store(counts.groupBy("token").agg(F.sum("count").alias("count")), relay)
-    words = _most_frequent(counts.where("token != ''"), frequent_words)["token"]
-    words = pa.concat_arrays([pa.array([""]), *words.cast(pa.string()).chunks])
-    units = Units(words, ending_pools)
-    bigrams = tally(texts, add_bigrams, len(units), len(units))
-    start = exchange_classes(bigrams, classes).astype(np.int32)
-
-    spark, blocks = docs.sparkSession, int(bigrams.sum()) // _TOKENS_PER_BLOCK + 1
-    first_class = batch_function(spark, lambda tokens: pa.array(start[units.of(tokens)]), "int")
-    counts = store(_numbered(counts, blocks).withColumn("word_class", first_class("token")), relay)
+    coded = _stored_batches(map_batches(texts, encode, CODED), relay)
+    blocks = total_tokens(coded) // _TOKENS_PER_BLOCK + 1
     with temporary_pins(spark):
-        placed = _classes_by_number(counts, blocks, classes)
-        word_bigrams = _word_bigrams(texts, counts, blocks)
+        vocabulary = store(vocabulary_blocks(coded, blocks))
+        counts = word_counts(vocabulary, blocks)
+        words = _most_frequent(counts.where("token != ''"), frequent_words)["token"]
+        words = pa.concat_arrays([pa.array([""]), *words.cast(pa.string()).chunks])
+        units = Units(words, ending_pools)
+        bigrams = tally(coded, add_bigrams, len(units), len(units))
+        start = exchange_classes(bigrams, classes).astype(np.int32)
+
+        kind = np.min_scalar_type(classes)
+        placed = _classes_by_number(vocabulary, blocks, units, start.astype(kind))
+        numbered = store(_numbered(coded, vocabulary), relay)
+        word_bigrams = store(_word_bigrams(numbered, blocks, len(placed)), relay)
         placed, pairs = exchange_words(word_bigrams, blocks, placed, classes)
-    counts = store(_with_classes(counts, placed), relay)
+        counts = store(_with_classes(counts, placed), relay)
 
     sizes, followers = pairs.sum(axis=1), np.count_nonzero(pairs, axis=1).clip(1)
     shares = (sizes + 1) / (sizes + 1).sum()
@@ -159,97 +176,103 @@ def score_texts(
 
     `score` is the model's log10 probability of the whole text, and `base_score` that of a unigram
     model with the same smoothing. The `broadcast_words` most frequent tokens go to every task,
-    which takes the hot keys out of the join that finds all other counts and classes. Their number
-    has no effect on the result.
+    so that only the others are shuffled to find their counts and classes. Their number has no
+    effect on the result.
 
     A null text is empty and has one token. Ids may be null or shared, and repeated rows each get
     their row. Other columns are ignored. No rows give no rows.
     """
-    head = _most_frequent(model.counts, broadcast_words)
-    figures = (head[name].to_numpy() for name in ("count", "word_class"))
-    shared = Shared(docs.sparkSession, (head["token"].combine_chunks(), *figures))
     units, class_of, smoothing = model.units, model.class_of, model.smoothing
     steps = np.log10(model.transitions / model.class_totals)
     width, kind = len(steps), np.min_scalar_type(2 * len(steps))
-
-    def score_frequent(texts: pa.Array) -> pa.Array:
-        words, counts, word_classes = shared.value
-        tokens = _tokens(texts)
-        owners = tokens.value_parent_indices().to_numpy()
+    head = _most_frequent(model.counts, broadcast_words)
+    # The last entries stand for all the words that are not listed.
+    head_logs = np.append(np.log10(head["count"].to_numpy() + smoothing), 0)
+    head_classes = np.append(head["word_class"].to_numpy(), 0).astype(kind)
+    shared = Shared(docs.sparkSession, (head["token"].combine_chunks(), head_logs, head_classes))
+
+    def score_frequent(batch: pa.RecordBatch) -> Iterator[dict]:
+        words, log_counts, word_classes = shared.value
+        tokens, texts = _tokens(batch["text"]), np.array([len(batch)])
         listed = pc.index_in(tokens.values, words).fill_null(-1).to_numpy()
-        is_rare = listed < 0
-        rare, classes = tokens.values.filter(is_rare), np.empty(len(listed), kind)
-        classes[~is_rare] = word_classes[listed[~is_rare]]
+        is_rare, sizes = listed < 0, tokens.value_lengths().to_numpy().astype(np.int64)
+        rare, classes = tokens.values.filter(is_rare), word_classes.take(listed)
         # A rare word has its ending's class until it is found. Adding the width marks its place.
         classes[is_rare] = class_of[units.of(rare)] + width
-        sizes = tokens.value_lengths().to_numpy() * kind.itemsize
-        log_counts = np.log10(counts[listed[~is_rare]] + smoothing)
-        rare_counts = np.bincount(owners[is_rare], minlength=len(texts))
-        return struct_of(
-            n_tokens=tokens.value_lengths().cast(pa.int64()),
-            classes=from_flat_bytes(classes, sizes),
-            log_counts=np.bincount(owners[~is_rare], log_counts, len(texts)).astype(float),
-            rare=lists_of(rare, rare_counts),
-        )
-
-    def sum_steps(guessed: pa.Array, found: pa.Array) -> pa.Array:
-        data, sizes = flat_bytes(guessed)
-        is_rare, classes = np.divmod(data.view(kind), width)
-        starts, rare = bounds_of(sizes // kind.itemsize)[:-1], np.flatnonzero(is_rare)
-        places, found_classes = np.divmod(found.flatten().to_numpy(), width)
-        earlier = rare.searchsorted(starts).repeat(found.value_lengths().fill_null(0).to_numpy())
-        classes[rare[earlier + places]] = found_classes
-        return pa.array(np.add.reduceat(steps[np.roll(classes, 1), classes], starts))
-
-    returns = "n_tokens long, classes binary, log_counts double, rare array<string>"
-    sums = batch_function(docs.sparkSession, score_frequent, returns)(text_of(text_col))
-    rows = docs.select(column(id_col).alias("doc_id"), sums.alias("sums"))
-    # Storing the rows fixes their numbers.
-    rows = store(rows.select("doc_id", "sums.*", F.monotonically_increasing_id().alias("number")))
-    rare = rows.select("number", F.posexplode("rare").alias("place", "token"))
-    lift = F.sum(F.log10(F.col("count") / smoothing + 1))
-    placed = F.collect_list(F.col("place").cast("long") * width + F.col("word_class"))
-    found = rare.join(model.counts, "token").groupBy("number")
-    found = found.agg(F.count("*").alias("n_found"), lift.alias("lift"), placed.alias("placed"))
-    log_steps = batch_function(docs.sparkSession, sum_steps, "double")("classes", "placed")
-
-    n_tokens, n_rare = F.col("n_tokens"), F.col("n_rare")
-    log_counts = F.col("log_counts") + n_rare * float(np.log10(smoothing)) + F.zeroifnull("lift")
+        sums = np.add.reduceat(log_counts.take(listed), bounds_of(sizes)[:-1])
+        yield coded_batch(rare) | {
+            "classes": [classes.tobytes()],
+            "n_tokens": lists_of(sizes, texts),
+            "log_counts": lists_of(sums, texts),
+            "doc_id": lists_of(batch["doc_id"], texts),
+        }
+
+    def add_rare(batch: pa.Table, answers: np.ndarray) -> dict:
+        row = {name: batch[name][0] for name in batch.column_names}
+        sizes, found = row["n_tokens"].values.to_numpy(), decoded(row["codes"].as_py(), answers)
+        is_rare, classes = np.divmod(np.frombuffer(row["classes"].as_py(), kind), width)
+        starts, rare = bounds_of(sizes)[:-1], np.flatnonzero(is_rare)
+        owners, known = starts.searchsorted(rare, "right") - 1, found >= 0
+        classes[rare[known]] = found[known] % width
+        log_counts = np.bincount(owners, np.log10(found.clip(0) // width + smoothing), len(sizes))
+        return {
+            "n_tokens": sizes,
+            "n_known": sizes - np.bincount(owners[~known], minlength=len(sizes)),
+            "log_counts": row["log_counts"].values.to_numpy() + log_counts,
+            "log_steps": np.add.reduceat(steps[np.roll(classes, 1), classes], starts),
+            "doc_id": row["doc_id"].values,
+        }
+
+    texts = docs.select(column(id_col).alias("doc_id"), text_of(text_col).alias("text"))
+    ids = texts.schema["doc_id"].dataType
+    partial = f"{CODED}, classes binary, n_tokens array<long>, log_counts array<double>"
+    partial = StructType.fromDDL(partial).add("doc_id", ArrayType(ids))
+    batches = _stored_batches(map_batches(texts, score_frequent, partial))
+    blocks = (total_tokens(batches) + model.distinct_tokens) // _WORDS_PER_LOOKUP + 1
+    table = model.counts.withColumn("value", F.col("count") * width + F.col("word_class"))
+    answers = look_up(batches, table, blocks)
+    sums = StructType.fromDDL("n_tokens long, n_known long, log_counts double, log_steps double")
+    sums = sums.add("doc_id", batches.schema["doc_id"].dataType.elementType)
+
+    n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts")
     log_total = float(np.log10(model.tokens + smoothing * (model.distinct_tokens + 1)))
     score = log_counts + F.col("log_steps")
-    return (
-        rows.withColumn("n_rare", F.size("rare"))
-        .join(found, "number", "left")
-        .withColumn("log_steps", log_steps)
-        .select(
-            "doc_id",
-            "n_tokens",
-            (n_tokens - n_rare + F.zeroifnull("n_found")).alias("n_known"),
-            (log_counts - n_tokens * log_total).alias("base_score"),
-            score.alias("score"),
-            F.pow(10.0, -score / n_tokens).alias("perplexity"),
-        )
+    return with_answers(batches.drop("tokens", "figures"), answers, add_rare, sums).select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        (log_counts - n_tokens * log_total).alias("base_score"),
+        score.alias("score"),
+        F.pow(10.0, -score / n_tokens).alias("perplexity"),
     )
 
 
-def _numbered(counts: DataFrame, blocks: int) -> DataFrame:
-    """Give each token a `word` number, which does not depend on how the rows are partitioned."""
-    block = F.pmod(F.xxhash64("token"), F.lit(blocks))
-    place = F.row_number().over(Window.partitionBy(block).orderBy("token")).cast("long") - 1
-    return counts.withColumn("word", place * blocks + block)
+def _stored_batches(rows: DataFrame, relay: Relay | None = None) -> DataFrame:
+    """Give each row a `batch` number, which storing the rows fixes."""
+    return store(rows.withColumn("batch", F.monotonically_increasing_id()), relay)
+
 
+def _numbered(coded: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each batch's `codes`, and the numbers of the `words` that they stand for."""
 
-def _classes_by_number(counts: DataFrame, blocks: int, classes: int) -> np.ndarray:
-    """The class of each word number, which is 0 for the few numbers that no word has."""
-    kind = np.min_scalar_type(classes)
+    def number(batch: pa.Table, words: np.ndarray) -> dict:
+        return {"codes": batch["codes"], "words": [pack_integers(words)]}
 
-    def block_classes(words: pa.Table) -> pa.Table:
-        words = words.sort_by("word")
-        packed = words["word_class"].to_numpy().astype(kind).tobytes()
-        return pa.table({"block": words["block"][:1], "classes": [packed]})
+    batches = coded.select("batch", "codes")
+    return with_answers(batches, word_numbers(vocabulary), number, "codes binary, words binary")
 
-    words = counts.select("word", "word_class", (F.col("word") % blocks).alias("block"))
-    rows = words.groupBy("block").applyInArrow(block_classes, "block long, classes binary")
+
+def _classes_by_number(
+    vocabulary: DataFrame, blocks: int, units: Units, class_of: np.ndarray
+) -> np.ndarray:
+    """The class of each word number's unit, which is 0 for the few numbers that no word has."""
+
+    def block_classes(tokens: pa.Array) -> pa.Array:
+        sizes = tokens.value_lengths().to_numpy() * class_of.itemsize
+        return from_flat_bytes(class_of[units.of(tokens.flatten())], sizes)
+
+    classes = batch_function(vocabulary.sparkSession, block_classes, "binary")("token")
+    rows, kind = vocabulary.select("block", classes), class_of.dtype
     found = {block: np.frombuffer(packed, kind) for block, packed in rows.collect()}
     table = np.zeros((max(map(len, found.values()), default=0), blocks), kind)
     for block, own in found.items():
@@ -267,35 +290,17 @@ def _with_classes(counts: DataFrame, class_of: np.ndarray) -> DataFrame:
     return counts.select("token", "count", word_class.alias("word_class"))
 
 
-def _word_bigrams(texts: DataFrame, counts: DataFrame, blocks: int) -> DataFrame:
-    """The count of every bigram. Each batch of texts looks up each of its rare words once."""
-    head = _most_frequent(counts.select("token", "count", "word"), _BROADCAST_WORDS)
-    shared = Shared(texts.sparkSession, (head["token"].combine_chunks(), head["word"].to_numpy()))
-    listed_words = len(head)
+def _word_bigrams(numbered: DataFrame, blocks: int, span: int) -> DataFrame:
+    """The count of every bigram, in one row per block."""
 
-    def encode(batch: pa.RecordBatch) -> Iterator[dict]:
-        tokens = _tokens(batch["text"]).values
-        codes = pc.index_in(tokens, shared.value[0]).fill_null(-1).to_numpy().copy()
-        rare = tokens.filter(codes < 0).dictionary_encode()
-        codes[codes < 0] = listed_words + rare.indices.to_numpy()
-        sizes = np.array([len(rare.dictionary)])
-        yield {"codes": [pack_integers(codes)], "rare": lists_of(rare.dictionary, sizes)}
-
-    def count_bigrams(batch: pa.RecordBatch) -> Iterator[dict]:
-        for codes, found in zip(batch["codes"], batch["found"]):
-            numbers = shared.value[1]
-            if found.is_valid:
-                places, words = (field.to_numpy() for field in found.values.flatten())
-                numbers = np.append(numbers, words[places.argsort()])
-            yield bigram_blocks(numbers[unpack_integers(codes.as_py())[0]], blocks)
-
-    rows = map_batches(texts, encode, "codes binary, rare array<string>")
-    # Storing the rows fixes their numbers.
-    rows = store(rows.withColumn("number", F.monotonically_increasing_id()))
-    rare = rows.select("number", F.posexplode("rare").alias("place", "token")).join(counts, "token")
-    found = rare.groupBy("number").agg(F.collect_list(F.struct("place", "word")).alias("found"))
-    rows = rows.join(store(found), "number", "left").select("codes", "found")
-    return store(sum_blocks(map_batches(rows, count_bigrams, BLOCKS)))
+    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        sequences = (decoded(row["codes"], unpack_integers(row["words"])[0]) for row in rows)
+        for several in gathered(sequences, len, _TOKENS_AT_ONCE):
+            ring = np.concatenate(several, dtype=np.int64)
+            yield pa.record_batch(bigram_blocks(ring, blocks, span))
+
+    return sum_blocks(numbered.mapInArrow(count_bigrams, BLOCKS), blocks, span)
 
 
 def _tokens(texts: pa.Array) -> pa.Array:

@@ -94,30 +94,41 @@ def best_moves(
     return np.where(moves, best, old), np.where(moves, gained, 0)
 
 
-def may_move(pairs: np.ndarray, old: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+def may_move(
+    pairs: np.ndarray, old: np.ndarray, neighbours: np.ndarray, slopes: dict | None = None
+) -> np.ndarray:
     """For words that never follow themselves, false only where `best_moves` would find no move.
 
     Each word's row of `neighbours` is its row of `after` and then that of `before`. Since n log n
     is convex, it lies below its chords and above its tangents. So what a move gains is at most
     a linear function of that row, which takes a matrix product instead of many logarithms.
+    Calls with the same `pairs` can share those functions in the dictionary `slopes`.
     """
     totals = neighbours @ np.ones(neighbours.shape[1], neighbours.dtype)
-    cells, sizes = np.hstack([pairs, pairs.T]), pairs.sum(axis=1, keepdims=True)
     unsettled, words, most = old > 0, np.arange(len(old)), _TIER
+    slopes = {} if slopes is None else slopes
     while len(words):
-        taken = cells.clip(1, most)
-        joining = _growth(cells, most) / most - _growth(sizes, 1)
-        leaving = _growth(cells, -taken) / taken - _growth(sizes, -1)
-        slopes = np.vstack([joining, leaving + _SLACK]).astype(neighbours.dtype)
-        joined, left = np.split(slopes @ neighbours.T, 2)
-        home = old[words], np.arange(len(words))
-        joined[0] = joined[home] = -np.inf
+        if most not in slopes:
+            slopes[most] = _slopes(pairs, most)
+        joining, leaving = slopes[most].astype(neighbours.dtype)
+        joined, home = joining @ neighbours.T, old[words]
+        left = np.einsum("ij,ij->i", leaving.take(home, axis=0), neighbours)
+        joined[0] = joined[home, np.arange(len(words))] = -np.inf
         larger = totals[words] > most
-        unsettled[words] &= larger | (joined.max(axis=0) + left[home] > 0)
+        unsettled[words] &= larger | (joined.max(axis=0) + left > 0)
         words, neighbours, most = words[larger], neighbours[larger], most * _TIER
     return unsettled
 
 
+def _slopes(pairs: np.ndarray, most: int) -> np.ndarray:
+    """The most that joining and leaving each class gain per neighbour, for up to `most` of them."""
+    cells, sizes = np.hstack([pairs, pairs.T]), pairs.sum(axis=1, keepdims=True)
+    taken = cells.clip(1, most)
+    joining = _growth(cells, most) / most - _growth(sizes, 1)
+    leaving = _growth(cells, -taken) / taken - _growth(sizes, -1)
+    return np.array([joining, leaving + _SLACK])
+
+
 def _row_growth(pairs: np.ndarray, added: np.ndarray) -> np.ndarray:
     """What the sum of n log n gains if each row of `added` is added to each row of `pairs`."""
     # Most counts are 1, and those take one matrix product.
@@ -126,7 +137,8 @@ def _row_growth(pairs: np.ndarray, added: np.ndarray) -> np.ndarray:
     words, columns = np.divmod(cells, len(pairs))
     keys = added.take(cells).astype(np.int64) * len(pairs) + columns
     keys, which = np.unique(keys, return_inverse=True)
-    table = _growth(pairs.T[keys % len(pairs)], (keys // len(pairs))[:, None])
+    amounts, columns = np.divmod(keys, len(pairs))
+    table = _n_log_n(pairs.T[columns] + amounts[:, None]) - _n_log_n(pairs.T)[columns]
     starts, sizes = runs(words)
     for size in np.unique(sizes):
         firsts = starts[sizes == size]

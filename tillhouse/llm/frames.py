@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import ColumnOrName, column
 from tillhouse.llm.arrays import lists_of, runs
@@ -79,7 +80,7 @@ def batch_function(
 
 
 def map_batches(
-    frame: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[dict]], returns: str
+    frame: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[dict]], returns: StructType | str
 ) -> DataFrame:
     """The rows that `compute` yields, as arrays by column name, for batches of a few megabytes."""
 

@@ -8,52 +8,96 @@ words. Only the class table and each word's class, one byte for up to 255 classe
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import pack_integers, runs, unpack_integers
+from tillhouse.llm.arrays import (
+    bounds_of,
+    bytes_needed,
+    cut_at,
+    flat_bytes,
+    from_flat_bytes,
+    gathered,
+    narrowed,
+    pack_integers,
+    runs,
+    struct_of,
+    unpack_integers,
+    widened,
+)
 from tillhouse.llm.exchange import best_moves, log_likelihood, may_move
 
-BLOCKS = "block long, after binary, before binary"
+_SIDE = "struct<keys binary, counts binary>"
+BLOCKS = f"block long, after {_SIDE}, before {_SIDE}"
 
 # If all words moved at once, two neighbours could follow each other back and forth for ever.
 _MOVING_SHARE = 0.8
 _BLOCKS_PER_TASK = 128
+# Words whose gains are worked out together share their logarithms.
+_WORDS_AT_ONCE = 2048
+# A count takes one byte in the shuffle. A more frequent bigram is listed several times.
+_LONGEST_RUN = 255
 
 
-def bigram_blocks(words: np.ndarray, blocks: int) -> dict:
-    """The bigrams of a ring of word numbers as `BLOCKS`, listed under both of their words."""
-    places, owners = np.divmod(words.astype(np.int64), blocks)
-    depth, span, rows = int(places.max()) + 1, int(words.max()) + 1, {}
-    own = (owners * depth + places) * span
+class _Candidates(NamedTuple):
+    """The words of one block that may gain by moving, and what `best_moves` needs of them."""
+
+    block: int
+    places: np.ndarray
+    contexts: tuple[np.ndarray, ...]
+
+
+def bigram_blocks(words: np.ndarray, blocks: int, span: int) -> dict:
+    """The bigrams of a ring of word numbers as `BLOCKS`, listed under both of their words.
+
+    All numbers are below `span`, a multiple of `blocks`. A bigram's key is its word's place in the
+    block times `span`, plus the number of the other word.
+    """
+    per_block, rows = span // blocks * span, {}
+    size = bytes_needed(per_block)
+    own = words % blocks * per_block + words // blocks * span
     for side, shift in (("after", -1), ("before", 1)):
-        keys = np.sort(own + np.roll(words, shift))
-        starts, counts = runs(keys)
-        slots, others = np.divmod(keys[starts], span)
-        owners, places = np.divmod(slots, depth)
-        firsts, _ = runs(owners)
-        parts = np.split(np.array([places, others, counts]), firsts[1:], axis=1)
-        rows[side] = pa.array([pack_integers(*part) for part in parts], pa.binary())
+        keys = own + np.roll(words, shift)
+        keys.sort()
+        differs = keys[1:] != keys[:-1]
+        differs[_LONGEST_RUN - 1 :: _LONGEST_RUN] = True
+        starts, counts = cut_at(differs, len(keys))
+        keys = keys[starts]
+        owners = keys // per_block
+        keys -= owners * per_block
+        firsts, lengths = runs(owners)
+        rows[side] = struct_of(
+            keys=from_flat_bytes(narrowed(keys, size), lengths * size),
+            counts=from_flat_bytes(counts.astype(np.uint8), lengths),
+        )
     return {"block": owners[firsts], **rows}
 
 
-def sum_blocks(parts: DataFrame) -> DataFrame:
+def sum_blocks(parts: DataFrame, blocks: int, span: int) -> DataFrame:
     """One row per block, in which each bigram stands once.
 
     Each side holds how many neighbours each word has, those neighbours, and their counts.
+    `doubled` is how often each word follows itself.
     """
+    depth = span // blocks
 
     def sum_block(rows: pa.Table) -> pa.Table:
         row = {"block": rows["block"][:1]}
         for side in ("after", "before"):
-            listed = np.hstack([unpack_integers(part.as_py()) for part in rows[side]])
-            places, others, counts = _summed(*listed)
-            row[side] = [list(map(pack_integers, (np.bincount(places), others, counts)))]
-        return pa.table(row)
-
-    returns = "block long, after array<binary>, before array<binary>"
+            keys, counts = (flat_bytes(part)[0] for part in rows[side].combine_chunks().flatten())
+            keys, counts = _summed(widened(keys, bytes_needed(depth * span)), counts)
+            places = keys // span
+            others = keys - places * span
+            listed = narrowed(others, bytes_needed(span)).tobytes()
+            row[side] = [[pack_integers(np.bincount(places)), listed, pack_integers(counts)]]
+        twice = others == places * blocks + rows["block"][0].as_py()
+        doubled = np.bincount(places[twice], counts[twice], depth)
+        return pa.table(row | {"doubled": [pack_integers(doubled)]})
+
+    returns = "block long, after array<binary>, before array<binary>, doubled binary"
     return parts.groupBy("block").applyInArrow(sum_block, returns)
 
 
@@ -73,15 +117,16 @@ def exchange_words(
     def count_pairs(batches: Iterator[pa.RecordBatch], class_of: np.ndarray) -> Iterator[dict]:
         totals = np.zeros(width * width)
         for row in (row for batch in batches for row in batch.to_pylist()):
-            sizes, others, counts = _lists(row["after"])
+            sizes, others, counts = _lists(row["after"], len(class_of))
             own = class_of[row["block"] :: blocks][: len(sizes)].astype(np.int64) * width
             totals += np.bincount(own.repeat(sizes) + class_of.take(others), counts, len(totals))
         yield {"pairs": [totals.tobytes()]}
 
     def choose_moves(batches: Iterator[pa.RecordBatch], class_of: np.ndarray) -> Iterator[dict]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            best, gain = _block_moves(row, blocks, class_of, pairs)
-            yield {"block": [row["block"]], "best": [best.tobytes()], "gain": [gain]}
+        rows, slopes = (row for batch in batches for row in batch.to_pylist()), {}
+        found = (_candidates(row, blocks, class_of, pairs, slopes) for row in rows)
+        for several in gathered(found, lambda words: len(words.places), _WORDS_AT_ONCE):
+            yield _moves(several, blocks, class_of, pairs)
 
     def run(step: Callable, rows: DataFrame, class_of: np.ndarray, returns: str) -> list:
         shared = context.broadcast(class_of)
@@ -118,12 +163,11 @@ def exchange_words(
             return class_of, pairs
 
 
-def _block_moves(
-    row: dict, blocks: int, class_of: np.ndarray, pairs: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The best class of each word of a block, and the sum of what each move alone would gain."""
+def _candidates(
+    row: dict, blocks: int, class_of: np.ndarray, pairs: np.ndarray, slopes: dict
+) -> _Candidates:
     old, width = class_of[row["block"] :: blocks].astype(np.int64), len(pairs)
-    sides = _lists(row["after"]), _lists(row["before"])
+    sides = [_lists(row[side], len(class_of)) for side in ("after", "before")]
     # Single precision holds whole numbers exactly up to 2 ** 24.
     kind = np.float32 if sides[0][2].sum() < 2**23 else np.float64
     neighbours = np.zeros((len(old), 2 * width), kind)
@@ -131,25 +175,41 @@ def _block_moves(
         cells = (np.arange(len(sizes)) * 2 * width + offset).repeat(sizes)
         cells += class_of.take(others)
         np.add.at(neighbours.ravel(), cells, counts.astype(kind))
-    twice = np.flatnonzero(others == (np.arange(len(sizes)) * blocks + row["block"]).repeat(sizes))
-    doubled = np.bincount(cells[twice] // (2 * width), counts[twice], len(old))
+    doubled = unpack_integers(row["doubled"])[0].astype(float)
 
-    words = np.flatnonzero((doubled > 0) | may_move(pairs, old, neighbours))
+    words = np.flatnonzero((doubled > 0) | may_move(pairs, old, neighbours, slopes))
     contexts = [side.astype(float) for side in np.hsplit(neighbours[words], 2)]
     for context in contexts:
         context[np.arange(len(words)), old[words]] -= doubled[words]
-    best = old.astype(class_of.dtype)
-    best[words], gains = best_moves(pairs, old[words], *contexts, doubled[words])
-    return best, float(gains.sum())
-
-
-def _lists(side: list[bytes]) -> list[np.ndarray]:
-    return [unpack_integers(packed)[0] for packed in side]
-
-
-def _summed(places: np.ndarray, others: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    keys = places.astype(np.int64) * (int(others.max()) + 1) + others.astype(np.int64)
-    order = keys.argsort()
-    starts, _ = runs(keys[order])
-    sums, firsts = np.add.reduceat(counts[order].astype(np.int64), starts), order[starts]
-    return places[firsts].astype(np.int64), others[firsts], sums
+    return _Candidates(row["block"], words, (old[words], *contexts, doubled[words]))
+
+
+def _moves(found: list[_Candidates], blocks: int, class_of: np.ndarray, pairs: np.ndarray) -> dict:
+    """For each block, each word's best class, and the sum of what each move alone would gain."""
+    numbers, places, contexts = zip(*found)
+    chosen, gains = best_moves(pairs, *map(np.concatenate, zip(*contexts)))
+    cuts = bounds_of(np.array([len(part) for part in places]))[1:-1]
+    best = [class_of[block::blocks].copy() for block in numbers]
+    for classes, words, targets in zip(best, places, np.split(chosen, cuts)):
+        classes[words] = targets
+    return {
+        "block": list(numbers),
+        "best": [classes.tobytes() for classes in best],
+        "gain": [float(part.sum()) for part in np.split(gains, cuts)],
+    }
+
+
+def _lists(side: list[bytes], span: int) -> tuple[np.ndarray, ...]:
+    sizes, others, counts = side
+    others = widened(others, bytes_needed(span))
+    return unpack_integers(sizes)[0], others, unpack_integers(counts)[0]
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the sum of the one-byte counts of each."""
+    listed = keys << 8 | counts
+    listed.sort()
+    keys = listed >> 8
+    starts, _ = runs(keys)
+    totals = bounds_of(listed & 0xFF)
+    return keys[starts], np.diff(totals[starts], append=totals[-1])
